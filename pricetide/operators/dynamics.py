@@ -11,7 +11,7 @@ from pricetide.operators.daily import daily_prices, pooled_prices
 
 
 def _history() -> WindowSpec:
-    return Window.partitionBy("product_id", "category_id").orderBy("date")
+    return Window.partitionBy("product_id", "category_id").orderBy(F.unix_date("date"))
 
 
 def with_previous_price(daily: DataFrame) -> DataFrame:

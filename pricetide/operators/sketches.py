@@ -33,7 +33,8 @@ def products_between(sketches: DataFrame, start_date: Day, end_date: Day) -> Dat
 
 def trailing_products(sketches: DataFrame, days: int) -> DataFrame:
     """Estimated distinct ``products`` over the ``days`` that end on each date of each series."""
-    trailing = Window.partitionBy(*SERIES_KEY).orderBy("date").rangeBetween(1 - days, 0)
+    in_time = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("date"))
+    trailing = in_time.rangeBetween(1 - days, 0)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing))
     return (
         at_both_levels(sketches)

@@ -66,6 +66,12 @@ def compute_all(store: Store, base_date: Day | None = None, recompute: bool = Fa
     if recompute:
         return _report(base, store.results.replace(_results(store, base)))
     _refuse_other_base(store, base)
+    return compute_history(store, base)
+
+
+def compute_history(store: Store, base_date: Day) -> Computation:
+    """Replace the results of every day that has any on a base date, which is taken as given."""
+    base = as_date(base_date)
     return _report(base, store.results.replace_partitions(_results(store, base)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.dates import date_in_key
 from pricetide.operators import cleaning
 from pricetide.parameters import Day, as_date
-from pricetide.plans.load_log import load_once
+from pricetide.plans.load_log import load_once, rows_of
 from pricetide.plans.verification import log_table_counts
 from pricetide.schemas import CATEGORY_CELLS, PRICE_CELLS, PRICES, PRODUCT_CELLS
 from pricetide.session import materialize
@@ -117,8 +117,7 @@ def append_delivery(store: Store, cells: DataFrame) -> int:
     files = materialize(cells.select(F.col("file_key").alias("object_key")).distinct(), "delivery")
 
     def read_rows(pending: DataFrame) -> DataFrame:
-        wanted = lines.join(pending, F.col("source_file") == F.col("object_key"), "left_semi")
-        return cleaning.clean_prices(wanted, keep=list(PRICES.lineage))
+        return cleaning.clean_prices(rows_of(pending, lines), keep=list(PRICES.lineage))
 
     rows = load_once(store, files, read_rows)
     logger.info("Appended %d delivered price rows", rows)

@@ -40,14 +40,15 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
 
     rows = read_rows(pending.drop("loaded"))
     if interrupted_count:
-        rows = _not_yet_stored(store, rows, pending.where(F.col("loaded").isNotNull()))
+        stored = rows_of(pending.where(F.isnotnull("loaded")), store.prices.read(lineage=True))
+        rows = rows.join(stored, list(PRICES.lineage), "left_anti")
     log.append(pending.withColumn("loaded", F.lit(False)))
     added = store.prices.append(rows).rows
     log.append(pending.withColumn("loaded", F.lit(True)))
     return added
 
 
-def _not_yet_stored(store: Store, rows: DataFrame, interrupted: DataFrame) -> DataFrame:
-    keys = interrupted.select(F.col("object_key").alias("source_file"))
-    stored = store.prices.read(lineage=True).join(keys, "source_file", "left_semi")
-    return rows.join(stored, list(PRICES.lineage), "left_anti")
+def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ``source_file`` is among the files."""
+    keys = files.select(F.col("object_key").alias("source_file"))
+    return rows.join(keys, "source_file", "left_semi")

@@ -63,3 +63,12 @@ def column_counts(store: Store) -> DataFrame:
     """For each column of each core table, the table's rows and those where it is not null."""
     counts = reduce(DataFrame.unionByName, map(_column_counts, store.tables.values()))
     return counts.select("table_name", "column_name", "row_count", "filled_count")
+
+
+def rows_per_file(store: Store) -> DataFrame:
+    """The stored price rows of each file and day, and how many of them have a price."""
+    return (
+        store.prices.read(lineage=True)
+        .groupBy("source_file", "change_date")
+        .agg(F.count("*").alias("row_count"), F.count("price").alias("priced_count"))
+    )

@@ -107,6 +107,9 @@ CATEGORY_CELLS = ("category_id", "category", "hierarchy", "weight", "price", "pa
 PRODUCT_CELLS = ("product_id", "category_id", "name", "weight", "price", "change_count")
 PRICE_CELLS = ("product_id", "category_id", "name", "price", "change_date")
 
+# Price lines that come already split into cells, each with its line number and file.
+RAW_PRICE_COLUMNS = {"row_id": "bigint", **dict.fromkeys(("file_key", *PRICE_CELLS), "string")}
+
 # Labels used in the result table.
 INDEX_TYPES = ("laspeyres", "paasche", "fisher")
 TOTAL_LEVEL = "total"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetide import filesystem
 from pricetide.operators.joins import lookup_side
 from pricetide.sources import csv_cells
+from pricetide.sources.feed import stream_options
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
@@ -126,11 +127,3 @@ class Bucket:
             F.col("_metadata.file_modification_time").alias("last_modified"),
             *more,
         )
-
-
-def stream_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options for a file stream that skips no file; by default it would skip week-old ones."""
-    options = {"maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options

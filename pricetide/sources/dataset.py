@@ -13,12 +13,6 @@ from pricetide.sources.archive import restore_bucket
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
 
-RAW_PRICE_COLUMNS = {
-    "row_id": "bigint",
-    "file_key": "string",
-    **dict.fromkeys(schemas.PRICE_CELLS, "string"),
-}
-
 
 @dataclass
 class Dataset:
@@ -54,7 +48,7 @@ class Dataset:
 
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return self._read("raw_prices", RAW_PRICE_COLUMNS)
+        return self._read("raw_prices", schemas.RAW_PRICE_COLUMNS)
 
     @cached_property
     def objects(self) -> DataFrame:

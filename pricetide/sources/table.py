@@ -73,11 +73,14 @@ class Table:
         writer.mode("append").parquet(self.create())
         return Written(**written.get)
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Make these rows the whole table in one step. They may be derived from the table."""
+    def replace(self, rows: DataFrame, keep_stamps: bool = False) -> Written:
+        """Make these rows the whole table in one step. They may be derived from the table.
+
+        ``keep_stamps`` preserves the rows' own audit times, as when restoring a copy.
+        """
         self._refuse_if_mounted()
         edition = self._next_edition()
-        writer, written = self._writer(rows)
+        writer, written = self._writer(rows, keep_stamps)
         writer.parquet(edition)
         self._publish(edition)
         return Written(**written.get)
@@ -131,8 +134,8 @@ class Table:
         absent = {name: kind for name, kind in self.spec.lineage.items() if name not in rows.columns}
         return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self.spec.stamp:
+    def _conform(self, rows: DataFrame, keep_stamps: bool) -> DataFrame:
+        if self.spec.stamp and not keep_stamps:
             rows = rows.withColumn(self.spec.stamp, F.localtimestamp())
         typed = (F.col(name).cast(kind) for name, kind in self.spec.stored_columns.items())
         return self._with_lineage(rows).select(*typed)
@@ -146,13 +149,15 @@ class Table:
             return rows.hint("rebalance", column)
         return rows.repartition(task_slots(self.spark), column)
 
-    def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
+    def _writer(
+        self, rows: DataFrame, keep_stamps: bool = False
+    ) -> tuple[DataFrameWriter, Observation]:
         """A writer for the rows, and what it wrote, counted on the way at no extra pass."""
         partitioning = [self.spec.partition_by] if self.spec.partition_by else []
         written = Observation()
         partitions = (F.collect_set(column).alias("partitions") for column in partitioning)
         laid_out = (
-            self._distribute(self._conform(rows))
+            self._distribute(self._conform(rows, keep_stamps))
             .observe(written, F.count("*").alias("rows"), *partitions)
             .sortWithinPartitions(*partitioning, *self.spec.sort_by)
         )
