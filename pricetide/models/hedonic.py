@@ -16,7 +16,7 @@ from pricetide.session import materialize
 logger = logging.getLogger(__name__)
 
 # Hashing fixes the size of the model, whatever the vocabulary.
-_MAX_FEATURE_BITS = 20
+_MAX_FEATURE_BITS = 18
 
 # Every effect is pulled toward 0 as if by this many products that show none.
 _PRIOR_PRODUCTS = 1.0

@@ -63,13 +63,14 @@ def base_baskets(
 ) -> DataFrame:
     """One row per ``base_date`` and product with a price and a weight then, ready for joining."""
     snapshots = products.where(F.col("dt").isin(*base_dates))
-    base_prices = (
-        daily.daily_prices(prices.where(F.col("change_date").isin(*base_dates)))
-        .groupBy("date", "product_id")
-        .agg(*base_price_sums())
-    )
-    baskets = base_prices.join(daily.snapshot_weights(snapshots), ["date", "product_id"]).select(
-        F.col("date").alias("base_date"), "product_id", *weigh_base_prices()
+    base_prices = daily.daily_prices(prices.where(F.col("change_date").isin(*base_dates)))
+    weights = daily.usable_weights(snapshots).select(F.col("dt").alias("date"), "product_id", "weight")
+    baskets = (
+        base_prices.unionByName(weights, allowMissingColumns=True)
+        .groupBy(F.col("date").alias("base_date"), "product_id")
+        .agg(*base_price_sums(), *daily.weight_sums())
+        .where((F.col("base_prices") > 0) & (F.col("weight_rows") > 0))
+        .select("base_date", "product_id", *weigh_base_prices())
     )
     return as_basket_side(baskets, snapshots)
 

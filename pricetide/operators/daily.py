@@ -48,10 +48,12 @@ def pooled_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def weight_sums() -> list[Column]:
+    """Aggregates over a product's rows in one snapshot; one that is listed twice weighs twice."""
+    return [F.sum("weight").alias("weight"), F.count("weight").alias("weight_rows")]
+
+
 def snapshot_weights(products: DataFrame) -> DataFrame:
-    """The summed usable ``weight`` per snapshot date and product, from ``weight_rows`` rows."""
-    return (
-        usable_weights(products)
-        .groupBy(F.col("dt").alias("date"), "product_id")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("weight_rows"))
-    )
+    """The `weight_sums` of the usable weights per snapshot ``date`` and product."""
+    snapshot_date = F.col("dt").alias("date")
+    return usable_weights(products).groupBy(snapshot_date, "product_id").agg(*weight_sums())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.measures import finite
 from pricetide.operators import basket
+from pricetide.operators.base_dates import usable_base_dates
 from pricetide.operators.levels import SERIES_KEY, at_both_levels, is_total
 from pricetide.schemas import INDEX_TYPES, RESULTS, TOTAL_NAME
 
@@ -51,6 +52,11 @@ def index_table(
     )
 
 
+def indices_for_all_bases(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """The `index_table` on every date that has both usable weights and usable prices."""
+    return index_table(prices, products, usable_base_dates(prices, products))
+
+
 def as_result_rows(indices: DataFrame, categories: DataFrame) -> DataFrame:
     """Reshape an `index_table` to the rows of the result table.
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.daily import usable_prices
 from pricetide.operators.quantiles import weighted_quantiles
+from pricetide.session import materialize
 
-DEFAULT_FACTOR = 4.0
+_SIGHTING = ("product_id", "category_id", "change_date", "price")
 
 
 @dataclass(frozen=True)
@@ -22,25 +23,26 @@ class Screening:
     outliers: DataFrame
 
 
-def screen_prices(prices: DataFrame, factor: float = DEFAULT_FACTOR) -> Screening:
+def screen_prices(prices: DataFrame, factor: float = 4.0) -> Screening:
     """Set apart prices above ``factor`` times their median or below the median over ``factor``.
 
-    Only months in which a product's prices differ by more than the factor need a median, so the
-    table that the sightings are joined to is far smaller than the product list.
+    A month can hold an outlier only if the product's prices differ by more than the factor. A
+    cheap first pass finds those few months, and only they need a median.
     """
     keys = ["product_id", "month"]
     sightings = usable_prices(prices).withColumn("month", F.trunc("change_date", "month"))
-    values = sightings.select(*keys, F.col("price").alias("value"), F.lit(1).alias("mass"))
-    medians = weighted_quantiles(values, keys, [0.5], min_spread=factor).select(
-        *keys, F.col("quantile").alias("median_price")
-    )
+    is_wide = (F.max("price") > F.min("price") * factor).alias("is_wide")
+    wide_months = materialize(sightings.groupBy(*keys).agg(is_wide).where("is_wide"), "wide-months")
+    suspects = sightings.join(wide_months, keys, "left_semi").select(*_SIGHTING, "month")
+    suspects = materialize(suspects, "suspects")
+
+    values = suspects.select(*keys, F.col("price").alias("value"), F.lit(1).alias("mass"))
+    medians = weighted_quantiles(values, keys, [0.5]).withColumnRenamed("quantile", "median_price")
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    kept = sightings.join(medians, keys, "left").where(direction.isNull())
-    outliers = sightings.join(medians, keys).withColumn("direction", direction)
     return Screening(
-        kept.select(*prices.columns),
-        outliers.where(direction.isNotNull()).select(
-            "product_id", "category_id", "change_date", "price", "median_price", "direction"
-        ),
+        kept=sightings.join(medians, keys, "left").where(direction.isNull()).select(*prices.columns),
+        outliers=suspects.join(medians, keys)
+        .where(direction.isNotNull())
+        .select(*_SIGHTING, "median_price", direction.alias("direction")),
     )

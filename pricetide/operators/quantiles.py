@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pricetide.operators.joins import lookup_side
 from pricetide.session import materialize_counting
 
-_BANDS = 2048
 _BRACKET_ROW_BYTES = 100
 
 # Lets a sum that is mathematically on the cut count as reaching it despite rounding.
@@ -22,37 +21,26 @@ _SLACK = 1 - 1e-12
 
 
 def weighted_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    shares: Sequence[float],
-    min_spread: float = 0.0,
-    bands: int = _BANDS,
+    values: DataFrame, keys: Sequence[str], shares: Sequence[float], bands: int = 2048
 ) -> DataFrame:
     """For each group and ``share``, the least value at which the summed mass reaches that share.
 
     Args:
-        values: The fixed-width ``keys``, a positive ``value`` and a positive ``mass``.
-        min_spread: Leave out groups whose greatest value is not above this multiple of the least.
+        values: The fixed-width ``keys``, a positive ``value`` and a positive ``mass``. They are
+            read once per pass, so they should be a stored table.
         bands: Into how many parts each pass splits a range.
 
     Returns:
         The keys, ``share`` and ``quantile``.
     """
-    group = Window.partitionBy(*keys)
-    first_pass = (
+    histogram = (
         _histogram(values.withColumn("band", F.floor(F.ln("value") * bands)), keys)
-        .withColumns(
-            {
-                "total": F.sum("mass").over(group),
-                "is_wide": F.max("high").over(group) > F.min("low").over(group) * min_spread,
-            }
-        )
-        .where("is_wide")
+        .withColumn("total", F.sum("mass").over(Window.partitionBy(*keys)))
         .withColumn("share", F.explode(F.lit(list(shares))))
         .withColumn("wanted", F.col("share") * F.col("total") * _SLACK)
     )
     is_open = F.col("low") < F.col("high")
-    histogram, settled = first_pass, []
+    settled = []
     while True:
         brackets, still_open = materialize_counting(_bracket(histogram, keys), "brackets", is_open)
         settled.append(brackets.where(~is_open))

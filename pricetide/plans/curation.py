@@ -101,6 +101,11 @@ def build_product_sketches(store: Store) -> DataFrame:
     return _rebuild(store, PRODUCT_SKETCHES, sketches.product_sketches(store.prices.read()))
 
 
+def trailing_priced_products(store: Store, days: int = 30) -> DataFrame:
+    """Rebuild the sketches, and estimate from them the distinct products of the trailing days."""
+    return sketches.trailing_products(build_product_sketches(store), days)
+
+
 def screened_indices(store: Store, base_date: Day) -> DataFrame:
     """The result rows without outlying sightings, which go to `OUTLIER_REVIEW`."""
     base = as_date(base_date)

@@ -13,7 +13,6 @@ from pricetide.parameters import Day, as_date
 from pricetide.plans.load_log import load_once, rows_of
 from pricetide.plans.verification import log_table_counts
 from pricetide.schemas import CATEGORY_CELLS, PRICE_CELLS, PRICES, PRODUCT_CELLS
-from pricetide.session import materialize
 from pricetide.sources import layout
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
@@ -29,6 +28,12 @@ class PriceImport:
     last_date: dt.date | None
 
 
+def create_tables(store: Store) -> None:
+    """Create the core tables that are missing."""
+    store.create_tables()
+    logger.info("The store in %s has the tables %s", store.root, ", ".join(store.tables))
+
+
 def _require(bucket: Bucket, selector: Column, what: str) -> DataFrame:
     files = bucket.listing(selector)
     if files.isEmpty() and bucket.empty_objects().where(selector).isEmpty():
@@ -114,7 +119,7 @@ def append_delivery(store: Store, cells: DataFrame) -> int:
     ``row_id`` tells the lines of a file apart. Returns the number of rows added.
     """
     lines = cells.withColumnsRenamed({"file_key": "source_file", "row_id": "record_number"})
-    files = materialize(cells.select(F.col("file_key").alias("object_key")).distinct(), "delivery")
+    files = cells.select(F.col("file_key").alias("object_key")).distinct()
 
     def read_rows(pending: DataFrame) -> DataFrame:
         return cleaning.clean_prices(rows_of(pending, lines), keep=list(PRICES.lineage))
@@ -127,7 +132,7 @@ def append_delivery(store: Store, cells: DataFrame) -> int:
 def import_all(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> dict[str, int]:
     """Create missing tables, run the three imports and verify. Returns the rows each loaded."""
     day = None if snapshot_date is None else as_date(snapshot_date)
-    store.create_tables()
+    create_tables(store)
     loaded = {
         store.categories.spec.name: import_categories(bucket, store),
         store.products.spec.name: import_products(bucket, store, day),

@@ -2,10 +2,11 @@
 
 Rows cannot be deduplicated, because repeated sightings are real, and partitions cannot be
 overwritten, because a day lies in many files. So a log marks a file as started before its rows are
-written and as loaded afterwards. If a run stops in between, the next one stores only those records
-of the file that the table lacks. Nothing is ever deleted.
+written and as loaded afterwards. If a run stops in between, the next one marks the file as resumed
+and stores only those of its records that the table lacks. Nothing is ever deleted.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from pricetide.schemas import PRICES, TableSpec
 from pricetide.sources.store import Store
 
+STARTED, RESUMED, LOADED = "started", "resumed", "loaded"
+
 LOAD_LOG = TableSpec(
     name="load_log",
-    columns={"object_key": "string", "loaded": "boolean"},
+    columns={"object_key": "string", "run_id": "string", "state": "string"},
     stamp="log_time",
-    sort_by=("object_key",),
+    lineage={"size_bytes": "bigint", "last_modified": "timestamp"},
+    partition_by="state",
+    sort_by=("run_id", "object_key"),
 )
 
 
@@ -26,25 +31,29 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
     """Append the rows of those ``files`` that are not loaded yet. Returns how many were added.
 
     Args:
-        files: One row per delivered file, identified by ``object_key``.
+        files: One row per delivered file: ``object_key``, and its size and time if known.
         read_rows: Gives the typed sightings of a subset of ``files``, with their lineage columns.
     """
-    log = store.derived(LOAD_LOG)
+    log, state, run_id = store.derived(LOAD_LOG), F.col("state"), uuid.uuid4().hex
     log.create()
     store.prices.create()
-    states = log.read().groupBy("object_key").agg(F.bool_or("loaded").alias("loaded"))
-    pending = files.join(states, "object_key", "left").where(~F.col("loaded").eqNullSafe(True))
-    pending_count, interrupted_count = pending.agg(F.count("*"), F.count("loaded")).first()
-    if not pending_count:
+    known = log.read().groupBy("object_key").agg(F.bool_or(state == LOADED).alias("is_loaded"))
+    claims = log.append(
+        files.join(known, "object_key", "left")
+        .where(~F.col("is_loaded").eqNullSafe(True))
+        .withColumn("state", F.when(F.isnull("is_loaded"), STARTED).otherwise(RESUMED))
+        .withColumn("run_id", F.lit(run_id))
+    )
+    if not claims.rows:
         return 0
 
-    rows = read_rows(pending.drop("loaded"))
-    if interrupted_count:
-        stored = rows_of(pending.where(F.isnotnull("loaded")), store.prices.read(lineage=True))
+    claimed = log.read(lineage=True).where((F.col("run_id") == run_id) & (state != LOADED))
+    rows = read_rows(claimed)
+    if RESUMED in claims.partitions:
+        stored = rows_of(claimed.where(state == RESUMED), store.prices.read(lineage=True))
         rows = rows.join(stored, list(PRICES.lineage), "left_anti")
-    log.append(pending.withColumn("loaded", F.lit(False)))
     added = store.prices.append(rows).rows
-    log.append(pending.withColumn("loaded", F.lit(True)))
+    log.append(claimed.withColumn("state", F.lit(LOADED)))
     return added
 
 

@@ -1,7 +1,8 @@
-"""Reports that also log what they find, for whoever runs them."""
+"""Reports on a store's results and on a bucket's files. None of them changes either."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +36,69 @@ def fetch_results(
     return ordered
 
 
+def result_summary(store: Store) -> DataFrame:
+    """Rows, days and date range of the stored indices, per index type and overall."""
+    return reports.result_summary(store.results.read())
+
+
+def total_series_ends(store: Store) -> DataFrame:
+    """The first and last points of the total Fisher series, to look over after a computation."""
+    return reports.head_and_tail(reports.index_series(store.results.read()))
+
+
+def trend(
+    store: Store,
+    category_id: int | None = None,
+    start_date: Day | None = None,
+    end_date: Day | None = None,
+    index_types: Sequence[str] | None = None,
+) -> DataFrame:
+    """The data of the trend chart of one category, or of the total if none is given."""
+    return reports.trend(store.results.read(), category_id, start_date, end_date, index_types)
+
+
+def list_categories(store: Store) -> DataFrame:
+    """The categories that have index results."""
+    return reports.available_categories(store.results.read())
+
+
+def top_categories(
+    store: Store,
+    index_type: str = "fisher",
+    start_date: Day | None = None,
+    end_date: Day | None = None,
+    top: int | None = None,
+) -> DataFrame:
+    """The series of the categories whose index is highest at the end of a date range."""
+    series = reports.top_category_series(store.results.read(), index_type, start_date, end_date, top)
+    return series.orderBy(F.asc_nulls_last("top_rank"), "category_id", "date")
+
+
+def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL over the core tables, binding values to its :name markers."""
+    store.register_views()
+    return store.spark.sql(text, args=dict(parameters or {}))
+
+
+def _with_empty_files(bucket: Bucket, objects: DataFrame) -> DataFrame:
+    return objects.unionByName(bucket.empty_objects(), allowMissingColumns=True)
+
+
+def list_price_files(bucket: Bucket) -> DataFrame:
+    """The price files by key, with size, arrival time and the date in their name."""
+    return files.list_price_files(_with_empty_files(bucket, bucket.listing()))
+
+
+def audit_bucket(bucket: Bucket) -> DataFrame:
+    """Each object's role, character set and absent columns, and whether it repeats another."""
+    return files.audit_objects(_with_empty_files(bucket, bucket.objects()))
+
+
 def ingest_report(bucket: Bucket) -> DataFrame:
     """What an import would make of each price file. Warns of each file that has no date."""
     selector = layout.is_price_file()
     listing = bucket.listing(selector)
-    all_files = listing.unionByName(bucket.empty_objects().where(selector), allowMissingColumns=True)
+    all_files = _with_empty_files(bucket, listing).where(selector)
     is_undated = F.isnull("file_date")
     report, undated = materialize_counting(
         files.ingest_report(all_files, bucket.cells(selector, listing, PRICE_CELLS)),

@@ -11,8 +11,8 @@ from pricetide.sources.dataset import Dataset
 
 def approx_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct products were priced in the trailing 30 days, from stored sketches."""
-    stored = curation.build_product_sketches(Dataset(spark, data_dir).new_store())
-    return sketches.trailing_products(stored, days=30).withColumnRenamed("products", "products_30d")
+    estimates = curation.trailing_priced_products(Dataset(spark, data_dir).new_store(), days=30)
+    return estimates.withColumnRenamed("products", "products_30d")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

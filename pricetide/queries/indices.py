@@ -158,8 +158,7 @@ FISHER_FROM_STORED_SQL = f"""
 def indices_for_all_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indices on every usable snapshot date at once, to show how much the base matters."""
     dataset = Dataset(spark, data_dir)
-    bases = base_dates.usable_base_dates(dataset.prices, dataset.products)
-    return fixed_base.index_table(dataset.prices, dataset.products, bases)
+    return fixed_base.indices_for_all_bases(dataset.prices, dataset.products)
 
 
 INDICES_FOR_ALL_BASES_SQL = sql.index_table(sql.USABLE_BASES)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per slot, where Spark would start one for every path."""
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return settings(spark, {option: str(task_slots(spark))})
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """Restoring an archived bucket, a table with one row per object, to a folder of files."""
 
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,10 +30,11 @@ def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
 
     def write_files(batches):
         system, root = FileSystem.from_uri(uri)
+        make_folder = cache(system.create_dir)
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
                 path = f"{root}/{relative_path(key)}"
-                system.create_dir(path.rpartition("/")[0])
+                make_folder(path.rpartition("/")[0])
                 with system.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide import filesystem
 from pricetide.operators.joins import lookup_side
+from pricetide.session import task_slots
 from pricetide.sources import csv_cells
 from pricetide.sources.feed import stream_options
 
@@ -43,7 +44,7 @@ class Bucket:
 
     def listing(self, selector: Column | None = None) -> DataFrame:
         """``object_key``, ``size_bytes`` and ``last_modified`` of the files; opens none of them."""
-        return self.objects(selector).drop("content")
+        return self.objects(selector).drop("content").coalesce(task_slots(self.spark))
 
     def objects(self, selector: Column | None = None) -> DataFrame:
         """The listing with each file's ``content``. A filter on the rest prunes unopened files."""
@@ -66,7 +67,8 @@ class Bucket:
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """The listing as a stream that shows each file once, however old it is when it arrives."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._describe(self._load(reader.options(**stream_options(files_per_batch))))
+        files = self._describe(self._load(reader.options(**stream_options(files_per_batch))))
+        return files.coalesce(task_slots(self.spark))
 
     def cells(self, selector: Column, files: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The text cells of ``files``, a part of the listing for ``selector``.

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from pricetide import filesystem
 from pricetide.session import work_folder
 
+# Keeps the files of a large batch numerous enough to occupy all tasks.
+_MAX_ROWS_PER_FILE = 500_000
+
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options for a file stream that skips no file; by default it would skip week-old ones."""
@@ -39,7 +42,7 @@ def replay(table: DataFrame, batches: int = 3) -> Feed:
     """A transient feed that delivers a stored table in several batches, as for a backfill."""
     spark = table.sparkSession
     folder = f"{work_folder(spark, 'feed')}/files"
-    rows_per_batch = max(math.ceil(table.count() / batches), 1)
-    table.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
+    rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = sum(name.endswith(".parquet") for name in filesystem.child_names(spark, folder))
     return Feed(spark, folder, table.schema, math.ceil(files / batches))

@@ -1,7 +1,6 @@
 """The store: the four core tables, and any derived ones, under one root folder."""
 
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,14 +56,13 @@ class Store:
         """Where a stream that writes to this store remembers its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL over the core tables that exist, binding values to its ``:name`` markers."""
+    def register_views(self) -> None:
+        """Offer the core tables that exist, as of now, to the session's SQL under their names."""
         for name, table in self.tables.items():
             if table.exists():
                 table.read().createOrReplaceTempView(name)
             else:
                 self.spark.catalog.dropTempView(name)
-        return self.spark.sql(text, args=dict(parameters or {}))
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide import filesystem
 from pricetide.schemas import TableSpec, to_ddl
-from pricetide.session import settings, task_slots
+from pricetide.session import listing_in_one_wave, task_slots
 
 _EDITION_PREFIX = "edition-"
 _SCHEMA_FILE = "_schema.ddl"
@@ -118,10 +118,7 @@ class Table:
             raise ValueError(f"table {self.spec.name} has mounted rows, which cannot be replaced")
 
     def _scan(self, location: str) -> DataFrame:
-        # By default Spark starts a listing task for every partition folder; one wave is faster.
-        one_wave = str(task_slots(self.spark))
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": one_wave}
-        with settings(self.spark, listing):
+        with listing_in_one_wave(self.spark):
             reader = self.spark.read.schema(to_ddl(self.spec.stored_columns))
             return reader.parquet(filesystem.literal_path(location))
 

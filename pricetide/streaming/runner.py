@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricetide import filesystem
 from pricetide.schemas import TableSpec, to_ddl
+from pricetide.session import listing_in_one_wave
 from pricetide.sources.store import Store
 from pricetide.sources.table import Table
 
@@ -21,7 +22,9 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", store.checkpoint_folder(name)).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", store.checkpoint_folder(name)).trigger(**trigger)
+    with listing_in_one_wave(store.spark):
+        return writer.start()
 
 
 def start_merging(
