@@ -41,7 +41,7 @@ def as_basket_side(frame: DataFrame, snapshots: DataFrame) -> DataFrame:
 def base_price_sums() -> list[Column]:
     """Aggregates over a product's base prices, for `weigh_base_prices`."""
     return [
-        F.count("*").alias("base_prices"),
+        F.count("price").alias("base_prices"),
         F.sum("price").alias("price_sum"),
         F.sum(1 / F.col("price")).alias("inverse_sum"),
     ]

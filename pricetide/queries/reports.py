@@ -219,7 +219,7 @@ _CATEGORY_PROFILE = """
 """
 
 
-def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad hoc question over all four tables: what stands behind each category's index on a day."""
     parameters = {"day": as_date("2025-08-01"), "index_type": "fisher"}
     return reporting.run_sql(computed_store(spark, data_dir), _CATEGORY_PROFILE, parameters)
