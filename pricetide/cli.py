@@ -12,13 +12,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetide import schemas
 from pricetide.parameters import as_date
-from pricetide.plans import analyses, computation, exports, imports, reporting, verification
-from pricetide.schemas import CATEGORY_LEVEL, CORE_TABLES, INDEX_TYPES, TOTAL_LEVEL
-from pricetide.session import build_session
+from pricetide.plans import (
+    analyses,
+    computation,
+    curation,
+    exports,
+    imports,
+    reporting,
+    verification,
+)
+from pricetide.session import build_session, listing_in_one_wave
 from pricetide.sources.bucket import Bucket
+from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
-from pricetide.streaming import loading
+from pricetide.streaming import alerts, loading, summaries
 
 logger = logging.getLogger(__name__)
 
@@ -34,19 +43,22 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "store": {"metavar": "FOLDER", "help": "root of the store"},
     "bucket": {"metavar": "FOLDER", "help": "folder of delivered CSV files"},
     "cells": {"metavar": "PATH", "help": "Parquet table of delivered text cells"},
+    "deliveries": {"metavar": "FOLDER", "help": "where Parquet files of price cells arrive"},
+    "sightings": {"metavar": "FOLDER", "help": "where Parquet files of typed prices arrive"},
     "snapshot_date": {**_DATE, "help": "date of the product list; today by default"},
-    "base_date": {**_DATE, "help": "requested base; the earliest snapshot by default"},
+    "base_date": {**_DATE, "help": "by default the stored base, else the earliest snapshot"},
     "day": {**_DATE, "help": "load only the files delivered for this day"},
     "days": {**_DATE, "nargs": "+", "help": "days to compute"},
     "start_date": {**_DATE, "help": "first day to include"},
     "end_date": {**_DATE, "help": "last day to include"},
     "recompute": {"action": "store_true", "help": "discard all stored indices"},
-    "index_level": {"choices": (TOTAL_LEVEL, CATEGORY_LEVEL)},
-    "index_type": {"choices": INDEX_TYPES},
-    "index_types": {"choices": INDEX_TYPES, "nargs": "+"},
+    "index_level": {"choices": (schemas.TOTAL_LEVEL, schemas.CATEGORY_LEVEL)},
+    "index_type": {"choices": schemas.INDEX_TYPES},
+    "index_types": {"choices": schemas.INDEX_TYPES, "nargs": "+"},
     "category_id": {"type": int},
     "top": {"type": int, "help": "how many categories; all by default"},
-    "table_name": {"choices": [table.name for table in CORE_TABLES]},
+    "limit": {"type": int, "help": "how many rows"},
+    "table_name": {"choices": [table.name for table in schemas.CORE_TABLES]},
     "folder": {"help": "folder in which to create the export"},
     "name": {"help": "name of the export; index_result_<timestamp> by default"},
     "path": {"help": "new folder to write"},
@@ -67,14 +79,21 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "import-categories": imports.import_categories,
     "import-products": imports.import_products,
     "import-prices": imports.import_prices,
-    "watch": loading.start_price_import,
+    "append-delivery": imports.append_delivery,
+    "quarantine": curation.quarantine_delivery,
+    "merge-categories": curation.merge_category_edition,
     "verify": verification.table_counts,
     "compute": computation.compute_all,
     "compute-days": computation.compute_days,
     "compute-latest": computation.compute_latest,
+    "compute-stale": computation.compute_stale,
+    "add-fisher": computation.add_fisher_rows,
     "daily-update": computation.daily_update,
     "run": computation.import_and_compute,
     "results": reporting.fetch_results,
+    "preview": reporting.preview,
+    "series": reporting.index_series,
+    "rebase": reporting.rebased_indices,
     "summary": reporting.result_summary,
     "trend": reporting.trend,
     "list-categories": reporting.list_categories,
@@ -84,6 +103,13 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "export-matrix": exports.export_category_matrix,
     "sql": reporting.run_sql,
     "analyse": analyses.run_analysis,
+    "stream-import": loading.start_price_import,
+    "stream-indices": loading.start_index_refresh,
+    "stream-alerts": alerts.start_price_alerts,
+    "stream-daily-prices": summaries.start_daily_prices,
+    "stream-latest-prices": summaries.start_latest_prices,
+    "stream-availability": summaries.start_availability_spells,
+    "stream-load-monitor": summaries.start_load_monitor,
 }
 
 
@@ -107,13 +133,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, command: str, show: int = 50, output: str | None = None, **options):
+def _open_folders(spark: SparkSession, options: dict[str, Any]) -> dict[str, Any]:
+    """Turn the options that name a folder into the objects that the jobs take."""
+    delivery_schema = schemas.to_ddl(schemas.RAW_PRICE_COLUMNS)
+    sighting_schema = schemas.to_ddl(schemas.PRICES.visible_columns)
     openers = {
-        "store": lambda root: Store(spark, root),
+        "store": lambda folder: Store(spark, folder),
         "bucket": lambda folder: Bucket(spark, folder),
         "cells": spark.read.parquet,
+        "deliveries": lambda folder: Feed(spark, folder, delivery_schema),
+        "sightings": lambda folder: Feed(spark, folder, sighting_schema),
     }
-    options.update({name: openers[name](options[name]) for name in openers.keys() & options.keys()})
+    opened = {name: opener(options[name]) for name, opener in openers.items() if name in options}
+    return options | opened
+
+
+def _run(
+    spark: SparkSession, command: str, show: int = 50, output: str | None = None, **options: Any
+) -> None:
+    options = _open_folders(spark, options)
     outcome = _COMMANDS[command](**options)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
@@ -131,7 +169,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        _run(build_session(), **options)
+        spark = build_session()
+        with listing_in_one_wave(spark):
+            _run(spark, **options)
     except Exception:
         logger.exception("%s failed", options["command"])
         return 1

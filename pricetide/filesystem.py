@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder fits a pattern."""
+    system, pattern = _resolve(spark, glob)
+    return bool(system.globStatus(pattern))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside a folder; none if the folder is absent."""
     system, target = _resolve(spark, folder)

@@ -10,5 +10,5 @@ def title_words(title: Column) -> Column:
 
 
 def han_pairs(title: Column) -> Column:
-    """The distinct pairs of adjacent Chinese characters, since Chinese joins words without spaces."""
+    """The distinct pairs of adjacent Chinese characters, which have no spaces between words."""
     return F.array_distinct(F.regexp_extract_all(title, F.lit(r"(?=(\p{IsHan}{2}))"), 1))

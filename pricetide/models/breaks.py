@@ -13,7 +13,7 @@ Three other things move a published index, and each is taken out where it arises
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.measures import ratio_of_sums, rounded
@@ -30,6 +30,7 @@ def _regular_links(prices: DataFrame, products: DataFrame, base_date: dt.date) -
     history = Window.partitionBy("product_id", "category_id").orderBy("date")
     around = history.rowsBetween(-_MEDIAN_REACH, _MEDIAN_REACH)
     is_full = F.size("nearby") == 2 * _MEDIAN_REACH + 1
+    is_repriced = rounded(F.col("regular") / F.col("previous")) != 1
     return (
         basket.basket_values(prices, products, [base_date])
         .withColumn("nearby", F.collect_list("current_value").over(around))
@@ -41,7 +42,7 @@ def _regular_links(prices: DataFrame, products: DataFrame, base_date: dt.date) -
         .agg(
             F.ln(ratio_of_sums("regular", "previous")).alias("link"),
             F.count("*").alias("products"),
-            F.count_if(rounded(F.col("regular") / F.col("previous")) != 1).alias("repriced_products"),
+            F.count_if(is_repriced).alias("repriced_products"),
         )
     )
 
@@ -73,23 +74,22 @@ def detect_index_breaks(
     after = in_time.rangeBetween(0, lasting_days - 1)
     link = F.col("link")
 
-    def gap(upper, lower) -> Column:
+    def gap(upper: WindowSpec, lower: WindowSpec) -> Column:
         return F.min("level").over(upper) - F.max("level").over(lower)
 
     usual_move = F.median(F.abs(link)).over(Window.partitionBy("category_id"))
     threshold = F.greatest(
         F.lit(math.log1p(min_shift)), min_deviations * _MAD_TO_DEVIATION * usual_move
     )
-    stays_apart = F.when(link > 0, gap(after, before)).otherwise(gap(before, after)) >= F.abs(link) / 2
+    least_gap = F.when(link > 0, gap(after, before)).otherwise(gap(before, after))
     is_known = F.least(F.count("*").over(before), F.count("*").over(after)) >= _MEDIAN_REACH
+    is_break = (F.abs(link) >= threshold) & (least_gap >= F.abs(link) / 2) & is_known
     level_ratio = F.exp(F.avg("level").over(after) - F.avg("level").over(before))
     names = categories.groupBy("category_id").agg(F.min("category").alias("name"))
     return (
         _regular_links(prices, products, base_date)
         .withColumn("level", F.sum(link).over(in_time))
-        .withColumns(
-            {"is_break": (F.abs(link) >= threshold) & stays_apart & is_known, "level_ratio": level_ratio}
-        )
+        .withColumns({"is_break": is_break, "level_ratio": level_ratio})
         .where("is_break")
         .join(names, "category_id", "left")
         .select(

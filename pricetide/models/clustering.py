@@ -36,11 +36,12 @@ def cluster_pricing_behaviour(prices: DataFrame, clusters: int = 5, seed: int =
         return behaviour.withColumn("cluster", F.lit(0))
     points = _with_standard_features(behaviour)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster").fit(points)
-    for number, (size, centre) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters())):
+    sizes = model.summary.clusterSizes
+    for number, centre in enumerate(model.clusterCenters()):
         logger.info(
             "Cluster %d has %d products; standardised rises %.2f, falls %.2f, range %.2f",
             number,
-            size,
+            sizes[number],
             *centre,
         )
     return model.transform(points).drop("features")

@@ -26,7 +26,7 @@ _TRIAL_WEEKS = 4
 
 
 def _split_at(series: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
-    """Per series and origin, the ``past`` values, newest first, and those of the horizon by date."""
+    """Per series and origin, the ``past`` values, newest first, and the ``future`` ones by date."""
     days_ahead = F.datediff("date", "origin")
     point = F.struct("date", "index_value")
     past = F.sort_array(F.collect_list(F.when(days_ahead <= 0, point)), asc=False)["index_value"]
@@ -49,7 +49,8 @@ def _mean_error(forecast: Column) -> Column:
 
 def _best_memory(series: DataFrame, origin: dt.date) -> int:
     trials = [origin - dt.timedelta(days=HORIZON_DAYS * n) for n in range(1, _TRIAL_WEEKS + 1)]
-    outcomes = _split_at(series, trials).withColumn("actual_value", F.explode(F.map_values("future")))
+    actual_value = F.explode(F.map_values("future")).alias("actual_value")
+    outcomes = _split_at(series, trials).select("past", actual_value)
     errors = outcomes.agg(*(_mean_error(_median_of_last(memory)) for memory in _MEMORIES)).first()
     return min(zip((error or 0.0 for error in errors), _MEMORIES))[1]
 

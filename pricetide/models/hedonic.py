@@ -85,5 +85,7 @@ def hedonic_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     predicted = _predict(training, examples.where(~is_training))
     _log_errors(training, predicted)
     return predicted.select(
-        "product_id", F.exp("label").alias("actual_price"), F.exp("prediction").alias("predicted_price")
+        "product_id",
+        F.exp("label").alias("actual_price"),
+        F.exp("prediction").alias("predicted_price"),
     )

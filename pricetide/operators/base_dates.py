@@ -14,8 +14,6 @@ from pricetide.functions.measures import is_usable
 from pricetide.operators import daily
 from pricetide.session import materialize
 
-_RECENT_DAYS = 7
-
 
 class NoBaseDateError(RuntimeError):
     """The data offers no base date for the request."""
@@ -40,11 +38,13 @@ def _same_or_earliest(days: DataFrame, day: dt.date | None, what: str) -> dt.dat
     return reached
 
 
-def settle_base_date(prices: DataFrame, products: DataFrame, requested: dt.date | None) -> dt.date:
-    """Apply the rule to one request; without one, start at the earliest snapshot.
+def is_usable_base(prices: DataFrame, products: DataFrame, day: dt.date) -> bool:
+    """Whether a date has usable weights and prices; one row of each table is enough to tell."""
+    return _includes(_weight_days(products), day) and _includes(_price_days(prices), day)
 
-    A usable request is confirmed by one row of each table, without a pass over the history.
-    """
+
+def settle_base_date(prices: DataFrame, products: DataFrame, requested: dt.date | None) -> dt.date:
+    """Apply the rule to one request; without one, start at the earliest snapshot."""
     weighted = _same_or_earliest(_weight_days(products), requested, "weights")
     priced = _same_or_earliest(_price_days(prices), weighted, "prices")
     if priced != weighted and not _includes(_weight_days(products), priced):
@@ -93,13 +93,8 @@ def usable_base_dates(prices: DataFrame, products: DataFrame) -> list[dt.date]:
 
 
 def latest_price_date(prices: DataFrame) -> dt.date | None:
-    """The last day with a usable price. Older prices are read only if the last week has none."""
-    last_seen = prices.agg(F.max("change_date")).first()[0]
-    if last_seen is None:
-        return None
-    recent = daily.seen_since(prices, F.date_sub(F.lit(last_seen), _RECENT_DAYS))
-    latest = F.max("date")
-    return _price_days(recent).agg(latest).first()[0] or _price_days(prices).agg(latest).first()[0]
+    """The last day with a usable price."""
+    return _price_days(prices).agg(F.max("date")).first()[0]
 
 
 def base_coverage(prices: DataFrame, products: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def base_baskets(
     """One row per ``base_date`` and product with a price and a weight then, ready for joining."""
     snapshots = products.where(F.col("dt").isin(*base_dates))
     base_prices = daily.daily_prices(prices.where(F.col("change_date").isin(*base_dates)))
-    weights = daily.usable_weights(snapshots).select(F.col("dt").alias("date"), "product_id", "weight")
+    weights = daily.usable_weights(snapshots).select(
+        F.col("dt").alias("date"), "product_id", "weight"
+    )
     baskets = (
         base_prices.unionByName(weights, allowMissingColumns=True)
         .groupBy(F.col("date").alias("base_date"), "product_id")
@@ -117,18 +119,27 @@ def category_values(
 
 
 def product_values(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
-    """The value columns per ``date`` and product, over all its categories."""
-    values = basket_values(prices, products, [base_date])
+    """The value columns per ``date`` and product, with all of a product's days in one task."""
+    values = basket_values(prices, products, [base_date]).repartition("product_id")
     return values.groupBy("date", "product_id").agg(*summed_values())
 
 
 def pooled_basket(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
-    """One ``base_price``, pooled over categories, and one ``weight`` per basket product."""
+    """One row per basket product, ready for joining.
+
+    It has the ``base_price``, pooled over categories, the summed ``weight``, and the least
+    ``category_id`` under which the snapshot lists the product.
+    """
     snapshot = products.where(F.col("dt") == base_date)
+    listed = (
+        daily.usable_weights(snapshot)
+        .groupBy("product_id")
+        .agg(F.sum("weight").alias("weight"), F.min("category_id").alias("category_id"))
+    )
     basket = (
         daily.pooled_prices(daily.seen_on(prices, base_date))
-        .join(daily.snapshot_weights(snapshot), ["date", "product_id"])
-        .select("product_id", F.col("price").alias("base_price"), "weight")
+        .join(listed, "product_id")
+        .select("product_id", F.col("price").alias("base_price"), "weight", "category_id")
     )
     return as_basket_side(basket, snapshot)
 

@@ -4,7 +4,6 @@ A bad id or date drops a row. Any other bad cell takes a default, so that a supp
 column does not cost the whole sighting. Repeated rows always stay: they are real observations.
 """
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from pricetide.functions.dates import to_date
 from pricetide.functions.numbers import to_double, to_integer
 from pricetide.functions.text import is_missing, to_text
-from pricetide.parameters import Day, as_date
+from pricetide.parameters import Day, date_or_today
 from pricetide.schemas import CATEGORY_CELLS, PRICE_CELLS, PRODUCT_CELLS
 
 
@@ -25,7 +24,7 @@ def or_zero(number: Column) -> Column:
 def conform_columns(
     cells: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Exactly ``keep`` and then ``columns`` as text, matched by exact name; absent ones are ``''``."""
+    """``keep`` and then ``columns`` as text, matched by exact name; absent ones are ``''``."""
     present = set(cells.columns)
     texts = (F.col(name).cast("string") if name in present else F.lit("") for name in columns)
     return cells.select(*keep, *(text.alias(name) for text, name in zip(texts, columns)))
@@ -59,7 +58,7 @@ def clean_products(
     cells: DataFrame, snapshot_date: Day | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A typed snapshot of the lines whose product id is above 0, dated today by default."""
-    day = dt.date.today() if snapshot_date is None else as_date(snapshot_date)
+    day = date_or_today(snapshot_date)
     conversions = {
         "product_id": to_integer(F.col("product_id")),
         "category_id": or_zero(to_integer(F.col("category_id"))),

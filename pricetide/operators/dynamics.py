@@ -1,4 +1,4 @@
-"""How single products' prices move: changes, spells and temporary discounts.
+"""How single products' prices move: changes, spells, their lengths and temporary discounts.
 
 Windows run over daily prices, so the busiest product has no more rows than the calendar has days.
 """
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.measures import geometric_mean, rounded
 from pricetide.operators.daily import daily_prices, pooled_prices
+from pricetide.operators.levels import SERIES_KEY, at_both_levels
 
 
 def _history() -> WindowSpec:
@@ -59,6 +60,34 @@ def price_spells(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_survival(prices: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of new prices that outlast each age, in days.
+
+    A product's first spell is left out, because nobody saw it begin. Its last one has not ended,
+    and is ``at_risk`` only for as long as it was seen. There is a row for each age with changes.
+    """
+    in_time = Window.partitionBy("product_id", "category_id").orderBy("start_date")
+    age = F.datediff(F.coalesce("changed_on", "end_date"), "start_date").alias("age_days")
+    by_age = (
+        price_spells(prices)
+        .withColumn("number", F.row_number().over(in_time))
+        .withColumn("changed_on", F.lead("start_date").over(in_time))
+        .where(F.col("number") > 1)
+        .groupBy("category_id", age)
+        .agg(F.count("*").alias("spells"), F.count("changed_on").alias("changes"))
+    )
+    series = Window.partitionBy(*SERIES_KEY)
+    survival = F.product(1 - F.col("changes") / F.col("at_risk")).over(series.orderBy("age_days"))
+    return (
+        at_both_levels(by_age)
+        .groupBy(*SERIES_KEY, "age_days")
+        .agg(F.sum("spells").alias("spells"), F.sum("changes").alias("changes"))
+        .withColumn("at_risk", F.sum("spells").over(series.orderBy(F.desc("age_days"))))
+        .where(F.col("changes") > 0)
+        .select(*SERIES_KEY, "age_days", "at_risk", "changes", survival.alias("survival"))
+    )
+
+
 def temporary_discounts(prices: DataFrame, days: int = 7, max_ratio: float = 0.9) -> DataFrame:
     """Daily prices well below the highs both of the ``days`` before and of the ``days`` after."""
     highs = daily_prices(prices).withColumns(
@@ -77,7 +106,7 @@ def temporary_discounts(prices: DataFrame, days: int = 7, max_ratio: float = 0.9
 
 
 def pricing_behaviour(prices: DataFrame, min_days: int = 14) -> DataFrame:
-    """How often each product's price rises and falls, and the ratio of its highest to its lowest."""
+    """How often each product's price rises and falls, and its highest over its lowest."""
     previous = F.lag("price").over(Window.partitionBy("product_id").orderBy("date"))
     ratio = F.col("ratio")
     return (

@@ -16,7 +16,8 @@ from pricetide.sources import charsets, csv_cells, layout
 
 def list_price_files(listing: DataFrame) -> DataFrame:
     """The price files of a listing, numbered by key, with the date in each key."""
-    files = listing.where(layout.is_price_file()).select("object_key", "size_bytes", "last_modified")
+    described = listing.select("object_key", "size_bytes", "last_modified")
+    files = described.where(layout.price_files().condition)
     return with_position(files, ["object_key"]).select(
         "object_key",
         "position",
@@ -69,9 +70,9 @@ def audit_objects(objects: DataFrame) -> DataFrame:
         return F.struct(F.lit(role).alias("role"), absent.alias("absent_columns"))
 
     by_role = (
-        F.when(layout.is_category_file(), audit("categories", CATEGORY_CELLS))
-        .when(layout.is_product_file(), audit("products", PRODUCT_CELLS))
-        .when(layout.is_price_file(), audit("prices", PRICE_CELLS))
+        F.when(layout.category_file().condition, audit("categories", CATEGORY_CELLS))
+        .when(layout.product_files().condition, audit("products", PRODUCT_CELLS))
+        .when(layout.price_files().condition, audit("prices", PRICE_CELLS))
     )
     decoded = charsets.decode_columns(pieces, "header")
     facts = materialize(

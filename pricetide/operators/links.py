@@ -37,7 +37,7 @@ def _double(walks: DataFrame) -> DataFrame:
         .join(onward, "target", "left")
         .select(
             "id",
-            F.when(stops, F.col("trail")).otherwise(F.concat("trail", "onward.trail")).alias("trail"),
+            F.coalesce(F.concat("trail", "onward.trail"), "trail").alias("trail"),
             F.when(stops, F.col("target")).otherwise(F.col("onward.target")).alias("target"),
             (stops | F.col("onward.ended")).alias("ended"),
         )

@@ -96,7 +96,7 @@ def _log_levels(
         yield pa.record_batch({"category_id": pa.repeat(key[0], len(levels["period"])), **levels})
 
     return (
-        panel.groupBy("category_id", "product_id")
+        panel.groupBy("product_id", "category_id")
         .agg(F.collect_list(F.struct("period", "log_price")).alias("history"))
         .select("category_id", "history")
         .sortWithinPartitions("category_id")

@@ -40,9 +40,9 @@ def screen_prices(prices: DataFrame, factor: float = 4.0) -> Screening:
     medians = weighted_quantiles(values, keys, [0.5]).withColumnRenamed("quantile", "median_price")
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
+    kept = sightings.join(medians, keys, "left").where(direction.isNull())
+    outliers = suspects.join(medians, keys).where(direction.isNotNull())
     return Screening(
-        kept=sightings.join(medians, keys, "left").where(direction.isNull()).select(*prices.columns),
-        outliers=suspects.join(medians, keys)
-        .where(direction.isNotNull())
-        .select(*_SIGHTING, "median_price", direction.alias("direction")),
+        kept.select(*prices.columns),
+        outliers.select(*_SIGHTING, "median_price", direction.alias("direction")),
     )

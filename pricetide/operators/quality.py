@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.measures import geometric_mean, is_late, is_usable
@@ -19,15 +19,15 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
     counts = ("row_count", "unusable_rows", "repeated_rows", "late_rows")
     row_count = F.col("row_count")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, row_count).otherwise(0))
 
     listed = F.lit(True).alias("is_listed")
     per_product = (
-        prices.groupBy(F.col("change_date").alias("date"), "product_id", "category_id", "name", "price")
+        prices.groupBy("change_date", "product_id", "category_id", "name", "price")
         .agg(F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows"))
         .join(categories.select("category_id", listed).distinct(), "category_id", "left")
-        .groupBy("date", "product_id")
+        .groupBy(F.col("change_date").alias("date"), "product_id")
         .agg(
             F.sum(row_count).alias("row_count"),
             rows_where(~is_usable("price")).alias("unusable_rows"),
@@ -80,6 +80,26 @@ def basket_coverage(prices: DataFrame, products: DataFrame, base_date: dt.date)
     )
 
 
+def stale_days(
+    prices: DataFrame, products: DataFrame, results: DataFrame, base_date: dt.date
+) -> list[dt.date]:
+    """The days that have usable prices but no results, or results older than those prices.
+
+    The base date is also stale if its snapshot is newer than its results.
+    """
+    priced = daily.usable_prices(daily.seen_since(prices, base_date))
+    snapshot = products.where(F.col("dt") == base_date)
+    stamps = (
+        priced.select(F.col("change_date").alias("date"), "load_time")
+        .unionByName(snapshot.select(F.col("dt").alias("date"), "load_time"))
+        .unionByName(results.select("date", "compute_time"), allowMissingColumns=True)
+        .groupBy("date")
+        .agg(F.max("load_time").alias("loaded"), F.min("compute_time").alias("computed"))
+    )
+    stale = stamps.where(F.isnull("computed") | (F.col("computed") < F.col("loaded")))
+    return sorted(row.date for row in stale.collect())
+
+
 def index_revisions(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
     """The total Fisher index as first released, the day after its date, against its final value.
 

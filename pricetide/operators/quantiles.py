@@ -64,13 +64,13 @@ def _histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _bracket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The band in which the ``wanted`` mass is reached, and how much is wanted from inside it."""
     ascending = Window.partitionBy(*keys, "share").orderBy("band")
-    reached = F.col("reached")
+    reached, wanted = F.col("reached"), F.col("wanted")
     before = F.lag(reached).over(ascending)
     is_last = F.lead(reached).over(ascending).isNull()
-    is_cut = ((reached >= F.col("wanted")) | is_last) & (before.isNull() | (before < F.col("wanted")))
+    is_cut = ((reached >= wanted) | is_last) & (before.isNull() | (before < wanted))
     return (
         histogram.withColumn("reached", F.sum("mass").over(ascending))
-        .withColumns({"is_cut": is_cut, "rest": F.col("wanted") - F.coalesce(before, F.lit(0))})
+        .withColumns({"is_cut": is_cut, "rest": wanted - F.coalesce(before, F.lit(0))})
         .where("is_cut")
         .select(*keys, "share", "low", "high", "rows", F.col("rest").alias("wanted"))
     )

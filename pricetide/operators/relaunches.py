@@ -81,7 +81,9 @@ def _meet(new: DataFrame, old: DataFrame, shared_words: Column) -> DataFrame:
     blocks = F.sequence(block_of(first_day - MAX_GAP_DAYS), block_of(first_day - 1))
     all_words = F.col("size") + F.col("old_size") - shared_words
     best_first = F.struct(
-        (-shared_words / all_words).alias("dissimilarity"), (-F.col("last_day")).alias("age"), "old_id"
+        (-shared_words / all_words).alias("dissimilarity"),
+        (-F.col("last_day")).alias("age"),
+        "old_id",
     )
     # A written table on one side lets Spark split the join's partition for a frequent signature.
     old = materialize(old.withColumn("block", block_of(F.col("last_day"))), "predecessors")
@@ -101,10 +103,13 @@ def _match_short_titles(products: DataFrame) -> DataFrame:
         F.array_append(less_one, words)
     )
     signed = products.withColumn("signature", F.explode(signatures))
-    old = signed.groupBy("category_id", "signature", F.col("size").alias("old_size"), "last_day").agg(
-        F.min("product_id").alias("old_id")
+    old = (
+        signed.withColumnRenamed("size", "old_size")
+        .groupBy("category_id", "signature", "old_size", "last_day")
+        .agg(F.min("product_id").alias("old_id"))
     )
-    return _meet(signed.drop("last_day"), old, F.size("signature")).select("product_id", "candidate")
+    matched = _meet(signed.drop("last_day"), old, F.size("signature"))
+    return matched.select("product_id", "candidate")
 
 
 def _match_long_titles(products: DataFrame) -> DataFrame:

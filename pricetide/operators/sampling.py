@@ -22,7 +22,9 @@ from pricetide.operators import basket
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
-_REPLICATE_SCHEMA = "day int, replicate int, products double, current_value double, base_value double"
+_REPLICATE_SCHEMA = (
+    "day int, replicate int, products double, current_value double, base_value double"
+)
 
 
 def sampled_index(
@@ -33,7 +35,7 @@ def sampled_index(
     min_products: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """Estimate the series from a ``share`` of the basket, or about ``min_products`` if that is more.
+    """Estimate the series from a ``share`` of the basket, or about ``min_products`` if more.
 
     The sample is drawn in the scan, so the other products are never aggregated or shuffled.
     """
@@ -104,8 +106,7 @@ def bootstrap_index_error(
     is_exact = F.col("replicate") == 0
     resampled = F.when(~is_exact, F.col("laspeyres"))
     return (
-        values.repartition("product_hash")
-        .sortWithinPartitions("product_hash")
+        values.sortWithinPartitions("product_hash")
         .mapInArrow(lambda batches: _resample(batches, replicates), _REPLICATE_SCHEMA)
         .groupBy(F.date_from_unix_date("day").alias("date"), "replicate")
         .agg(

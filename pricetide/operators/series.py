@@ -1,13 +1,14 @@
-"""Movements, monthly figures and weekday adjustment of stored index series.
+"""Movements, monthly figures, weekday adjustment and rebasing of stored index series.
 
 Each window runs over one series, which has at most one value per calendar day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.operators.levels import SERIES_KEY
 from pricetide.operators.reports import select_results, series_values
+from pricetide.parameters import Day, as_date
 
 _WEEK = 7
 
@@ -18,7 +19,7 @@ def series_of_type(results: DataFrame, index_type: str) -> DataFrame:
     return values.select("date", *SERIES_KEY, "index_value")
 
 
-def _days(first: int, last: int):
+def _days(first: int, last: int) -> WindowSpec:
     """The series' rows from ``first`` to ``last`` calendar days after a row's date."""
     return Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("date")).rangeBetween(first, last)
 
@@ -40,10 +41,11 @@ def index_movements(results: DataFrame, index_type: str = "fisher") -> DataFrame
 
 
 def monthly_indices(results: DataFrame) -> DataFrame:
-    """Mean and closing value of every series per month, and the mean's ratio to the month before."""
+    """Each series' mean and closing value per month, and the mean's ratio to the month before."""
     series = (*SERIES_KEY, "index_type")
     month_number = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy(*series).orderBy(month_number).rangeBetween(-1, -1)
+    mean_before = F.max("mean_value").over(month_before)
     return (
         series_values(results)
         .groupBy(F.trunc("date", "month").alias("month"), *series)
@@ -52,7 +54,7 @@ def monthly_indices(results: DataFrame) -> DataFrame:
             F.avg("index_value").alias("mean_value"),
             F.max_by("index_value", "date").alias("closing_value"),
         )
-        .withColumn("month_ratio", F.try_divide("mean_value", F.max("mean_value").over(month_before)))
+        .withColumn("month_ratio", F.try_divide("mean_value", mean_before))
     )
 
 
@@ -81,3 +83,20 @@ def weekday_adjusted(results: DataFrame, index_type: str = "fisher") -> DataFram
         .withColumn("adjusted_value", F.try_divide("index_value", "weekday_factor"))
         .drop("log_ratio", "log_factor", "weekday_rows")
     )
+
+
+def rebase(results: DataFrame, start_date: Day, end_date: Day) -> DataFrame:
+    """Scale every series so that its mean between two inclusive dates is 100.
+
+    This makes it comparable with figures published on that period. The basket stays that of the
+    base date, and a series without a value in the period is left out.
+    """
+    in_period = F.col("date").between(as_date(start_date), as_date(end_date))
+    whole_series = Window.partitionBy(*SERIES_KEY, "index_type")
+    period_mean = F.avg(F.when(in_period, F.col("index_value"))).over(whole_series)
+    return (
+        series_values(results)
+        .withColumn("rebased_value", 100 * F.try_divide("index_value", period_mean))
+        .where(F.isnotnull("rebased_value"))
+        .select("date", *SERIES_KEY, "index_type", "rebased_value")
+    )

@@ -10,8 +10,8 @@ from pricetide.parameters import Day, as_date
 # 2^13 registers give a standard error of about 1.1% in at most 8 KB per sketch.
 _SKETCH_BITS = 13
 
-# The rank error is at most one over this.
-_QUANTILE_ACCURACY = 1000
+# Keeps the rank error near 0.3% in about 25 KB per sketch; smaller groups are exact.
+_QUANTILE_SKETCH_SIZE = 1024
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
@@ -45,13 +45,22 @@ def trailing_products(sketches: DataFrame, days: int) -> DataFrame:
 
 
 def monthly_price_quantiles(prices: DataFrame) -> DataFrame:
-    """The low, middle and high price per month, of each category and of the whole market."""
-    estimates = F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """The low, middle and high price per month, of each category and of the whole market.
+
+    A sighting enters only its category's KLL sketch; the market's is merged from those.
+    """
+    by_category = (
+        usable_prices(prices)
+        .groupBy("category_id", F.trunc("change_date", "month").alias("month"))
+        .agg(F.kll_sketch_agg_double("price", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = (
+        F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
     return (
-        at_both_levels(usable_prices(prices).withColumn("month", F.trunc("change_date", "month")))
+        at_both_levels(by_category)
         .groupBy("month", *SERIES_KEY)
-        .agg(
-            F.count("*").alias("sightings"),
-            *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+        .agg(F.kll_sketch_get_n_double(merged).alias("sightings"), *quantiles)
     )

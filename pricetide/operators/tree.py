@@ -22,7 +22,7 @@ def category_tree(categories: DataFrame) -> DataFrame:
     """Each category's parent and status, and if it is rooted its root, true depth and path.
 
     The status is ``rooted``, ``orphan`` if an ancestor is unlisted, or ``loop``. ``lineage`` holds
-    the ids of ``path`` as an array. Of several rows for an id, the one loaded last names the parent.
+    the ids of ``path`` as an array. Of several rows for an id, the last loaded names the parent.
     """
     parent = F.coalesce("parent", F.lit(ROOT_PARENT))
     parents = categories.groupBy("category_id").agg(
@@ -65,7 +65,8 @@ def subtree_indices(
     return (
         basket.category_values(prices, products, [base_date])
         .join(ancestors, "category_id")
-        .groupBy("date", F.col("ancestor").alias("category_id"), (F.col("level") + 1).alias("depth"))
+        .withColumns({"category_id": F.col("ancestor"), "depth": F.col("level") + 1})
+        .groupBy("date", "category_id", "depth")
         .agg(*basket.summed_values())
         .withColumns(index_formulas())
         .select("date", "category_id", "depth", "terms", *INDEX_TYPES)
@@ -80,15 +81,7 @@ def category_weighted_index(
     A node takes the weighted mean of its children that have a value and a positive weight, and
     falls back on its own products only if there are none. The total is the node above the roots.
     """
-    weights = categories.groupBy("category_id").agg(F.max(finite(F.col("weight"))).alias("weight"))
-    routes = materialize(
-        _rooted(categories)
-        .select(F.col("category_id").alias("start"), F.posexplode("lineage").alias("level", "category_id"))
-        .join(weights, "category_id")
-        .groupBy(F.col("start").alias("category_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("level", "category_id", "weight"))).alias("route")),
-        "routes",
-    )
+    routes = materialize(_routes(categories), "routes")
     deepest = routes.agg(F.max(F.size("route"))).first()[0] or 0
     # A day has one row per category, so after this shuffle all levels are done without another.
     nodes = (
@@ -116,6 +109,20 @@ def category_weighted_index(
     )
 
 
+def _routes(categories: DataFrame) -> DataFrame:
+    """Each rooted category's ``route``: the id and weight of every node from the root to it."""
+    weights = categories.groupBy("category_id").agg(F.max(finite(F.col("weight"))).alias("weight"))
+    step = F.struct("level", "category_id", "weight")
+    return (
+        _rooted(categories)
+        .withColumnRenamed("category_id", "destination")
+        .select("destination", F.posexplode("lineage").alias("level", "category_id"))
+        .join(weights, "category_id")
+        .groupBy(F.col("destination").alias("category_id"))
+        .agg(F.sort_array(F.collect_list(step)).alias("route"))
+    )
+
+
 def _hand_up(nodes: DataFrame, depth: int) -> DataFrame:
     """Let the finished nodes of one depth set the values of their parents.
 
@@ -125,12 +132,12 @@ def _hand_up(nodes: DataFrame, depth: int) -> DataFrame:
     is_usable_child = (F.size("route") == depth) & (weight > 0) & F.isnotnull("index_value")
     directions = F.when(is_usable_child, F.lit([False, True])).otherwise(F.lit([False]))
     upward, value = F.col("upward"), F.col("index_value")
-    child_weight = F.col("child_weight")
+    child_weight, parent_route = F.col("child_weight"), F.slice("route", 1, depth - 1)
     children_mean = F.try_divide(F.sum(child_weight * value), F.sum(child_weight))
     return (
         nodes.withColumn("upward", F.explode(directions))
         .withColumn("child_weight", F.when(upward, weight))
-        .withColumn("route", F.when(upward, F.slice("route", 1, depth - 1)).otherwise(F.col("route")))
+        .withColumn("route", F.when(upward, parent_route).otherwise(F.col("route")))
         .groupBy("date", "route")
         .agg(
             F.coalesce(children_mean, F.max(F.when(~upward, value))).alias("index_value"),

@@ -1,4 +1,4 @@
-"""Total indices that relax one rule of the fixed base: no gaps, a fixed basket, imputed weights."""
+"""Total indices that use the weights of later snapshots as well as those of the base date."""
 
 import datetime as dt
 
@@ -9,39 +9,6 @@ from pricetide.functions.measures import finite, ratio_of_sums
 from pricetide.operators import base_dates, basket, daily
 
 
-def carry_forward_index(
-    prices: DataFrame, products: DataFrame, base_date: dt.date, max_age_days: int = 14
-) -> DataFrame:
-    """Total Laspeyres with each product's last price standing in for up to ``max_age_days``.
-
-    Prices are summed by the span of days they cover before the spans are unrolled.
-    """
-    next_seen = F.lead("date").over(Window.partitionBy("product_id").orderBy("date"))
-    last_day = F.lit(base_dates.latest_price_date(prices)).cast("date")
-    covers_until = F.least(F.date_sub(next_seen, 1), F.date_add("date", max_age_days), last_day)
-    spans = (
-        daily.pooled_prices(daily.seen_since(prices, base_date))
-        .join(basket.pooled_basket(prices, products, base_date), "product_id")
-        .withColumn("until", covers_until)
-        .groupBy(F.col("date").alias("seen"), "until")
-        .agg(
-            F.count("*").alias("products"),
-            F.sum(F.col("price") * F.col("weight")).alias("current_value"),
-            F.sum(F.col("base_price") * F.col("weight")).alias("base_value"),
-        )
-    )
-    observed = F.when(F.col("date") == F.col("seen"), F.col("products")).otherwise(0)
-    return (
-        spans.withColumn("date", F.explode(F.sequence("seen", "until")))
-        .groupBy("date")
-        .agg(
-            ratio_of_sums("current_value", "base_value").alias("laspeyres"),
-            F.sum(observed).alias("observed_products"),
-            F.sum(F.col("products") - observed).alias("carried_products"),
-        )
-    )
-
-
 def _latest_before(days: list[dt.date]) -> Column:
     """The latest of the sorted days that lies before ``date``, found by bisection."""
     if len(days) <= 1:
@@ -66,12 +33,17 @@ def reweighted_index(prices: DataFrame, products: DataFrame) -> DataFrame:
         .agg(finite(ratio_of_sums("current_value", "base_value")).alias("segment_value"))
         .where(F.isnotnull("segment_value"))
     )
-    origin = prices.sparkSession.createDataFrame([(d, d, 1.0) for d in links[:1]], segments.schema)
+    link_dates = F.lit(links).cast("array<date>")
+    origin = (
+        prices.sparkSession.tvf.explode(F.slice(link_dates, 1, 1))
+        .toDF("date")
+        .withColumns({"link_date": F.col("date"), "segment_value": F.lit(1.0)})
+    )
 
     # One row per day from here on, so a single window may span them all.
     earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     link_value = F.when(F.col("date").isin(*links), F.col("segment_value"))
-    links_due = F.size(F.filter(F.lit(links).cast("array<date>"), lambda d: d < F.col("date")))
+    links_due = F.size(F.filter(link_dates, lambda day: day < F.col("date")))
     level_at_link = F.coalesce(F.product(link_value).over(earlier), F.lit(1.0))
     is_unbroken = F.count(link_value).over(earlier) == links_due
     return origin.unionByName(segments).withColumn(

@@ -16,3 +16,7 @@ def as_date(day: Day) -> dt.date:
         return dt.date.fromisoformat(day)
     except ValueError as error:
         raise ValueError(f"{day!r} is not a real date") from error
+
+
+def date_or_today(day: Day | None) -> dt.date:
+    return dt.date.today() if day is None else as_date(day)

@@ -14,6 +14,7 @@ from pricetide.operators import (
     daily,
     dynamics,
     fixed_base,
+    imputation,
     multilateral,
     outliers,
     quality,
@@ -90,7 +91,9 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "all-bases": lambda on: fixed_base.indices_for_all_bases(on.prices, on.products),
     "screened": lambda on: curation.screened_indices(on.store, on.base),
     "core": lambda on: contributions.core_index(*on.basket),
-    "carry-forward": lambda on: weighted.carry_forward_index(*on.basket),
+    "carry-forward": lambda on: imputation.carry_forward_index(*on.basket),
+    "class-mean": lambda on: imputation.class_mean_index(*on.basket),
+    "relaunch-adjusted": lambda on: imputation.relaunch_adjusted_index(*on.basket),
     "reweighted": lambda on: weighted.reweighted_index(on.prices, on.products),
     "current-weights": lambda on: weighted.current_weight_indices(*on.basket),
     "elementary": lambda on: unweighted.elementary_indices(on.prices, on.base),
@@ -106,6 +109,7 @@ ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
     "product-history": lambda on: curation.build_product_history(on.store),
     "price-changes": lambda on: dynamics.price_change_statistics(on.prices),
     "price-spells": lambda on: dynamics.price_spells(on.prices),
+    "price-survival": lambda on: dynamics.price_survival(on.prices),
     "discounts": lambda on: dynamics.temporary_discounts(on.prices),
     "relaunches": lambda on: relaunches.relaunch_chains(on.prices),
     "price-quantiles": lambda on: sketches.monthly_price_quantiles(on.prices),

@@ -1,4 +1,8 @@
-"""Computing indices from a store's tables into its result table. Every job can be run again."""
+"""Computing indices from a store's tables into its result table. Every job can be run again.
+
+The jobs for single days list and read only those days and the base date, so their cost does not
+grow with the length of the history.
+"""
 
 import datetime as dt
 import logging
@@ -8,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators import base_dates, fixed_base
+from pricetide.operators import base_dates, fixed_base, quality
 from pricetide.parameters import Day, as_date
 from pricetide.plans import imports
+from pricetide.plans.verification import log_table_counts
 from pricetide.schemas import RESULTS
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
@@ -18,6 +23,9 @@ from pricetide.sources.table import Written
 
 logger = logging.getLogger(__name__)
 
+# The last day with a usable price is first looked for among this many stored days.
+_RECENT_DAYS = 3
+
 
 @dataclass(frozen=True)
 class Computation:
@@ -28,31 +36,37 @@ class Computation:
     dates: int
 
 
-def settle_base_date(store: Store, requested: Day | None) -> dt.date:
-    """Validate the store's data and return the base date to use; see `base_dates`."""
-    requested = None if requested is None else as_date(requested)
-    base_date = base_dates.settle_base_date(store.prices.read(), store.products.read(), requested)
-    if requested not in (None, base_date):
-        logger.warning("%s lacks weights or prices; the base date is %s", requested, base_date)
-    return base_date
+def stored_base_date(store: Store) -> dt.date | None:
+    """The base of the most recent stored results, if there are any."""
+    for day in reversed(store.results.days()):
+        if row := store.results.read([day]).select("base_date").first():
+            return row.base_date
+    return None
 
 
-def _results(store: Store, base_date: dt.date, days: Sequence[dt.date] | None = None) -> DataFrame:
-    tables = (store.prices.read(), store.products.read(), store.categories.read())
-    return fixed_base.index_results(*tables, base_date, days)
+def settle_base_date(store: Store, requested: Day | None) -> dt.date:
+    """Validate the store's data and return the base date to use; see `base_dates`.
 
+    Without a request the stored results keep their base, and a new store takes the earliest.
+    """
+    day = stored_base_date(store) if requested is None else as_date(requested)
+    if day and base_dates.is_usable_base(store.prices.read([day]), store.products.read([day]), day):
+        return day
+    base = base_dates.settle_base_date(store.prices.read(), store.products.read(), day)
+    if day:
+        logger.warning("%s lacks weights or prices; the base date is %s", day, base)
+    return base
 
-def _refuse_other_base(store: Store, base_date: dt.date) -> None:
-    """Values on different bases are not comparable, so one series must never mix them."""
-    if store.results.exists():
-        other = store.results.read().where(F.col("base_date") != base_date).first()
-        if other is not None:
-            raise ValueError(f"the stored indices have base {other.base_date}; recompute them")
 
+def _results(store: Store, base: dt.date, days: Sequence[dt.date] | None = None) -> DataFrame:
+    prices = store.prices.read(None if days is None else [base, *days])
+    products, categories = store.products.read([base]), store.categories.read()
+    return fixed_base.index_results(prices, products, categories, base, days)
 
-def _report(base_date: dt.date, written: Written) -> Computation:
-    done = Computation(base_date, written.rows, len(written.partitions))
-    logger.info("Stored %d index rows for %d dates on base %s", done.rows, done.dates, base_date)
+
+def _report(base: dt.date, written: Written) -> Computation:
+    done = Computation(base, written.rows, len(written.partitions))
+    logger.info("Stored %d index rows for %d dates on base %s", done.rows, done.dates, base)
     return done
 
 
@@ -60,12 +74,15 @@ def compute_all(store: Store, base_date: Day | None = None, recompute: bool = Fa
     """Compute every day from the base date on. Nothing is written if validation fails.
 
     Normally the computed days replace their stored rows and other days stay. With ``recompute``
-    they replace the whole table, which is the way to change the base date.
+    they replace the whole table. That is the only way to change the base date, because values on
+    different bases are not comparable.
     """
     base = settle_base_date(store, base_date)
-    if recompute:
+    stored_base = stored_base_date(store)
+    if recompute or stored_base is None:
         return _report(base, store.results.replace(_results(store, base)))
-    _refuse_other_base(store, base)
+    if stored_base != base:
+        raise ValueError(f"the stored indices have base {stored_base}; recompute them")
     return compute_history(store, base)
 
 
@@ -76,17 +93,22 @@ def compute_history(store: Store, base_date: Day) -> Computation:
 
 
 def compute_days(store: Store, days: Sequence[Day], base_date: Day) -> Computation:
-    """Replace the results of some days, even by nothing, reading only them and the base date.
-
-    The base date is taken as given.
-    """
+    """Replace the results of some days, even by nothing. The base date is taken as given."""
     base, days = as_date(base_date), [as_date(day) for day in days]
     return _report(base, store.results.replace_partitions(_results(store, base, days), clear=days))
 
 
+def refresh_days(store: Store, days: Sequence[dt.date], base: dt.date) -> Computation:
+    """Bring the results up to date after some days' data changed; the base date affects all."""
+    return compute_history(store, base) if base in days else compute_days(store, days, base)
+
+
 def compute_latest(store: Store, base_date: Day | None = None) -> Computation | None:
     """Validate, then replace the results of the last day with a usable price, if there is one."""
-    latest = base_dates.latest_price_date(store.prices.read())
+    recent = store.prices.read(store.prices.days()[-_RECENT_DAYS:])
+    latest = base_dates.latest_price_date(recent)
+    if latest is None:
+        latest = base_dates.latest_price_date(store.prices.read())
     if latest is None:
         store.results.create()
         logger.warning("There are no usable prices; nothing to compute")
@@ -94,7 +116,20 @@ def compute_latest(store: Store, base_date: Day | None = None) -> Computation |
     return compute_days(store, [latest], settle_base_date(store, base_date))
 
 
-def daily_update(store: Store, cells: DataFrame, base_date: Day | None = None) -> Computation | None:
+def compute_stale(store: Store, base_date: Day | None = None) -> Computation:
+    """Validate, then compute the days whose data was stored after their results, if they have any.
+
+    This is how late prices reach the results that the daily cycle leaves alone.
+    """
+    base = settle_base_date(store, base_date)
+    store.results.create()
+    tables = (store.prices.read(), store.products.read([base]), store.results.read())
+    return refresh_days(store, quality.stale_days(*tables, base), base)
+
+
+def daily_update(
+    store: Store, cells: DataFrame, base_date: Day | None = None
+) -> Computation | None:
     """The daily cycle: append a delivery of price cells, then compute the latest day only."""
     imports.append_delivery(store, cells)
     return compute_latest(store, base_date)
@@ -105,12 +140,14 @@ def import_and_compute(
 ) -> Computation:
     """Everything from the files in the bucket to stored indices."""
     requested = None if base_date is None else as_date(base_date)
-    imports.import_all(bucket, store, snapshot_date)
-    return compute_all(store, requested)
+    imports.load_bucket(bucket, store, snapshot_date)
+    done = compute_all(store, requested)
+    log_table_counts(store)
+    return done
 
 
 def add_fisher_rows(store: Store) -> DataFrame:
-    """Store the Fisher row of each Laspeyres and Paasche pair that lacks one. Returns all pairs."""
+    """Store a Fisher row for each Laspeyres and Paasche pair that lacks one; return all pairs."""
     stored = store.results.read()
     pairs = fixed_base.pair_into_fisher(stored)
     fisher = pairs.withColumns({"index_type": F.lit("fisher"), "index_value": F.col("fisher")})

@@ -4,17 +4,17 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import date_in_key
 from pricetide.operators import cleaning
-from pricetide.parameters import Day, as_date
+from pricetide.parameters import Day, as_date, date_or_today
 from pricetide.plans.load_log import load_once, rows_of
 from pricetide.plans.verification import log_table_counts
 from pricetide.schemas import CATEGORY_CELLS, PRICE_CELLS, PRICES, PRODUCT_CELLS
 from pricetide.sources import layout
-from pricetide.sources.bucket import Bucket
+from pricetide.sources.bucket import Bucket, Files
 from pricetide.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -34,27 +34,25 @@ def create_tables(store: Store) -> None:
     logger.info("The store in %s has the tables %s", store.root, ", ".join(store.tables))
 
 
-def _require(bucket: Bucket, selector: Column, what: str) -> DataFrame:
-    files = bucket.listing(selector)
-    if files.isEmpty() and bucket.empty_objects().where(selector).isEmpty():
+def _required(bucket: Bucket, keys: layout.Keys, what: str) -> Files:
+    files = bucket.files(keys)
+    if not files.exist():
         raise FileNotFoundError(f"{bucket.folder} has no {what}")
     return files
 
 
 def import_categories(bucket: Bucket, store: Store) -> int:
     """Replace the category table by the bucket's category file. Returns the rows loaded."""
-    selector = layout.is_category_file()
-    cells = bucket.cells(selector, _require(bucket, selector, "category file"), CATEGORY_CELLS)
+    cells = _required(bucket, layout.category_file(), "category file").cells(CATEGORY_CELLS)
     rows = store.categories.replace(cleaning.clean_categories(cells)).rows
     logger.info("Loaded %d categories", rows)
     return rows
 
 
 def import_products(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> int:
-    """Store the product files as the snapshot of a date, today by default, in place of any other."""
-    day = dt.date.today() if snapshot_date is None else as_date(snapshot_date)
-    selector = layout.is_product_file()
-    cells = bucket.cells(selector, _require(bucket, selector, "product file"), PRODUCT_CELLS)
+    """Replace the snapshot of a date, today by default, by the bucket's product files."""
+    day = date_or_today(snapshot_date)
+    cells = _required(bucket, layout.product_files(), "product file").cells(PRODUCT_CELLS)
     rows = store.products.replace_partitions(cleaning.clean_products(cells, day), clear=[day]).rows
     logger.info("Loaded %d products as the snapshot of %s", rows, day)
     return rows
@@ -66,22 +64,22 @@ def import_prices(bucket: Bucket, store: Store, day: Day | None = None) -> Price
     Each row keeps its own date, whatever day its file was delivered for.
     """
     if day is None:
-        files = bucket.listing(layout.is_price_file())
+        files = bucket.files(layout.price_files())
     else:
-        files = _require(bucket, layout.is_price_file(as_date(day)), f"price file for {day}")
-    return import_price_files(bucket, store, files)
+        files = _required(bucket, layout.price_files(as_date(day)), f"price file for {day}")
+    return import_price_files(files, files.listing(), store)
 
 
-def import_price_files(bucket: Bucket, store: Store, files: DataFrame) -> PriceImport:
-    """Append the listed price files, skipping those that are loaded."""
+def import_price_files(files: Files, listing: DataFrame, store: Store) -> PriceImport:
+    """Append those of the price files that are in the listing and not loaded yet."""
     last_dated = _LastDatedFile()
 
     def read_rows(pending: DataFrame) -> DataFrame:
-        cells = bucket.cells(layout.is_price_file(), pending, PRICE_CELLS)
+        cells = files.cells(PRICE_CELLS, among=pending)
         lines = cleaning.convert_prices(cells, keep=list(PRICES.lineage))
         return last_dated.watch(pending, lines).where(cleaning.is_sighting())
 
-    outcome = PriceImport(load_once(store, files, read_rows), last_dated.date())
+    outcome = PriceImport(load_once(store, listing, read_rows), last_dated.date())
     logger.info("Loaded %d price rows; the last file is of %s", outcome.rows, outcome.last_date)
     return outcome
 
@@ -129,14 +127,19 @@ def append_delivery(store: Store, cells: DataFrame) -> int:
     return rows
 
 
-def import_all(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> dict[str, int]:
-    """Create missing tables, run the three imports and verify. Returns the rows each loaded."""
-    day = None if snapshot_date is None else as_date(snapshot_date)
+def load_bucket(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> dict[str, int]:
+    """Create missing tables and run the three imports. Returns the rows that each loaded."""
+    day = date_or_today(snapshot_date)
     create_tables(store)
-    loaded = {
+    return {
         store.categories.spec.name: import_categories(bucket, store),
         store.products.spec.name: import_products(bucket, store, day),
         store.prices.spec.name: import_prices(bucket, store).rows,
     }
+
+
+def import_all(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> dict[str, int]:
+    """Load categories, the product snapshot and all prices, then verify the stored tables."""
+    loaded = load_bucket(bucket, store, snapshot_date)
     log_table_counts(store)
     return loaded

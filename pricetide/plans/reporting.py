@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import files, reports
+from pricetide.operators.series import rebase
 from pricetide.parameters import Day
 from pricetide.schemas import PRICE_CELLS
 from pricetide.session import materialize_counting
 from pricetide.sources import layout
-from pricetide.sources.bucket import Bucket
+from pricetide.sources.bucket import Bucket, Files
 from pricetide.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,23 @@ def fetch_results(
     return ordered
 
 
+def preview(store: Store, limit: int = 100) -> DataFrame:
+    """The first stored rows by date, level, category and type."""
+    return reports.first_results(store.results.read(), limit)
+
+
+def index_series(
+    store: Store, index_type: str = "fisher", category_id: int | None = None
+) -> DataFrame:
+    """The series of one category, or of the total if none is given."""
+    return reports.index_series(store.results.read(), index_type, category_id)
+
+
+def rebased_indices(store: Store, start_date: Day, end_date: Day) -> DataFrame:
+    """Every stored series scaled so that its mean over a range of dates is 100."""
+    return rebase(store.results.read(), start_date, end_date)
+
+
 def result_summary(store: Store) -> DataFrame:
     """Rows, days and date range of the stored indices, per index type and overall."""
     return reports.result_summary(store.results.read())
@@ -70,7 +88,8 @@ def top_categories(
     top: int | None = None,
 ) -> DataFrame:
     """The series of the categories whose index is highest at the end of a date range."""
-    series = reports.top_category_series(store.results.read(), index_type, start_date, end_date, top)
+    results = store.results.read()
+    series = reports.top_category_series(results, index_type, start_date, end_date, top)
     return series.orderBy(F.asc_nulls_last("top_rank"), "category_id", "date")
 
 
@@ -80,31 +99,28 @@ def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None
     return store.spark.sql(text, args=dict(parameters or {}))
 
 
-def _with_empty_files(bucket: Bucket, objects: DataFrame) -> DataFrame:
-    return objects.unionByName(bucket.empty_objects(), allowMissingColumns=True)
+def _listing_with_empty_files(delivered: Files) -> DataFrame:
+    return delivered.listing().unionByName(delivered.empty_objects(), allowMissingColumns=True)
 
 
 def list_price_files(bucket: Bucket) -> DataFrame:
     """The price files by key, with size, arrival time and the date in their name."""
-    return files.list_price_files(_with_empty_files(bucket, bucket.listing()))
+    return files.list_price_files(_listing_with_empty_files(bucket.files(layout.price_files())))
 
 
 def audit_bucket(bucket: Bucket) -> DataFrame:
     """Each object's role, character set and absent columns, and whether it repeats another."""
-    return files.audit_objects(_with_empty_files(bucket, bucket.objects()))
+    delivered = bucket.files(layout.all_files())
+    objects = delivered.objects().unionByName(delivered.empty_objects(), allowMissingColumns=True)
+    return files.audit_objects(objects)
 
 
 def ingest_report(bucket: Bucket) -> DataFrame:
     """What an import would make of each price file. Warns of each file that has no date."""
-    selector = layout.is_price_file()
-    listing = bucket.listing(selector)
-    all_files = _with_empty_files(bucket, listing).where(selector)
+    delivered = bucket.files(layout.price_files())
+    report = files.ingest_report(_listing_with_empty_files(delivered), delivered.cells(PRICE_CELLS))
     is_undated = F.isnull("file_date")
-    report, undated = materialize_counting(
-        files.ingest_report(all_files, bucket.cells(selector, listing, PRICE_CELLS)),
-        "ingest-report",
-        is_undated,
-    )
+    report, undated = materialize_counting(report, "ingest-report", is_undated)
     if undated:
         for file in report.where(is_undated).select("source_file").toLocalIterator():
             logger.warning("No date can be found for %s", file.source_file)

@@ -44,9 +44,11 @@ def table_counts(store: Store) -> DataFrame:
 
 def log_table_counts(store: Store) -> None:
     for table in table_counts(store).collect():
-        dates = "" if table.date_count is None else f" on {table.date_count} dates"
-        content = "is missing" if table.row_count == MISSING_TABLE else f"has {table.row_count} rows"
-        logger.info("Table %s %s%s", table.table_name, content, dates)
+        if table.row_count == MISSING_TABLE:
+            logger.info("Table %s is missing", table.table_name)
+        else:
+            dates = "" if table.date_count is None else f" on {table.date_count} dates"
+            logger.info("Table %s has %d rows%s", table.table_name, table.row_count, dates)
 
 
 def _column_counts(table: Table) -> DataFrame:

@@ -100,9 +100,8 @@ def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_SPELLS_SQL = f"""
     WITH daily AS ({sql.DAILY_PRICES}),
     starts AS (
-        SELECT * FROM daily
-        QUALIFY round(price / lag(price) OVER (PARTITION BY product_id, category_id ORDER BY date), 6)
-                IS DISTINCT FROM 1
+        SELECT * FROM daily WINDOW history AS (PARTITION BY product_id, category_id ORDER BY date)
+        QUALIFY round(price / lag(price) OVER history, 6) IS DISTINCT FROM 1
     )
     SELECT product_id, category_id, starts.date AS start_date, max(daily.date) AS end_date,
            count(*) AS priced_days, starts.price
@@ -111,6 +110,33 @@ PRICE_SPELLS_SQL = f"""
 """
 
 
+def price_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a new price lasts, by category and overall, counting those that still stand."""
+    return dynamics.price_survival(Dataset(spark, data_dir).prices)
+
+
+PRICE_SURVIVAL_SQL = f"""
+    WITH spells AS (
+        SELECT category_id, lead(start_date) OVER history AS changed_on,
+               coalesce(changed_on, end_date) - start_date AS age
+        FROM ({PRICE_SPELLS_SQL})
+        WINDOW history AS (PARTITION BY product_id, category_id ORDER BY start_date)
+        QUALIFY row_number() OVER history > 1
+    ),
+    days_lived AS (
+        SELECT *, unnest(range(1, age + 1))::INT AS age_days FROM ({sql.both_levels("FROM spells")})
+    ),
+    ages AS (
+        SELECT index_level, category_id, age_days, count(*) AS at_risk,
+               count(changed_on) FILTER (age = age_days) AS changes
+        FROM days_lived GROUP BY index_level, category_id, age_days
+    )
+    SELECT *, product(1 - changes / at_risk) OVER (
+               PARTITION BY index_level, category_id ORDER BY age_days) AS survival
+    FROM ages WHERE changes > 0
+"""
+
+
 def temporary_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a price dips by a tenth or more and then recovers within a week."""
     return dynamics.temporary_discounts(Dataset(spark, data_dir).prices)

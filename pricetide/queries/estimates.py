@@ -10,7 +10,7 @@ from pricetide.sources.dataset import Dataset
 
 
 def approx_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct products were priced in the trailing 30 days, from stored sketches."""
+    """About how many distinct products were priced in the trailing 30 days, by sketches."""
     estimates = curation.trailing_priced_products(Dataset(spark, data_dir).new_store(), days=30)
     return estimates.withColumnRenamed("products", "products_30d")
 
@@ -56,4 +56,5 @@ def cluster_pricing_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_index_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a category's index shifts for good."""
     dataset = Dataset(spark, data_dir)
-    return breaks.detect_index_breaks(dataset.prices, dataset.products, dataset.categories, BASE_DATE)
+    tables = (dataset.prices, dataset.products, dataset.categories)
+    return breaks.detect_index_breaks(*tables, BASE_DATE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import base_dates, basket, daily, fixed_base
 from pricetide.parameters import as_date
-from pricetide.plans import computation
+from pricetide.plans import computation, imports
 from pricetide.queries import definitions as sql
 from pricetide.queries.cleaning import PRICES_WITH_DELIVERY_SQL
 from pricetide.queries.common import (
@@ -137,6 +137,20 @@ DAILY_UPDATE_SQL = f"""
 """
 
 
+def refresh_stale_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result table after a delivery is appended and every day that it affects is computed."""
+    store = computed_store(spark, data_dir)
+    imports.append_delivery(store, Dataset(spark, data_dir).raw_prices)
+    computation.compute_stale(store)
+    return result_rows(store)
+
+
+REFRESH_STALE_INDICES_SQL = f"""
+    WITH enlarged AS MATERIALIZED {PRICES_WITH_DELIVERY_SQL}
+    SELECT * FROM ({sql.index_results(sql.SETTLED_BASE, "enlarged")})
+"""
+
+
 def fisher_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher indices derived from stored Laspeyres and Paasche rows of two base dates."""
     dataset = Dataset(spark, data_dir)

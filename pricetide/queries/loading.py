@@ -40,18 +40,18 @@ def audit_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All price files as one table of text cells, whatever their character sets and headers."""
-    selector = layout.is_price_file()
-    bucket = Dataset(spark, data_dir).new_bucket(selector)
-    return bucket.cells(selector, bucket.listing(selector), PRICE_CELLS).drop("record_number")
+    keys = layout.price_files()
+    bucket = Dataset(spark, data_dir).new_bucket(keys)
+    return bucket.files(keys).cells(PRICE_CELLS).drop("record_number")
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price file its date, its records and how many of them an import keeps."""
-    return reporting.ingest_report(Dataset(spark, data_dir).new_bucket(layout.is_price_file()))
+    return reporting.ingest_report(Dataset(spark, data_dir).new_bucket(layout.price_files()))
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a store, append the typed tables, create it again, and count what each column holds."""
+    """Create a store, append the typed tables, create it again, and count each column."""
     dataset, store = Dataset(spark, data_dir), Store.transient(spark)
     store.create_tables()
     store.categories.append(dataset.categories)
@@ -107,13 +107,13 @@ VERIFY_TABLES_SQL = f"""
 def import_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after loading the bucket's category file into an empty store."""
     store = Store.transient(spark)
-    imports.import_categories(Dataset(spark, data_dir).new_bucket(layout.is_category_file()), store)
+    imports.import_categories(Dataset(spark, data_dir).new_bucket(layout.category_file()), store)
     return store.categories.read().select(*store.categories.spec.columns)
 
 
 def import_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after loading the bucket's product files as the base date's snapshot."""
-    bucket = Dataset(spark, data_dir).new_bucket(layout.is_product_file())
+    bucket = Dataset(spark, data_dir).new_bucket(layout.product_files())
     store = Store.transient(spark)
     imports.import_products(bucket, store, BASE_DATE)
     return store.products.read().select(*store.products.spec.columns)
@@ -122,13 +122,13 @@ def import_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading all of the bucket's price files into an empty store."""
     store = Store.transient(spark)
-    imports.import_prices(Dataset(spark, data_dir).new_bucket(layout.is_price_file()), store)
+    imports.import_prices(Dataset(spark, data_dir).new_bucket(layout.price_files()), store)
     return loaded_prices(store)
 
 
 def import_prices_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading only the files delivered for one day."""
-    bucket = Dataset(spark, data_dir).new_bucket(layout.is_price_file(DELIVERY_DAY))
+    bucket = Dataset(spark, data_dir).new_bucket(layout.price_files(DELIVERY_DAY))
     store = Store.transient(spark)
     imports.import_prices(bucket, store, DELIVERY_DAY)
     return loaded_prices(store)
@@ -143,8 +143,8 @@ def full_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_and_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored indices after running everything from the files in the bucket."""
-    store = Store.transient(spark)
-    computation.import_and_compute(Dataset(spark, data_dir).new_bucket(), store, BASE_DATE, BASE_DATE)
+    bucket, store = Dataset(spark, data_dir).new_bucket(), Store.transient(spark)
+    computation.import_and_compute(bucket, store, snapshot_date=BASE_DATE, base_date=BASE_DATE)
     return result_rows(store)
 
 
@@ -191,7 +191,8 @@ PRODUCT_HISTORY_SQL = """
                    PARTITION BY product_id, category_id, name, weight ORDER BY dt) AS run
         FROM states JOIN snapshots USING (dt)
     )
-    SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY min(dt)))::INT AS version,
+    SELECT product_id,
+           (row_number() OVER (PARTITION BY product_id ORDER BY min(dt)))::INT AS version,
            category_id, name, weight, min(dt) AS valid_from, last(next_dt ORDER BY dt) AS valid_to
     FROM runs GROUP BY product_id, category_id, name, weight, run
 """

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import multilateral, tree, unweighted, weighted
+from pricetide.operators import imputation, multilateral, tree, unweighted, weighted
 from pricetide.queries import definitions as sql
+from pricetide.queries.analysis import RELAUNCH_CHAINS_SQL
 from pricetide.queries.common import BASE_DATE
 from pricetide.sources.dataset import Dataset
 
@@ -11,7 +12,7 @@ from pricetide.sources.dataset import Dataset
 def carry_forward_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A total Laspeyres index that bridges gaps of up to two weeks with the last price."""
     dataset = Dataset(spark, data_dir)
-    return weighted.carry_forward_index(dataset.prices, dataset.products, BASE_DATE)
+    return imputation.carry_forward_index(dataset.prices, dataset.products, BASE_DATE)
 
 
 CARRY_FORWARD_INDEX_SQL = f"""
@@ -31,6 +32,58 @@ CARRY_FORWARD_INDEX_SQL = f"""
 """
 
 
+def class_mean_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A total Laspeyres index in which unpriced products move with their category."""
+    dataset = Dataset(spark, data_dir)
+    return imputation.class_mean_index(dataset.prices, dataset.products, BASE_DATE)
+
+
+CLASS_MEAN_INDEX_SQL = f"""
+    WITH pooled AS (SELECT * FROM ({sql.POOLED_PRICES}) WHERE date >= {sql.BASE}),
+    classes AS (
+        SELECT product_id, min(category_id) AS category_id FROM product_full
+        WHERE dt = {sql.BASE} AND {sql.USABLE_WEIGHT} GROUP BY product_id
+    ),
+    basket AS (SELECT * FROM ({sql.POOLED_BASKET}) JOIN classes USING (product_id)),
+    movements AS (
+        SELECT date, category_id, {sql.LASPEYRES} AS movement
+        FROM pooled JOIN basket USING (product_id) GROUP BY date, category_id
+    ),
+    filled AS (
+        SELECT *, coalesce(price, base_price * movement) * weight AS value,
+               base_price * weight AS base_value
+        FROM basket JOIN movements USING (category_id) LEFT JOIN pooled USING (date, product_id)
+    )
+    SELECT date, sum(price * weight) / sum(base_value) FILTER (price IS NOT NULL) AS laspeyres,
+           sum(value) / sum(base_value) AS imputed_laspeyres,
+           sum(if(price IS NULL, base_value, 0)) / sum(base_value) AS imputed_share
+    FROM filled GROUP BY date
+"""
+
+
+def relaunch_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A total Laspeyres index that follows products across a relaunch under a new id."""
+    dataset = Dataset(spark, data_dir)
+    return imputation.relaunch_adjusted_index(dataset.prices, dataset.products, BASE_DATE)
+
+
+RELAUNCH_ADJUSTED_INDEX_SQL = f"""
+    WITH product_price AS (SELECT * FROM main.product_price WHERE change_date >= {sql.BASE}),
+    pooled AS ({sql.POOLED_PRICES}),
+    successors AS (
+        SELECT date, original_id AS product_id, geomean(price) AS successor_price
+        FROM pooled JOIN ({RELAUNCH_CHAINS_SQL}) USING (product_id) GROUP BY date, original_id
+    )
+    SELECT date,
+           sum(price * weight) / sum(base_price * weight) FILTER (price IS NOT NULL) AS laspeyres,
+           sum(coalesce(price, successor_price) * weight) / sum(base_price * weight)
+               AS adjusted_laspeyres,
+           count(*) FILTER (price IS NULL) AS replaced_products
+    FROM pooled FULL JOIN successors USING (date, product_id)
+    JOIN ({sql.POOLED_BASKET}) USING (product_id) GROUP BY date
+"""
+
+
 def reweighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One continuous total Laspeyres series whose basket is renewed at each snapshot."""
     dataset = Dataset(spark, data_dir)
@@ -119,7 +172,8 @@ CHAINED_DAILY_INDEX_SQL = f"""
                coalesce(geomean(ratio), 1) AS link
         FROM ({sql.both_levels("FROM ratios")}) GROUP BY date, index_level, category_id
     )
-    SELECT *, product(link) OVER (PARTITION BY index_level, category_id ORDER BY date) AS index_value
+    SELECT *,
+           product(link) OVER (PARTITION BY index_level, category_id ORDER BY date) AS index_value
     FROM links
 """
 

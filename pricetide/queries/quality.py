@@ -17,7 +17,8 @@ def audit_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_PRICE_TABLE_SQL = f"""
     WITH days AS (
-        SELECT unnest(generate_series(min(change_date), max(change_date), INTERVAL 1 DAY))::DATE AS date
+        SELECT unnest(generate_series(min(change_date), max(change_date), INTERVAL 1 DAY))::DATE
+               AS date
         FROM product_price
     ),
     sightings AS (

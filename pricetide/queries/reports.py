@@ -45,10 +45,9 @@ def first_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_RESULTS_SQL = f"""
-    SELECT (row_number() OVER (
-               ORDER BY date, index_level, category_id, index_type, category_name))::INT AS position,
-           *
-    FROM ({sql.RESULTS}) QUALIFY position <= 100
+    SELECT (row_number() OVER preview)::INT AS position, * FROM ({sql.RESULTS})
+    WINDOW preview AS (ORDER BY date, index_level, category_id, index_type, category_name)
+    QUALIFY position <= 100
 """
 
 
@@ -220,7 +219,7 @@ _CATEGORY_PROFILE = """
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An ad hoc question over all four tables: what stands behind each category's index on a day."""
+    """Ad hoc SQL over all four tables: what stands behind each category's index on a day."""
     parameters = {"day": as_date("2025-08-01"), "index_type": "fisher"}
     return reporting.run_sql(computed_store(spark, data_dir), _CATEGORY_PROFILE, parameters)
 
@@ -290,7 +289,9 @@ WEEKDAY_ADJUSTED_INDEX_SQL = f"""
         HAVING count(*) = 7
     ),
     factors AS (SELECT * EXCLUDE (ratio), geomean(ratio) AS raw FROM ratios GROUP BY ALL),
-    norms AS (SELECT index_level, category_id, product(raw) ** (1 / 7) AS norm FROM factors GROUP BY ALL)
+    norms AS (
+        SELECT index_level, category_id, product(raw) ** (1 / 7) AS norm FROM factors GROUP BY ALL
+    )
     SELECT date, index_level, category_id, index_value,
            coalesce(raw, 1) / coalesce(norm, 1) AS weekday_factor,
            index_value / weekday_factor AS adjusted_value
@@ -298,3 +299,19 @@ WEEKDAY_ADJUSTED_INDEX_SQL = f"""
     LEFT JOIN factors USING (index_level, category_id, weekday)
     LEFT JOIN norms USING (index_level, category_id)
 """
+
+
+def rebased_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series on the scale "June 2025 = 100", without computing it again."""
+    return reporting.rebased_indices(computed_store(spark, data_dir), "2025-06-01", "2025-06-30")
+
+
+REBASED_INDICES_SQL = f"""
+    WITH points AS ({sql.SERIES}),
+    june AS (
+        SELECT index_level, category_id, index_type, avg(index_value) AS mean FROM points
+        WHERE date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' GROUP BY ALL
+    )
+    SELECT date, index_level, category_id, index_type, 100 * index_value / mean AS rebased_value
+    FROM points JOIN june USING (index_level, category_id, index_type)
+"""

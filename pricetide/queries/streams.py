@@ -9,26 +9,25 @@ from pricetide.queries import definitions as sql
 from pricetide.queries.cleaning import CLEAN_PRICES_SQL, PRICES_WITH_DELIVERY_SQL
 from pricetide.queries.common import BASE_DATE, loaded_prices, result_rows
 from pricetide.queries.indices import DAILY_PRICES_SQL
-from pricetide.session import work_folder
-from pricetide.sources.archive import restore_bucket
+from pricetide.session import listing_in_one_wave
 from pricetide.sources.dataset import Dataset
-from pricetide.sources.feed import replay
+from pricetide.sources.feed import Feed, replay
 from pricetide.sources.store import Store
 from pricetide.streaming import alerts, loading, summaries
 
 BATCHES = 3
 
 
-def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(Dataset(spark, data_dir).prices.drop("name"), BATCHES).stream()
+def _sightings(spark: SparkSession, data_dir: str) -> Feed:
+    return replay(Dataset(spark, data_dir).prices.drop("name"), BATCHES)
 
 
 def stream_import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the bucket's objects have arrived as a stream."""
-    objects, store = Dataset(spark, data_dir).objects, Store.transient(spark)
-    bucket = restore_bucket(objects, work_folder(spark, "bucket"))
-    files_per_batch = math.ceil(objects.count() / BATCHES)
-    loading.start_price_import(bucket, store, files_per_batch).awaitTermination()
+    dataset, store = Dataset(spark, data_dir), Store.transient(spark)
+    files_per_batch = math.ceil(dataset.objects.count() / BATCHES)
+    with listing_in_one_wave(spark):
+        loading.start_price_import(dataset.new_bucket(), store, files_per_batch).awaitTermination()
     return loaded_prices(store)
 
 
@@ -76,12 +75,12 @@ def stream_availability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each product is on sale, maintained from the stream of sightings."""
     store = Store.transient(spark)
     summaries.start_availability_spells(_sightings(spark, data_dir), store).awaitTermination()
-    return store.derived(summaries.AVAILABILITY_SPELLS).read().drop("days_off", "shard")
+    return store.derived(summaries.AVAILABILITY_SPELLS).read().drop("days", "shard")
 
 
 STREAM_AVAILABILITY_SPELLS_SQL = f"""
     WITH gaps AS (
-        SELECT product_id, date, date - lag(date) OVER (PARTITION BY product_id ORDER BY date) AS gap
+        SELECT *, date - lag(date) OVER (PARTITION BY product_id ORDER BY date) AS gap
         FROM ({sql.POOLED_PRICES})
     ),
     spells AS (
@@ -113,7 +112,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed prices that are far from their product's last stored price."""
     dataset = Dataset(spark, data_dir)
     store = dataset.new_store()
-    alerts.start_price_alerts(replay(dataset.raw_prices, BATCHES).stream(), store).awaitTermination()
+    alerts.start_price_alerts(replay(dataset.raw_prices, BATCHES), store).awaitTermination()
     return alerts.read_alerts(store)
 
 

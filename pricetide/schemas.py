@@ -14,7 +14,7 @@ class TableSpec:
 
     Attributes:
         columns: SQL type of each column that a writer supplies.
-        stamp: Audit column that the store fills with the time of writing.
+        stamp: Audit column that the store fills with the time of writing, in UTC.
         lineage: Optional columns that say where a row came from; read only on request.
         partition_by: Column whose values divide the table into folders.
         sort_by: Row order inside files, which lets Parquet statistics skip row groups.

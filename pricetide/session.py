@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from pricetide import filesystem
 
+# Settings that only save time; every job gives the same results without them. Noting the Python
+# line behind each column costs several calls into the JVM, and a stream would otherwise compile the
+# same code again for every batch.
+SESSION_TUNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session() -> SparkSession:
     """The session of the command line; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName("pricetide").getOrCreate()
+    return SparkSession.builder.appName("pricetide").config(map=SESSION_TUNING).getOrCreate()
 
 
 @contextmanager
@@ -73,7 +82,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(filesystem.literal_path(path))
 
 
-def materialize_counting(frame: DataFrame, purpose: str, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(
+    frame: DataFrame, purpose: str, condition: Column
+) -> tuple[DataFrame, int]:
     """`materialize`, and count on the way the rows that meet a condition. Loops stop by it."""
     seen = Observation()
     table = materialize(frame.observe(seen, F.count_if(condition).alias("rows")), purpose)

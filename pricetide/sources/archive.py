@@ -1,15 +1,20 @@
 """Restoring an archived bucket, a table with one row per object, to a folder of files."""
 
+import re
 from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide import filesystem
 from pricetide.sources.bucket import Bucket
 
+# A slash makes a folder only between two names; a leading, doubled or final one stays in the name.
+_FOLDER_SLASH = "(?<=[^/])/(?=.)"
+
 
 def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
     """Write each object (``object_key``, ``content``) as a file below ``folder``, on executors.
@@ -25,8 +30,7 @@ def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
         return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith(("_", ".")) else name
 
     def relative_path(key: str) -> str:
-        parts = key.split("/")
-        return "/".join(map(file_name, parts)) if all(parts) else file_name(key)
+        return "/".join(map(file_name, re.split(_FOLDER_SLASH, key)))
 
     def write_files(batches):
         system, root = FileSystem.from_uri(uri)
@@ -41,4 +45,5 @@ def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
 
     written = objects.select("object_key", "content").mapInArrow(write_files, "files bigint")
     written.write.format("noop").mode("append").save()
-    return Bucket(spark, folder, escaped_names=True)
+    inventory = objects.select("object_key", F.octet_length("content").alias("size_bytes"))
+    return Bucket(spark, folder, escaped_names=True, inventory=inventory)

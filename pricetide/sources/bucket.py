@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import filesystem
 from pricetide.operators.joins import lookup_side
-from pricetide.session import task_slots
+from pricetide.session import listing_in_one_wave, task_slots
 from pricetide.sources import csv_cells
 from pricetide.sources.feed import stream_options
+from pricetide.sources.layout import Keys
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
@@ -27,11 +28,12 @@ def _percent_decode(text: Column) -> Column:
 class Bucket:
     """A folder of delivered files, each known by its ``object_key``, the path below the folder.
 
-    Like every Spark file source, it passes over names that start with ``_`` or ``.``, which by
-    convention are uploads in progress, and over empty files, which only `empty_objects` shows.
+    A file must appear whole and then stay unchanged. Like every Spark file source, the bucket
+    passes over names that start with ``_`` or ``.``, which by convention are uploads in progress.
 
     Attributes:
         escaped_names: Whether file names are percent-encoded keys, as in a restored archive.
+        inventory: The ``object_key`` and ``size_bytes`` of all files, if such a table is kept.
         whole_file_bytes: Files up to this size are read by one task, larger ones by many.
         block_lines: How many lines of a large file travel together.
     """
@@ -39,73 +41,106 @@ class Bucket:
     spark: SparkSession
     folder: str
     escaped_names: bool = False
+    inventory: DataFrame | None = None
     whole_file_bytes: int = 16 * 2**20
     block_lines: int = 4096
 
-    def listing(self, selector: Column | None = None) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``last_modified`` of the files; opens none of them."""
-        return self.objects(selector).drop("content").coalesce(task_slots(self.spark))
+    def files(self, keys: Keys) -> "Files":
+        """The files that have these keys now."""
+        if not filesystem.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"there is no bucket in {self.folder}")
+        return Files(self, keys)
+
+    def arrivals(self, keys: Keys, files_per_batch: int | None = None) -> DataFrame:
+        """A listing as a stream that shows each file once, however old it is when it arrives."""
+        scan = (
+            self.spark.readStream.format("binaryFile")
+            .schema(_BINARY_FILE_SCHEMA)
+            .options(**stream_options(files_per_batch), recursiveFileLookup=True)
+            .load(filesystem.literal_path(self.folder))
+        )
+        return self.describe(scan).where(keys.condition).coalesce(task_slots(self.spark))
+
+    def key_of(self, uri: Column) -> Column:
+        """The ``object_key`` of a file that Spark names by its URI."""
+        root = urlsplit(filesystem.to_uri(self.spark, self.folder)).path.rstrip("/")
+        path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
+        key = _percent_decode(F.substr(path, F.lit(len(root) + 2)))
+        return (_percent_decode(key) if self.escaped_names else key).alias("object_key")
+
+    def describe(self, scan: DataFrame, *more: Column | str) -> DataFrame:
+        """For each row of a scan, the key, size and arrival time of the file that it is from."""
+        return scan.select(
+            self.key_of(F.col("_metadata.file_path")),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_modification_time").alias("last_modified"),
+            *more,
+        )
+
+
+class Files:
+    """Some files of a bucket, listed once. Empty ones show only in `empty_objects`."""
+
+    def __init__(self, bucket: Bucket, keys: Keys):
+        self._spark = bucket.spark
+        self._bucket = bucket
+        self._keys = keys
+        self._objects = self._scan(self._spark.read.format("binaryFile"), "content")
+
+    def exist(self) -> bool:
+        return not (self.listing().isEmpty() and self.empty_objects().isEmpty())
 
-    def objects(self, selector: Column | None = None) -> DataFrame:
+    def listing(self) -> DataFrame:
+        """``object_key``, ``size_bytes`` and ``last_modified``; opens none of the files."""
+        return self._objects.drop("content").coalesce(task_slots(self._spark))
+
+    def objects(self) -> DataFrame:
         """The listing with each file's ``content``. A filter on the rest prunes unopened files."""
-        objects = self._describe(self._load(self.spark.read.format("binaryFile")), "content")
-        return objects if selector is None else objects.where(selector)
+        return self._objects
 
     def empty_objects(self) -> DataFrame:
         """``object_key``, ``size_bytes`` and ``content`` of the files that hold no byte.
 
-        Scans skip them, so their names are taken from Spark's index of the folder.
+        Scans skip them, so without an inventory their names come from Spark's index of the folder.
         """
-        paths = self._load(self.spark.read.format("binaryFile")).inputFiles()
-        indexed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return (
-            indexed.select(self._key(F.col("path")))
-            .join(self.listing(), "object_key", "left_anti")
-            .withColumns({"size_bytes": F.lit(0).cast("bigint"), "content": F.lit(b"")})
+        if self._bucket.inventory is not None:
+            empty = self._bucket.inventory.where(F.col("size_bytes") == 0)
+        else:
+            paths = pa.table({"path": pa.array(self._objects.inputFiles(), pa.string())})
+            indexed = self._spark.createDataFrame(paths).select(self._bucket.key_of(F.col("path")))
+            empty = indexed.join(self.listing(), "object_key", "left_anti")
+        return empty.where(self._keys.condition).select(
+            "object_key", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").alias("content")
         )
 
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """The listing as a stream that shows each file once, however old it is when it arrives."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = self._describe(self._load(reader.options(**stream_options(files_per_batch))))
-        return files.coalesce(task_slots(self.spark))
+    def cells(self, columns: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """The text cells of the files, or only of those ``among`` a part of their listing.
 
-    def cells(self, selector: Column, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The text cells of ``files``, a part of the listing for ``selector``.
-
-        The list stays distributed. Its range of arrival times is pushed into the scan, so that
+        That part stays distributed. Its range of arrival times is pushed into the scan, so that
         loading tonight's files does not open those of earlier nights.
         """
-        arrival = F.unix_micros("last_modified")
-        extent = files.agg(
-            F.min(arrival).alias("earliest"),
-            F.max(arrival).alias("latest"),
-            F.max("size_bytes").alias("largest"),
-            F.sum(F.octet_length("object_key") + _ROW_OVERHEAD_BYTES).alias("key_bytes"),
-        ).first()
-        in_range = selector & arrival.between(F.lit(extent.earliest), F.lit(extent.latest))
-        keys = lookup_side(files.select("object_key"), extent.key_bytes or 0)
-
-        def listed(rows: DataFrame) -> DataFrame:
-            rows = rows.join(keys, "object_key", "left_semi")
+        in_range, wanted = (F.lit(True), None) if among is None else _range_and_keys(among)
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            rows = rows if wanted is None else rows.join(wanted, "object_key", "left_semi")
             return rows.withColumnRenamed("object_key", "source_file")
 
-        is_small = F.col("size_bytes") <= self.whole_file_bytes
-        small_files = self.objects(in_range & is_small).select("object_key", "content")
-        pieces = csv_cells.pieces_of_files(listed(small_files))
-        if (extent.largest or 0) > self.whole_file_bytes:
-            blocks = listed(self._blocks(in_range & ~is_small))
+        is_large = F.col("size_bytes") > self._bucket.whole_file_bytes
+        small_files = self._objects.where(in_range & ~is_large).select("object_key", "content")
+        pieces = csv_cells.pieces_of_files(chosen(small_files))
+        if not self.listing().where(in_range & is_large).isEmpty():
+            blocks = chosen(self._blocks(in_range & is_large))
             pieces = pieces.unionByName(csv_cells.pieces_of_blocks(blocks))
         return csv_cells.read_cells(pieces, columns)
 
     def _blocks(self, selector: Column) -> DataFrame:
         """Files as ordered blocks of raw lines. The text source splits files of any size."""
-        lines = self._describe(
-            self._load(self.spark.read.format("text").option("lineSep", "\n")),
+        lines = self._scan(
+            self._spark.read.format("text").option("lineSep", "\n"),
             F.col("_metadata.file_block_start").alias("split"),
             F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
         )
-        block = F.struct("split", F.expr(f"place DIV {self.block_lines:d}").alias("part"))
+        block = F.struct("split", F.expr(f"place DIV {self._bucket.block_lines:d}").alias("part"))
         return (
             lines.where(selector)
             .withColumn("place", F.monotonically_increasing_id())
@@ -113,19 +148,18 @@ class Bucket:
             .agg(F.expr("listagg(line) WITHIN GROUP (ORDER BY place)").alias("content"))
         )
 
-    def _load(self, reader) -> DataFrame:
-        return reader.option("recursiveFileLookup", True).load(filesystem.literal_path(self.folder))
-
-    def _key(self, uri: Column) -> Column:
-        root = urlsplit(filesystem.to_uri(self.spark, self.folder)).path.rstrip("/")
-        path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
-        key = _percent_decode(F.substr(path, F.lit(len(root) + 2)))
-        return (_percent_decode(key) if self.escaped_names else key).alias("object_key")
-
-    def _describe(self, scan: DataFrame, *more: Column | str) -> DataFrame:
-        return scan.select(
-            self._key(F.col("_metadata.file_path")),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("last_modified"),
-            *more,
-        )
+    def _scan(self, reader: DataFrameReader, *more: Column | str) -> DataFrame:
+        glob = f"{filesystem.literal_path(self._bucket.folder)}/{self._keys.glob}"
+        paths = [glob] if filesystem.has_match(self._spark, glob) else []
+        with listing_in_one_wave(self._spark):
+            scan = reader.option("recursiveFileLookup", True).load(paths)
+        return self._bucket.describe(scan, *more).where(self._keys.condition)
+
+
+def _range_and_keys(listing: DataFrame) -> tuple[Column, DataFrame]:
+    """A filter on the range of a listing's arrival times, and its keys ready for joining."""
+    arrival = F.unix_micros("last_modified")
+    key_bytes = F.octet_length("object_key") + _ROW_OVERHEAD_BYTES
+    earliest, latest, size = listing.agg(F.min(arrival), F.max(arrival), F.sum(key_bytes)).first()
+    keys = lookup_side(listing.select("object_key"), size or 0)
+    return arrival.between(F.lit(earliest), F.lit(latest)), keys

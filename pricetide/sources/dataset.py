@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import filesystem, schemas
 from pricetide.session import work_folder
@@ -65,11 +65,10 @@ class Dataset:
         }
         return Store.transient(self.spark, mounted)
 
-    def new_bucket(self, selector: Column | None = None) -> Bucket:
-        """A transient bucket restored from the archive: the selected objects, or all loadable."""
-        if selector is None:
-            selector = layout.is_category_file() | layout.is_product_file() | layout.is_price_file()
-        return restore_bucket(self.objects.where(selector), work_folder(self.spark, "bucket"))
+    def new_bucket(self, keys: layout.Keys | None = None) -> Bucket:
+        """A transient bucket restored from the archive: all objects, or those with some keys."""
+        objects = self.objects if keys is None else self.objects.where(keys.condition)
+        return restore_bucket(objects, work_folder(self.spark, "bucket"))
 
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         path = filesystem.literal_path(f"{self.folder}/{name}.parquet")

@@ -1,6 +1,7 @@
 """Which keys of a bucket hold what. All comparisons are case-sensitive."""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,27 +9,45 @@ from pyspark.sql import functions as F
 # Where suppliers deliver their files.
 CATEGORY_FILE = "categories.csv"
 PRODUCT_STEM = "products"
-PRICE_FOLDER = "daily_price/"
+PRICE_FOLDER = "daily_price"
 PRICE_STEM = "daily_prices_"
 
 
+@dataclass(frozen=True)
+class Keys:
+    """Some of a bucket's keys.
+
+    Attributes:
+        glob: The top-level entries among which they lie; the rest of the bucket is never listed.
+        condition: The exact test on ``object_key``.
+    """
+
+    glob: str
+    condition: Column
+
+
 def _is_feed_of(stem: str) -> Column:
     """``<stem>.csv``, or one of the further feeds ``<stem>_<feed>.csv``."""
     key = F.col("object_key")
     return (key == f"{stem}.csv") | (key.startswith(f"{stem}_") & key.endswith(".csv"))
 
 
-def is_category_file() -> Column:
-    return F.col("object_key") == CATEGORY_FILE
+def all_files() -> Keys:
+    return Keys("", F.lit(True))
+
+
+def category_file() -> Keys:
+    return Keys(CATEGORY_FILE, F.col("object_key") == CATEGORY_FILE)
 
 
-def is_product_file() -> Column:
-    return _is_feed_of(PRODUCT_STEM) & ~F.col("object_key").contains("/")
+def product_files() -> Keys:
+    is_top_level = ~F.col("object_key").contains("/")
+    return Keys(f"{PRODUCT_STEM}*.csv", _is_feed_of(PRODUCT_STEM) & is_top_level)
 
 
-def is_price_file(day: dt.date | None = None) -> Column:
-    """Any price file, at any depth, or only those delivered for one day."""
+def price_files(day: dt.date | None = None) -> Keys:
+    """All price files, at any depth, or only those delivered for one day."""
     if day is not None:
-        return _is_feed_of(f"{PRICE_FOLDER}{PRICE_STEM}{day:%Y%m%d}")
+        return Keys(PRICE_FOLDER, _is_feed_of(f"{PRICE_FOLDER}/{PRICE_STEM}{day:%Y%m%d}"))
     key = F.col("object_key")
-    return key.startswith(PRICE_FOLDER) & key.endswith(".csv")
+    return Keys(PRICE_FOLDER, key.startswith(f"{PRICE_FOLDER}/") & key.endswith(".csv"))

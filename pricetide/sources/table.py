@@ -1,13 +1,16 @@
 """A Parquet table with a declared schema, and the ways in which jobs write to it."""
 
+import datetime as dt
 import random
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import filesystem
+from pricetide.parameters import as_date
 from pricetide.schemas import TableSpec, to_ddl
 from pricetide.session import listing_in_one_wave, task_slots
 
@@ -56,21 +59,41 @@ class Table:
         """Create the table, empty, if it is missing. Returns its location."""
         return self.location() or self._publish(self._next_edition())
 
-    def read(self, lineage: bool = False) -> DataFrame:
-        """The table's rows as of now, with the lineage columns if asked."""
+    def read(self, partitions: Sequence | None = None, lineage: bool = False) -> DataFrame:
+        """The table's rows as of now, with the lineage columns if asked.
+
+        Naming ``partitions`` spares listing the files of all others, which a filter would not.
+        """
+        parts = []
+        if self._mounted is not None:
+            parts.append(self._with_lineage(self._mounted))
+        if location := self.location():
+            parts.append(self._scan(location, partitions))
+        if not parts:
+            raise FileNotFoundError(f"table {self.spec.name} does not exist in {self.folder}")
         columns = self.spec.stored_columns if lineage else self.spec.visible_columns
-        location = self.location()
-        if self._mounted is None:
-            if location is None:
-                raise FileNotFoundError(f"table {self.spec.name} does not exist in {self.folder}")
-            return self._scan(location).select(*columns)
-        mounted = self._with_lineage(self._mounted).select(*columns)
-        return mounted.unionByName(self._scan(location).select(*columns)) if location else mounted
+        rows = reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
+        if partitions is None:
+            return rows
+        return rows.where(F.col(self.spec.partition_by).isin(*partitions))
+
+    def days(self) -> list[dt.date]:
+        """In order, the days by which the table is divided, told from the names of its folders."""
+        days = set()
+        if location := self.location():
+            days.update(map(as_date, self._names_after(f"{self.spec.partition_by}=", location)))
+        if self._mounted is not None:
+            mounted_days = self._mounted.select(self.spec.partition_by).distinct()
+            days.update(day for (day,) in mounted_days.collect())
+        return sorted(days)
 
     def append(self, rows: DataFrame) -> Written:
-        """Add rows, matched to the table by column name."""
+        """Add rows, matched to the table by column name. No rows add no file."""
+        location = self.create()
+        if self.spec.partition_by is None and rows.isEmpty():
+            return Written(rows=0)
         writer, written = self._writer(rows)
-        writer.mode("append").parquet(self.create())
+        writer.mode("append").parquet(location)
         return Written(**written.get)
 
     def replace(self, rows: DataFrame, keep_stamps: bool = False) -> Written:
@@ -94,16 +117,21 @@ class Table:
         location = self.create()
         writer, written = self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
-        for value in set(clear) - set(written.get["partitions"]):
-            self._clear_partition(f"{location}/{self.spec.partition_by}={value}")
-        return Written(**written.get)
+        outcome = Written(**written.get)
+        for folder in self._existing_folders(location, set(clear) - set(outcome.partitions)):
+            no_rows = self._scan(location, partitions=[]).drop(self.spec.partition_by)
+            no_rows.write.mode("overwrite").parquet(folder)
+        return outcome
+
+    def _names_after(self, prefix: str, folder: str) -> list[str]:
+        names = filesystem.child_names(self.spark, folder)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _edition(self, number: int) -> str:
         return f"{self.folder}/{_EDITION_PREFIX}{number:06d}"
 
     def _edition_numbers(self) -> list[int]:
-        names = filesystem.child_names(self.spark, self.folder)
-        return [int(n.removeprefix(_EDITION_PREFIX)) for n in names if n.startswith(_EDITION_PREFIX)]
+        return [int(number) for number in self._names_after(_EDITION_PREFIX, self.folder)]
 
     def _next_edition(self) -> str:
         return self._edition(max(self._edition_numbers(), default=0) + 1)
@@ -117,23 +145,27 @@ class Table:
         if self._mounted is not None:
             raise ValueError(f"table {self.spec.name} has mounted rows, which cannot be replaced")
 
-    def _scan(self, location: str) -> DataFrame:
-        with listing_in_one_wave(self.spark):
-            reader = self.spark.read.schema(to_ddl(self.spec.stored_columns))
-            return reader.parquet(filesystem.literal_path(location))
+    def _existing_folders(self, location: str, partitions: Iterable) -> list[str]:
+        folders = {f"{location}/{self.spec.partition_by}={value}" for value in partitions}
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
-    def _clear_partition(self, folder: str) -> None:
-        if filesystem.exists(self.spark, folder):
-            nothing = self.spark.createDataFrame([], to_ddl(self.spec.stored_columns))
-            nothing.drop(self.spec.partition_by).write.mode("overwrite").parquet(folder)
+    def _scan(self, location: str, partitions: Sequence | None) -> DataFrame:
+        folders = [location] if partitions is None else self._existing_folders(location, partitions)
+        schema = to_ddl(self.spec.stored_columns)
+        reader = self.spark.read.schema(schema).option("basePath", location)
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*map(filesystem.literal_path, folders))
 
     def _with_lineage(self, rows: DataFrame) -> DataFrame:
-        absent = {name: kind for name, kind in self.spec.lineage.items() if name not in rows.columns}
-        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+        for name, kind in self.spec.lineage.items():
+            if name not in rows.columns:
+                rows = rows.withColumn(name, F.lit(None).cast(kind))
+        return rows
 
     def _conform(self, rows: DataFrame, keep_stamps: bool) -> DataFrame:
         if self.spec.stamp and not keep_stamps:
-            rows = rows.withColumn(self.spec.stamp, F.localtimestamp())
+            utc_now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rows = rows.withColumn(self.spec.stamp, F.lit(utc_now.isoformat()))
         typed = (F.col(name).cast(kind) for name, kind in self.spec.stored_columns.items())
         return self._with_lineage(rows).select(*typed)
 

@@ -9,6 +9,7 @@ from pricetide.functions.measures import rounded
 from pricetide.operators import cleaning, daily
 from pricetide.schemas import to_ddl
 from pricetide.session import materialize
+from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
 from pricetide.streaming import runner
 
@@ -29,12 +30,15 @@ def last_prices(prices: DataFrame) -> DataFrame:
     return (
         daily.pooled_prices(prices)
         .groupBy("product_id")
-        .agg(F.max("date").alias("reference_date"), F.max_by("price", "date").alias("reference_price"))
+        .agg(
+            F.max("date").alias("reference_date"),
+            F.max_by("price", "date").alias("reference_price"),
+        )
     )
 
 
 def start_price_alerts(
-    cells: DataFrame,
+    deliveries: Feed,
     store: Store,
     min_ratio: float = 0.8,
     max_ratio: float = 1.25,
@@ -47,7 +51,7 @@ def start_price_alerts(
     """
     stored = materialize(last_prices(store.prices.read()), "last-prices")
     alerts = (
-        daily.usable_prices(cleaning.clean_prices(cells, keep=["row_id"]))
+        daily.usable_prices(cleaning.clean_prices(deliveries.stream(), keep=["row_id"]))
         .join(stored, "product_id")
         .where(F.col("change_date") > F.col("reference_date"))
         .withColumn("price_ratio", F.col("price") / F.col("reference_price"))

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetide.operators import cleaning, daily
+from pricetide.functions.dates import to_date
 from pricetide.parameters import Day, as_date
 from pricetide.plans import computation, imports
-from pricetide.plans.load_log import load_once, rows_of
-from pricetide.schemas import PRICES
 from pricetide.sources import layout
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.feed import Feed
@@ -27,38 +25,32 @@ def start_price_import(
 
     The stream carries only the names of files, so large ones are still read by many tasks.
     """
+    keys = layout.price_files()
 
-    def load(files: DataFrame, _batch_id: int) -> None:
-        imports.import_price_files(bucket, store, files)
+    def load(arrived: DataFrame, _batch_id: int) -> None:
+        imports.import_price_files(bucket.files(keys), arrived, store)
 
-    arrivals = bucket.arrivals(files_per_batch).where(layout.is_price_file())
     store.prices.create()
-    return runner.start(arrivals.writeStream.foreachBatch(load), store, "price_import", every)
+    writer = bucket.arrivals(keys, files_per_batch).writeStream.foreachBatch(load)
+    return runner.start(writer, store, "price_import", every)
 
 
 def start_index_refresh(
-    cells: Feed, store: Store, base_date: Day, every: str | None = None
+    deliveries: Feed, store: Store, base_date: Day, every: str | None = None
 ) -> StreamingQuery:
     """Append arriving price cells to the store and recompute the days that they touch.
 
-    A price of the base date changes the base of every day, so it refreshes them all.
+    The lines of one ``file_key`` may come in several batches, so it is each file of the feed that
+    is loaded once. The days are taken from the batch, not from what was appended, so that a retry
+    recomputes them even if their prices are stored already.
     """
     base = as_date(base_date)
 
-    def refresh(sightings: DataFrame, _batch_id: int) -> None:
-        sightings.persist()
-        try:
-            files = sightings.select(F.col("source_file").alias("object_key")).distinct()
-            load_once(store, files, lambda pending: rows_of(pending, sightings))
-            counted = daily.usable_prices(daily.seen_since(sightings, base))
-            days = counted.agg(F.collect_set("change_date")).first()[0]
-        finally:
-            sightings.unpersist()
-        if base in days:
-            computation.compute_history(store, base)
-        elif days:
-            computation.compute_days(store, days, base)
+    def refresh(cells: DataFrame, _batch_id: int) -> None:
+        imports.append_delivery(store, cells)
+        spellings = cells.select("change_date").distinct()
+        days = spellings.agg(F.collect_set(to_date(F.col("change_date")))).first()[0]
+        computation.refresh_days(store, [day for day in days if day >= base], base)
 
-    lines = cells.stream().withColumnsRenamed({"arrived_in": "source_file", "row_id": "record_number"})
-    stream = cleaning.clean_prices(lines, keep=list(PRICES.lineage))
+    stream = deliveries.stream().withColumn("file_key", F.col("arrived_in")).drop("arrived_in")
     return runner.start(stream.writeStream.foreachBatch(refresh), store, "index_refresh", every)

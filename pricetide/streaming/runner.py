@@ -3,12 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricetide import filesystem
 from pricetide.schemas import TableSpec, to_ddl
-from pricetide.session import listing_in_one_wave
 from pricetide.sources.store import Store
 from pricetide.sources.table import Table
 
@@ -22,9 +20,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", store.checkpoint_folder(name)).trigger(**trigger)
-    with listing_in_one_wave(store.spark):
-        return writer.start()
+    return writer.trigger(**trigger).start(checkpointLocation=store.checkpoint_folder(name))
 
 
 def start_merging(
@@ -51,9 +47,9 @@ def merge_batch(table: Table, staging: str, batch: DataFrame, batch_id: int, mer
     spark, column = table.spark, table.spec.partition_by
     mark = f"{staging}/_batch-{batch_id}"
     if not filesystem.exists(spark, mark):
-        touched = batch.agg(F.collect_set(column)).first()[0]
-        merged = merge(table.read().where(F.col(column).isin(*touched)), batch)
+        touched = [value for (value,) in batch.select(column).distinct().collect()]
+        merged = merge(table.read(touched), batch)
         merged.select(*table.spec.columns).write.mode("overwrite").parquet(staging)
         filesystem.write_text(spark, mark, "")
-    staged = spark.read.schema(to_ddl(table.spec.columns)).parquet(filesystem.literal_path(staging))
-    table.replace_partitions(staged)
+    reader = spark.read.schema(to_ddl(table.spec.columns))
+    table.replace_partitions(reader.parquet(filesystem.literal_path(staging)))

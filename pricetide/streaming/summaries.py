@@ -5,7 +5,7 @@ therefore keep none in the stream: the stored table is the state, and a batch re
 partitions it touches. Every merge is independent of order and batch boundaries.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from pricetide.functions.measures import is_late, is_usable
 from pricetide.operators.daily import usable_prices
 from pricetide.schemas import TableSpec
 from pricetide.session import settings
+from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
 from pricetide.streaming.runner import start_merging
 
@@ -58,7 +59,7 @@ AVAILABILITY_SPELLS = TableSpec(
         "start_date": "date",
         "end_date": "date",
         "sale_days": "bigint",
-        "days_off": "array<date>",
+        "days": "array<date>",
         "shard": "int",
     },
     partition_by="shard",
@@ -85,8 +86,11 @@ def _shard() -> Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_SHARDS)).cast("int").alias("shard")
 
 
-def start_daily_prices(sightings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain `DAILY_PRICES`. Sums of logarithms are stored, so a mean is never a mean of means."""
+def start_daily_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
+    """Maintain each product's geometric mean price per day and category, in `DAILY_PRICES`.
+
+    Sums of logarithms are stored, so a mean is never a mean of means.
+    """
     key = ("dt", "product_id", "category_id")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -99,64 +103,76 @@ def start_daily_prices(sightings: DataFrame, store: Store, every: str | None = N
         )
 
     increments = (
-        usable_prices(sightings)
+        usable_prices(sightings.stream())
         .withColumnRenamed("change_date", "dt")
         .select(*key, F.lit(1).alias("sightings"), F.ln("price").alias("log_sum"))
     )
     return start_merging(increments.writeStream, store, DAILY_PRICES, merge, every)
 
 
-def start_latest_prices(sightings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain `LATEST_PRICES`: each product's usable price of the greatest day, then load time."""
-    newest = F.max(F.struct("change_date", "load_time", "price", "category_id")).alias("newest")
+def start_latest_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
+    """Maintain each product's newest usable price, by day and load time, in `LATEST_PRICES`."""
+    ranking = ("change_date", "load_time", "price", "category_id")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        winners = stored.unionByName(batch).groupBy("shard", "product_id").agg(newest)
-        return winners.select("shard", "product_id", "newest.*")
+        return (
+            stored.unionByName(batch)
+            .groupBy("product_id")
+            .agg(F.max(F.struct(*ranking)).alias("newest"))
+            .select("product_id", "newest.*", _shard())
+        )
 
-    offers = usable_prices(sightings).select("*", _shard()).select(*LATEST_PRICES.columns)
+    offers = usable_prices(sightings.stream()).select("product_id", *ranking, _shard())
     return start_merging(offers.writeStream, store, LATEST_PRICES, merge, every)
 
 
-def _merge_spells(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Join spells that overlap or lie close; a new day on sale is a spell of one day.
+def _split_at_gaps(days: Column) -> Column:
+    """Cut a sorted array of days into the arrays of its spells."""
 
-    A spell remembers its few days off, so that a day seen again is not counted again.
-    """
-    day = F.col("change_date")
-    new_spells = batch.distinct().withColumns(
-        {"start_date": day, "end_date": day, "days_off": F.array().cast("array<date>")}
-    )
-    in_time = Window.partitionBy("product_id").orderBy("start_date")
-    last_end = F.max("end_date").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.sequence("start_date", "end_date")
-    return (
-        stored.unionByName(new_spells, allowMissingColumns=True)
-        .withColumn("is_apart", F.datediff("start_date", last_end) > MAX_DAYS_BETWEEN_SALES)
-        .withColumn("spell", F.count_if("is_apart").over(in_time))
-        .groupBy("product_id", "shard", "spell")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            F.max("end_date").alias("end_date"),
-            F.flatten(F.collect_list(F.array_except(span, "days_off"))).alias("days_on"),
-        )
-        .withColumn("days_off", F.array_except(span, "days_on"))
-        .withColumn("sale_days", (F.size(span) - F.size("days_off")).cast("bigint"))
-    )
+    def starts_spell(place: Column) -> Column:
+        gap = F.datediff(F.get(days, place), F.get(days, place - 1))
+        return gap.isNull() | (gap > MAX_DAYS_BETWEEN_SALES)
+
+    cuts = F.filter(F.sequence(F.lit(0), F.size(days)), starts_spell)
+    ends = F.array_remove(cuts, 0)
+    spells = F.zip_with(cuts, ends, lambda start, end: F.slice(days, start + 1, end - start))
+    return F.array_compact(spells)
 
 
 def start_availability_spells(
-    sightings: DataFrame, store: Store, every: str | None = None
+    sightings: Feed, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain `AVAILABILITY_SPELLS`. A late sighting may extend a spell or join two."""
-    days_on_sale = usable_prices(sightings).select("product_id", "change_date", _shard())
-    return start_merging(days_on_sale.writeStream, store, AVAILABILITY_SPELLS, _merge_spells, every)
+    """Maintain the spells in which each product is on sale, in `AVAILABILITY_SPELLS`.
+
+    A late sighting may extend a spell or join two. A spell keeps its ``days``, so that a day seen
+    again is not counted again; a product has no more of them than the calendar.
+    """
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return (
+            stored.select("product_id", F.explode("days").alias("change_date"), "shard")
+            .unionByName(batch)
+            .groupBy("product_id")
+            .agg(F.sort_array(F.collect_set("change_date")).alias("all_days"))
+            .select("product_id", F.explode(_split_at_gaps(F.col("all_days"))).alias("days"))
+            .select(
+                "*",
+                F.array_min("days").alias("start_date"),
+                F.array_max("days").alias("end_date"),
+                F.size("days").cast("bigint").alias("sale_days"),
+                _shard(),
+            )
+        )
+
+    days_on_sale = usable_prices(sightings.stream()).select("product_id", "change_date", _shard())
+    return start_merging(days_on_sale.writeStream, store, AVAILABILITY_SPELLS, merge, every)
 
 
-def start_load_monitor(sightings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain `LOAD_WINDOWS`: volume, unusable prices and late rows per ten minutes of loading."""
+def start_load_monitor(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
+    """Maintain volume, unusable prices and late rows per ten minutes, in `LOAD_WINDOWS`."""
     figures = (
-        sightings.groupBy(F.window("load_time", "10 minutes"))
+        sightings.stream()
+        .groupBy(F.window("load_time", "10 minutes"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_usable("price")).alias("unusable_rows"),

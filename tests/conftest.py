@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pricetide.session import SESSION_TUNING
+from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
 from tests.support import odd_data
 
@@ -13,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("pricetide-tests")
+        .config(map=SESSION_TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -46,4 +49,13 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    """An empty store, in a folder whose name needs escaping."""
+    return Store(spark, str(tmp_path / "store [1] 5%"))
+
+
+@pytest.fixture
+def bucket(spark, tmp_path) -> Bucket:
+    """An empty bucket, in a folder whose name needs escaping."""
+    folder = tmp_path / "bucket [1] 5%"
+    folder.mkdir()
+    return Bucket(spark, str(folder))

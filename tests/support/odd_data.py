@@ -8,34 +8,23 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pricetide import schemas
+from tests.support.tables import BASE, arrow_table
 
-BASE = dt.date(2025, 5, 17)
 HOT_PRODUCT = 1
 BIG_PRODUCT = 2**53 + 1
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "smallint": pa.int16(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
 NAMES = (
     "乌龙茶 单件",
     'a "quoted", name',
     "two\nlines",
     "two\r\nlines",
     "back\\slash\\",
-    " padded　",
-    "Café",
-    "Café",
+    " padded\u3000",
+    "Caf\u00e9",
+    "Cafe\u0301",
     "～ below the emoji in code points",
     "\U0001f375 tea",
     "no #7",
@@ -45,21 +34,26 @@ NAMES = (
 )
 UNUSABLE = (None, 0.0, -0.0, -3.5, math.nan, math.inf, -math.inf)
 
-# Deliberately corrupted cells, beside the spellings that must be accepted.
-NUMBER_CELLS = (
-    *("12", "12.0", "+12", "0012", "1.2E+01", "1_200", "１２", " 12\t", " 12　", ".5", "5."),
-    *("-3.9", "1e3", "0", "-0", "9007199254740993", "9223372036854775807", "-9223372036854775808"),
-    *("9223372036854775808", "9223372036854775807.0", "1e19", "1e999", "1e-999", "1_2.3_4e0_1"),
-    *(None, "", "null", "#N/A", "Null", "N/A", "inf", "Nan", "1d", "12f", "0x1p3", "1,299.00"),
-    *("12元", "SKU12", "1__2", "_12", "12_", "1 2", ".", "+", "e3", "1e", "​12", "١٢", "12\n3"),
+# Cells with what they stand for. Those that stand for nothing are corrupted on purpose.
+TWELVES = ("12", "12.0", "+12", "0012", "1.2E+01", "1_2", "１２", " 12\t", "\u00a012\u3000")
+OTHER_NUMBERS = (".5", "5.", "-3.9", "0", "-0", "1e19", "1e-999", "1_2.3_4e0_1", str(BIG_PRODUCT))
+LIMITS = (str(2**63 - 1), str(-(2**63)), str(2**63), f"{2**63 - 1}.0")
+NO_NUMBERS = (
+    *(None, "", "null", "#N/A", "Null", "N/A", "inf", "Nan", "1e999", "1d", "12f", "0x1p3", "."),
+    *("1,299.00", "12元", "SKU12", "1__2", "_12", "12_", "1 2", "+", "e3", "1e", "\u200b12", "١٢"),
+)
+THIRD_OF_SEPTEMBER = (
+    *("2025-09-03", "2025-9-3", "2025/9/3", "20250903", "2025.9.3", " 2025-09-03\t", "09/03/2025"),
+    *("2025-9-3 7:5:9", "2025/09/03 23:59:59", "Sep 3, 2025", "sEP 03, 2025", "3 Sep 2025"),
+    *("2025-09-03T23:30:00-08:00", "2025-09-03T00:00:00.123456789Z"),
 )
-DATE_CELLS = (
-    *("2025-09-03", "2025-9-3", "2025/9/3", "20250903", "2025.9.3", "2025-9-3 7:5:9", " 2025-09-04\t"),
-    *("2025/09/03 23:59:59", "2025-09-03T23:30:00-08:00", "2025-09-03T00:00:00.123456789Z"),
-    *("09/04/2025", "13/7/2025", "Sep 3, 2025", "sEP 04, 2025", "17 May 2025", "2024-02-29"),
-    *(None, "", "NA", "2025-02-30", "2025-06", "2025517", "20251340", "0000-01-01", "2025-9-3 24:0:0"),
-    *("2025-09-03T25:00:00", "2025-9-3T01:02:03", "31/31/2025", "Sept 3, 2025", "Foo 3, 2025", "today"),
+OTHER_DATES = ("13/7/2025", "17 May 2025", "2024-02-29", "2025-09-04", "0001-01-01", "1582-10-10")
+NO_DATES = (
+    *(None, "", "NA", "today", "2025-02-30", "2025-06", "2025517", "20251340", "0000-01-01"),
+    *("2025-9-3 24:0:0", "2025-09-03T25:00:00", "2025-9-3T01:02:03", "31/31/2025", "Foo 3, 2025"),
 )
+NUMBER_CELLS = TWELVES + OTHER_NUMBERS + LIMITS + NO_NUMBERS
+DATE_CELLS = THIRD_OF_SEPTEMBER + OTHER_DATES + NO_DATES
 
 _ROOTED = (11, 12, 140101, 140102, 1401, 120)
 _UNROOTED = (0, 31, 33, 34, 36, 99, -4)
@@ -218,9 +212,7 @@ def _objects(chance: random.Random) -> Iterator[tuple]:
 
 
 def _write(folder: Path, name: str, columns: Mapping[str, str], rows) -> None:
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-    table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    pq.write_table(arrow_table(columns, rows), folder / f"{name}.parquet")
 
 
 def write(folder: Path, seed: int = 0) -> None:

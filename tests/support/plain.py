@@ -15,7 +15,8 @@ from pricetide.schemas import CATEGORY_CELLS, PRICE_CELLS, PRODUCT_CELLS
 
 _CLOCK = r"( (?P<hour>\d\d?):(?P<minute>\d\d?):(?P<second>\d\d?))?"
 _ISO_CLOCK = r"T(?P<hour>\d\d):(?P<minute>\d\d):(?P<second>\d\d)(\.\d+)?(Z|[+-]\d\d:\d\d)?"
-_Y, _M, _D, _MON = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)", "(?P<month>[A-Za-z]{3})"
+_Y, _M, _D = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_MON = "(?P<month>[A-Za-z]{3})"
 _DATE_FORMS = (
     f"{_Y}-{_M}-{_D}{_CLOCK}",
     f"{_Y}/{_M}/{_D}{_CLOCK}",
@@ -97,21 +98,21 @@ def files(data_dir: str, of_role: str | None = None) -> dict[str, bytes]:
 
 
 def categories(contents: Mapping[str, bytes]) -> list[tuple]:
-    return [
-        (integer(key), text(name), integer(depth, 16) or 0, double(w) or 0.0, double(p), integer(up))
-        for content in contents.values()
-        for key, name, depth, w, p, up in cells(content, CATEGORY_CELLS)
-        if (integer(key) or 0) > 0
-    ]
+    rows = []
+    for content in contents.values():
+        for key, name, depth, weight, price, parent in cells(content, CATEGORY_CELLS):
+            numbers = integer(depth, 16) or 0, double(weight) or 0.0, double(price), integer(parent)
+            rows.append((integer(key) or 0, text(name), *numbers))
+    return [row for row in rows if row[0] > 0]
 
 
 def products(contents: Mapping[str, bytes]) -> list[tuple]:
-    return [
-        (integer(key), integer(group) or 0, text(name), double(w) or 0.0, double(p), integer(n) or 0)
-        for content in contents.values()
-        for key, group, name, w, p, n in cells(content, PRODUCT_CELLS)
-        if (integer(key) or 0) > 0
-    ]
+    rows = []
+    for content in contents.values():
+        for key, group, name, weight, price, changes in cells(content, PRODUCT_CELLS):
+            numbers = double(weight) or 0.0, double(price), integer(changes) or 0
+            rows.append((integer(key) or 0, integer(group) or 0, text(name), *numbers))
+    return [row for row in rows if row[0] > 0]
 
 
 def sightings(contents: Mapping[str, bytes]) -> list[tuple]:
