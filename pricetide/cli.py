@@ -66,6 +66,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "text": {"help": "SQL over the core tables, with :name markers"},
     "parameters": {"type": _binding, "nargs": "+", "metavar": "NAME=VALUE"},
     "analysis": {"choices": list(analyses.ANALYSES)},
+    "min_ratio": {"type": float, "help": "alert below this ratio to the stored price"},
+    "max_ratio": {"type": float, "help": "alert above this ratio to the stored price"},
     "files_per_batch": {"type": int},
     "every": {"metavar": "INTERVAL", "help": "keep watching, for example every '5 minutes'"},
 }

@@ -20,6 +20,7 @@ from pricetide.functions.measures import ratio_of_sums, rounded
 from pricetide.operators import basket
 
 _MEDIAN_REACH = 7
+_ECHO_DAYS = 3
 
 # Turns a median absolute value into the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
@@ -72,18 +73,20 @@ def detect_index_breaks(
     in_time = Window.partitionBy("category_id").orderBy(F.unix_date("date"))
     before = in_time.rangeBetween(-lasting_days, -1)
     after = in_time.rangeBetween(0, lasting_days - 1)
-    link = F.col("link")
+    link, jump = F.col("link"), F.abs("link")
 
     def gap(upper: WindowSpec, lower: WindowSpec) -> Column:
         return F.min("level").over(upper) - F.max("level").over(lower)
 
-    usual_move = F.median(F.abs(link)).over(Window.partitionBy("category_id"))
+    usual_move = F.median(jump).over(Window.partitionBy("category_id"))
     threshold = F.greatest(
         F.lit(math.log1p(min_shift)), min_deviations * _MAD_TO_DEVIATION * usual_move
     )
     least_gap = F.when(link > 0, gap(after, before)).otherwise(gap(before, after))
     is_known = F.least(F.count("*").over(before), F.count("*").over(after)) >= _MEDIAN_REACH
-    is_break = (F.abs(link) >= threshold) & (least_gap >= F.abs(link) / 2) & is_known
+    # Products are not all seen daily, so one shift can echo on the next days.
+    is_peak = jump == F.max(jump).over(in_time.rangeBetween(-_ECHO_DAYS, _ECHO_DAYS))
+    is_break = (jump >= threshold) & (least_gap >= jump / 2) & is_peak & is_known
     level_ratio = F.exp(F.avg("level").over(after) - F.avg("level").over(before))
     names = categories.groupBy("category_id").agg(F.min("category").alias("name"))
     return (

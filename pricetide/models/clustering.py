@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.dynamics import pricing_behaviour
@@ -16,14 +16,19 @@ logger = logging.getLogger(__name__)
 _LEAST_DEVIATION = 1e-12
 
 
-def _with_standard_features(behaviour: DataFrame) -> DataFrame:
-    features = (F.col("rise_share"), F.col("fall_share"), F.ln("range_ratio"))
-    moments = behaviour.agg(*(F.struct(F.avg(f), F.stddev_pop(f)) for f in features)).first()
-    standard = (
-        (feature - mean) / deviation if (deviation or 0) > _LEAST_DEVIATION else F.lit(0.0)
-        for feature, (mean, deviation) in zip(features, moments)
-    )
-    return behaviour.withColumn("features", array_to_vector(F.array(*standard)))
+def _standard_features(behaviour: DataFrame) -> dict[str, Column]:
+    """The features that vary between products, each scaled to mean 0 and variance 1."""
+    features = {
+        "rises": F.col("rise_share"),
+        "falls": F.col("fall_share"),
+        "range": F.ln("range_ratio"),
+    }
+    moments = behaviour.agg(*(F.struct(F.avg(f), F.stddev_pop(f)) for f in features.values()))
+    return {
+        name: (features[name] - mean) / deviation
+        for name, (mean, deviation) in zip(features, moments.first())
+        if (deviation or 0) > _LEAST_DEVIATION
+    }
 
 
 def cluster_pricing_behaviour(prices: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -32,16 +37,14 @@ def cluster_pricing_behaviour(prices: DataFrame, clusters: int = 5, seed: int =
     Logs every cluster's size and centre.
     """
     behaviour = materialize(pricing_behaviour(prices), "behaviour")
-    if behaviour.isEmpty():
+    features = _standard_features(behaviour)
+    if not features:
+        logger.info("No two products are priced differently; all are in cluster 0")
         return behaviour.withColumn("cluster", F.lit(0))
-    points = _with_standard_features(behaviour)
+    points = behaviour.withColumn("features", array_to_vector(F.array(*features.values())))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster").fit(points)
     sizes = model.summary.clusterSizes
     for number, centre in enumerate(model.clusterCenters()):
-        logger.info(
-            "Cluster %d has %d products; standardised rises %.2f, falls %.2f, range %.2f",
-            number,
-            sizes[number],
-            *centre,
-        )
+        place = ", ".join(f"{name} {value:.2f}" for name, value in zip(features, centre))
+        logger.info("Cluster %d has %d products around %s", number, sizes[number], place)
     return model.transform(points).drop("features")

@@ -20,7 +20,9 @@ _MAX_FEATURE_BITS = 18
 
 # Every effect is pulled toward 0 as if by this many products that show none.
 _PRIOR_PRODUCTS = 1.0
-_MAX_ITERATIONS = 50
+
+# Each iteration is a pass over the products, and further ones change the error by about 1%.
+_MAX_ITERATIONS = 20
 
 
 def _examples(products: DataFrame, prices: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
 
 
 def start_merging(
-    writer: DataStreamWriter, store: Store, spec: TableSpec, merge: Merge, every: str | None
+    stream: DataFrame, store: Store, spec: TableSpec, merge: Merge, every: str | None
 ) -> StreamingQuery:
-    """Start a stream that keeps a derived table current by `merge_batch`."""
+    """Start a stateless stream that keeps a derived table current by `merge_batch`."""
     table = store.derived(spec)
     table.create()
     staging = f"{store.checkpoint_folder(spec.name)}/staging"
@@ -34,7 +34,7 @@ def start_merging(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, staging, batch, batch_id, merge)
 
-    return start(writer.foreachBatch(on_batch), store, spec.name, every)
+    return start(stream.writeStream.foreachBatch(on_batch), store, spec.name, every)
 
 
 def merge_batch(table: Table, staging: str, batch: DataFrame, batch_id: int, merge: Merge) -> None:

@@ -1,8 +1,8 @@
 """Tables that summarise the stream of sightings and are current after every batch.
 
-No sighting is too late, so state could never be dropped. The summaries that grow with the products
-therefore keep none in the stream: the stored table is the state, and a batch rewrites only the
-partitions it touches. Every merge is independent of order and batch boundaries.
+No sighting is too late, so a watermark could never drop any state. The streams therefore keep none:
+the stored table is the state, and a batch rewrites only the partitions that it touches. Every merge
+is independent of order and batch boundaries.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.functions.measures import is_late, is_usable
 from pricetide.operators.daily import usable_prices
 from pricetide.schemas import TableSpec
-from pricetide.session import settings
 from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
 from pricetide.streaming.runner import start_merging
@@ -22,9 +21,6 @@ MAX_DAYS_BETWEEN_SALES = 3
 # Part of the stored layout: changing it needs the tables rebuilt. A shard may hold many files.
 _PRODUCT_SHARDS = 16
 
-# The monitor's state is 144 short rows a day.
-_MONITOR_STATE_PARTITIONS = 2
-
 DAILY_PRICES = TableSpec(
     name="daily_price",
     columns={
@@ -107,7 +103,7 @@ def start_daily_prices(sightings: Feed, store: Store, every: str | None = None)
         .withColumnRenamed("change_date", "dt")
         .select(*key, F.lit(1).alias("sightings"), F.ln("price").alias("log_sum"))
     )
-    return start_merging(increments.writeStream, store, DAILY_PRICES, merge, every)
+    return start_merging(increments, store, DAILY_PRICES, merge, every)
 
 
 def start_latest_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
@@ -123,7 +119,7 @@ def start_latest_prices(sightings: Feed, store: Store, every: str | None = None)
         )
 
     offers = usable_prices(sightings.stream()).select("product_id", *ranking, _shard())
-    return start_merging(offers.writeStream, store, LATEST_PRICES, merge, every)
+    return start_merging(offers, store, LATEST_PRICES, merge, every)
 
 
 def _split_at_gaps(days: Column) -> Column:
@@ -165,29 +161,29 @@ def start_availability_spells(
         )
 
     days_on_sale = usable_prices(sightings.stream()).select("product_id", "change_date", _shard())
-    return start_merging(days_on_sale.writeStream, store, AVAILABILITY_SPELLS, merge, every)
+    return start_merging(days_on_sale, store, AVAILABILITY_SPELLS, merge, every)
 
 
 def start_load_monitor(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
     """Maintain volume, unusable prices and late rows per ten minutes, in `LOAD_WINDOWS`."""
-    figures = (
-        sightings.stream()
-        .groupBy(F.window("load_time", "10 minutes"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~is_usable("price")).alias("unusable_rows"),
-            F.count_if(is_late()).alias("late_rows"),
-            F.min("change_date").alias("oldest_date"),
-            F.max("change_date").alias("newest_date"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("month", F.trunc(F.col("window_start").cast("date"), "month"))
-        .drop("window")
-    )
+    counts = {"row_count": F.lit(1), "unusable_rows": ~is_usable("price"), "late_rows": is_late()}
 
-    def merge(stored: DataFrame, updated: DataFrame) -> DataFrame:
-        return stored.join(updated, "window_start", "left_anti").unionByName(updated)
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(batch)
+            .groupBy("window_start", "month")
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                F.min("oldest_date").alias("oldest_date"),
+                F.max("newest_date").alias("newest_date"),
+            )
+        )
 
-    writer = figures.writeStream.outputMode("update")
-    with settings(store.spark, {"spark.sql.shuffle.partitions": str(_MONITOR_STATE_PARTITIONS)}):
-        return start_merging(writer, store, LOAD_WINDOWS, merge, every)
+    increments = sightings.stream().select(
+        F.window("load_time", "10 minutes")["start"].alias("window_start"),
+        F.trunc(F.col("load_time").cast("date"), "month").alias("month"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.col("change_date").alias("oldest_date"),
+        F.col("change_date").alias("newest_date"),
+    )
+    return start_merging(increments, store, LOAD_WINDOWS, merge, every)

@@ -15,7 +15,8 @@ def cells(spark, columns, *lines):
 
 
 def test_columns_are_matched_by_exact_name_and_absent_ones_are_empty(spark):
-    lines = cells(spark, ["shop", "change_date", "Price", "product_id"], ("x", "20250517", "9", "7"))
+    header = ["shop", "change_date", "Price", "product_id"]
+    lines = cells(spark, header, ("x", "20250517", "9", "7"))
     assert_same_rows(cleaning.clean_prices(lines), [(7, 0, "", None, BASE)])
 
 

@@ -5,7 +5,17 @@ import pytest
 from pricetide import cli
 from pricetide.plans import analyses, computation
 from pricetide.sources.dataset import Dataset
-from tests.support.tables import BASE, day, deliver, delivery, fill, line, listed, sighting, total_fisher
+from tests.support.tables import (
+    BASE,
+    day,
+    deliver,
+    delivery,
+    fill,
+    line,
+    listed,
+    sighting,
+    total_fisher,
+)
 
 
 @pytest.fixture
@@ -20,7 +30,8 @@ def test_from_files_to_reports(spark, run, bucket, store, tmp_path, capsys, capl
     files = {
         "categories.csv": "category_id,category\n1,绿茶\n",
         "products.csv": "product_id,weight\n7,1\n",
-        "daily_price/a.csv": f"product_id,category_id,price,change_date\n7,1,8,{BASE}\n7,1,10,{day(1)}",
+        "daily_price/a.csv": f"product_id,category_id,price,change_date\n7,1,8,{BASE}",
+        "daily_price/b.csv": f"change_date,product_id,category_id,price\n{day(1)},7,1,10",
     }
     deliver(bucket, files)
     with caplog.at_level(logging.INFO, "pricetide"):

@@ -31,7 +31,9 @@ def large_dir(sample_data) -> str:
 
 def test_trailing_product_counts(spark, large_dir):
     exact_sql = f"""
-        WITH seen AS (SELECT DISTINCT change_date, product_id, category_id, index_level FROM ({_USABLE})),
+        WITH seen AS (
+            SELECT DISTINCT change_date, product_id, category_id, index_level FROM ({_USABLE})
+        ),
         spread AS (SELECT *, unnest(range(30))::INT AS age FROM seen)
         SELECT change_date + age, index_level, category_id, count(DISTINCT product_id)
         FROM spread GROUP BY ALL HAVING min(age) = 0
@@ -43,7 +45,8 @@ def test_trailing_product_counts(spark, large_dir):
 
 def test_any_range_of_days_can_be_estimated_from_the_sketches(spark):
     seen = [sighting(1, 9), sighting(1, 9, 1, category=2), sighting(2, 9, 1), sighting(3, 9, 2)]
-    counts = sketches.products_between(sketches.product_sketches(prices(spark, *seen)), BASE, day(1))
+    stored = sketches.product_sketches(prices(spark, *seen))
+    counts = sketches.products_between(stored, BASE, day(1))
     assert_same_rows(counts, [("total", 0, 2), ("category", 1, 2), ("category", 2, 1)])
 
 

@@ -67,7 +67,8 @@ def test_result_rows_are_named_and_start_at_the_base_date(spark):
     seen = prices(spark, sighting(1, 9, on=-1), sighting(1, 9), sighting(2, 9, category=0))
     names = categories(spark, named(1, "tea"), named(1, "tea"), named(1, "Tea"), named(7, "unused"))
     rows = fixed_base.index_results(seen, products(spark, listed(1), listed(2)), names, BASE)
-    series = [("total", 0, "ALL"), ("category", 0, ""), ("category", 1, "tea"), ("category", 1, "Tea")]
+    two_names = [("category", 1, "tea"), ("category", 1, "Tea")]
+    series = [("total", 0, "ALL"), ("category", 0, ""), *two_names]
     expected = [(BASE, *key, "fisher", 1.0, BASE) for key in series]
     assert_same_rows(rows.where("index_type = 'fisher'"), expected)
 

@@ -68,7 +68,7 @@ def test_hedonic_prices_beat_the_category_mean(spark, sample_data, scale, share_
     assert len(tested) + len(training) == len(known)
     assert np.allclose(np.log(tested.actual_price), tested.level)
 
-    means = training.groupby("category_id").level.mean()
+    means = training.groupby("category_id")["level"].mean()
     baseline = tested.category_id.map(means).fillna(training.level.mean())
     model_error = math.dist(np.log(tested.predicted_price), tested.level)
     assert model_error < share_of_baseline * math.dist(baseline, tested.level)
@@ -133,16 +133,19 @@ def test_clusters_are_tight_groups_of_the_exact_features(spark, sample_data):
     assert ((points - centres[rows.cluster]) ** 2).sum() <= (points**2).sum() / 2
 
 
-def test_products_that_are_all_priced_alike_share_a_cluster(spark):
-    seen = prices(spark, *(sighting(key, 9.9, on) for key in (1, 2) for on in range(14)))
-    clustered = clustering.cluster_pricing_behaviour(seen)
-    assert_same_rows(clustered, [(key, 0.0, 0.0, 1.0, 0) for key in (1, 2)])
+@pytest.mark.parametrize("slopes", [[], [0, 0], [0, 0, 1]])
+def test_there_are_no_more_clusters_than_ways_of_pricing(spark, slopes):
+    seen = [sighting(n, 9 + slope * on, on) for n, slope in enumerate(slopes) for on in range(14)]
+    clustered = clustering.cluster_pricing_behaviour(prices(spark, *seen)).collect()
+    assert len(clustered) == len(slopes)
+    assert len({row.cluster for row in clustered}) == len(set(slopes))
 
 
 def test_only_lasting_shifts_are_breaks(spark):
     stories = {
         "rise": lambda item, on: 1.2 if on >= 40 else 1,
         "cut": lambda item, on: 0.8 if on >= 30 else 1,
+        "seen late": lambda item, on: math.nan if on == 40 and item < 2 else 1.5 ** (on >= 40),
         "short sale": lambda item, on: 0.7 if 40 <= on < 44 else 1,
         "long sale": lambda item, on: 0.7 if 35 <= on < 49 else 1,
         "weekly offers": lambda item, on: 0.7 if on % 7 < 2 else 1,
@@ -160,5 +163,8 @@ def test_only_lasting_shifts_are_breaks(spark):
     snapshot = products(spark, *map(listed, {row[0] for row in seen}))
     names = categories(spark, *(named(key, name) for key, name in enumerate(stories)))
     found = breaks.detect_index_breaks(prices(spark, *seen), snapshot, names, BASE)
-    shifts = found.select("category_name", "date", F.round("level_ratio", 2))
-    assert_same_rows(shifts, [("rise", day(40), 1.2), ("cut", day(30), 0.8)])
+    assert {(row.category_name, row.date): row.level_ratio for row in found.collect()} == {
+        ("rise", day(40)): pytest.approx(1.2, abs=0.005),
+        ("cut", day(30)): pytest.approx(0.8, abs=0.005),
+        ("seen late", day(40)): pytest.approx(1.5, rel=0.05),
+    }

@@ -38,7 +38,8 @@ def test_the_index_reads_the_history_once_and_no_titles(plan, dataset):
 
 
 def test_sightings_are_combined_before_they_are_shuffled(plan, dataset):
-    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_avg", plan(daily.daily_prices(dataset.prices)))
+    text = plan(daily.daily_prices(dataset.prices))
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_avg", text)
 
 
 def test_the_basket_is_broadcast_only_while_it_is_small(plan, dataset, monkeypatch):

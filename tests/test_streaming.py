@@ -157,7 +157,8 @@ def test_alerts_are_not_repeated_after_a_restart(store, deliveries):
 
     fill(store, [sighting(1, 99), sighting(1, 10, on=1), sighting(1, None, on=2)], [])
     on_the_limits = [line(1, 1, 8, on=2), line(2, 1, 12.5, on=2)]
-    deliveries.send(*on_the_limits, line(3, 1, 13, on=2), line(4, 1, 99, on=1), line(5, 2, 99, on=2))
+    without_earlier_price = [line(4, 1, 99, on=1), line(5, 2, 99, on=2)]
+    deliveries.send(*on_the_limits, line(3, 1, 13, on=2), *without_earlier_price)
     assert alerted() == [3]
     deliveries.send(line(6, 1, 7, on=3), line(7, 1, -7, on=3))
     assert alerted() == [3, 6]
