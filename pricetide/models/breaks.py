@@ -16,38 +16,78 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetide.functions.measures import ratio_of_sums, rounded
+from pricetide.functions.measures import rounded
 from pricetide.operators import basket
 
 _MEDIAN_REACH = 7
+
+# Not every product is seen daily, so one shift may take this many more days to show in full.
 _ECHO_DAYS = 3
 
 # Turns a median absolute value into the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
 
 
-def _regular_links(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
-    """Per category and day, the log change ``link`` of its products' regular values."""
+def _days(first: int, last: int) -> WindowSpec:
+    """The category's rows from ``first`` to ``last`` calendar days after a row's date."""
+    return Window.partitionBy("category_id").orderBy(F.unix_date("date")).rangeBetween(first, last)
+
+
+def _regular_values(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
+    """Each basket product's ``regular`` value per day, with its ``previous`` and ``next`` one."""
     history = Window.partitionBy("product_id", "category_id").orderBy("date")
     around = history.rowsBetween(-_MEDIAN_REACH, _MEDIAN_REACH)
-    is_full = F.size("nearby") == 2 * _MEDIAN_REACH + 1
-    is_repriced = rounded(F.col("regular") / F.col("previous")) != 1
     return (
         basket.basket_values(prices, products, [base_date])
         .withColumn("nearby", F.collect_list("current_value").over(around))
-        .where(is_full)
+        .where(F.size("nearby") == 2 * _MEDIAN_REACH + 1)
         .withColumn("regular", F.sort_array("nearby")[_MEDIAN_REACH])
-        .withColumn("previous", F.lag("regular").over(history))
-        .where(F.col("previous") > 0)
-        .groupBy("category_id", "date")
+        .withColumns(
+            {"previous": F.lag("regular").over(history), "next": F.lead("regular").over(history)}
+        )
+    )
+
+
+def _regular_levels(values: DataFrame) -> DataFrame:
+    """Per category and day, the log change ``link`` of its regular value and their sum ``level``.
+
+    A day's change is measured against all products that are between their first and last day. If
+    only those seen that day counted, a shift would be counted again as the others show up.
+    """
+    regular = F.col("regular")
+    net_change = F.col("change") + F.col("entering") - F.col("leaving")
+    value_before = F.sum(net_change).over(_days(Window.unboundedPreceding, -1))
+    return (
+        values.groupBy("category_id", "date")
         .agg(
-            F.ln(ratio_of_sums("regular", "previous")).alias("link"),
-            F.count("*").alias("products"),
-            F.count_if(is_repriced).alias("repriced_products"),
+            F.sum(regular - F.coalesce("previous", regular)).alias("change"),
+            F.sum(F.when(F.isnull("previous"), regular).otherwise(0)).alias("entering"),
+            F.sum(F.when(F.isnull("next"), regular).otherwise(0)).alias("leaving"),
+            F.count("previous").alias("products"),
+            F.count_if(rounded(F.try_divide(regular, "previous")) != 1).alias("repriced_products"),
         )
+        .withColumn("link", F.log1p(F.try_divide("change", value_before)))
+        .where(F.isnotnull("link"))
+        .withColumn("level", F.sum("link").over(_days(Window.unboundedPreceding, 0)))
     )
 
 
+def _is_break(min_shift: float, min_deviations: float, lasting_days: int) -> Column:
+    before, after = _days(-lasting_days, -1), _days(0, lasting_days - 1)
+
+    def gap(upper: WindowSpec, lower: WindowSpec) -> Column:
+        return F.min("level").over(upper) - F.max("level").over(lower)
+
+    jump, is_rise = F.abs("link"), F.col("link") > 0
+    usual_move = F.median(jump).over(Window.partitionBy("category_id"))
+    is_large = F.signum("link") * F.col("step") >= math.log1p(min_shift)
+    stands_out = jump >= min_deviations * _MAD_TO_DEVIATION * usual_move
+    is_peak = jump == F.max(jump).over(_days(-_ECHO_DAYS, _ECHO_DAYS))
+    lasts = F.when(is_rise, gap(after, before)).otherwise(gap(before, after)) >= jump / 2
+    is_known = F.least(F.count("*").over(before), F.count("*").over(after)) >= _MEDIAN_REACH
+    return is_large & stands_out & is_peak & lasts & is_known
+
+
 def detect_index_breaks(
     prices: DataFrame,
     products: DataFrame,
@@ -60,46 +100,31 @@ def detect_index_breaks(
     """One row per lasting shift of a category's Laspeyres index.
 
     Args:
-        min_shift: The least jump, as a share of the level.
-        min_deviations: The least jump, in robust deviations of the category's daily moves.
+        min_shift: The least step, as a share of the level.
+        min_deviations: The least jump on one day, in robust deviations of the category's moves.
         lasting_days: How far on either side no level may come within half the jump of the other
             side. At least a week of it must be known.
 
     Returns:
-        ``date``, the first day on the new level; the category; ``step_ratio``, that day's jump;
-        ``level_ratio``, the mean level after over that before; ``products`` compared that day, and
-        ``repriced_products`` among them.
+        ``date``, the day of the jump; the category; ``step_ratio``, the move on that day and the
+        next three; ``level_ratio``, the mean level after over that before; ``products`` compared
+        that day, and ``repriced_products`` among them.
     """
-    in_time = Window.partitionBy("category_id").orderBy(F.unix_date("date"))
-    before = in_time.rangeBetween(-lasting_days, -1)
-    after = in_time.rangeBetween(0, lasting_days - 1)
-    link, jump = F.col("link"), F.abs("link")
-
-    def gap(upper: WindowSpec, lower: WindowSpec) -> Column:
-        return F.min("level").over(upper) - F.max("level").over(lower)
-
-    usual_move = F.median(jump).over(Window.partitionBy("category_id"))
-    threshold = F.greatest(
-        F.lit(math.log1p(min_shift)), min_deviations * _MAD_TO_DEVIATION * usual_move
-    )
-    least_gap = F.when(link > 0, gap(after, before)).otherwise(gap(before, after))
-    is_known = F.least(F.count("*").over(before), F.count("*").over(after)) >= _MEDIAN_REACH
-    # Products are not all seen daily, so one shift can echo on the next days.
-    is_peak = jump == F.max(jump).over(in_time.rangeBetween(-_ECHO_DAYS, _ECHO_DAYS))
-    is_break = (jump >= threshold) & (least_gap >= jump / 2) & is_peak & is_known
-    level_ratio = F.exp(F.avg("level").over(after) - F.avg("level").over(before))
+    mean_after = F.avg("level").over(_days(0, lasting_days - 1))
+    mean_before = F.avg("level").over(_days(-lasting_days, -1))
     names = categories.groupBy("category_id").agg(F.min("category").alias("name"))
     return (
-        _regular_links(prices, products, base_date)
-        .withColumn("level", F.sum(link).over(in_time))
-        .withColumns({"is_break": is_break, "level_ratio": level_ratio})
+        _regular_levels(_regular_values(prices, products, base_date))
+        .withColumn("step", F.sum("link").over(_days(0, _ECHO_DAYS)))
+        .withColumn("level_ratio", F.exp(mean_after - mean_before))
+        .withColumn("is_break", _is_break(min_shift, min_deviations, lasting_days))
         .where("is_break")
         .join(names, "category_id", "left")
         .select(
             "date",
             "category_id",
             F.coalesce("name", F.lit("")).alias("category_name"),
-            F.exp(link).alias("step_ratio"),
+            F.exp("step").alias("step_ratio"),
             "level_ratio",
             "products",
             "repriced_products",
