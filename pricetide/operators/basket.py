@@ -20,13 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import daily
-from pricetide.operators.joins import lookup_side
+from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
 
 VALUE_COLUMNS = ("current_value", "base_value", "imputed_value", "terms")
 
-# A basket row is a few fixed-width numbers; this covers them and the hash table around them.
-_BASKET_ROW_BYTES = 80
-
 
 def summed_values() -> list[Column]:
     """Aggregates that add up the value columns under their own names."""
@@ -35,7 +32,7 @@ def summed_values() -> list[Column]:
 
 def as_basket_side(frame: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Prepare for joining a frame that has at most one row per usable row of ``snapshots``."""
-    return lookup_side(frame, daily.usable_weights(snapshots).count() * _BASKET_ROW_BYTES)
+    return lookup_side(frame, daily.usable_weights(snapshots).count() * NUMERIC_ROW_BYTES)
 
 
 def base_price_sums() -> list[Column]:
@@ -155,7 +152,7 @@ def matched_terms(prices: DataFrame, products: DataFrame, base_date: dt.date) ->
     base_side = base_prices.join(weights.select("product_id", "weight"), "product_id")
     return (
         daily.daily_prices(daily.seen_since(prices, base_date))
-        .join(lookup_side(base_side, base_side.count() * _BASKET_ROW_BYTES), "product_id")
+        .join(lookup_side(base_side, base_side.count() * NUMERIC_ROW_BYTES), "product_id")
         .select(
             "date", "product_id", "category_id", "base_category_id", "price", "base_price", "weight"
         )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.measures import ratio_of_sums, rounded, to_significant_digits
-from pricetide.operators import basket
+from pricetide.operators import basket, daily
+from pricetide.operators.joins import join_groups
 from pricetide.operators.quantiles import weighted_quantiles
 from pricetide.session import materialize
 
@@ -41,13 +42,15 @@ def top_product_movers(
     values = materialize(
         basket.product_values(prices, products, base_date).drop("imputed_value", "terms"), "values"
     )
-    totals = values.groupBy("date").agg(F.sum("base_value").alias("total"))
+    totals = values.groupBy("date").agg(
+        F.count("*").alias("group_rows"), F.sum("base_value").alias("total")
+    )
     size = to_significant_digits(F.abs("contribution"), 9)
     ranking = Window.partitionBy("date").orderBy(size.desc(), "product_id")
     return (
-        values.withColumn("price_ratio", F.try_divide("current_value", "base_value"))
+        join_groups(values, materialize(totals, "totals"), ["date"])
+        .withColumn("price_ratio", F.try_divide("current_value", "base_value"))
         .where(rounded(F.col("price_ratio")) != 1)
-        .join(materialize(totals, "totals"), "date")
         .withColumn("contribution", (F.col("current_value") - F.col("base_value")) / F.col("total"))
         .withColumn("mover_rank", F.row_number().over(ranking))
         .where(F.col("mover_rank") <= top)
@@ -65,8 +68,10 @@ def core_index(
     """
     if not 0 < trim < 0.5:
         raise ValueError("trim must lie between 0 and 0.5")
+    # Repeated snapshot rows would only repeat a relative, so their weights are added up first.
+    weights = daily.snapshot_weights(products).withColumnRenamed("date", "dt")
     terms = materialize(
-        basket.matched_terms(prices, products, base_date).select(
+        basket.matched_terms(prices, weights, base_date).select(
             "date",
             (F.col("price") / F.col("base_price")).alias("value"),
             (F.col("base_price") * F.col("weight")).alias("mass"),
@@ -79,12 +84,12 @@ def core_index(
         return F.max(F.when(F.col("share") == shares[name], F.col("quantile"))).alias(name)
 
     quantiles = weighted_quantiles(terms, ["date"], list(shares.values()))
-    cuts = quantiles.groupBy("date").agg(*map(quantile_at, shares))
+    cuts = quantiles.groupBy("date", "group_rows").agg(*map(quantile_at, shares))
     value, mass = F.col("value"), F.col("mass")
     clamped = F.least(F.greatest(value, "low_cut"), "high_cut")
     trimmed = (clamped - trim * (F.col("low_cut") + F.col("high_cut"))) / (1 - 2 * trim)
     return (
-        terms.join(cuts, "date")
+        join_groups(terms, cuts, ["date"])
         .groupBy("date", "median_index")
         .agg(
             ratio_of_sums(trimmed * mass, mass).alias("trimmed_index"),

@@ -1,10 +1,18 @@
 """Choosing a join strategy from a measured size instead of the planner's estimate."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# Covers a row of a few fixed-width numbers and its entry in a hash table.
+NUMERIC_ROW_BYTES = 100
+
+# A group with more rows than this is never sent to a single task.
+HOT_GROUP_ROWS = 1_000_000
+
 
 def lookup_side(frame: DataFrame, max_bytes: int) -> DataFrame:
     """Broadcast a join's lookup side if its proven size bound allows; else sort and merge.
@@ -13,3 +21,33 @@ def lookup_side(frame: DataFrame, max_bytes: int) -> DataFrame:
     It would shuffle the whole history to meet one day's basket, or broadcast the wrong side.
     """
     return F.broadcast(frame) if max_bytes <= BROADCAST_LIMIT_BYTES else frame.hint("merge")
+
+
+def text_key_bytes(column: str) -> Column:
+    """Aggregate: a bound on the size of a lookup side that consists of one text column."""
+    return F.coalesce(F.sum(F.octet_length(column) + NUMERIC_ROW_BYTES), F.lit(0))
+
+
+def is_hot_group() -> Column:
+    return F.col("group_rows") > HOT_GROUP_ROWS
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to figures about their groups, however unevenly the rows are spread over them.
+
+    If the figures are too many to broadcast, those of the few hot groups still are, and only the
+    rows of the other groups are shuffled.
+
+    Args:
+        groups: A stored table of numbers with the ``keys`` and ``group_rows``, the group's size.
+        how: ``inner`` or ``left``.
+    """
+    keys, is_hot = list(keys), is_hot_group()
+    all_count, hot_count = groups.agg(F.count("*"), F.count_if(is_hot)).first()
+    if all_count * NUMERIC_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(groups), keys, how)
+    hot = lookup_side(groups.where(is_hot), hot_count * NUMERIC_ROW_BYTES)
+    others = rows.join(hot, keys, "left_anti").join(groups.hint("merge"), keys, how)
+    return rows.join(hot, keys).unionByName(others)

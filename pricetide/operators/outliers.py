@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.daily import usable_prices
+from pricetide.operators.joins import is_hot_group, join_groups
 from pricetide.operators.quantiles import weighted_quantiles
 from pricetide.session import materialize
 
@@ -31,17 +32,21 @@ def screen_prices(prices: DataFrame, factor: float = 4.0) -> Screening:
     """
     keys = ["product_id", "month"]
     sightings = usable_prices(prices).withColumn("month", F.trunc("change_date", "month"))
-    is_wide = (F.max("price") > F.min("price") * factor).alias("is_wide")
-    wide_months = materialize(sightings.groupBy(*keys).agg(is_wide).where("is_wide"), "wide-months")
-    suspects = sightings.join(wide_months, keys, "left_semi").select(*_SIGHTING, "month")
+    extents = sightings.groupBy(*keys).agg(
+        F.count("*").alias("group_rows"),
+        (F.max("price") > F.min("price") * factor).alias("is_wide"),
+    )
+    # Hot months stay in either way, so that `join_groups` knows of them and spares their rows.
+    wide_months = materialize(extents.where(F.col("is_wide") | is_hot_group()), "wide-months")
+    suspects = join_groups(sightings, wide_months, keys).select(*_SIGHTING, "month")
     suspects = materialize(suspects, "suspects")
 
     values = suspects.select(*keys, F.col("price").alias("value"), F.lit(1).alias("mass"))
     medians = weighted_quantiles(values, keys, [0.5]).withColumnRenamed("quantile", "median_price")
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    kept = sightings.join(medians, keys, "left").where(direction.isNull())
-    outliers = suspects.join(medians, keys).where(direction.isNotNull())
+    kept = join_groups(sightings, medians, keys, "left").where(direction.isNull())
+    outliers = join_groups(suspects, medians, keys).where(direction.isNotNull())
     return Screening(
         kept.select(*prices.columns),
         outliers.select(*_SIGHTING, "median_price", direction.alias("direction")),

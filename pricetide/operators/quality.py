@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.measures import geometric_mean, is_late, is_usable
 from pricetide.operators import basket, daily
 from pricetide.operators.fixed_base import index_formulas
+from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
 from pricetide.session import materialize
 
 
@@ -23,10 +24,13 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
         return F.sum(F.when(condition, row_count).otherwise(0))
 
     listed = F.lit(True).alias("is_listed")
+    listed_categories = lookup_side(
+        categories.select("category_id", listed).distinct(), categories.count() * NUMERIC_ROW_BYTES
+    )
     per_product = (
         prices.groupBy("change_date", "product_id", "category_id", "name", "price")
         .agg(F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows"))
-        .join(categories.select("category_id", listed).distinct(), "category_id", "left")
+        .join(listed_categories, "category_id", "left")
         .groupBy(F.col("change_date").alias("date"), "product_id")
         .agg(
             F.sum(row_count).alias("row_count"),

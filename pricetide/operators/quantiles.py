@@ -11,11 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import lookup_side
+from pricetide.operators.joins import join_groups
 from pricetide.session import materialize_counting
 
-_BRACKET_ROW_BYTES = 100
-
 # Lets a sum that is mathematically on the cut count as reaching it despite rounding.
 _SLACK = 1 - 1e-12
 
@@ -31,11 +29,12 @@ def weighted_quantiles(
         bands: Into how many parts each pass splits a range.
 
     Returns:
-        The keys, ``share`` and ``quantile``.
+        The keys, ``group_rows``, ``share`` and ``quantile``.
     """
+    group = Window.partitionBy(*keys)
     histogram = (
         _histogram(values.withColumn("band", F.floor(F.ln("value") * bands)), keys)
-        .withColumn("total", F.sum("mass").over(Window.partitionBy(*keys)))
+        .withColumns({"total": F.sum("mass").over(group), "group_rows": F.sum("rows").over(group)})
         .withColumn("share", F.explode(F.lit(list(shares))))
         .withColumn("wanted", F.col("share") * F.col("total") * _SLACK)
     )
@@ -46,10 +45,9 @@ def weighted_quantiles(
         settled.append(brackets.where(~is_open))
         if not still_open:
             break
-        open_brackets = lookup_side(brackets.where(is_open), still_open * _BRACKET_ROW_BYTES)
-        histogram = _split(values, open_brackets, keys, bands)
+        histogram = _split(values, brackets.where(is_open), keys, bands)
     quantile = F.col("low").alias("quantile")
-    return reduce(DataFrame.unionByName, settled).select(*keys, "share", quantile)
+    return reduce(DataFrame.unionByName, settled).select(*keys, "group_rows", "share", quantile)
 
 
 def _histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +70,7 @@ def _bracket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
         histogram.withColumn("reached", F.sum("mass").over(ascending))
         .withColumns({"is_cut": is_cut, "rest": wanted - F.coalesce(before, F.lit(0))})
         .where("is_cut")
-        .select(*keys, "share", "low", "high", "rows", F.col("rest").alias("wanted"))
+        .select(*keys, "group_rows", "share", "low", "high", "rows", F.col("rest").alias("wanted"))
     )
 
 
@@ -80,6 +78,6 @@ def _split(values: DataFrame, brackets: DataFrame, keys: Sequence[str], bands: i
     """A finer histogram of each bracket; a small one gets a band for each value."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     even_band = F.floor((value - low) / (high - low) * bands)
-    inside = values.join(brackets, list(keys)).where(value.between(low, high))
+    inside = join_groups(values, brackets, keys).where(value.between(low, high))
     banded = inside.withColumn("band", F.when(F.col("rows") <= bands, value).otherwise(even_band))
-    return _histogram(banded, [*keys, "share", "wanted"])
+    return _histogram(banded, [*keys, "group_rows", "share", "wanted"])

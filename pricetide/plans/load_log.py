@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.joins import lookup_side, text_key_bytes
 from pricetide.schemas import PRICES, TableSpec
 from pricetide.sources.store import Store
 
@@ -60,4 +61,5 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
 def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose ``source_file`` is among the files."""
     keys = files.select(F.col("object_key").alias("source_file"))
-    return rows.join(keys, "source_file", "left_semi")
+    (size,) = keys.agg(text_key_bytes("source_file")).first()
+    return rows.join(lookup_side(keys, size), "source_file", "left_semi")

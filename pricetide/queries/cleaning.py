@@ -140,8 +140,7 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.nan_to_null(Dataset(spark, data_dir).products)
 
 
-NAN_TO_NULL_SQL = """
-    SELECT * REPLACE (if(isnan(weight), NULL, weight) AS weight,
-                      if(isnan(price), NULL, price) AS price)
+NAN_TO_NULL_SQL = f"""
+    SELECT * REPLACE ({sql.without_nan("weight", "NULL")}, {sql.without_nan("price", "NULL")})
     FROM product_full
 """

@@ -32,6 +32,11 @@ POOLED_BASKET = f"""
 WEIGHT_DAYS = f"SELECT DISTINCT dt AS date FROM product_full WHERE {USABLE_WEIGHT}"
 
 
+def without_nan(column: str, substitute: str) -> str:
+    """Parquet statistics leave NaN out, which makes DuckDB fold a plain ``isnan`` to false."""
+    return f"if({column}::VARCHAR LIKE '%nan', {substitute}, {column}) AS {column}"
+
+
 def price_days(prices: str = "product_price") -> str:
     return f"SELECT DISTINCT change_date AS date FROM {prices} WHERE {USABLE_PRICE}"
 

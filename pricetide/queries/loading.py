@@ -176,14 +176,14 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.build_product_history(Dataset(spark, data_dir).new_store())
 
 
-PRODUCT_HISTORY_SQL = """
+PRODUCT_HISTORY_SQL = f"""
     WITH snapshots AS (
         SELECT dt, row_number() OVER (ORDER BY dt) AS number, lead(dt) OVER (ORDER BY dt) AS next_dt
         FROM (SELECT DISTINCT dt FROM product_full)
     ),
     states AS (
         SELECT DISTINCT ON (product_id, dt) *
-        FROM (SELECT * REPLACE (if(isnan(weight), 0, weight) AS weight) FROM product_full)
+        FROM (SELECT * REPLACE ({sql.without_nan("weight", "0")}) FROM product_full)
         ORDER BY weight DESC, category_id DESC, name DESC
     ),
     runs AS (

@@ -189,8 +189,8 @@ def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, to_ddl(PRICES.columns))
 
 
-EXPORT_TABLE_CSV_SQL = """
-    SELECT product_id, category_id, name, if(isnan(price), NULL, price) AS price, change_date
+EXPORT_TABLE_CSV_SQL = f"""
+    SELECT product_id, category_id, name, {sql.without_nan("price", "NULL")}, change_date
     FROM product_price
 """
 

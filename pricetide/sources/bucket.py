@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import filesystem
-from pricetide.operators.joins import lookup_side
+from pricetide.operators.joins import lookup_side, text_key_bytes
 from pricetide.session import listing_in_one_wave, task_slots
 from pricetide.sources import csv_cells
 from pricetide.sources.feed import stream_options
@@ -17,7 +17,6 @@ from pricetide.sources.layout import Keys
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
-_ROW_OVERHEAD_BYTES = 32
 
 
 def _percent_decode(text: Column) -> Column:
@@ -158,8 +157,7 @@ class Files:
 
 def _range_and_keys(listing: DataFrame) -> tuple[Column, DataFrame]:
     """A filter on the range of a listing's arrival times, and its keys ready for joining."""
-    arrival = F.unix_micros("last_modified")
-    key_bytes = F.octet_length("object_key") + _ROW_OVERHEAD_BYTES
-    earliest, latest, size = listing.agg(F.min(arrival), F.max(arrival), F.sum(key_bytes)).first()
-    keys = lookup_side(listing.select("object_key"), size or 0)
+    arrival, key_bytes = F.unix_micros("last_modified"), text_key_bytes("object_key")
+    earliest, latest, size = listing.agg(F.min(arrival), F.max(arrival), key_bytes).first()
+    keys = lookup_side(listing.select("object_key"), size)
     return arrival.between(F.lit(earliest), F.lit(latest)), keys

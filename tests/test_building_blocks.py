@@ -4,7 +4,9 @@ import random
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricetide.operators import joins
 from pricetide.operators.links import follow_links
 from pricetide.operators.ordering import with_position
 from pricetide.operators.quantiles import weighted_quantiles
@@ -33,7 +35,21 @@ def test_weighted_quantiles_are_exact(spark, bands):
     rows = [(key, *point) for key, points in groups.items() for point in points]
     values = frame(spark, {"key": "bigint", "value": "double", "mass": "double"}, rows)
     expected = [(key, share, quantile(groups[key], share)) for key in groups for share in shares]
-    assert_same_rows(weighted_quantiles(values, ["key"], shares, bands), expected)
+    quantiles = weighted_quantiles(values, ["key"], shares, bands)
+    assert_same_rows(quantiles.drop("group_rows"), expected)
+
+
+def test_the_rows_of_a_hot_group_are_joined_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 100)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10 * joins.NUMERIC_ROW_BYTES)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(4000, numPartitions=4).select(key, "id")
+    groups = rows.where("key < 3000").groupBy("key").agg(F.count("*").alias("group_rows"))
+    for how in ("inner", "left"):
+        joined = joins.join_groups(rows, groups, ["key"], how)
+        assert_same_rows(joined, rows.join(groups, "key", how))
+        placed = tuples(joined.select("key", F.spark_partition_id()))
+        assert len({task for key, task in placed if key == 0}) == 4
 
 
 def test_links_are_followed_to_any_depth_and_loops_are_found(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricetide.operators import joins
 from pricetide.queries import (
     analysis,
     cleaning,
@@ -25,3 +26,18 @@ STATED = [
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (quality.screened_indices, quality.SCREENED_INDICES_SQL),
+        (analysis.core_index, analysis.CORE_INDEX_SQL),
+        (indices.daily_update, indices.DAILY_UPDATE_SQL),
+    ],
+    ids=["screened_indices", "core_index", "daily_update"],
+)
+def test_the_joins_for_large_data_give_the_same(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 100)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 5 * joins.NUMERIC_ROW_BYTES)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
