@@ -15,10 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def has_match(spark: SparkSession, glob: str) -> bool:
-    """Whether any file or folder fits a pattern."""
-    system, pattern = _resolve(spark, glob)
-    return bool(system.globStatus(pattern))
+def matching_paths(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths of those entries of a folder that fit a pattern; the folder itself for ``''``."""
+    system, pattern = _resolve(spark, f"{literal_path(folder)}/{glob}")
+    return [status.getPath().toString() for status in system.globStatus(pattern) or []]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

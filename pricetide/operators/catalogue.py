@@ -33,6 +33,7 @@ def product_history(products: DataFrame) -> DataFrame:
     A version is valid from its first snapshot until the first snapshot in which the product is
     changed or absent. Of several rows in one snapshot the heaviest counts; NaN weighs 0.
     """
+    # One row per snapshot, so a single window may span them all.
     following = F.lead("dt").over(Window.orderBy("dt")).alias("next_snapshot")
     snapshots = materialize(products.select("dt").distinct().select("dt", following), "calendar")
     state = F.struct(F.nanvl("weight", F.lit(0.0)).alias("weight"), "category_id", "name")

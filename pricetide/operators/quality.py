@@ -87,14 +87,15 @@ def basket_coverage(prices: DataFrame, products: DataFrame, base_date: dt.date)
 def stale_days(
     prices: DataFrame, products: DataFrame, results: DataFrame, base_date: dt.date
 ) -> list[dt.date]:
-    """The days that have usable prices but no results, or results older than those prices.
+    """The days that have sightings but no results, or results older than those sightings.
 
-    The base date is also stale if its snapshot is newer than its results.
+    The base date is also stale if its snapshot is newer than its results. Only the audit stamps
+    are read, which take a few bytes per file.
     """
-    priced = daily.usable_prices(daily.seen_since(prices, base_date))
+    sightings = daily.seen_since(prices, base_date)
     snapshot = products.where(F.col("dt") == base_date)
     stamps = (
-        priced.select(F.col("change_date").alias("date"), "load_time")
+        sightings.select(F.col("change_date").alias("date"), "load_time")
         .unionByName(snapshot.select(F.col("dt").alias("date"), "load_time"))
         .unionByName(results.select("date", "compute_time"), allowMissingColumns=True)
         .groupBy("date")

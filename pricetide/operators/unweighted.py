@@ -42,6 +42,7 @@ def chained_index(prices: DataFrame, start_date: dt.date) -> DataFrame:
         .agg(F.count("*").alias("products"), F.sum(F.ln("ratio")).alias("log_sum"))
     )
     steps = materialize(steps, "steps")
+    # One row per day, so a single window may span them all.
     day_before = F.lag("date").over(Window.orderBy("date")).alias("priced_day_before")
     calendar = steps.select("date").distinct().select("date", day_before)
     is_match = F.col("previous_date") == F.col("priced_day_before")

@@ -117,7 +117,7 @@ def compute_latest(store: Store, base_date: Day | None = None) -> Computation |
 
 
 def compute_stale(store: Store, base_date: Day | None = None) -> Computation:
-    """Validate, then compute the days whose data was stored after their results, if they have any.
+    """Validate, then compute the days that have no results or got prices after them.
 
     This is how late prices reach the results that the daily cycle leaves alone.
     """

@@ -64,9 +64,10 @@ def _rebuild(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def quarantine_delivery(store: Store, cells: DataFrame) -> DataFrame:
-    """Split a delivery into `ACCEPTED_PRICES` and `QUARANTINE`, and return the latter.
+    """Set apart the price lines that cleaning drops, with the reason for each.
 
-    Fails unless the two account for every delivered line.
+    `QUARANTINE`, which is returned, and `ACCEPTED_PRICES` then hold this delivery. The job fails
+    unless the two account for every delivered line.
     """
     quarantine = store.derived(QUARANTINE)
     rejected = quarantine.replace(cleaning.rejected_prices(cells)).rows
@@ -80,9 +81,9 @@ def quarantine_delivery(store: Store, cells: DataFrame) -> DataFrame:
 
 
 def merge_category_edition(store: Store, cells: DataFrame) -> DataFrame:
-    """Upsert a new edition of the category list. Returns the table with each row's ``action``.
+    """Upsert a new edition of the category list, leaving one row per category.
 
-    The old table stays in use until the merged one is complete.
+    Returns the table with each row's ``action``. The old one stays in use until it is complete.
     """
     edition = cleaning.clean_categories(cells, keep=["row_id"])
     merged = catalogue.merge_categories(store.categories.read(), edition)

@@ -1,4 +1,7 @@
-"""Loading categories, product snapshots and prices into the store. Every job can be run again."""
+"""Loading categories, product snapshots and prices into the store.
+
+Every job can be run again, and returns how many rows it loaded.
+"""
 
 import datetime as dt
 import logging
@@ -42,7 +45,7 @@ def _required(bucket: Bucket, keys: layout.Keys, what: str) -> Files:
 
 
 def import_categories(bucket: Bucket, store: Store) -> int:
-    """Replace the category table by the bucket's category file. Returns the rows loaded."""
+    """Replace the category table by the bucket's category file."""
     cells = _required(bucket, layout.category_file(), "category file").cells(CATEGORY_CELLS)
     rows = store.categories.replace(cleaning.clean_categories(cells)).rows
     logger.info("Loaded %d categories", rows)
@@ -112,9 +115,9 @@ class _LastDatedFile:
 
 
 def append_delivery(store: Store, cells: DataFrame) -> int:
-    """Append price lines that come already split into cells, each ``file_key`` only once.
+    """Append price lines that come already split into cells, each file's only once.
 
-    ``row_id`` tells the lines of a file apart. Returns the number of rows added.
+    ``file_key`` names a line's file, and ``row_id`` tells the lines of a file apart.
     """
     lines = cells.withColumnsRenamed({"file_key": "source_file", "row_id": "record_number"})
     files = cells.select(F.col("file_key").alias("object_key")).distinct()
@@ -128,7 +131,7 @@ def append_delivery(store: Store, cells: DataFrame) -> int:
 
 
 def load_bucket(bucket: Bucket, store: Store, snapshot_date: Day | None = None) -> dict[str, int]:
-    """Create missing tables and run the three imports. Returns the rows that each loaded."""
+    """Create missing tables and run the three imports."""
     day = date_or_today(snapshot_date)
     create_tables(store)
     return {

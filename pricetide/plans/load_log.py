@@ -59,7 +59,9 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
 
 
 def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` is among the files."""
+    """The rows whose ``source_file`` is among the files. The range of keys prunes the scan."""
+    key = F.col("source_file")
     keys = files.select(F.col("object_key").alias("source_file"))
-    (size,) = keys.agg(text_key_bytes("source_file")).first()
-    return rows.join(lookup_side(keys, size), "source_file", "left_semi")
+    first, last, size = keys.agg(F.min(key), F.max(key), text_key_bytes("source_file")).first()
+    in_range = rows.where(key.between(F.lit(first), F.lit(last)))
+    return in_range.join(lookup_side(keys, size), "source_file", "left_semi")

@@ -33,7 +33,7 @@ def _table_figures(table: Table) -> DataFrame:
 
 
 def table_counts(store: Store) -> DataFrame:
-    """Rows and dates of each core table as of now; `MISSING_TABLE` rows if it does not exist."""
+    """Rows and dates of each core table as of now; a missing table has -1 rows."""
     schema = "table_name string, row_count long, date_count long, first_date date, last_date date"
     return reduce(
         lambda counts, table: counts.unionByName(_table_figures(table), allowMissingColumns=True),

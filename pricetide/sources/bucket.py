@@ -148,8 +148,8 @@ class Files:
         )
 
     def _scan(self, reader: DataFrameReader, *more: Column | str) -> DataFrame:
-        glob = f"{filesystem.literal_path(self._bucket.folder)}/{self._keys.glob}"
-        paths = [glob] if filesystem.has_match(self._spark, glob) else []
+        found = filesystem.matching_paths(self._spark, self._bucket.folder, self._keys.glob)
+        paths = [filesystem.literal_path(path) for path in found]
         with listing_in_one_wave(self._spark):
             scan = reader.option("recursiveFileLookup", True).load(paths)
         return self._bucket.describe(scan, *more).where(self._keys.condition)

@@ -83,7 +83,7 @@ def _shard() -> Column:
 
 
 def start_daily_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain each product's geometric mean price per day and category, in `DAILY_PRICES`.
+    """Maintain the table of each product's geometric mean price per day and category.
 
     Sums of logarithms are stored, so a mean is never a mean of means.
     """
@@ -107,7 +107,7 @@ def start_daily_prices(sightings: Feed, store: Store, every: str | None = None)
 
 
 def start_latest_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain each product's newest usable price, by day and load time, in `LATEST_PRICES`."""
+    """Maintain the table of each product's newest usable price, by day and then load time."""
     ranking = ("change_date", "load_time", "price", "category_id")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def _split_at_gaps(days: Column) -> Column:
 def start_availability_spells(
     sightings: Feed, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the spells in which each product is on sale, in `AVAILABILITY_SPELLS`.
+    """Maintain the table of the spells in which each product is on sale.
 
     A late sighting may extend a spell or join two. A spell keeps its ``days``, so that a day seen
     again is not counted again; a product has no more of them than the calendar.
@@ -165,7 +165,7 @@ def start_availability_spells(
 
 
 def start_load_monitor(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain volume, unusable prices and late rows per ten minutes, in `LOAD_WINDOWS`."""
+    """Maintain the table of volume, unusable prices and late rows per ten minutes of loading."""
     counts = {"row_count": F.lit(1), "unusable_rows": ~is_usable("price"), "late_rows": is_late()}
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert table.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "example")
+
+
 def test_settings_are_restored_after_a_failure(spark):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
