@@ -37,6 +37,7 @@ def _binding(text: str) -> tuple[str, str]:
     return name, value
 
 
+_REQUIRED = inspect.Parameter.empty
 _DATE = {"type": as_date, "metavar": "YYYY-MM-DD"}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -52,12 +53,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "start_date": {**_DATE, "help": "first day to include"},
     "end_date": {**_DATE, "help": "last day to include"},
     "recompute": {"action": "store_true", "help": "discard all stored indices"},
+    "hold_out": {"action": "store_true", "help": "forecast the last stored week, as a test"},
     "index_level": {"choices": (schemas.TOTAL_LEVEL, schemas.CATEGORY_LEVEL)},
     "index_type": {"choices": schemas.INDEX_TYPES},
     "index_types": {"choices": schemas.INDEX_TYPES, "nargs": "+"},
     "category_id": {"type": int},
-    "top": {"type": int, "help": "how many categories; all by default"},
-    "limit": {"type": int, "help": "how many rows"},
+    "top": {"type": int, "help": "how many places to keep"},
     "table_name": {"choices": [table.name for table in schemas.CORE_TABLES]},
     "folder": {"help": "folder in which to create the export"},
     "name": {"help": "name of the export; index_result_<timestamp> by default"},
@@ -65,9 +66,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "file_format": {"help": "only csv"},
     "text": {"help": "SQL over the core tables, with :name markers"},
     "parameters": {"type": _binding, "nargs": "+", "metavar": "NAME=VALUE"},
-    "analysis": {"choices": list(analyses.ANALYSES)},
-    "min_ratio": {"type": float, "help": "alert below this ratio to the stored price"},
-    "max_ratio": {"type": float, "help": "alert above this ratio to the stored price"},
     "files_per_batch": {"type": int},
     "every": {"metavar": "INTERVAL", "help": "keep watching, for example every '5 minutes'"},
 }
@@ -75,6 +73,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _COMMANDS: dict[str, Callable[..., Any]] = {
     "create-tables": imports.create_tables,
     "list-files": reporting.list_price_files,
+    "delivery-gaps": reporting.delivery_gaps,
     "audit-files": reporting.audit_bucket,
     "ingest-report": reporting.ingest_report,
     "import": imports.import_all,
@@ -95,7 +94,6 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "results": reporting.fetch_results,
     "preview": reporting.preview,
     "series": reporting.index_series,
-    "rebase": reporting.rebased_indices,
     "summary": reporting.result_summary,
     "trend": reporting.trend,
     "list-categories": reporting.list_categories,
@@ -104,7 +102,6 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "export-table": exports.export_table,
     "export-matrix": exports.export_category_matrix,
     "sql": reporting.run_sql,
-    "analyse": analyses.run_analysis,
     "stream-import": loading.start_price_import,
     "stream-indices": loading.start_index_refresh,
     "stream-alerts": alerts.start_price_alerts,
@@ -115,23 +112,45 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any = _REQUIRED) -> None:
+    """Offer a parameter as an option. One that `_OPTIONS` does not describe is like its default."""
+    if name in _OPTIONS:
+        how = _OPTIONS[name]
+    else:
+        how = {"type": type(default), "help": f"{default} by default"}
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, required=default is _REQUIRED, default=argparse.SUPPRESS, **how)
+
+
+def _add_command(commands, name: str, job: Callable[..., Any]) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(job).partition("\n")[0].replace("`", "")
+    command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+    if inspect.signature(job).return_annotation is DataFrame:
+        command.add_argument("--show", type=int, default=50, help="rows to print")
+        command.add_argument("--output", help="write all rows as Parquet to this new folder")
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricetide", description="Daily retail price indices.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in _COMMANDS.items():
-        summary = inspect.getdoc(job).partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        signature = inspect.signature(job)
-        for parameter in signature.parameters.values():
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
-            )
-        if signature.return_annotation is DataFrame:
-            command.add_argument("--show", type=int, default=50, help="rows to print")
-            command.add_argument("--output", help="write all rows as Parquet to this new folder")
+        command = _add_command(commands, name, job)
+        command.set_defaults(job=job)
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter.name, parameter.default)
+
+    analyse = commands.add_parser("analyse", help="Run one of many analyses on the store.")
+    analyse.set_defaults(job=analyses.run_analysis)
+    choices = analyse.add_subparsers(dest="analysis", required=True, metavar="analysis")
+    for name, analysis in analyses.ANALYSES.items():
+        command = _add_command(choices, name, analysis)
+        _add_option(command, "store")
+        for parameter in inspect.signature(analysis).parameters.values():
+            if parameter.name == "base_date":
+                _add_option(command, parameter.name, default=None)
+            elif parameter.name not in ("store", *analyses.TABLE_PARAMETERS):
+                _add_option(command, parameter.name, parameter.default)
     return parser
 
 
@@ -150,11 +169,8 @@ def _open_folders(spark: SparkSession, options: dict[str, Any]) -> dict[str, Any
     return options | opened
 
 
-def _run(
-    spark: SparkSession, command: str, show: int = 50, output: str | None = None, **options: Any
-) -> None:
-    options = _open_folders(spark, options)
-    outcome = _COMMANDS[command](**options)
+def _run(job: Callable[..., Any], show: int = 0, output: str | None = None, **options: Any) -> None:
+    outcome = job(**options)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, computation.Computation):
@@ -168,13 +184,14 @@ def _run(
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status: 0, or 1 if any step fails."""
     options = vars(build_parser().parse_args(arguments))
+    command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         spark = build_session()
         with listing_in_one_wave(spark):
-            _run(spark, **options)
+            _run(**_open_folders(spark, options))
     except Exception:
-        logger.exception("%s failed", options["command"])
+        logger.exception("%s failed", command)
         return 1
     return 0

@@ -56,7 +56,7 @@ def _best_memory(series: DataFrame, origin: dt.date) -> int:
 
 
 def forecast_indices(
-    results: DataFrame, index_type: str = "fisher", hold_out: bool = True
+    results: DataFrame, index_type: str = "fisher", hold_out: bool = False
 ) -> DataFrame:
     """A week of ``forecast_value`` for each series that has enough history.
 

@@ -88,12 +88,12 @@ def price_survival(prices: DataFrame) -> DataFrame:
     )
 
 
-def temporary_discounts(prices: DataFrame, days: int = 7, max_ratio: float = 0.9) -> DataFrame:
-    """Daily prices well below the highs both of the ``days`` before and of the ``days`` after."""
+def temporary_discounts(prices: DataFrame, reach: int = 7, max_ratio: float = 0.9) -> DataFrame:
+    """Daily prices well below the highs both of the ``reach`` days before and of those after."""
     highs = daily_prices(prices).withColumns(
         {
-            "before": F.max("price").over(_history().rangeBetween(-days, -1)),
-            "after": F.max("price").over(_history().rangeBetween(1, days)),
+            "before": F.max("price").over(_history().rangeBetween(-reach, -1)),
+            "after": F.max("price").over(_history().rangeBetween(1, reach)),
         }
     )
     return (

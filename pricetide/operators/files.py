@@ -27,6 +27,31 @@ def list_price_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(listing: DataFrame) -> DataFrame:
+    """The days for which a feed's price file is ``missing``, or came ``late``: after the next day.
+
+    A feed is expected daily, from its first file to the last day for which any feed delivered.
+    Such a gap changes which products are priced, and so can move the index by itself.
+    """
+    delivered = listing.select(
+        layout.daily_feed().alias("feed"),
+        date_in_key(F.col("object_key")).alias("date"),
+        F.col("last_modified").cast("date").alias("arrival_date"),
+    ).dropna()
+    expected = (
+        delivered.groupBy("feed")
+        .agg(F.min("date").alias("first_day"))
+        .withColumn("last_day", delivered.agg(F.max("date")).scalar())
+        .select("feed", F.explode(F.sequence("first_day", "last_day")).alias("date"))
+    )
+    delay = F.datediff("arrival_date", "date")
+    return (
+        expected.join(delivered, ["feed", "date"], "left")
+        .withColumn("status", F.when(delay.isNull(), "missing").when(delay > 1, "late"))
+        .where(F.isnotnull("status"))
+    )
+
+
 def ingest_report(files: DataFrame, cells: DataFrame) -> DataFrame:
     """For each listed file, its records, how many are kept, its date and where that came from.
 

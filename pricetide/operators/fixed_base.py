@@ -53,7 +53,7 @@ def index_table(
 
 
 def indices_for_all_bases(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """The `index_table` on every date that has both usable weights and usable prices."""
+    """The indices on every base date that has both usable weights and usable prices."""
     return index_table(prices, products, usable_base_dates(prices, products))
 
 

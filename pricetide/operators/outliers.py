@@ -51,3 +51,8 @@ def screen_prices(prices: DataFrame, factor: float = 4.0) -> Screening:
         kept.select(*prices.columns),
         outliers.select(*_SIGHTING, "median_price", direction.alias("direction")),
     )
+
+
+def find_outliers(prices: DataFrame, factor: float = 4.0) -> DataFrame:
+    """The sightings that differ from their product's monthly median by more than a ``factor``."""
+    return screen_prices(prices, factor).outliers

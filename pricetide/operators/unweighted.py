@@ -31,13 +31,13 @@ def elementary_indices(prices: DataFrame, base_date: dt.date) -> DataFrame:
     )
 
 
-def chained_index(prices: DataFrame, start_date: dt.date) -> DataFrame:
+def chained_index(prices: DataFrame, base_date: dt.date) -> DataFrame:
     """Chain Jevons links between successive priced days, for the total and each category.
 
     New products enter from their second day. A day without any data is bridged.
     """
     steps = (
-        with_previous_price(daily.daily_prices(daily.seen_since(prices, start_date)))
+        with_previous_price(daily.daily_prices(daily.seen_since(prices, base_date)))
         .groupBy("date", "previous_date", "category_id")
         .agg(F.count("*").alias("products"), F.sum(F.ln("ratio")).alias("log_sum"))
     )

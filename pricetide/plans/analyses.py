@@ -1,8 +1,11 @@
-"""The analyses that can be run on a store by name."""
+"""The analyses that can be run on a store by name.
 
-import datetime as dt
+Each is an operator or model whose parameters are named after what it needs from the store.
+"""
+
+import inspect
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -30,98 +33,72 @@ from pricetide.parameters import Day
 from pricetide.plans import computation, curation
 from pricetide.sources.store import Store
 
+# The parameters that stand for the store's table of the same name.
+TABLE_PARAMETERS = ("prices", "products", "categories", "results")
 
-@dataclass(frozen=True)
-class _Inputs:
-    """A store's tables and base date, each looked up only if the analysis asks for it."""
-
-    store: Store
-    requested_base: Day | None
-
-    @property
-    def prices(self) -> DataFrame:
-        return self.store.prices.read()
-
-    @property
-    def products(self) -> DataFrame:
-        return self.store.products.read()
-
-    @property
-    def categories(self) -> DataFrame:
-        return self.store.categories.read()
-
-    @property
-    def results(self) -> DataFrame:
-        return self.store.results.read()
-
-    @property
-    def base(self) -> dt.date:
-        return computation.settle_base_date(self.store, self.requested_base)
-
-    @property
-    def basket(self) -> tuple[DataFrame, DataFrame, dt.date]:
-        return self.prices, self.products, self.base
-
-    @property
-    def basket_and_tree(self) -> tuple[DataFrame, DataFrame, DataFrame, dt.date]:
-        return self.prices, self.products, self.categories, self.base
-
-
-ANALYSES: dict[str, Callable[[_Inputs], DataFrame]] = {
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
     # What the index is made of
-    "daily-prices": lambda on: daily.daily_prices(on.prices),
-    "matched-basket": lambda on: basket.matched_terms(*on.basket),
-    "base-coverage": lambda on: base_dates.base_coverage(on.prices, on.products),
-    "category-contributions": lambda on: contributions.category_contributions(*on.basket),
-    "top-product-movers": lambda on: contributions.top_product_movers(*on.basket),
+    "daily-prices": daily.daily_prices,
+    "matched-basket": basket.matched_terms,
+    "base-coverage": base_dates.base_coverage,
+    "category-contributions": contributions.category_contributions,
+    "top-product-movers": contributions.top_product_movers,
     # Quality
-    "audit-prices": lambda on: quality.audit_prices(on.prices, on.products, on.categories),
-    "outliers": lambda on: outliers.screen_prices(on.prices).outliers,
-    "basket-coverage": lambda on: quality.basket_coverage(*on.basket),
-    "revisions": lambda on: quality.index_revisions(*on.basket),
-    "bootstrap-error": lambda on: sampling.bootstrap_index_error(*on.basket),
+    "audit-prices": quality.audit_prices,
+    "outliers": outliers.find_outliers,
+    "basket-coverage": quality.basket_coverage,
+    "revisions": quality.index_revisions,
+    "bootstrap-error": sampling.bootstrap_index_error,
     # Stored series
-    "movements": lambda on: series.index_movements(on.results),
-    "monthly": lambda on: series.monthly_indices(on.results),
-    "weekday-adjusted": lambda on: series.weekday_adjusted(on.results),
-    "forecast": lambda on: forecasting.forecast_indices(on.results, hold_out=False),
-    "forecast-test": lambda on: forecasting.forecast_indices(on.results),
-    "breaks": lambda on: breaks.detect_index_breaks(*on.basket_and_tree),
+    "movements": series.index_movements,
+    "monthly": series.monthly_indices,
+    "weekday-adjusted": series.weekday_adjusted,
+    "rebased": series.rebase,
+    "forecast": forecasting.forecast_indices,
+    "breaks": breaks.detect_index_breaks,
     # Other index methods
-    "all-bases": lambda on: fixed_base.indices_for_all_bases(on.prices, on.products),
-    "screened": lambda on: curation.screened_indices(on.store, on.base),
-    "core": lambda on: contributions.core_index(*on.basket),
-    "carry-forward": lambda on: imputation.carry_forward_index(*on.basket),
-    "class-mean": lambda on: imputation.class_mean_index(*on.basket),
-    "relaunch-adjusted": lambda on: imputation.relaunch_adjusted_index(*on.basket),
-    "reweighted": lambda on: weighted.reweighted_index(on.prices, on.products),
-    "current-weights": lambda on: weighted.current_weight_indices(*on.basket),
-    "elementary": lambda on: unweighted.elementary_indices(on.prices, on.base),
-    "chained": lambda on: unweighted.chained_index(on.prices, on.base),
-    "geks": lambda on: multilateral.geks_index(on.prices),
-    "time-product-dummy": lambda on: multilateral.time_product_dummy_index(on.prices, on.base),
-    "sampled": lambda on: sampling.sampled_index(*on.basket),
+    "all-bases": fixed_base.indices_for_all_bases,
+    "screened": curation.screened_indices,
+    "core": contributions.core_index,
+    "carry-forward": imputation.carry_forward_index,
+    "class-mean": imputation.class_mean_index,
+    "relaunch-adjusted": imputation.relaunch_adjusted_index,
+    "reweighted": weighted.reweighted_index,
+    "current-weights": weighted.current_weight_indices,
+    "elementary": unweighted.elementary_indices,
+    "chained": unweighted.chained_index,
+    "geks": multilateral.geks_index,
+    "time-product-dummy": multilateral.time_product_dummy_index,
+    "sampled": sampling.sampled_index,
     # Categories
-    "category-tree": lambda on: tree.category_tree(on.categories),
-    "subtrees": lambda on: tree.subtree_indices(*on.basket_and_tree),
-    "category-weighted": lambda on: tree.category_weighted_index(*on.basket_and_tree),
+    "category-tree": tree.category_tree,
+    "subtrees": tree.subtree_indices,
+    "category-weighted": tree.category_weighted_index,
     # Products and their prices
-    "product-history": lambda on: curation.build_product_history(on.store),
-    "price-changes": lambda on: dynamics.price_change_statistics(on.prices),
-    "price-spells": lambda on: dynamics.price_spells(on.prices),
-    "price-survival": lambda on: dynamics.price_survival(on.prices),
-    "discounts": lambda on: dynamics.temporary_discounts(on.prices),
-    "relaunches": lambda on: relaunches.relaunch_chains(on.prices),
-    "price-quantiles": lambda on: sketches.monthly_price_quantiles(on.prices),
-    "priced-products": lambda on: curation.trailing_priced_products(on.store),
-    "classify": lambda on: classification.classify_products(on.products),
-    "hedonic": lambda on: hedonic.hedonic_prices(on.products, on.prices),
-    "clusters": lambda on: clustering.cluster_pricing_behaviour(on.prices),
+    "product-history": curation.build_product_history,
+    "price-changes": dynamics.price_change_statistics,
+    "price-spells": dynamics.price_spells,
+    "price-survival": dynamics.price_survival,
+    "discounts": dynamics.temporary_discounts,
+    "relaunches": relaunches.relaunch_chains,
+    "price-quantiles": sketches.monthly_price_quantiles,
+    "priced-products": curation.trailing_priced_products,
+    "classify": classification.classify_products,
+    "hedonic": hedonic.hedonic_prices,
+    "clusters": clustering.cluster_pricing_behaviour,
 }
 
 
-def run_analysis(store: Store, analysis: str, base_date: Day | None = None) -> DataFrame:
-    """Run one analysis with its default parameters, on a base date settled as for a computation."""
+def run_analysis(
+    store: Store, analysis: str, base_date: Day | None = None, **options: Any
+) -> DataFrame:
+    """Run one analysis on the store's tables, with a base date settled as for a computation."""
     if analysis not in ANALYSES:
         raise ValueError(f"unknown analysis {analysis!r}")
-    return ANALYSES[analysis](_Inputs(store, base_date))
+    needs = inspect.signature(ANALYSES[analysis]).parameters
+    inputs = {name: getattr(store, name).read() for name in TABLE_PARAMETERS if name in needs}
+    if "store" in needs:
+        inputs["store"] = store
+    if "base_date" in needs:
+        inputs["base_date"] = computation.settle_base_date(store, base_date)
+    return ANALYSES[analysis](**inputs, **options)

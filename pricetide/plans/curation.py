@@ -93,7 +93,7 @@ def merge_category_edition(store: Store, cells: DataFrame) -> DataFrame:
 
 
 def build_product_history(store: Store) -> DataFrame:
-    """Rebuild and return `PRODUCT_HISTORY` from the store's snapshots."""
+    """Fold the snapshots into versions of each product, and store and return that history."""
     return _rebuild(store, PRODUCT_HISTORY, catalogue.product_history(store.products.read()))
 
 
@@ -102,13 +102,13 @@ def build_product_sketches(store: Store) -> DataFrame:
     return _rebuild(store, PRODUCT_SKETCHES, sketches.product_sketches(store.prices.read()))
 
 
-def trailing_priced_products(store: Store, days: int = 30) -> DataFrame:
+def trailing_priced_products(store: Store, trailing_days: int = 30) -> DataFrame:
     """Rebuild the sketches, and estimate from them the distinct products of the trailing days."""
-    return sketches.trailing_products(build_product_sketches(store), days)
+    return sketches.trailing_products(build_product_sketches(store), trailing_days)
 
 
 def screened_indices(store: Store, base_date: Day) -> DataFrame:
-    """The result rows without outlying sightings, which go to `OUTLIER_REVIEW`."""
+    """The indices without outlying sightings, which are stored in a table for review."""
     base = as_date(base_date)
     screening = outliers.screen_prices(store.prices.read())
     _rebuild(store, OUTLIER_REVIEW, screening.outliers)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import files, reports
-from pricetide.operators.series import rebase
 from pricetide.parameters import Day
 from pricetide.schemas import PRICE_CELLS
 from pricetide.session import materialize_counting
@@ -49,11 +48,6 @@ def index_series(
     return reports.index_series(store.results.read(), index_type, category_id)
 
 
-def rebased_indices(store: Store, start_date: Day, end_date: Day) -> DataFrame:
-    """Every stored series scaled so that its mean over a range of dates is 100."""
-    return rebase(store.results.read(), start_date, end_date)
-
-
 def result_summary(store: Store) -> DataFrame:
     """Rows, days and date range of the stored indices, per index type and overall."""
     return reports.result_summary(store.results.read())
@@ -108,6 +102,11 @@ def list_price_files(bucket: Bucket) -> DataFrame:
     return files.list_price_files(_listing_with_empty_files(bucket.files(layout.price_files())))
 
 
+def delivery_gaps(bucket: Bucket) -> DataFrame:
+    """The days for which a feed's price file is missing or came late."""
+    return files.delivery_gaps(_listing_with_empty_files(bucket.files(layout.price_files())))
+
+
 def audit_bucket(bucket: Bucket) -> DataFrame:
     """Each object's role, character set and absent columns, and whether it repeats another."""
     delivered = bucket.files(layout.all_files())

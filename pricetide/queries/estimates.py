@@ -45,7 +45,7 @@ def hedonic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week of every Fisher series, forecast from the weeks before it."""
-    return forecasting.forecast_indices(computed_results(spark, data_dir))
+    return forecasting.forecast_indices(computed_results(spark, data_dir), hold_out=True)
 
 
 def cluster_pricing_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,30 @@ LIST_PRICE_FILES_SQL = r"""
 """
 
 
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a supplier's feed sent no price file, or sent it late."""
+    return files.delivery_gaps(Dataset(spark, data_dir).objects)
+
+
+DELIVERY_GAPS_SQL = rf"""
+    WITH delivered AS (
+        SELECT regexp_extract(object_key, '\d_(.*)\.csv', 1) AS feed, key_date AS date,
+               last_modified::DATE AS arrival_date
+        FROM ({LIST_PRICE_FILES_SQL})
+        WHERE regexp_full_match(object_key, 'daily_price/daily_prices_\d{{8}}(_[^/]+)?\.csv')
+          AND key_date IS NOT NULL
+    ),
+    pauses AS (
+        SELECT feed, date,
+               coalesce(lead(date) OVER (PARTITION BY feed ORDER BY date), max(date) OVER () + 1)
+                   - date AS days
+        FROM delivered
+    )
+    SELECT *, 'late' AS status FROM delivered WHERE arrival_date > date + 1
+    UNION ALL SELECT feed, date + unnest(range(1, days))::INT, NULL, 'missing' FROM pauses
+"""
+
+
 def audit_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check before loading: each object's role, character set, absent columns and original."""
     return files.audit_objects(Dataset(spark, data_dir).objects)

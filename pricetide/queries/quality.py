@@ -44,7 +44,7 @@ AUDIT_PRICE_TABLE_SQL = f"""
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings above four times or below a quarter of their product's monthly median."""
-    return outliers.screen_prices(Dataset(spark, data_dir).prices).outliers
+    return outliers.find_outliers(Dataset(spark, data_dir).prices)
 
 
 _SCREENED = f"""

@@ -303,7 +303,7 @@ WEEKDAY_ADJUSTED_INDEX_SQL = f"""
 
 def rebased_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on the scale "June 2025 = 100", without computing it again."""
-    return reporting.rebased_indices(computed_store(spark, data_dir), "2025-06-01", "2025-06-30")
+    return series.rebase(computed_results(spark, data_dir), "2025-06-01", "2025-06-30")
 
 
 REBASED_INDICES_SQL = f"""

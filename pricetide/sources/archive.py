@@ -1,6 +1,7 @@
 """Restoring an archived bucket, a table with one row per object, to a folder of files."""
 
 import re
+from collections.abc import Iterator
 from functools import cache
 from urllib.parse import quote
 
@@ -32,7 +33,7 @@ def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
     def relative_path(key: str) -> str:
         return "/".join(map(file_name, re.split(_FOLDER_SLASH, key)))
 
-    def write_files(batches):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         make_folder = cache(system.create_dir)
         for batch in batches:

@@ -51,3 +51,9 @@ def price_files(day: dt.date | None = None) -> Keys:
         return Keys(PRICE_FOLDER, _is_feed_of(f"{PRICE_FOLDER}/{PRICE_STEM}{day:%Y%m%d}"))
     key = F.col("object_key")
     return Keys(PRICE_FOLDER, key.startswith(f"{PRICE_FOLDER}/") & key.endswith(".csv"))
+
+
+def daily_feed() -> Column:
+    """The feed of a file that is named for its day, ``''`` for the main one; else null."""
+    name = rf"\A{PRICE_FOLDER}/{PRICE_STEM}[0-9]{{8}}(?:_([^/]+))?\.csv\z"
+    return F.when(F.col("object_key").rlike(name), F.regexp_extract("object_key", name, 1))

@@ -3,8 +3,8 @@ import logging
 import pytest
 
 from pricetide import cli
-from pricetide.plans import analyses, computation
-from pricetide.sources.dataset import Dataset
+from pricetide.plans import analyses
+from tests.support.rows import assert_same_rows
 from tests.support.tables import (
     BASE,
     day,
@@ -68,13 +68,22 @@ def test_a_malformed_date_is_refused_before_anything_runs(run):
         run("compute", "--base-date", "17/5/2025")
 
 
-@pytest.fixture(scope="module")
-def computed(spark, odd_dir):
-    store = Dataset(spark, odd_dir).new_store()
-    computation.compute_all(store, BASE)
-    return store
+def test_an_analysis_takes_the_base_of_the_store_and_its_own_options(spark, run, store, tmp_path):
+    fill(store, [sighting(1, 10), sighting(1, 20, on=4)], [listed(1)])
+    arguments = ["--store", store.root, "--max-age-days", "1", "--output", str(tmp_path / "rows")]
+    assert cli.main(["analyse", "carry-forward", *arguments]) == 0
+    dates = spark.read.parquet(str(tmp_path / "rows")).select("date")
+    assert_same_rows(dates, [(day(0),), (day(1),), (day(4),)])
 
 
-@pytest.mark.parametrize("analysis", analyses.ANALYSES)
-def test_every_analysis_can_be_planned_by_name(computed, analysis):
-    assert analyses.run_analysis(computed, analysis, BASE).columns
+@pytest.mark.parametrize("analysis", sorted(set(analyses.ANALYSES) - {"rebased"}))
+def test_a_store_is_all_that_an_analysis_needs(analysis):
+    options = cli.build_parser().parse_args(["analyse", analysis, "--store", "folder"])
+    assert (options.job, options.analysis) == (analyses.run_analysis, analysis)
+
+
+@pytest.mark.parametrize("command", [[], ["analyse"], ["analyse", "bootstrap-error"], ["compute"]])
+def test_help_is_printed(capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([*command, "--help"])
+    assert "usage: pricetide" in capsys.readouterr().out

@@ -85,7 +85,7 @@ def test_held_out_prices_do_not_reach_the_hedonic_model(spark, odd_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecasts_beat_repeating_the_last_value(spark, sample_data, scale):
     stored = computed_results(spark, str(sample_data / scale))
-    forecasts = forecasting.forecast_indices(stored).toPandas()
+    forecasts = forecasting.forecast_indices(stored, hold_out=True).toPandas()
     training = series.series_of_type(stored, "fisher").where(F.col("date") < forecasts.date.min())
     naive = training.groupBy("index_level", "category_id").agg(
         F.max_by("index_value", "date").alias("naive"), F.count("*").alias("history")
@@ -104,8 +104,8 @@ def test_the_test_week_does_not_reach_the_forecast(spark):
     too_short = [result(on, 1.0, 1) for on in range(10, 42)]
     stored = results(spark, *steady, *too_short)
     expected = [(day(on), "total", 0, 9.0, 2.0) for on in range(35, 42)]
-    assert_same_rows(forecasting.forecast_indices(stored), expected)
-    to_come = forecasting.forecast_indices(stored, hold_out=False).where("category_id = 1")
+    assert_same_rows(forecasting.forecast_indices(stored, hold_out=True), expected)
+    to_come = forecasting.forecast_indices(stored).where("category_id = 1")
     assert_same_rows(to_come, [(day(on), "category", 1, None, 1.0) for on in range(42, 49)])
 
 
