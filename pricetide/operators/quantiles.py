@@ -17,6 +17,9 @@ from pricetide.session import materialize_counting
 # Lets a sum that is mathematically on the cut count as reaching it despite rounding.
 _SLACK = 1 - 1e-12
 
+# A bracket whose bands would hold no more rows than this is finished in one pass instead.
+_SMALL_ROWS_PER_BAND = 32
+
 
 def weighted_quantiles(
     values: DataFrame, keys: Sequence[str], shares: Sequence[float], bands: int = 2048
@@ -79,5 +82,6 @@ def _split(values: DataFrame, brackets: DataFrame, keys: Sequence[str], bands: i
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     even_band = F.floor((value - low) / (high - low) * bands)
     inside = join_groups(values, brackets, keys).where(value.between(low, high))
-    banded = inside.withColumn("band", F.when(F.col("rows") <= bands, value).otherwise(even_band))
+    is_small = F.col("rows") <= bands * _SMALL_ROWS_PER_BAND
+    banded = inside.withColumn("band", F.when(is_small, value).otherwise(even_band))
     return _histogram(banded, [*keys, "group_rows", "share", "wanted"])

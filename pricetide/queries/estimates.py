@@ -11,7 +11,8 @@ from pricetide.sources.dataset import Dataset
 
 def approx_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct products were priced in the trailing 30 days, by sketches."""
-    estimates = curation.trailing_priced_products(Dataset(spark, data_dir).new_store(), days=30)
+    store = Dataset(spark, data_dir).new_store()
+    estimates = curation.trailing_priced_products(store, trailing_days=30)
     return estimates.withColumnRenamed("products", "products_30d")
 
 
