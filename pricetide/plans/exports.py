@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,9 @@ def read_category_matrix(spark: SparkSession, path: str, labels: dict[int, str])
     """The cells of an exported matrix, empty ones included, one row each."""
     columns = {f"category_{category_id}": "double" for category_id in labels}
     matrix = read_csv(spark, path, to_ddl({"date": "date", **columns}))
+    ids, names = list(labels), list(labels.values())
     legend = spark.createDataFrame(
-        [(place, *entry) for place, entry in enumerate(labels.items())],
+        pa.table({"place": range(len(ids)), "category_id": ids, "label": names}),
         "place int, category_id bigint, label string",
     )
     values = F.array(*columns).cast("array<double>")

@@ -135,6 +135,36 @@ def _split_at_gaps(days: Column) -> Column:
     return F.array_compact(spells)
 
 
+def _merge_spells(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Cut anew those of a product's spells that its new days can reach; older ones pass through."""
+
+    def is_in_reach(days: Column) -> Column:
+        gap = F.datediff("first_new_day", F.element_at(days, -1))
+        return gap.isNotNull() & (gap <= MAX_DAYS_BETWEEN_SALES)
+
+    reopened = F.flatten(F.filter("spells", is_in_reach))
+    settled = F.filter("spells", lambda days: ~is_in_reach(days))
+    spells = F.concat(settled, _split_at_gaps(F.col("open_days")))
+    return (
+        stored.unionByName(batch, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            F.collect_list("days").alias("spells"),
+            F.collect_set("change_date").alias("new_days"),
+            F.min("change_date").alias("first_new_day"),
+        )
+        .withColumn("open_days", F.sort_array(F.array_union(reopened, "new_days")))
+        .select("product_id", F.explode(spells).alias("days"))
+        .select(
+            "*",
+            F.element_at("days", 1).alias("start_date"),
+            F.element_at("days", -1).alias("end_date"),
+            F.size("days").cast("bigint").alias("sale_days"),
+            _shard(),
+        )
+    )
+
+
 def start_availability_spells(
     sightings: Feed, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -143,25 +173,8 @@ def start_availability_spells(
     A late sighting may extend a spell or join two. A spell keeps its ``days``, so that a day seen
     again is not counted again; a product has no more of them than the calendar.
     """
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stored.select("product_id", F.explode("days").alias("change_date"), "shard")
-            .unionByName(batch)
-            .groupBy("product_id")
-            .agg(F.sort_array(F.collect_set("change_date")).alias("all_days"))
-            .select("product_id", F.explode(_split_at_gaps(F.col("all_days"))).alias("days"))
-            .select(
-                "*",
-                F.array_min("days").alias("start_date"),
-                F.array_max("days").alias("end_date"),
-                F.size("days").cast("bigint").alias("sale_days"),
-                _shard(),
-            )
-        )
-
     days_on_sale = usable_prices(sightings.stream()).select("product_id", "change_date", _shard())
-    return start_merging(days_on_sale, store, AVAILABILITY_SPELLS, merge, every)
+    return start_merging(days_on_sale, store, AVAILABILITY_SPELLS, _merge_spells, every)
 
 
 def start_load_monitor(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
