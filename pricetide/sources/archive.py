@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide import filesystem
+from pricetide.session import materialize
 from pricetide.sources.bucket import Bucket
 
 # A slash makes a folder only between two names; a leading, doubled or final one stays in the name.
@@ -42,9 +43,8 @@ def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
                 make_folder(path.rpartition("/")[0])
                 with system.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.drop_columns("content")
 
-    written = objects.select("object_key", "content").mapInArrow(write_files, "files bigint")
-    written.write.format("noop").mode("append").save()
-    inventory = objects.select("object_key", F.octet_length("content").alias("size_bytes"))
-    return Bucket(spark, folder, escaped_names=True, inventory=inventory)
+    sized = objects.select("object_key", F.octet_length("content").alias("size_bytes"), "content")
+    written = sized.mapInArrow(write_files, sized.drop("content").schema)
+    return Bucket(spark, folder, escaped_names=True, inventory=materialize(written, "inventory"))

@@ -48,5 +48,6 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_duckdb(sql, data_dir)
+    assert expected.num_rows, "the data gives the query nothing to do"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, tuples(expected))

@@ -29,7 +29,12 @@ def large_dir(sample_data) -> str:
     return str(sample_data / "sf0.1")
 
 
-def test_trailing_product_counts(spark, large_dir):
+@pytest.fixture(params=["large_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_trailing_product_counts(spark, any_dir):
     exact_sql = f"""
         WITH seen AS (
             SELECT DISTINCT change_date, product_id, category_id, index_level FROM ({_USABLE})
@@ -38,8 +43,8 @@ def test_trailing_product_counts(spark, large_dir):
         SELECT change_date + age, index_level, category_id, count(DISTINCT product_id)
         FROM spread GROUP BY ALL HAVING min(age) = 0
     """
-    exact = {row[:3]: row[3] for row in tuples(run_duckdb(exact_sql, large_dir))}
-    found = {row[:3]: row[3] for row in tuples(estimates.approx_priced_products(spark, large_dir))}
+    exact = {row[:3]: row[3] for row in tuples(run_duckdb(exact_sql, any_dir))}
+    found = {row[:3]: row[3] for row in tuples(estimates.approx_priced_products(spark, any_dir))}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -50,14 +55,14 @@ def test_any_range_of_days_can_be_estimated_from_the_sketches(spark):
     assert_same_rows(counts, [("total", 0, 2), ("category", 1, 2), ("category", 2, 1)])
 
 
-def test_price_quantiles_occur_and_are_within_one_percent_in_rank(spark, large_dir):
+def test_price_quantiles_occur_and_are_within_one_percent_in_rank(spark, any_dir):
     groups_sql = f"""
         SELECT date_trunc('month', change_date)::DATE, index_level, category_id,
                list(price ORDER BY price)
         FROM ({_USABLE}) GROUP BY ALL
     """
-    groups = {row[:3]: row[3] for row in tuples(run_duckdb(groups_sql, large_dir))}
-    rows = tuples(estimates.approx_price_quantiles(spark, large_dir))
+    groups = {row[:3]: row[3] for row in tuples(run_duckdb(groups_sql, any_dir))}
+    rows = tuples(estimates.approx_price_quantiles(spark, any_dir))
     assert {row[:3]: row[3] for row in rows} == {key: len(group) for key, group in groups.items()}
     for row in rows:
         ordered, count = groups[row[:3]], row[3]
@@ -77,6 +82,11 @@ def test_a_tenth_of_the_basket_estimates_the_index(spark, large_dir):
     assert sum(is_close) >= 0.9 * len(exact)
 
 
+def test_a_small_basket_is_taken_whole(spark, odd_dir):
+    exact = [row[:3] for row in tuples(run_duckdb(_EXACT_INDEX, odd_dir))]
+    assert_same_rows(estimates.sampled_index(spark, odd_dir), exact)
+
+
 def test_the_bootstrap_error_agrees_with_the_linearised_one(spark, large_dir):
     exact = tuples(run_duckdb(_EXACT_INDEX, large_dir))
     errors = estimates.bootstrap_index_error(spark, large_dir)

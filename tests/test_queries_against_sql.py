@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL returns what that statement returns."""
 
+import inspect
+
 import pytest
 
 from pricetide.operators import joins
@@ -16,10 +18,10 @@ from pricetide.queries import (
 from tests.support.rows import assert_matches_sql
 
 STATED = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.lower())
+    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in (analysis, cleaning, indices, loading, methods, quality, reports, streams)
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if hasattr(module, f"{name.upper()}_SQL")
 ]
 
 
