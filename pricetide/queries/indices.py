@@ -151,24 +151,6 @@ REFRESH_STALE_INDICES_SQL = f"""
 """
 
 
-def fisher_from_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fisher indices derived from stored Laspeyres and Paasche rows of two base dates."""
-    dataset = Dataset(spark, data_dir)
-    indices = fixed_base.index_table(dataset.prices, dataset.products, [BASE_DATE, LATER_BASE_DATE])
-    rows = fixed_base.as_result_rows(indices, dataset.categories)
-    store = dataset.new_store()
-    store.results.replace(rows.where(F.col("index_type") != "fisher"))
-    return computation.add_fisher_rows(store)
-
-
-FISHER_FROM_STORED_SQL = f"""
-    SELECT base_date, date, index_level, category_id, category_name, laspeyres, paasche, fisher
-    FROM ({sql.index_results(sql.given_bases(BASE_DATE, LATER_BASE_DATE))})
-         PIVOT (max(index_value) FOR index_type IN ('laspeyres', 'paasche', 'fisher'))
-    WHERE laspeyres > 0 AND paasche > 0 AND fisher IS NOT NULL
-"""
-
-
 def indices_for_all_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indices on every usable snapshot date at once, to show how much the base matters."""
     dataset = Dataset(spark, data_dir)
