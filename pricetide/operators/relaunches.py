@@ -7,7 +7,9 @@ products of a category: two titles meet only if they have a *signature* in commo
 * Titles of up to nine words can differ by one word each at most. Their signatures are the title
   less any one word, so a shared signature is the shared words, and all predecessors with the same
   signature, length and last day reduce to one row before the join.
-* Pairs with a longer title share one of their rarest few words, and are then compared in full.
+* A longer title is ordered from its rarest word on. Two similar titles share one of their first
+  few words, which are the signatures. The words before the first shared one don't matter, so only
+  the distinct *tails* from there on are compared, and titles from one template have few of those.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -79,9 +81,10 @@ def _meet(new: DataFrame, old: DataFrame, shared_words: Column) -> DataFrame:
 
     first_day = F.col("first_day")
     blocks = F.sequence(block_of(first_day - MAX_GAP_DAYS), block_of(first_day - 1))
-    all_words = F.col("size") + F.col("old_size") - shared_words
+    both_sizes = F.col("size") + F.col("old_size")
+    least_shared = both_sizes * (_WORDS_PER_MISS - 1) / (2 * _WORDS_PER_MISS - 1)
     best_first = F.struct(
-        (-shared_words / all_words).alias("dissimilarity"),
+        (-shared_words / (both_sizes - shared_words)).alias("dissimilarity"),
         (-F.col("last_day")).alias("age"),
         "old_id",
     )
@@ -91,7 +94,7 @@ def _meet(new: DataFrame, old: DataFrame, shared_words: Column) -> DataFrame:
         new.withColumn("block", F.explode(blocks))
         .join(old, ["category_id", "signature", "block"])
         .where((first_day - F.col("last_day")).between(1, MAX_GAP_DAYS))
-        .where((all_words - shared_words) * _WORDS_PER_MISS <= all_words)
+        .where(shared_words >= least_shared)
         .withColumn("candidate", best_first)
     )
 
@@ -113,34 +116,40 @@ def _match_short_titles(products: DataFrame) -> DataFrame:
 
 
 def _match_long_titles(products: DataFrame) -> DataFrame:
-    """Match once per distinct title and day, then hand the outcome to each of those products."""
-    title = ["category_id", "words", "size"]
-    titled = materialize(_rarest_words_first(products), "long-titles")
-    # Similar titles share a word among the first `misses + 1` of each; lone words stood first.
-    misses = F.floor(F.col("size") / _WORDS_PER_MISS)
-    leading = (misses + 1 - (F.col("size") - F.size("words"))).cast("int")
-    signature = F.explode(F.slice("words", 1, F.greatest(leading, F.lit(0)))).alias("signature")
-    new = titled.select(*title, "first_day").distinct().select("*", signature)
+    """Match once per distinct tail and day, then hand the outcome to each of those products.
+
+    A pair that also shares a rarer word is underrated by its later tails, but never overrated.
+    """
+    tail = ["category_id", "tail", "size"]
+    shortest, longest = F.col("size") - F.floor(F.col("size") / _WORDS_PER_MISS), F.size("words")
+    tails = (
+        _rarest_words_first(products)
+        .where(shortest <= longest)
+        .withColumn("length", F.explode(F.sequence(shortest.cast("int"), longest)))
+        .withColumn("tail", F.slice("words", -F.col("length"), F.col("length")))
+    )
+    tails = materialize(tails.drop("words", "length"), "title-tails")
+    signature = F.col("tail")[0].alias("signature")
+    new = tails.select(*tail, "first_day").distinct().select("*", signature)
     old = (
-        titled.groupBy(*title, "last_day")
+        tails.groupBy(*tail, "last_day")
         .agg(F.min("product_id").alias("old_id"))
         .select("*", signature)
-        .withColumnsRenamed({"words": "old_words", "size": "old_size"})
+        .withColumnsRenamed({"tail": "old_tail", "size": "old_size"})
     )
     best = (
-        _meet(new, old, F.size(F.array_intersect("words", "old_words")))
-        .groupBy(*title, "first_day")
+        _meet(new, old, F.size(F.array_intersect("tail", "old_tail")))
+        .groupBy(*tail, "first_day")
         .agg(F.min("candidate").alias("candidate"))
     )
-    matched = titled.join(materialize(best, "long-matches"), [*title, "first_day"])
+    matched = tails.join(materialize(best, "long-matches"), [*tail, "first_day"])
     return matched.select("product_id", "candidate")
 
 
 def _rarest_words_first(products: DataFrame) -> DataFrame:
     """Order ``words`` by frequency in the category, without those that no other product has.
 
-    Such lone words can never be shared, and still count in ``size``. Dropping them makes titles
-    that differ only by a serial number equal, so they are matched once.
+    Such lone words can never be shared, and still count in ``size``.
     """
     uses = products.withColumn("word", F.explode("words")).drop("words")
     frequencies = uses.groupBy("category_id", "word").count().where(F.col("count") > 1)

@@ -1,12 +1,26 @@
 """Histories, trees, relaunches and contributions, on examples worked by hand."""
 
 import math
+import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricetide.operators import catalogue, contributions, dynamics, relaunches, tree
-from tests.support.rows import assert_same_rows
-from tests.support.tables import BASE, categories, day, listed, named, prices, products, sighting
+from pricetide.queries import analysis
+from pricetide.schemas import PRICES
+from tests.support.rows import assert_matches_sql, assert_same_rows
+from tests.support.tables import (
+    BASE,
+    arrow_table,
+    categories,
+    day,
+    listed,
+    named,
+    prices,
+    products,
+    sighting,
+)
 
 
 def test_a_change_or_an_absence_ends_a_version(spark):
@@ -42,6 +56,21 @@ def test_a_relaunch_must_share_four_fifths_of_the_words(spark, length):
     assert_same_rows(relaunches.relaunch_chains(prices(spark, *seen)), [(2, 1, 1, 1), (4, 2, 1, 2)])
 
 
+def test_titles_from_templates_match_as_by_comparing_all_pairs(spark, tmp_path):
+    chance = random.Random(0)
+
+    def title() -> str:
+        template = [f"common{n}" for n in range(chance.choice([3, 6, 7, 10, 11, 20]))]
+        own = [f"{size}-{chance.randrange(size)}" for size in (3, 10, 40, 900)]
+        return " ".join(word for word in template + own if chance.random() < 0.93)
+
+    seen = [sighting(n, 9, chance.randrange(90), name=title()) for n in range(1500)]
+    table = arrow_table(PRICES.visible_columns, seen)
+    pq.write_table(table, tmp_path / f"{PRICES.name}.parquet")
+    chains = analysis.relaunch_chains(spark, str(tmp_path))
+    assert_matches_sql(chains, analysis.RELAUNCH_CHAINS_SQL, str(tmp_path))
+
+
 def test_a_dip_is_a_discount_and_a_lasting_cut_is_a_new_spell(spark):
     history = {0: 10, 3: 10, 4: 9, 5: 10, 6: 5, 7: 5}
     seen = prices(spark, *(sighting(1, price, on) for on, price in history.items()))
