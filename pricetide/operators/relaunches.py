@@ -82,6 +82,7 @@ def _meet(new: DataFrame, old: DataFrame, shared_words: Column) -> DataFrame:
     first_day = F.col("first_day")
     blocks = F.sequence(block_of(first_day - MAX_GAP_DAYS), block_of(first_day - 1))
     both_sizes = F.col("size") + F.col("old_size")
+    # This is shared / (both_sizes - shared) >= 4/5, solved for the shared words.
     least_shared = both_sizes * (_WORDS_PER_MISS - 1) / (2 * _WORDS_PER_MISS - 1)
     best_first = F.struct(
         (-shared_words / (both_sizes - shared_words)).alias("dissimilarity"),

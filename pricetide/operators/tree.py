@@ -2,21 +2,19 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.measures import finite
 from pricetide.operators import basket
 from pricetide.operators.fixed_base import index_formulas
+from pricetide.operators.levels import SERIES_KEY
 from pricetide.operators.links import follow_links
 from pricetide.schemas import CATEGORY_LEVEL, INDEX_TYPES, TOTAL_ID, TOTAL_LEVEL
 from pricetide.session import materialize
 
 ROOT_PARENT = 0
 
-# A deep tree would otherwise grow one plan without end.
-_LEVELS_PER_PLAN = 8
-
 
 def category_tree(categories: DataFrame) -> DataFrame:
     """Each category's parent and status, and if it is rooted its root, true depth and path.
@@ -73,6 +71,31 @@ def subtree_indices(
     )
 
 
+def _ascents(categories: DataFrame) -> DataFrame:
+    """The steps from each rooted ``source`` category up to the total, while weights are positive.
+
+    Step 0 is the source itself. A later step names the node reached, and the ``child`` it was
+    reached from with that child's weight.
+    """
+    weights = categories.groupBy("category_id").agg(F.max(finite(F.col("weight"))).alias("weight"))
+    nodes = F.array_append(F.reverse("lineage"), F.lit(TOTAL_ID).cast("bigint"))
+    level = F.when(F.col("step") == F.col("depth"), TOTAL_LEVEL).otherwise(CATEGORY_LEVEL)
+    upward = Window.partitionBy("source").orderBy("step")
+    is_passable = (F.col("step") == 0) | (F.col("child_weight") > 0).eqNullSafe(True)
+    return (
+        _rooted(categories)
+        .withColumnRenamed("category_id", "source")
+        .select("source", "depth", F.posexplode(nodes).alias("step", "category_id"))
+        .join(weights, "category_id", "left")
+        .withColumn("child", F.lag("category_id").over(upward))
+        .withColumn("child_weight", F.lag("weight").over(upward))
+        .withColumn("is_reached", F.bool_and(is_passable).over(upward))
+        .where("is_reached")
+        .withColumn("index_level", level)
+        .select("source", "step", *SERIES_KEY, "child", "child_weight")
+    )
+
+
 def category_weighted_index(
     prices: DataFrame, products: DataFrame, categories: DataFrame, base_date: dt.date
 ) -> DataFrame:
@@ -80,67 +103,32 @@ def category_weighted_index(
 
     A node takes the weighted mean of its children that have a value and a positive weight, and
     falls back on its own products only if there are none. The total is the node above the roots.
+
+    Unrolled, a node's value is a sum over the categories below it that fall back: each one's index
+    times its branch's share among the siblings at every step up. So depth costs no further passes.
     """
-    routes = materialize(_routes(categories), "routes")
-    deepest = routes.agg(F.max(F.size("route"))).first()[0] or 0
-    # A day has one row per category, so after this shuffle all levels are done without another.
-    nodes = (
-        basket.category_values(prices, products, [base_date])
-        .join(routes, "category_id")
-        .select(
-            "date",
-            "route",
-            F.try_divide("current_value", "base_value").alias("index_value"),
-            F.lit(0).cast("bigint").alias("children_used"),
-        )
-        .repartition("date")
-    )
-    for done, depth in enumerate(range(deepest, 0, -1), start=1):
-        nodes = _hand_up(nodes, depth)
-        if done % _LEVELS_PER_PLAN == 0:
-            nodes = materialize(nodes, "tree-levels").repartition("date")
-    node = F.try_element_at("route", F.lit(-1))["category_id"]
-    return nodes.select(
+    own_indices = basket.category_values(prices, products, [base_date]).select(
         "date",
-        F.when(node.isNull(), TOTAL_LEVEL).otherwise(CATEGORY_LEVEL).alias("index_level"),
-        F.coalesce(node, F.lit(TOTAL_ID)).alias("category_id"),
-        "index_value",
-        "children_used",
+        F.col("category_id").alias("source"),
+        F.try_divide("current_value", "base_value").alias("own_index"),
     )
-
-
-def _routes(categories: DataFrame) -> DataFrame:
-    """Each rooted category's ``route``: the id and weight of every node from the root to it."""
-    weights = categories.groupBy("category_id").agg(F.max(finite(F.col("weight"))).alias("weight"))
-    step = F.struct("level", "category_id", "weight")
-    return (
-        _rooted(categories)
-        .withColumnRenamed("category_id", "destination")
-        .select("destination", F.posexplode("lineage").alias("level", "category_id"))
-        .join(weights, "category_id")
-        .groupBy(F.col("destination").alias("category_id"))
-        .agg(F.sort_array(F.collect_list(step)).alias("route"))
+    steps = materialize(own_indices.join(_ascents(categories), "source"), "ascents")
+    node = ["date", *SERIES_KEY]
+    families = (
+        steps.select(*node, "child", "child_weight")
+        .distinct()
+        .groupBy(*node)
+        .agg(F.count("child").alias("children_used"), F.sum("child_weight").alias("all_weights"))
     )
-
-
-def _hand_up(nodes: DataFrame, depth: int) -> DataFrame:
-    """Let the finished nodes of one depth set the values of their parents.
-
-    A node is known by its ``route`` from the root, so its parent is that route less the last step.
-    """
-    weight = F.get("route", depth - 1)["weight"]
-    is_usable_child = (F.size("route") == depth) & (weight > 0) & F.isnotnull("index_value")
-    directions = F.when(is_usable_child, F.lit([False, True])).otherwise(F.lit([False]))
-    upward, value = F.col("upward"), F.col("index_value")
-    child_weight, parent_route = F.col("child_weight"), F.slice("route", 1, depth - 1)
-    children_mean = F.try_divide(F.sum(child_weight * value), F.sum(child_weight))
+    factor = (
+        F.when(F.col("step") > 0, F.col("child_weight") / F.col("all_weights"))
+        .when(F.col("children_used") == 0, F.col("own_index"))
+        .otherwise(0.0)
+    )
+    upward = Window.partitionBy("date", "source").orderBy("step")
     return (
-        nodes.withColumn("upward", F.explode(directions))
-        .withColumn("child_weight", F.when(upward, weight))
-        .withColumn("route", F.when(upward, parent_route).otherwise(F.col("route")))
-        .groupBy("date", "route")
-        .agg(
-            F.coalesce(children_mean, F.max(F.when(~upward, value))).alias("index_value"),
-            F.sum(F.when(upward, 1).otherwise(F.col("children_used"))).alias("children_used"),
-        )
+        steps.join(families, node)
+        .withColumn("part", F.product(factor).over(upward))
+        .groupBy(*node)
+        .agg(F.sum("part").alias("index_value"), F.max("children_used").alias("children_used"))
     )
