@@ -28,18 +28,14 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _double(walks: DataFrame) -> DataFrame:
+    """Extend each walk by the one that starts at its target; an ended walk finds none."""
     onward = walks.select(
         F.col("id").alias("target"), F.struct("trail", "target", "ended").alias("onward")
     )
     stops = F.isnull("onward")
-    longer = (
-        walks.where(~F.col("ended"))
-        .join(onward, "target", "left")
-        .select(
-            "id",
-            F.coalesce(F.concat("trail", "onward.trail"), "trail").alias("trail"),
-            F.when(stops, F.col("target")).otherwise(F.col("onward.target")).alias("target"),
-            (stops | F.col("onward.ended")).alias("ended"),
-        )
+    return walks.join(onward, "target", "left").select(
+        "id",
+        F.coalesce(F.concat("trail", "onward.trail"), "trail").alias("trail"),
+        F.when(stops, F.col("target")).otherwise(F.col("onward.target")).alias("target"),
+        (stops | F.col("onward.ended")).alias("ended"),
     )
-    return walks.where("ended").unionByName(longer)
