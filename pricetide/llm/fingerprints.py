@@ -13,8 +13,11 @@ from pricetide.llm.columns import indices, once, words
 
 SAMPLES = 64
 
+# Samples are drawn in bands of this many; the code for more would be too long for the JVM to compile.
+_LANES = 16
+
 _SAMPLE_DIGITS = 8
-_QUANTILES = 2**16
+_CELLS = 2**11
 _NEWTON_STEPS = 6
 
 
@@ -42,26 +45,34 @@ def fingerprint_terms(
     Args:
         terms: An array of ``(term, weight)``. Weights that are not positive and finite are skipped.
     """
+    if samples < 1 or samples % _LANES:
+        raise ValueError(f"samples must be a positive multiple of {_LANES}")
     # Plain aliases, unlike a struct, let Spark see a partitioning that the rows already have.
     aliases = [f"key_{number}" for number in range(len(keys))]
     weight = F.col("entry.weight").cast("double")
-    weighted = rows.select(
-        *(F.col(key).alias(alias) for key, alias in zip(keys, aliases)),
-        F.explode_outer(terms).alias("entry"),
-    ).select(
-        *aliases,
-        F.xxhash64("entry.term").alias("term"),
-        F.when(weight < float("inf"), F.ln(weight)).alias("log_weight"),
-        _gamma_quantiles(rows.sparkSession).alias("quantiles"),
+    weighted = (
+        rows.select(
+            *(F.col(key).alias(alias) for key, alias in zip(keys, aliases)),
+            F.explode_outer(terms).alias("entry"),
+        )
+        .select(
+            *aliases,
+            F.xxhash64("entry.term").alias("term"),
+            F.when(weight < float("inf"), F.ln(weight)).alias("log_weight"),
+        )
+        .withColumn("band", F.explode(F.lit(list(range(0, samples, _LANES)))))
+        .withColumn("gamma", _gamma_table(rows.sparkSession))
     )
-    winners = F.array(*(F.expr(f"min({_draw(sample)})") for sample in range(samples)))
+    winners = F.array(*(F.expr(f"min({_draw(lane)})") for lane in range(_LANES)))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "winners")))["winners"])
     digits = F.transform(
-        "winners", lambda best: F.lpad(F.hex(best.bitwiseAND(2**32 - 1)), _SAMPLE_DIGITS, "0")
+        in_order, lambda best: F.lpad(F.hex(best.bitwiseAND(2**32 - 1)), _SAMPLE_DIGITS, "0")
     )
     return (
-        weighted.groupBy(*aliases)
+        weighted.groupBy(*aliases, "band")
         .agg(winners.alias("winners"))
-        .select(*aliases, F.lower(F.array_join(digits, "")))
+        .groupBy(*aliases)
+        .agg(F.lower(F.array_join(digits, "")))
         .toDF(*keys, "fingerprint")
     )
 
@@ -99,33 +110,42 @@ def _word_counts(text: Column) -> Column:
     return once(F.sort_array(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))), runs)
 
 
-def _draw(sample: int) -> str:
+def _draw(lane: int) -> str:
     """One term's entry for a sample: its rank in the high half, its identity in the low half.
 
     The term's hash yields r and c from Gamma(2, 1) and a uniform beta. The weight falls on step
     t = floor(ln(weight) / r + beta), the rank is ln(c) - r (t - beta + 1), and the smallest wins.
     """
-    bits = f"xxhash64(term ^ {sample}L)"
-    r = f"quantiles[{bits} & {_QUANTILES - 1}]"
-    log_c = f"quantiles[shiftright({bits}, 16) & {_QUANTILES - 1} | {_QUANTILES}]"
-    beta = f"(shiftrightunsigned({bits}, 32) * {2.0**-32!r}D)"
+    bits = f"xxhash64(term ^ band ^ {lane})"
+    trailing_ones = f"bit_count({bits} & ~(({bits} & {2**30 - 1}) + 1) & {2**30 - 1})"
+    r = f"gamma[shiftleft({trailing_ones}, 6) | shiftright({bits}, 30) & 63]"
+    log_c = f"gamma[shiftright({bits}, 36) & {_CELLS - 1} | {_CELLS}]"
+    beta = f"(shiftrightunsigned({bits}, 47) * {2.0**-17!r}D)"
     step = f"floor(log_weight / {r} + {beta})"
     rank = f"({log_c} - {r} * ({step} - {beta} + 1))"
     return f"shiftleft(floor({rank} * {2**20}), 32) | (term ^ {step}) & {2**32 - 1}"
 
 
-def _gamma_quantiles(spark: SparkSession) -> Column:
-    """Equally likely values of Gamma(2, 1), followed by their logarithms.
+def _gamma_table(spark: SparkSession) -> Column:
+    """Quantiles of Gamma(2, 1) to draw r from, followed by logarithms of quantiles for c.
 
-    Looking a draw up here is several times faster than the logarithms that would produce it. Each
-    value solves x - ln(1 + x) = -ln(1 - p), by Newton's method.
+    Looking a draw up is several times faster than the logarithms that would produce it. The cells
+    of c are equally likely. Long texts are decided far in the upper tail of r, so there every 64
+    cells are half as likely as those before, like a count of trailing ones.
     """
-    tail = -F.log1p(-(F.col("id") + 0.5) / _QUANTILES)
-    quantile = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)),
-        tail + F.sqrt(2 * tail),
-        lambda x, _: x - (x - F.log1p(x) - tail) * (1 + x) / x,
+
+    def quantile(upper_tail: Column) -> Column:
+        """Solve (1 + x) exp(-x) = upper_tail by Newton's method."""
+        target = -F.ln(upper_tail)
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)),
+            target + F.sqrt(2 * target),
+            lambda x, _: x - (x - F.log1p(x) - target) * (1 + x) / x,
+        )
+
+    cell = F.col("id")
+    cells = spark.range(_CELLS, numPartitions=1).select(
+        quantile((1 - (cell % 64 + 0.5) / 128) / F.pow(2, F.floor(cell / 64))).alias("r"),
+        F.ln(quantile((cell + 0.5) / _CELLS)).alias("log_c"),
     )
-    values = spark.range(_QUANTILES, numPartitions=1).select(quantile.alias("x"))
-    table = F.concat(F.sort_array(F.collect_list("x")), F.sort_array(F.collect_list(F.ln("x"))))
-    return values.agg(table).scalar()
+    return cells.agg(F.concat(*(F.sort_array(F.collect_list(c)) for c in cells.columns))).scalar()
