@@ -25,7 +25,10 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 _LEXICON_TERMS = 20_000
 
-# Standard errors by which a term's share of toxic texts is lowered to give its weight.
+# Repeating a term is evidence, but no single text may vouch for one.
+_USES_PER_TEXT = 3
+
+# Standard errors by which a term's share of toxic uses is lowered to give its weight.
 _CAUTION = 3.0
 
 # Calibration is flat in places; this much of the raw score keeps texts ranked there.
@@ -125,23 +128,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _learn_lexicons(examples: DataFrame, toxic_share: float) -> pa.Table:
-    """Weigh terms by the Wilson lower bound of the share of toxic texts among theirs."""
+    """Weigh terms by the Wilson lower bound of the share of their uses that are in toxic texts."""
 
     def without(fold: int) -> Column:
         total = lambda name: F.sum(F.when(F.col("fold") != fold, F.col(name))).alias(name)
-        return F.struct(F.lit(fold).alias("lexicon"), total("texts"), total("toxic"))
+        return F.struct(F.lit(fold).alias("lexicon"), total("uses"), total("toxic"))
 
-    texts, toxic, z = F.col("texts"), F.col("toxic"), _CAUTION
-    spread = z * F.sqrt(toxic * (texts - toxic) / texts + z**2 / 4)
+    uses, toxic, z = F.col("uses"), F.col("toxic"), _CAUTION
+    spread = z * F.sqrt(toxic * (uses - toxic) / uses + z**2 / 4)
     best_first = Window.partitionBy("lexicon").orderBy(F.desc("weight"), "length", "term")
     return (
         examples.select("text", "fold", "label")
-        .mapInArrow(_count_terms, "length long, term string, fold long, texts long, toxic long")
+        .mapInArrow(_count_terms, "length long, term string, fold long, uses long, toxic long")
         .groupBy("length", "term")
         .agg(F.array(*map(without, range(_FOLDS + 1))).alias("counts"))
         .select("length", "term", F.inline("counts"))
-        .withColumn("weight", (toxic + z**2 / 2 - spread) / (texts + z**2))
-        .where((toxic > 1) & (F.col("weight") > toxic_share))
+        .withColumn("weight", (toxic + z**2 / 2 - spread) / (uses + z**2))
+        .where((toxic > _USES_PER_TEXT) & (F.col("weight") > toxic_share))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= _LEXICON_TERMS)
         .select("lexicon", "length", "term", "weight")
@@ -150,7 +153,7 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> pa.Table:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term and fold, how many texts of a slice contain it, and how many toxic ones."""
+    """Per term and fold, its uses in a slice, and those among them that are in toxic texts."""
     for batch in (batch[rows] for batch in batches for rows in text_ranges(batch["text"])):
         parts = split_texts(batch["text"])
         plain, _ = plain_words(parts.distinct)
@@ -159,18 +162,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length in TERM_LENGTHS:
             terms = terms_of(plain, length).dictionary_encode()
             codes = terms.indices.to_numpy().astype(np.int64)[parts.codes]
-            pairs = np.sort(codes * len(batch) + owners)
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+            pairs, counts = np.unique(codes * len(batch) + owners, return_counts=True)
+            (term, text), counts = np.divmod(pairs, len(batch)), counts.clip(max=_USES_PER_TEXT)
             cells = term * _FOLDS + folds[text]
-            texts, toxic = np.bincount(cells), np.bincount(cells, labels[text]).astype(np.int64)
-            seen = np.flatnonzero(texts)
+            uses, toxic = np.bincount(cells, counts), np.bincount(cells, counts * labels[text])
+            seen = np.flatnonzero(uses)
             yield pa.record_batch(
                 {
                     "length": np.full(len(seen), length),
                     "term": terms.dictionary.take(seen // _FOLDS),
                     "fold": seen % _FOLDS,
-                    "texts": texts[seen],
-                    "toxic": toxic[seen],
+                    "uses": uses[seen].astype(np.int64),
+                    "toxic": toxic[seen].astype(np.int64),
                 }
             )
 
@@ -184,7 +187,8 @@ def _features(lexicon_number: Column, lexicons: pa.Table) -> Column:
             own = np.flatnonzero(numbers.to_numpy() == number.as_py())
             own_texts = texts if len(own) == len(texts) else texts.take(own)
             for part in text_ranges(own_texts):
-                for row, values in zip(own[part], features(own_texts[part], lexicon)):
+                columns = list(features(own_texts[part], lexicon).values())
+                for row, values in zip(own[part], np.column_stack(columns)):
                     rows[row] = values
         return pa.array(rows, pa.list_(pa.float64()))
 

@@ -50,8 +50,8 @@ def terms_of(words: pa.Array, length: int) -> pa.Array:
     return pc.utf8_slice_codeunits(words, 0, length) if length else words
 
 
-def features(texts: pa.Array, lexicon: pa.Table) -> np.ndarray:
-    """One row of features per text, given a lexicon of ``length``, ``term`` and ``weight``."""
+def features(texts: pa.Array, lexicon: pa.Table) -> dict[str, np.ndarray]:
+    """Each feature's value per text, given a lexicon of ``length``, ``term`` and ``weight``."""
     parts = split_texts(texts)
     tokens = parts.distinct
     words, disguised = plain_words(tokens)
@@ -68,23 +68,21 @@ def features(texts: pa.Array, lexicon: pa.Table) -> np.ndarray:
     addressing = _numbers(pc.is_in(words, pa.array(SECOND_PERSON)))
     learned, *stems = (_weights(words, lexicon, length) for length in TERM_LENGTHS)
     offence = np.max([listed, learned, *stems], axis=0)
-    return np.column_stack(
-        [
-            *_lexicon_features(parts, offence, word_count),
-            *_lexicon_features(parts, learned, word_count),
-            *_lexicon_features(parts, listed, word_count),
-            _second_person_proximity(parts, offence, addressing),
-            parts.totals(addressing) / word_count,
-            char_rate(r"\p{Lu}"),
-            word_rate(r"^\PL*\p{Lu}{3,}\PL*$"),
-            char_rate(r"\pP"),
-            word_rate("!"),
-            word_rate("[!?]{2}"),
-            parts.totals(disguised) / word_count,
-            parts.totals(disguised & (offence >= _STRONG_WEIGHT)) / word_count,
-            np.log(word_count),
-        ]
-    )
+    return {
+        **_lexicon_features("offence", parts, offence, word_count),
+        **_lexicon_features("learned", parts, learned, word_count),
+        **_lexicon_features("listed", parts, listed, word_count),
+        "second_person_proximity": _second_person_proximity(parts, offence, addressing),
+        "second_person": parts.totals(addressing) / word_count,
+        "capitals": char_rate(r"\p{Lu}"),
+        "shouting": word_rate(r"^\PL*\p{Lu}{3,}\PL*$"),
+        "punctuation": char_rate(r"\pP"),
+        "exclamations": word_rate("!"),
+        "bursts": word_rate("[!?]{2}"),
+        "disguised": parts.totals(disguised) / word_count,
+        "disguised_offence": parts.totals(disguised & (offence >= _STRONG_WEIGHT)) / word_count,
+        "log_words": np.log(word_count),
+    }
 
 
 def _weights(words: pa.Array, lexicon: pa.Table, length: int) -> np.ndarray:
@@ -99,16 +97,24 @@ def _hits(parts: Parts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return positions, parts.owners(positions), weights[parts.codes[positions]]
 
 
-def _lexicon_features(parts: Parts, weights: np.ndarray, word_count: np.ndarray) -> list:
-    """The density of all hits and of strong ones, the number of these, and the highest weights."""
+def _lexicon_features(
+    name: str, parts: Parts, weights: np.ndarray, word_count: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Densities of all hits and of strong ones, the highest weights, and the 99th percentile."""
     _, owners, values = _hits(parts, weights)
     strong = np.bincount(owners, values >= _STRONG_WEIGHT, len(word_count))
     ranked = values[np.lexsort((-values, owners))]
     ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
     top, leading = np.zeros((_TOP_HITS, len(word_count))), ranks < _TOP_HITS
     top[ranks[leading], owners[leading]] = ranked[leading]
-    density = np.bincount(owners, values, len(word_count)) / word_count
-    return [density, strong / word_count, strong, *top]
+    at_percentile = ranks == np.maximum(word_count // 100, 1)[owners]
+    return {
+        f"{name}_percentile": np.bincount(owners, ranked * at_percentile, len(word_count)),
+        f"{name}_density": np.bincount(owners, values, len(word_count)) / word_count,
+        f"{name}_strong_density": strong / word_count,
+        f"{name}_strong": strong,
+        **{f"{name}_top_{rank}": weight for rank, weight in enumerate(top, 1)},
+    }
 
 
 def _second_person_proximity(
