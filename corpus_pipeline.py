@@ -6,6 +6,7 @@ loss of an executor repeats at most part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.llm import line_dedup, mixing, queries, simhash, toxicity
 from pricetide.llm.corpus import read_table
@@ -18,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of three-line windows, and drop the documents that this empties."""
-    return line_dedup.deduplicate_lines(docs)
+    """Cut later occurrences of three-line windows, drop what this empties, and recount."""
+    return line_dedup.deduplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
