@@ -1,11 +1,13 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -22,7 +24,6 @@ THRESHOLD = 0.3
 
 # Lexicon number ``n`` is learned without fold ``n``, and the last one from all folds.
 _FOLDS = 5
-_CALIBRATION_FOLD = 0
 _LEXICON_TERMS = 20_000
 
 # Repeating a term is evidence, but no single text may vouch for one.
@@ -31,6 +32,18 @@ _USES_PER_TEXT = 3
 # Standard errors by which a term's share of toxic uses is lowered to give its weight.
 _CAUTION = 3.0
 
+# A weight must stand for this many times the overall odds. Below that lie the ordinary words of
+# whichever language or topic happens to have more toxic texts.
+_LEAST_ODDS_RATIO = 2.5
+
+_TREE_SETTINGS = {
+    "maxDepth": 3,
+    "maxBins": 128,
+    "stepSize": 0.3,
+    "minInstancesPerNode": 3,
+    "featureSubsetStrategy": "0.5",
+}
+
 # Calibration is flat in places; this much of the raw score keeps texts ranked there.
 _RAW_SHARE = 0.01
 
@@ -38,18 +51,19 @@ _RAW_SHARE = 0.01
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicons: pa.Table
-    trees: GBTClassificationModel
+    boosters: list[GBTClassificationModel]
     calibration: IsotonicRegressionModel
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 20
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 12
 ) -> ToxicityModel | None:
     """Learn a lexicon, the trees and their calibration from the texts that have a label.
 
     The trees see each text through a lexicon learned without that text's fold, so they trust the
-    lexicon only as far as it holds on new texts. One fold is kept from the trees for calibration.
-    Near copies count once, or a much copied text would turn all its words into insults.
+    lexicon only as far as it holds on new texts. Likewise there is one booster without each fold.
+    Their scores on those folds give the calibration, and their mean scores new texts. Near copies
+    count once, or a much copied text would turn all its words into insults.
 
     Null labels are skipped, a null text is empty, and of conflicting labels for one ``doc_id`` the
     toxic one holds. Without both toxic and clean texts there is nothing to learn: the result is
@@ -58,6 +72,7 @@ def fit_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_rows: The most labelled texts to learn from; more are sampled by a hash of their id.
+        trees: The trees in each booster.
     """
     examples = materialize(_examples(docs, labels, max_rows), "examples")
     toxic_share = examples.agg(F.avg("label")).first()[0]
@@ -67,17 +82,18 @@ def fit_toxicity(
     described = examples.select("key", "fold", "label", _features(F.col("fold"), lexicons))
     # The sample is bounded and narrow, and in one sorted partition it always gives the same trees.
     described = materialize(described, "features").coalesce(1).sortWithinPartitions("key", "label")
-    is_kept_back = F.col("fold") == _CALIBRATION_FOLD
-    if described.where(~is_kept_back).isEmpty():
-        is_kept_back = F.lit(False)
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.2, minInstancesPerNode=3, seed=0
-    ).fit(described.where(~is_kept_back))
-
-    ends = docs.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "double(id)")
-    outcomes = _with_raw_score(described.where(is_kept_back), booster).select("raw", "label")
+    folds = sorted(described.agg(F.collect_set("fold")).first()[0])
+
+    def boost(left_out: int) -> GBTClassificationModel:
+        rows = described.where(F.col("fold") != left_out) if len(folds) > 1 else described
+        return GBTClassifier(maxIter=trees, seed=left_out, **_TREE_SETTINGS).fit(rows)
+
+    with ThreadPoolExecutor(len(folds)) as pool:
+        boosters = list(pool.map(inheritable_thread_target(docs.sparkSession)(boost), folds))
+    unbiased_vote = F.col("votes")[F.array_position(F.lit(folds), F.col("fold")) - 1]
+    outcomes = _with_votes(described, boosters).select(unbiased_vote.alias("raw"), "label")
     isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return ToxicityModel(lexicons, booster, isotonic.fit(outcomes.union(ends)))
+    return ToxicityModel(lexicons, boosters, isotonic.fit(outcomes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -89,7 +105,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     if model is None:
         return unpack(pack(docs), score=F.lit(0.0))
     described = pack(docs, features=_features(F.lit(_FOLDS), model.lexicons))
-    scored = model.calibration.transform(_with_raw_score(described, model.trees))
+    raw = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote) / len(model.boosters)
+    voted = _with_votes(described, model.boosters).withColumn("raw", raw)
+    scored = model.calibration.transform(voted)
     score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
     return unpack(scored, score=score)
 
@@ -136,6 +154,7 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> pa.Table:
 
     uses, toxic, z = F.col("uses"), F.col("toxic"), _CAUTION
     spread = z * F.sqrt(toxic * (uses - toxic) / uses + z**2 / 4)
+    least_odds = _LEAST_ODDS_RATIO * toxic_share / (1 - toxic_share)
     best_first = Window.partitionBy("lexicon").orderBy(F.desc("weight"), "length", "term")
     return (
         examples.select("text", "fold", "label")
@@ -144,7 +163,7 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float) -> pa.Table:
         .agg(F.array(*map(without, range(_FOLDS + 1))).alias("counts"))
         .select("length", "term", F.inline("counts"))
         .withColumn("weight", (toxic + z**2 / 2 - spread) / (uses + z**2))
-        .where((toxic > _USES_PER_TEXT) & (F.col("weight") > toxic_share))
+        .where((toxic > _USES_PER_TEXT) & (F.col("weight") > least_odds / (1 + least_odds)))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= _LEXICON_TERMS)
         .select("lexicon", "length", "term", "weight")
@@ -195,5 +214,10 @@ def _features(lexicon_number: Column, lexicons: pa.Table) -> Column:
     return array_to_vector(toxicity_features("text", lexicon_number)).alias("features")
 
 
-def _with_raw_score(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(described).withColumn("raw", vector_to_array("probability")[1])
+def _with_votes(described: DataFrame, boosters: list[GBTClassificationModel]) -> DataFrame:
+    """Add ``votes``, each booster's uncalibrated chance that the row is toxic."""
+    voted = described.withColumn("votes", F.array().cast("array<double>"))
+    votes = F.array_append("votes", vector_to_array("probability")[1]).alias("votes")
+    for booster in boosters:
+        voted = booster.transform(voted).select(*described.columns, votes)
+    return voted
