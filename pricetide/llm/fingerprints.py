@@ -13,7 +13,7 @@ from pricetide.llm.columns import indices, once, words
 
 SAMPLES = 64
 
-# Samples are drawn in bands of this many; the code for more would be too long for the JVM to compile.
+# Samples are drawn in bands of this many, so that the generated code stays short enough to compile.
 _LANES = 16
 
 _SAMPLE_DIGITS = 8
@@ -94,7 +94,8 @@ def _word_counts(text: Column) -> Column:
     """Count the words of a text within its row, as runs of their sorted hashes."""
 
     def runs(hashes: Column) -> Column:
-        is_last = lambda at: ~hashes[at].eqNullSafe(F.get(hashes, at + 1))
+        def is_last(at: Column) -> Column:
+            return ~hashes[at].eqNullSafe(F.get(hashes, at + 1))
 
         def counted(lasts: Column) -> Column:
             return F.transform(

@@ -24,7 +24,9 @@ MAX_LANGUAGES = 512
 _LONGEST_GRAM = 4
 _PROBES = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64())])
+_VERDICT = pa.struct(
+    [("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64())]
+)
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, margin double")
     def language(texts: pa.Array) -> pa.Array:
-        return joined([_decide(texts[rows], filters, rates) for rows in text_ranges(texts)], _VERDICT)
+        verdicts = [_decide(texts[rows], filters, rates) for rows in text_ranges(texts)]
+        return joined(verdicts, _VERDICT)
 
     judged = pack(docs, verdict=language("text"))
     return unpack(judged, **{name: F.col("verdict")[name] for name in _VERDICT.names})

@@ -70,11 +70,14 @@ def _by_merge_order(path: Column, edge: Column) -> Column:
 
 
 def _walk_back(path: Column, first_byte_id: int) -> Column:
+    def as_bytes(position: Column) -> Column:
+        digits = F.hex(F.col("word").substr(position, F.lit(1)))
+        pairs = F.regexp_extract_all(digits, F.lit(".."), 0)
+        return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + first_byte_id)
+
     def step(state: Column, position: Column) -> Column:
         edge = path[position]
-        digits = F.regexp_extract_all(F.hex(F.col("word").substr(position, F.lit(1))), F.lit(".."), 0)
-        as_bytes = F.transform(digits, lambda pair: F.conv(pair, 16, 10).cast("int") + first_byte_id)
-        ids = F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))
+        ids = F.when(edge["id"].isNull(), as_bytes(position)).otherwise(F.array(edge["id"]))
         taken = F.struct(edge["start"].alias("at"), F.concat(ids, state["ids"]).alias("ids"))
         return F.when(position == state["at"], taken).otherwise(state)
 

@@ -87,8 +87,12 @@ def nearest_neighbours(
 
     placement = {"cell": own_cell("vector"), "width": F.size("vector")}
     index = materialize(vectors.withColumns(placement), "index")
-    asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
-    asked = materialize(asked.agg(F.min("vector").alias("vector")).withColumns(placement), "queries")
+    asked = (
+        _usable(queries)
+        .groupBy(F.col("vec_id").alias("query_id"))
+        .agg(F.min("vector").alias("vector"))
+    )
+    asked = materialize(asked.withColumns(placement), "queries")
 
     unbounded = F.lit(float("inf"))
     at_home = _search(index, asked.withColumn("radius", unbounded), k, settings)

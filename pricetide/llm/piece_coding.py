@@ -51,7 +51,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -
     cuts, content = vocabulary.cuts, vocabulary.content
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), F.col("text").alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, vocabulary, common_bytes))
+    common = docs.sparkSession.sparkContext.broadcast(
+        _common_words(texts, vocabulary, common_bytes)
+    )
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +111,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _words(texts: pa.Array, cuts: np.ndarray) -> Parts:
-    """The words of each text, after the leading space that the model adds to any but an empty one."""
+    """The words of each text, behind the leading space that all but an empty one get."""
     spaced = pc.replace_substring(texts, "▁", " ")
     prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(spaced, 0, 0, " "))
     return cut_texts(prefixed, cuts)

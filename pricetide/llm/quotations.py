@@ -108,7 +108,7 @@ def _without_quotes(text: Column) -> Column:
 
 
 def _passages(distinct: DataFrame, min_chars: int) -> DataFrame:
-    """One row per paragraph and long line: its ``depth``, 0 if unquoted, ``passage`` and ``chars``."""
+    """Per paragraph and long line: its ``depth``, 0 if unquoted, ``passage`` and ``chars``."""
     paragraph = F.col("paragraph")
     marks = F.regexp_extract(paragraph, f"^{_MARKS}", 0)
     lines = F.split(F.regexp_replace(F.lower(paragraph), r"[^\p{L}\p{N}\n]+", ""), "\n")

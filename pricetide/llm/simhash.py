@@ -38,9 +38,12 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def hashes(tokens: Column) -> Column:
+        def shingle_hash(start: Column) -> Column:
+            shingle = (F.get(tokens, start + offset) for offset in range(shingle_words))
+            return F.xxhash64(F.concat_ws(" ", *shingle))
+
         count = F.greatest(F.size(tokens) - shingle_words + 1, F.least(F.size(tokens), F.lit(1)))
-        shingle = lambda at: F.concat_ws(" ", *(F.get(tokens, at + i) for i in range(shingle_words)))
-        return F.transform(indices(count), lambda at: F.xxhash64(shingle(at)))
+        return F.transform(indices(count), shingle_hash)
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     shingles = docs.where(F.col("doc_id").isNotNull()).select(
@@ -106,7 +109,8 @@ def group_fingerprints(
         .where(F.col("root").isNotNull() | (F.col("group_rows") > 1))
         .select("fingerprint", "group_rows", F.coalesce("root", "node").alias("root"))
     )
-    return join_groups(fingerprints, materialize(groups, "simhash"), ["fingerprint"], "left").select(
+    groups = materialize(groups, "simhash")
+    return join_groups(fingerprints, groups, ["fingerprint"], "left").select(
         "doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
     )
 

@@ -53,7 +53,9 @@ def by_id(rows: DataFrame, column: str) -> list:
     return [row[column] for row in sorted(rows.collect(), key=lambda row: row.doc_id)]
 
 
-def prose(chance: random.Random, words: int, syllables: str = "ka lo mi ten ru sha the in er") -> str:
+def prose(
+    chance: random.Random, words: int, syllables: str = "ka lo mi ten ru sha the in er"
+) -> str:
     parts = syllables.split()
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 

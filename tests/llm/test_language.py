@@ -22,7 +22,9 @@ def labelled(spark, rows):
 
 def grams(text: str) -> list[str]:
     words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
-    pieces = (f" {w} "[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) + 3 - n))
+    pieces = (
+        f" {w} "[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) + 3 - n)
+    )
     return [piece for piece in pieces if piece != " "]
 
 
@@ -37,15 +39,16 @@ def test_new_texts_get_their_language(spark, filters):
     chance = random.Random(1)
     texts = [prose(chance, 8, parts).upper() for parts in SYLLABLES.values()]
     assert sorted(filters.languages) == sorted(SYLLABLES)
-    assert by_id(identify_language(documents(spark, texts), filters), "lang_pred") == list(SYLLABLES)
+    assert by_id(identify_language(documents(spark, texts), filters), "lang_pred") == list(
+        SYLLABLES
+    )
 
 
 def test_a_very_long_text_is_judged_whole(spark, filters):
     chance = random.Random(2)
     text = prose(chance, 300_000, SYLLABLES["latin-b"]) + " кало" * 900_000
-    assert by_id(identify_language(documents(spark, [text]), filters).drop("text"), "lang_pred") == [
-        "cyrillic"
-    ]
+    judged = identify_language(documents(spark, [text]), filters)
+    assert by_id(judged.drop("text"), "lang_pred") == ["cyrillic"]
 
 
 def test_texts_without_letters_are_undetermined(spark, filters):

@@ -5,7 +5,15 @@ import pytest
 
 from pricetide.llm import queries
 from pricetide.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashes, plan_of, table, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashes,
+    plan_of,
+    table,
+    with_clashes,
+)
 from tests.support.rows import assert_matches_sql, assert_same_rows
 
 

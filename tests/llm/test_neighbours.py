@@ -18,8 +18,12 @@ def brute_force(points: np.ndarray, query_ids, k: int = 10) -> list[tuple]:
     rows = []
     for query in query_ids:
         distances = np.linalg.norm(points.astype(float) - points[query], axis=1)
-        nearest = [other for other in np.argsort(distances, kind="stable").tolist() if other != query]
-        rows += [(query, rank, other, distances[other]) for rank, other in enumerate(nearest[:k], 1)]
+        nearest = [
+            other for other in np.argsort(distances, kind="stable").tolist() if other != query
+        ]
+        rows += [
+            (query, rank, other, distances[other]) for rank, other in enumerate(nearest[:k], 1)
+        ]
     return rows
 
 
@@ -46,7 +50,9 @@ def test_recall_holds_across_cells_shards_and_a_crowd_of_copies(spark, clusters)
     points[::3] = points[0]
     vectors = table(spark, VECTORS, enumerate(points))
     settings = SearchSettings(shard_rows=3000, block_rows=50, sample_rows=2000)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), settings=settings).collect()
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id % 50 = 0"), settings=settings
+    ).collect()
 
     exact = brute_force(points, range(0, len(points), 50))
     ordinary = [row for row in exact if row[0] % 3]
@@ -60,7 +66,9 @@ def test_recall_holds_across_cells_shards_and_a_crowd_of_copies(spark, clusters)
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (2, [1.0, 2.0]), (1, [2.0, 1.0]), (3, [1.0])]
-    vectors = with_clashes(table(spark, VECTORS, [*usable, *enumerate(unusable, 4), (None, [1.0, 1.0])]))
+    vectors = with_clashes(
+        table(spark, VECTORS, [*usable, *enumerate(unusable, 4), (None, [1.0, 1.0])])
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)"))
     assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0)])
 
@@ -72,6 +80,10 @@ def test_no_vectors_have_no_neighbours(spark):
 
 def test_the_query_reaches_its_recall(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
-    points = np.array([row.embedding for row in sorted(read_table(spark, data_dir, "embeddings").collect())])
-    exact = table(spark, NEIGHBOURS, brute_force(points, range(0, len(points), queries.QUERY_EVERY)))
+    points = np.array(
+        [row.embedding for row in sorted(read_table(spark, data_dir, "embeddings").collect())]
+    )
+    exact = table(
+        spark, NEIGHBOURS, brute_force(points, range(0, len(points), queries.QUERY_EVERY))
+    )
     assert recall(queries.nearest_embeddings(spark, data_dir), exact) >= 0.95

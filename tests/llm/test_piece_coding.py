@@ -36,13 +36,19 @@ def variant(vocabulary, override: bytes, folder: Path):
 
 
 @pytest.mark.parametrize("common_bytes", [0, 2000, 2**24], ids=["no", "some", "all"])
-def test_ids_equal_the_library_and_decode_again_with_any_common_words(spark, vocabulary, common_bytes):
+def test_ids_equal_the_library_and_decode_again_with_any_common_words(
+    spark, vocabulary, common_bytes
+):
     chance, pieces = random.Random(common_bytes), vocabulary.pieces["piece"].to_pylist()
     glued = ["".join(chance.choices(pieces, k=8)) for _ in range(1500)]
-    runs = [unit * count + "a" for unit in (" ", "-", "=", ".", "a", "ab") for count in range(1, 70)]
+    runs = [
+        unit * count + "a" for unit in (" ", "-", "=", ".", "a", "ab") for count in range(1, 70)
+    ]
     uncut = ["x" + "-" * 5000 + " " * 999 + "the" * 700, "\n" + "=" * 300]
     texts = [*ODD_TEXTS, *glued, *runs, *uncut, prose(chance, 100_000)]
-    rows = sorted(decode(encode(documents(spark, texts), vocabulary, common_bytes), vocabulary).collect())
+    rows = sorted(
+        decode(encode(documents(spark, texts), vocabulary, common_bytes), vocabulary).collect()
+    )
     model = open_model(vocabulary.content)
     assert [row.ids for row in rows] == [None if t is None else model.encode(t) for t in texts]
     assert [row.decoded for row in rows] == [row.text for row in rows] == texts
@@ -57,7 +63,9 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, vocabulary, t
 
     def best_of_all_cuts(word: str) -> float:
         heads = [word[:end] for end in range(1, len(word) + 1) if word[:end] in scores]
-        return max((scores[head] + best_of_all_cuts(word[len(head) :]) for head in heads), default=0)
+        return max(
+            (scores[head] + best_of_all_cuts(word[len(head) :]) for head in heads), default=0
+        )
 
     found = {model.decode(ids): sum(map(model.get_score, ids)) for _, ids in segmented.collect()}
     assert found == {word: best_of_all_cuts(word) for word in words}
@@ -72,15 +80,23 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark, vocabulary):
     rows = [(1, "a▁b"), (1, "a▁b"), (1, "a b"), (None, "a b")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "ids", "decoded")
     coded = decode(encode(docs, vocabulary, common_bytes=0), vocabulary).collect()
-    assert [(len(row.ids), row.decoded, keeps_clashes(row)) for row in coded] == [(2, "a b", True)] * 4
+    assert [(len(row.ids), row.decoded, keeps_clashes(row)) for row in coded] == [
+        (2, "a b", True)
+    ] * 4
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
 def test_decoding_copes_with_ids_that_encoding_never_gives(spark, vocabulary):
     model = open_model(vocabulary.content)
-    (tea,), space, stray = model.encode("tea"), *(vocabulary.first_byte_id + b for b in (0x20, 0xFF))
-    known = [[model.bos_id(), tea, model.eos_id()], [model.unk_id(), tea], [space, tea], [stray], []]
-    rows = table(spark, "doc_id long, ids array<int>", enumerate([*known, [tea, -1, None, 10**6], None]))
+    (tea,), space, stray = model.encode("tea"), *(
+        vocabulary.first_byte_id + b for b in (0x20, 0xFF)
+    )
+    known = [
+        [model.bos_id(), tea, model.eos_id()], [model.unk_id(), tea], [space, tea], [stray], []
+    ]
+    rows = table(
+        spark, "doc_id long, ids array<int>", enumerate([*known, [tea, -1, None, 10**6], None])
+    )
     assert by_id(decode(rows, vocabulary), "decoded") == [*map(model.decode, known), "tea���", None]
 
 

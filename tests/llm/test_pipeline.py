@@ -30,7 +30,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, toke
     assert set(clean) < set(given) and len(clean) > 0.85 * len(given)
 
     remainders = one_by_one([row.text for row in clean], window=3)
-    assert [(row.text, row.n_chars) for row in cut] == [(t, len(t)) for t in remainders if t.strip()]
+    assert [(row.text, row.n_chars) for row in cut] == [
+        (t, len(t)) for t in remainders if t.strip()
+    ]
 
     groups = all_pairs_components([plain_simhash(row.text) for row in cut])
     assert distinct == [cut[first] for first in sorted(set(groups))] != cut
@@ -41,10 +43,14 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, toke
 
 
 def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path, tokenizer_file):
-    rows = [(n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, "long text " * 50_000])]
+    rows = [
+        (n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, "long text " * 50_000])
+    ]
     rows += [rows[4], (None, "no id", "en", "web", 5)]
     table(spark, "doc_id long, toxic int", [(0, None)]).write.parquet(f"{tmp_path}/labels.parquet")
-    *_, mixed, encoded = run_stages(spark, with_clashes(table(spark, DOCUMENTS, rows)), str(tmp_path))
+    *_, mixed, encoded = run_stages(
+        spark, with_clashes(table(spark, DOCUMENTS, rows)), str(tmp_path)
+    )
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
     assert encoded and all(row.decodes_to_text for row in encoded)
 

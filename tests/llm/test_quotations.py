@@ -9,16 +9,18 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 BOARD = [
     "Which kettle should I buy?\nIt has to be quiet.",
     "Does anyone sell bicycles?",
-    "On Monday, Ann wrote:\r\n> Which kettle should\r\n> I buy? It has to be QUIET.\r\n\r\nThe red one.",
+    "Ann wrote:\r\n> Which kettle should\r\n> I buy? It has to be QUIET.\r\n\r\nThe red one.",
     "I do, on Fridays.\n\n>Does anyone sell bicycles?",
-    "> Ann wrote:\n> > It has to be quiet.\n>\n> The red one.\n\nThanks.\n\n> unknown words\n\nBye.",
+    "> Ann wrote:\n> > It has to be quiet.\n>\n> The red one.\n\nThanks.\n\n> unknown\n\nBye.",
     "> It has to be quiet.\nNone is.",
     ">> I do, on Fridays.\n> A message that was deleted.\nSee you then.",
 ]
 
 
 def board(spark, texts, conv_id=1):
-    return table(spark, MESSAGES, [(conv_id, turn, "user", text) for turn, text in enumerate(texts)])
+    return table(
+        spark, MESSAGES, [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
+    )
 
 
 def outline(conversations) -> list[list[tuple]]:

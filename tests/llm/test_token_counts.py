@@ -11,7 +11,15 @@ from pricetide.llm import queries
 from pricetide.llm.batches import balanced_ranges
 from pricetide.llm.corpus import read_table
 from pricetide.llm.token_counts import count_tokens
-from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashes, plan_of, prose, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashes,
+    plan_of,
+    prose,
+    with_clashes,
+)
 
 
 def library_counts(path: str, texts: list) -> list[int]:

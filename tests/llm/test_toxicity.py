@@ -65,7 +65,9 @@ def test_new_texts_are_told_apart_by_learned_words_and_by_their_target(spark, mo
 
 def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
     long_text = prose(random.Random(2), 200_000)
-    docs = with_clashes(documents(spark, [f"{long_text} you idiot", long_text, *ODD_TEXTS]), "score")
+    docs = with_clashes(
+        documents(spark, [f"{long_text} you idiot", long_text, *ODD_TEXTS]), "score"
+    )
     kept = toxicity.drop_toxic(docs.union(docs), model)
     assert kept.dtypes == docs.dtypes
     rows = kept.drop("text").collect()
