@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 * 2**20
 
@@ -30,6 +31,16 @@ class Parts(NamedTuple):
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send slices, not batches of 64 MB, unless its owner has chosen a size.
+
+    The setting is read when a plan runs, so it has to outlast the call that builds the plan.
+    """
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, SLICE_BYTES)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some adjoining runs starts, followed by where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

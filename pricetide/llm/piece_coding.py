@@ -19,6 +19,7 @@ from pricetide.llm.batches import (
     balanced_ranges,
     cut_texts,
     joined,
+    limit_arrow_batches,
     offsets_of,
     raw_bytes,
     text_ranges,
@@ -48,6 +49,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -
         common_bytes: The most bytes of words to broadcast; their ids take at most four times as
             many. It changes the work but not the result.
     """
+    limit_arrow_batches(docs.sparkSession)
     cuts, content = vocabulary.cuts, vocabulary.content
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), F.col("text").alias("text"))
