@@ -2,8 +2,9 @@
 
 Three other things move a published index, and each is taken out where it arises:
 
-* Sales and bad sightings. A product's *regular* value is its running median, which follows a
-  lasting change on the very day and ignores one that ends within about a week.
+* Sales and bad sightings. A product's *regular* value is its own, held between the medians of the
+  fortnight before and the fortnight after. That follows a lasting change on the day it is first
+  seen, however seldom the product is priced, and ignores one that ends within about a week.
 * Basket turnover. Each product is compared with its own previous regular value, so one that comes
   or goes changes nothing.
 * Longer sales and ordinary drift. A jump must stand out from the category's usual daily moves, and
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pricetide.functions.measures import rounded
 from pricetide.operators import basket
 
-_MEDIAN_REACH = 7
+_MEDIAN_DAYS = 14
+_LEAST_KNOWN_DAYS = 7
 
-# Not every product is seen daily, so one shift may take this many more days to show in full.
-_ECHO_DAYS = 3
+# A product may be priced only weekly, so one shift may take this many more days to show in full.
+_ECHO_DAYS = 6
 
 # Turns a median absolute value into the standard deviation of normal noise.
 _MAD_TO_DEVIATION = 1.4826
@@ -30,18 +32,33 @@ _MAD_TO_DEVIATION = 1.4826
 
 def _days(first: int, last: int) -> WindowSpec:
     """The category's rows from ``first`` to ``last`` calendar days after a row's date."""
-    return Window.partitionBy("category_id").orderBy(F.unix_date("date")).rangeBetween(first, last)
+    return Window.partitionBy("category_id").orderBy("day").rangeBetween(first, last)
+
+
+def _median_of(values: str) -> Column:
+    """Of a sorted array; null if the row's own value is all there is."""
+    count = F.size(values)
+    middles = (F.get(values, F.shiftright(place, 1)) for place in (count - 1, count))
+    return F.when(count > 1, sum(middles) / 2)
 
 
 def _regular_values(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
-    """Each basket product's ``regular`` value per day, with its ``previous`` and ``next`` one."""
-    history = Window.partitionBy("product_id", "category_id").orderBy("date")
-    around = history.rowsBetween(-_MEDIAN_REACH, _MEDIAN_REACH)
+    """Every daily price's ``regular`` value, with the product's ``previous`` and ``next`` one.
+
+    The fortnights shrink at the ends of a history, and an empty one is replaced by the other.
+    """
+    history = Window.partitionBy("product_id", "category_id").orderBy("day")
+    own, before, after = F.col("current_value"), _median_of("before"), _median_of("after")
+    bounds = F.coalesce(before, after, own), F.coalesce(after, before, own)
+
+    def nearby(first: int, last: int) -> Column:
+        return F.sort_array(F.collect_list(own).over(history.rangeBetween(first, last)))
+
     return (
         basket.basket_values(prices, products, [base_date])
-        .withColumn("nearby", F.collect_list("current_value").over(around))
-        .where(F.size("nearby") == 2 * _MEDIAN_REACH + 1)
-        .withColumn("regular", F.sort_array("nearby")[_MEDIAN_REACH])
+        .withColumn("day", F.unix_date("date"))
+        .withColumns({"before": nearby(-_MEDIAN_DAYS, 0), "after": nearby(0, _MEDIAN_DAYS)})
+        .withColumn("regular", F.greatest(F.least(*bounds), F.least(F.greatest(*bounds), own)))
         .withColumns(
             {"previous": F.lag("regular").over(history), "next": F.lead("regular").over(history)}
         )
@@ -55,19 +72,21 @@ def _regular_levels(values: DataFrame) -> DataFrame:
     only those seen that day counted, a shift would be counted again as the others show up.
     """
     regular = F.col("regular")
+    change = regular - F.coalesce("previous", regular)
     net_change = F.col("change") + F.col("entering") - F.col("leaving")
     value_before = F.sum(net_change).over(_days(Window.unboundedPreceding, -1))
     return (
-        values.groupBy("category_id", "date")
+        values.groupBy("category_id", "date", "day")
         .agg(
-            F.sum(regular - F.coalesce("previous", regular)).alias("change"),
+            F.sum(change).alias("change"),
+            F.max(change).alias("largest_rise"),
+            F.min(change).alias("largest_fall"),
             F.sum(F.when(F.isnull("previous"), regular).otherwise(0)).alias("entering"),
             F.sum(F.when(F.isnull("next"), regular).otherwise(0)).alias("leaving"),
             F.count("previous").alias("products"),
             F.count_if(rounded(F.try_divide(regular, "previous")) != 1).alias("repriced_products"),
         )
-        .withColumn("link", F.log1p(F.try_divide("change", value_before)))
-        .where(F.isnotnull("link"))
+        .withColumn("link", F.coalesce(F.log1p(F.try_divide("change", value_before)), F.lit(0.0)))
         .withColumn("level", F.sum("link").over(_days(Window.unboundedPreceding, 0)))
     )
 
@@ -78,14 +97,14 @@ def _is_break(min_shift: float, min_deviations: float, lasting_days: int) -> Col
     def gap(upper: WindowSpec, lower: WindowSpec) -> Column:
         return F.min("level").over(upper) - F.max("level").over(lower)
 
-    jump, is_rise = F.abs("link"), F.col("link") > 0
+    day, jump, is_rise = F.col("day"), F.abs("link"), F.col("link") > 0
     usual_move = F.median(jump).over(Window.partitionBy("category_id"))
     is_large = F.signum("link") * F.col("step") >= math.log1p(min_shift)
     stands_out = jump >= min_deviations * _MAD_TO_DEVIATION * usual_move
-    is_peak = jump == F.max(jump).over(_days(-_ECHO_DAYS, _ECHO_DAYS))
+    is_peak = day == F.max_by(day, F.struct(jump, -day)).over(_days(-_ECHO_DAYS, _ECHO_DAYS))
     lasts = F.when(is_rise, gap(after, before)).otherwise(gap(before, after)) >= jump / 2
-    is_known = F.least(F.count("*").over(before), F.count("*").over(after)) >= _MEDIAN_REACH
-    return is_large & stands_out & is_peak & lasts & is_known
+    known_days = F.least(day - F.min(day).over(before), F.max(day).over(after) - day)
+    return is_large & stands_out & is_peak & lasts & (known_days >= _LEAST_KNOWN_DAYS)
 
 
 def detect_index_breaks(
@@ -103,20 +122,28 @@ def detect_index_breaks(
         min_shift: The least step, as a share of the level.
         min_deviations: The least jump on one day, in robust deviations of the category's moves.
         lasting_days: How far on either side no level may come within half the jump of the other
-            side. At least a week of it must be known.
+            side. The prices on each side must span at least a week of it.
 
     Returns:
-        ``date``, the day of the jump; the category; ``step_ratio``, the move on that day and the
-        next three; ``level_ratio``, the mean level after over that before; ``products`` compared
-        that day, and ``repriced_products`` among them.
+        ``date``, the day of the largest jump; the category; ``step_ratio``, the move within a week
+        of that day; ``level_ratio``, the mean level after over that before; ``products`` compared
+        that day, and ``repriced_products`` among them; ``top_product_share``, the part of the step
+        that the largest single repricing explains; and ``extent``, which is ``one product`` if that
+        is more than half, else ``broad``.
     """
+    echo = _days(-_ECHO_DAYS, _ECHO_DAYS)
     mean_after = F.avg("level").over(_days(0, lasting_days - 1))
     mean_before = F.avg("level").over(_days(-lasting_days, -1))
+    largest = F.when(F.col("link") > 0, F.max("largest_rise").over(echo)).otherwise(
+        F.min("largest_fall").over(echo)
+    )
+    extent = F.when(F.col("top_product_share") > 0.5, "one product").otherwise("broad")
     names = categories.groupBy("category_id").agg(F.min("category").alias("name"))
     return (
         _regular_levels(_regular_values(prices, products, base_date))
-        .withColumn("step", F.sum("link").over(_days(0, _ECHO_DAYS)))
+        .withColumn("step", F.sum("link").over(echo))
         .withColumn("level_ratio", F.exp(mean_after - mean_before))
+        .withColumn("top_product_share", rounded(F.try_divide(largest, F.sum("change").over(echo))))
         .withColumn("is_break", _is_break(min_shift, min_deviations, lasting_days))
         .where("is_break")
         .join(names, "category_id", "left")
@@ -128,5 +155,7 @@ def detect_index_breaks(
             "level_ratio",
             "products",
             "repriced_products",
+            "top_product_share",
+            extent.alias("extent"),
         )
     )

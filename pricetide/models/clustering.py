@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.models.convergence import log_convergence
 from pricetide.operators.dynamics import pricing_behaviour
 from pricetide.session import materialize
 
@@ -15,6 +16,10 @@ logger = logging.getLogger(__name__)
 # A smaller deviation is rounding noise on a constant, and must not be scaled up to 1.
 _LEAST_DEVIATION = 1e-12
 
+# The fit ends when no centre moves by more than this many standard deviations.
+_TOLERANCE = 5e-3
+_MAX_ITERATIONS = 1000
+
 
 def _standard_features(behaviour: DataFrame) -> dict[str, Column]:
     """The features that vary between products, each scaled to mean 0 and variance 1."""
@@ -42,7 +47,10 @@ def cluster_pricing_behaviour(prices: DataFrame, clusters: int = 5, seed: int =
         logger.info("No two products are priced differently; all are in cluster 0")
         return behaviour.withColumn("cluster", F.lit(0))
     points = behaviour.withColumn("features", array_to_vector(F.array(*features.values())))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster").fit(points)
+    model = KMeans(
+        k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster"
+    ).fit(points)
+    log_convergence(logger, model.summary.numIter, _MAX_ITERATIONS)
     sizes = model.summary.clusterSizes
     for number, centre in enumerate(model.clusterCenters()):
         place = ", ".join(f"{name} {value:.2f}" for name, value in zip(features, centre))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.titles import han_pairs, title_words
+from pricetide.models.convergence import log_convergence
 from pricetide.models.holdout import is_held_out
 from pricetide.operators.catalogue import current_titles
 from pricetide.operators.daily import usable_prices
@@ -15,14 +16,13 @@ from pricetide.session import materialize
 
 logger = logging.getLogger(__name__)
 
-# Hashing fixes the size of the model, whatever the vocabulary.
-_MAX_FEATURE_BITS = 18
-
 # Every effect is pulled toward 0 as if by this many products that show none.
 _PRIOR_PRODUCTS = 1.0
 
-# Each iteration is a pass over the products, and further ones change the error by about 1%.
-_MAX_ITERATIONS = 20
+# The fit ends when a pass improves the loss by less than this share. The limit on passes only
+# guards against a fit that never settles, and reaching it is reported.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 1000
 
 
 def _examples(products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -37,21 +37,27 @@ def _examples(products: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
+def _predict(training: DataFrame, others: DataFrame, feature_bits: int) -> DataFrame:
     """Add to ``others`` a ``prediction`` of the log price, kept within the range seen."""
     count, least, greatest, spread = training.agg(
         F.count("*"), F.min("label"), F.max("label"), F.stddev_pop("label")
     ).first()
     if least == greatest:
         return others.withColumn("prediction", F.lit(least).cast("double"))
-    bits = min(count.bit_length() + 4, _MAX_FEATURE_BITS)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=2**feature_bits, binary=True
+    )
     # Spark averages the loss over the rows and scales the penalty by the label's spread.
     penalty = _PRIOR_PRODUCTS * spread / count
     ridge = LinearRegression(
-        regParam=penalty, standardization=False, solver="l-bfgs", maxIter=_MAX_ITERATIONS, tol=1e-4
-    )
-    predicted = ridge.fit(hashing.transform(training)).transform(hashing.transform(others))
+        regParam=penalty,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(hashing.transform(training))
+    log_convergence(logger, ridge.summary.totalIterations, _MAX_ITERATIONS)
+    predicted = ridge.transform(hashing.transform(others))
     bounded = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
     return predicted.select(*others.columns, bounded.alias("prediction"))
 
@@ -76,15 +82,18 @@ def _log_errors(training: DataFrame, predicted: DataFrame) -> None:
         )
 
 
-def hedonic_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
+def hedonic_prices(products: DataFrame, prices: DataFrame, feature_bits: int = 17) -> DataFrame:
     """A ``predicted_price`` for the products that have no price and for the held-out ones.
 
     Logs the model's error on the held-out products beside that of their category's mean.
+
+    Args:
+        feature_bits: Words are hashed to ``2 ** feature_bits`` effects, whatever the vocabulary.
     """
     examples = materialize(_examples(products, prices), "examples")
     is_training = F.isnotnull("label") & ~is_held_out()
     training = examples.where(is_training)
-    predicted = _predict(training, examples.where(~is_training))
+    predicted = _predict(training, examples.where(~is_training), feature_bits)
     _log_errors(training, predicted)
     return predicted.select(
         "product_id",

@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -29,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample datasets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,3 +62,10 @@ def bucket(spark, tmp_path) -> Bucket:
     folder = tmp_path / "bucket [1] 5%"
     folder.mkdir()
     return Bucket(spark, str(folder))
+
+
+@pytest.fixture
+def reported(caplog):
+    """Gives the values of every log line so far whose text starts in a given way."""
+    caplog.set_level(logging.INFO, logger="pricetide")
+    return lambda start: [line.args for line in caplog.records if line.msg.startswith(start)]

@@ -29,11 +29,13 @@ from tests.support.tables import (
 
 
 @pytest.mark.parametrize(("scale", "least_accuracy"), [("sf0.01", 0.5), ("sf0.1", 0.8)])
-def test_classification_accuracy(spark, sample_data, scale, least_accuracy):
+def test_classification_accuracy(spark, sample_data, scale, least_accuracy, reported):
     predictions = estimates.classify_products(spark, str(sample_data / scale)).toPandas()
     tested = predictions[predictions.role == "test"]
     assert predictions.predicted_category_id.notna().all()
-    assert (tested.category_id == tested.predicted_category_id).mean() >= least_accuracy
+    accuracy = (tested.category_id == tested.predicted_category_id).mean()
+    assert accuracy >= least_accuracy
+    assert reported("Accuracy on") == [(len(tested), pytest.approx(100 * accuracy))]
 
 
 def test_categories_are_predicted_from_training_titles_alone(spark):
@@ -58,7 +60,9 @@ def test_without_training_products_nothing_is_predicted(spark):
 
 
 @pytest.mark.parametrize(("scale", "share_of_baseline"), [("sf0.01", 1.0), ("sf0.1", 0.8)])
-def test_hedonic_prices_beat_the_category_mean(spark, sample_data, scale, share_of_baseline):
+def test_hedonic_prices_beat_the_category_mean(
+    spark, sample_data, scale, share_of_baseline, reported
+):
     dataset = Dataset(spark, str(sample_data / scale))
     level = F.avg(F.ln("price")).alias("level")
     levels = daily.usable_prices(dataset.prices).groupBy("product_id").agg(level)
@@ -72,6 +76,9 @@ def test_hedonic_prices_beat_the_category_mean(spark, sample_data, scale, share_
     baseline = tested.category_id.map(means).fillna(training.level.mean())
     model_error = math.dist(np.log(tested.predicted_price), tested.level)
     assert model_error < share_of_baseline * math.dist(baseline, tested.level)
+    errors = np.array([model_error, math.dist(baseline, tested.level)]) / math.sqrt(len(tested))
+    assert reported("Held-out RMSE") == [pytest.approx(errors)]
+    assert reported("The fit converged")
 
 
 def test_held_out_prices_do_not_reach_the_hedonic_model(spark, odd_dir):
@@ -83,7 +90,7 @@ def test_held_out_prices_do_not_reach_the_hedonic_model(spark, odd_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecasts_beat_repeating_the_last_value(spark, sample_data, scale):
+def test_forecasts_beat_repeating_the_last_value(spark, sample_data, scale, reported):
     stored = computed_results(spark, str(sample_data / scale))
     forecasts = forecasting.forecast_indices(stored, hold_out=True).toPandas()
     training = series.series_of_type(stored, "fisher").where(F.col("date") < forecasts.date.min())
@@ -97,6 +104,8 @@ def test_forecasts_beat_repeating_the_last_value(spark, sample_data, scale):
         return np.log(guess / tested.actual_value).abs().mean()
 
     assert error(tested.forecast_value) <= 0.98 * error(tested.naive)
+    ((_, *errors),) = reported("Mean absolute log error")
+    assert errors == pytest.approx([error(tested.forecast_value), error(tested.naive)])
 
 
 def test_the_test_week_does_not_reach_the_forecast(spark):
@@ -109,7 +118,7 @@ def test_the_test_week_does_not_reach_the_forecast(spark):
     assert_same_rows(to_come, [(day(on), "category", 1, None, 1.0) for on in range(42, 49)])
 
 
-def test_clusters_are_tight_groups_of_the_exact_features(spark, sample_data):
+def test_clusters_are_tight_groups_of_the_exact_features(spark, sample_data, reported):
     data_dir = str(sample_data / "sf0.01")
     features_sql = f"""
         WITH steps AS (
@@ -131,6 +140,11 @@ def test_clusters_are_tight_groups_of_the_exact_features(spark, sample_data):
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == rows.cluster).mean() >= 0.95
     assert ((points - centres[rows.cluster]) ** 2).sum() <= (points**2).sum() / 2
+    assert reported("The fit converged") and len(reported("Cluster")) == 5
+    for number, size, place in reported("Cluster"):
+        assert size == (rows.cluster == number).sum()
+        centre = [float(feature.split()[1]) for feature in place.split(",")]
+        assert centre == pytest.approx(centres[number], abs=0.02)
 
 
 @pytest.mark.parametrize("slopes", [[], [0, 0], [0, 0, 1]])
@@ -168,3 +182,32 @@ def test_only_lasting_shifts_are_breaks(spark):
         ("cut", day(30)): pytest.approx(0.8, abs=0.005),
         ("seen late", day(40)): pytest.approx(1.5, rel=0.05),
     }
+
+
+def test_a_shift_is_found_near_the_ends_and_between_sparse_prices(spark):
+    # The day of the shift, the days between two prices, and whether products take turns.
+    cases = [(40, 1, 0), (13, 1, 0), (88, 1, 0), (48, 4, 0), (49, 7, 0), (50, 4, 1), (50, 7, 1)]
+    seen = [
+        sighting(100 * key + item, (10 + item) * (1.3 if on >= start else 1), on, key)
+        for key, (start, every, staggered) in enumerate(cases)
+        for item in range(10)
+        for on in {0, *range(item % every * staggered, 100, every)}
+    ]
+    one_product = [
+        sighting(800 + item, 30 if on >= 50 and not item else 10, on, category=8)
+        for item in range(5)
+        for on in range(100)
+    ]
+    sparse_slip = [
+        sighting(900, 100 if on in (0, 49, 98) else 10, on, 9) for on in range(0, 100, 7)
+    ]
+    seen = seen + one_product + sparse_slip
+    snapshot = products(spark, *map(listed, {row[0] for row in seen}))
+    found = breaks.detect_index_breaks(prices(spark, *seen), snapshot, categories(spark), BASE)
+
+    *broad, narrow = found.orderBy("category_id").collect()
+    assert [row.category_id for row in broad] == list(range(len(cases)))
+    for row, (start, every, staggered) in zip(broad, cases):
+        assert day(start) <= row.date <= day(start + staggered * (every - 1))
+        assert (row.step_ratio, row.extent) == (pytest.approx(1.3), "broad")
+    assert (narrow.category_id, narrow.date, narrow.extent) == (8, day(50), "one product")
