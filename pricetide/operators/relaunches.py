@@ -7,9 +7,10 @@ products of a category: two titles meet only if they have a *signature* in commo
 * Titles of up to nine words can differ by one word each at most. Their signatures are the title
   less any one word, so a shared signature is the shared words, and all predecessors with the same
   signature, length and last day reduce to one row before the join.
-* A longer title is ordered from its rarest word on. Two similar titles share one of their first
-  few words, which are the signatures. The words before the first shared one don't matter, so only
-  the distinct *tails* from there on are compared, and titles from one template have few of those.
+* A longer title is ordered from its rarest word on. If it can miss m words of a similar title, the
+  first n that they share are among its first m + n, so each choice of n of those is a signature.
+  With up to six words in it, unrelated titles hardly ever meet. The words that a choice skips don't
+  matter, so only the distinct *tails* behind it are compared, and one template yields few of those.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,10 @@ _WORDS_PER_MISS = 5
 _LONG_TITLE = 2 * _WORDS_PER_MISS
 _SHORTEST_MATCH_OF_LONG = _LONG_TITLE - 2
 
+# The words in a signature, by the size that the newer title stays below; one word beyond that. They
+# get fewer because a longer title can miss more words, and so has more choices.
+_SIGNATURE_WORDS = {15: 6, 20: 5, 25: 4, 40: 3, 100: 2}
+
 
 def relaunch_chains(prices: DataFrame) -> DataFrame:
     """For each relaunched product its predecessor, the chain's original, and the links between.
@@ -95,6 +100,7 @@ def _meet(new: DataFrame, old: DataFrame, shared_words: Column) -> DataFrame:
         new.withColumn("block", F.explode(blocks))
         .join(old, ["category_id", "signature", "block"])
         .where((first_day - F.col("last_day")).between(1, MAX_GAP_DAYS))
+        .where(F.least("size", "old_size") >= least_shared)
         .where(shared_words >= least_shared)
         .withColumn("candidate", best_first)
     )
@@ -117,36 +123,65 @@ def _match_short_titles(products: DataFrame) -> DataFrame:
 
 
 def _match_long_titles(products: DataFrame) -> DataFrame:
-    """Match once per distinct tail and day, then hand the outcome to each of those products.
+    """Match once per distinct signature, tail and day, then hand the outcome to those products.
 
-    A pair that also shares a rarer word is underrated by its later tails, but never overrated.
+    A pair that also shares a skipped word is underrated by that signature, but never overrated.
     """
-    tail = ["category_id", "tail", "size"]
-    shortest, longest = F.col("size") - F.floor(F.col("size") / _WORDS_PER_MISS), F.size("words")
-    tails = (
-        _rarest_words_first(products)
-        .where(shortest <= longest)
-        .withColumn("length", F.explode(F.sequence(shortest.cast("int"), longest)))
-        .withColumn("tail", F.slice("words", -F.col("length"), F.col("length")))
-    )
-    tails = materialize(tails.drop("words", "length"), "title-tails")
-    signature = F.col("tail")[0].alias("signature")
-    new = tails.select(*tail, "first_day").distinct().select("*", signature)
+    key = ["category_id", "signature", "tail", "size"]
+    signed = materialize(long_title_signatures(products), "title-signatures")
+    asking = signed.where(F.size("signature") == _signature_words(F.col("size")))
     old = (
-        tails.groupBy(*tail, "last_day")
+        signed.groupBy(*key, "last_day")
         .agg(F.min("product_id").alias("old_id"))
-        .select("*", signature)
         .withColumnsRenamed({"tail": "old_tail", "size": "old_size"})
     )
+    shared_words = F.size("signature") + F.size(F.array_intersect("tail", "old_tail"))
     best = (
-        _meet(new, old, F.size(F.array_intersect("tail", "old_tail")))
-        .groupBy(*tail, "first_day")
+        _meet(asking.select(*key, "first_day").distinct(), old, shared_words)
+        .groupBy(*key, "first_day")
         .agg(F.min("candidate").alias("candidate"))
     )
-    matched = tails.join(materialize(best, "long-matches"), [*tail, "first_day"])
+    matched = asking.join(materialize(best, "long-matches"), [*key, "first_day"])
     return matched.select("product_id", "candidate")
 
 
+def long_title_signatures(products: DataFrame) -> DataFrame:
+    """Each product once per ``signature``, with the ``tail`` of words that follow it.
+
+    The size of the newer title sets the words in a signature, so a title is signed for every size
+    that a similar one can have.
+    """
+    size, words = F.col("size"), F.col("words")
+    shortest = size - F.floor(size / _WORDS_PER_MISS).cast("int")
+    longest = size + F.floor(size / (_WORDS_PER_MISS - 1)).cast("int")
+    spare, last_place = F.size(words) - shortest, F.element_at("places", -1)
+
+    def extend(choices: Column, count: Column) -> Column:
+        def by_one_word(places: Column) -> Column:
+            following = F.sequence(F.coalesce(F.array_max(places), F.lit(0)) + 1, spare + count)
+            return F.transform(following, lambda place: F.array_append(places, place))
+
+        return F.flatten(F.transform(choices, by_one_word))
+
+    lengths = F.sequence(_signature_words(longest), _signature_words(shortest))
+    nothing_chosen = F.array(F.array()).cast("array<array<int>>")
+    choices = F.aggregate(F.sequence(F.lit(1), "length"), nothing_chosen, extend)
+    return (
+        _rarest_words_first(products)
+        .where(spare >= 0)
+        .withColumn("length", F.explode(lengths))
+        .withColumn("places", F.explode(choices))
+        .withColumn("signature", F.transform("places", lambda place: F.element_at(words, place)))
+        .withColumn("tail", F.slice(words, last_place + 1, F.size(words)))
+        .drop("words", "length", "places")
+    )
+
+
+def _signature_words(size: Column) -> Column:
+    limits = (F.when(size < limit, count) for limit, count in _SIGNATURE_WORDS.items())
+    return F.coalesce(*limits, F.lit(1))
+
+
 def _rarest_words_first(products: DataFrame) -> DataFrame:
     """Order ``words`` by frequency in the category, without those that no other product has.
 

@@ -15,6 +15,7 @@ from tests.support.tables import (
     arrow_table,
     categories,
     day,
+    frame,
     listed,
     named,
     prices,
@@ -71,6 +72,31 @@ def test_titles_from_templates_match_as_by_comparing_all_pairs(spark, tmp_path):
     assert_matches_sql(chains, analysis.RELAUNCH_CHAINS_SQL, str(tmp_path))
 
 
+def test_edited_titles_of_all_lengths_match_as_by_comparing_all_pairs(spark, tmp_path):
+    chance, words = random.Random(0), [f"w{n}" for n in range(200)]
+    seen = []
+    for size in (9, 12, 14, 15, 19, 20, 24, 26, 39, 41, 98, 104):
+        title = chance.sample(words, size)
+        for _ in range(12):
+            kept = chance.sample(title, size - chance.randint(0, size // 8))
+            name = " ".join(kept + chance.sample(words, chance.randint(0, size // 8)))
+            seen.append(sighting(len(seen), 9, chance.randrange(40), name=name))
+    pq.write_table(arrow_table(PRICES.visible_columns, seen), tmp_path / f"{PRICES.name}.parquet")
+    chains = analysis.relaunch_chains(spark, str(tmp_path))
+    assert_matches_sql(chains, analysis.RELAUNCH_CHAINS_SQL, str(tmp_path))
+
+
+def test_unrelated_titles_from_few_words_hardly_ever_meet(spark):
+    chance, words = random.Random(0), [f"w{n}" for n in range(240)]
+    titles = [(n, " ".join(chance.sample(words, 12))) for n in range(3000)]
+    alike = "12 size", "1 category_id", "0 first_day", "0 last_day"
+    profiles = frame(spark, {"product_id": "bigint", "name": "string"}, titles).selectExpr(
+        "product_id", "split(name, ' ') words", *alike
+    )
+    meetings = relaunches.long_title_signatures(profiles).groupBy("signature").count()
+    assert meetings.where("count > 1").count() < len(titles) / 10
+
+
 def test_a_dip_is_a_discount_and_a_lasting_cut_is_a_new_spell(spark):
     history = {0: 10, 3: 10, 4: 9, 5: 10, 6: 5, 7: 5}
     seen = prices(spark, *(sighting(1, price, on) for on, price in history.items()))
