@@ -15,12 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def matching_paths(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """The paths of those entries of a folder that fit a pattern; the folder itself for ``''``."""
-    system, pattern = _resolve(spark, f"{literal_path(folder)}/{glob}")
-    return [status.getPath().toString() for status in system.globStatus(pattern) or []]
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside a folder; none if the folder is absent."""
     system, target = _resolve(spark, folder)
@@ -50,6 +44,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the Spark application ends."""
     system, target = _resolve(spark, path)

@@ -4,14 +4,13 @@ import datetime as dt
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators import cleaning, reports
 from pricetide.parameters import Day
-from pricetide.schemas import CATEGORY_LEVEL, to_ddl
-from pricetide.session import settings
-from pricetide.sources.csv_export import read_csv, write_csv
+from pricetide.schemas import CATEGORY_LEVEL
+from pricetide.sources.csv_export import read_records, write_csv, write_lines
 from pricetide.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -48,33 +47,49 @@ def export_table(store: Store, table_name: str, path: str) -> None:
 def export_category_matrix(store: Store, path: str, index_type: str = "fisher") -> dict[int, str]:
     """Write one line per date and one column per category. Returns each column's id and label.
 
-    The labels become a schema, so their number is held to ``spark.sql.pivotMaxValues``.
+    Lines are put together as text from one list per date, so no number of categories is too many
+    for a schema.
     """
     rows = reports.select_results(store.results.read(), CATEGORY_LEVEL, index_types=[index_type])
-    limit = int(store.spark.conf.get("spark.sql.pivotMaxValues"))
-    labels = dict(reports.category_labels(rows).orderBy("category_id").take(limit + 1))
-    if len(labels) > limit:
-        raise ValueError(f"over {limit} categories; raise spark.sql.pivotMaxValues to allow them")
-    matrix = rows.groupBy("date").pivot("category_id", list(labels)).max("index_value")
-    # No label ends in '#', and labels may differ in case alone.
+    labels = dict(reports.category_labels(rows).orderBy("category_id").collect())
+    # No label ends in '#'.
     date_label = "date#" if "date" in labels.values() else "date"
-    with settings(store.spark, {"spark.sql.caseSensitive": "true"}):
-        write_csv(matrix.orderBy("date").toDF(date_label, *labels.values()), path, True)
+
+    def after_commas(cell: Column, number: Column) -> Column:
+        previous = F.coalesce(F.get("cells", number - 1)["place"], F.lit(0))
+        return F.concat(F.repeat(F.lit(","), cell["place"] - previous), cell["value"])
+
+    padding = F.repeat(F.lit(","), len(labels) - F.element_at("cells", -1)["place"])
+    line = F.concat("date", F.array_join(F.transform("cells", after_commas), ""), padding)
+    lines = (
+        rows.join(_legend(store.spark, labels), "category_id")
+        .groupBy("date", "place")
+        .agg(F.max("index_value").cast("string").alias("value"))
+        .groupBy(F.col("date").cast("string").alias("date"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("cells"))
+        .orderBy("date")
+        .select(line.alias("line"))
+    )
+    write_lines(lines, path, [date_label, *labels.values()])
     return labels
 
 
 def read_category_matrix(spark: SparkSession, path: str, labels: dict[int, str]) -> DataFrame:
     """The cells of an exported matrix, empty ones included, one row each."""
-    columns = {f"category_{category_id}": "double" for category_id in labels}
-    matrix = read_csv(spark, path, to_ddl({"date": "date", **columns}))
-    ids, names = list(labels), list(labels.values())
-    legend = spark.createDataFrame(
-        pa.table({"place": range(len(ids)), "category_id": ids, "label": names}),
-        "place int, category_id bigint, label string",
-    )
-    values = F.array(*columns).cast("array<double>")
     return (
-        matrix.select("date", F.posexplode(values).alias("place", "index_value"))
-        .join(legend, "place")
-        .select("date", "category_id", "label", "index_value")
+        read_records(spark, path)
+        .select(F.col("cells")[0].cast("date").alias("date"), F.posexplode("cells"))
+        .toDF("date", "place", "cell")
+        .join(_legend(spark, labels), "place")
+        .select(
+            "date", "category_id", "label", F.col("cell").try_cast("double").alias("index_value")
+        )
+    )
+
+
+def _legend(spark: SparkSession, labels: dict[int, str]) -> DataFrame:
+    places = range(1, len(labels) + 1)
+    return spark.createDataFrame(
+        pa.table({"place": places, "category_id": list(labels), "label": list(labels.values())}),
+        "place int, category_id bigint, label string",
     )

@@ -1,9 +1,15 @@
 """Writing folders of CSV files that lose nothing, and reading them back."""
 
+import csv
+import io
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide import filesystem
+from pricetide.functions import delimited
 
 # Doubled quotes rather than backslashes, and a fixed line end so that none inside a cell changes.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -33,3 +39,27 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     """Read a folder from `write_csv` by position. An empty cell is ``''`` as text, else null."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
     return reader.csv(filesystem.literal_path(folder)).fillna("")
+
+
+def write_lines(lines: DataFrame, folder: str, header: Sequence[str]) -> None:
+    """Write records that are already text, as ``line``, under a byte-order mark and a header."""
+    start = io.StringIO()
+    csv.writer(start).writerow(header)
+    start = "\ufeff" + start.getvalue().removesuffix("\r\n")
+    # The low 33 bits of this id count the rows of a task, and so those of its files.
+    starts_file = F.monotonically_increasing_id() % 2**33 % _RECORDS_PER_FILE == 0
+    text = lines.select(F.concat_ws("\n", F.when(starts_file, start), "line"))
+    text.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(folder, lineSep="\n")
+    for name in filesystem.child_names(lines.sparkSession, folder):
+        if name.endswith(".txt"):
+            stem = f"{folder}/{name.removesuffix('.txt')}"
+            filesystem.rename(lines.sparkSession, f"{stem}.txt", f"{stem}.csv")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``cells`` of each record below the headers, as one array of any length."""
+    files = spark.read.text(filesystem.literal_path(folder), wholetext=True)
+    records = files.select(F.posexplode(delimited.split_records(F.col("value"))))
+    return records.where(F.col("pos") > 0).select(
+        delimited.split_cells(F.col("col")).alias("cells")
+    )

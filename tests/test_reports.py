@@ -123,3 +123,23 @@ def test_every_category_gets_a_column_of_its_own(spark, store, tmp_path):
             [str(day(1)), "", "2.0", "", "4.0", "", "6.0"],
         ]
     ]
+
+
+def test_the_matrix_has_no_limit_on_its_columns(spark, store, tmp_path):
+    rows = [result(0, n + 0.5, n, f'"tea",\n{n}') for n in range(10_001)]
+    store.results.append(results(spark, *rows))
+    labels = exports.export_category_matrix(store, str(tmp_path / "matrix"))
+    ((header, values),) = exported_files(str(tmp_path / "matrix"))
+    assert list(zip(header, values))[1:] == [(row[3], str(row[5])) for row in rows]
+    cells = exports.read_category_matrix(spark, str(tmp_path / "matrix"), labels)
+    assert_same_rows(cells, [(BASE, row[2], row[3], row[5]) for row in rows])
+
+
+def test_fetching_and_exporting_report_what_is_stored(spark, store, tmp_path, reported):
+    store.results.append(
+        results(spark, result(0, 1.0), result(4, 1.0), result(4, 1.0, kind="paasche"))
+    )
+    reporting.fetch_results(store)
+    exports.export_results(store, str(tmp_path), start_date=day(1))
+    assert reported("Fetched rows per index type") == [{"fisher": 2, "paasche": 1}]
+    assert [line[:2] for line in reported("The stored indices run")] == [(day(0), day(4))]
