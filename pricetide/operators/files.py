@@ -83,11 +83,28 @@ def ingest_report(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def audit_objects(objects: DataFrame) -> DataFrame:
+    """`audit_pieces` for an archive, which holds each ``object_key`` with its whole ``content``."""
+    files = objects.withColumnRenamed("object_key", "source_file")
+    return audit_pieces(csv_cells.pieces_of_files(files))
+
+
+def audit_pieces(pieces: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """For each object its role, character set, the columns it lacks, and the object it repeats.
 
-    Contents are read once and compared by SHA-256, so only digests are shuffled.
+    Contents are compared by the SHA-256 of their pieces, so equal objects must be cut alike.
+
+    Args:
+        headers: ``source_file`` and ``header`` of the objects whose pieces may cut a record.
     """
-    pieces = csv_cells.pieces_of_files(objects.withColumn("digest", F.sha2("content", 256)))
+    digests = F.sort_array(F.collect_list(F.struct("piece", "digest")))["digest"]
+    objects = (
+        pieces.withColumn("digest", F.sha2("content", 256))
+        .groupBy(F.col("source_file").alias("object_key"), "charset", "header")
+        .agg(F.sha2(F.concat_ws(" ", "charset", digests), 256).alias("digest"))
+    )
+    if headers is not None:
+        objects = objects.join(headers.toDF("object_key", "whole_header"), "object_key", "left")
+        objects = objects.withColumn("header", F.coalesce("whole_header", "header"))
     names = delimited.split_cells(F.col("header"))
 
     def audit(role: str, columns: Sequence[str]) -> Column:
@@ -99,7 +116,7 @@ def audit_objects(objects: DataFrame) -> DataFrame:
         .when(layout.product_files().condition, audit("products", PRODUCT_CELLS))
         .when(layout.price_files().condition, audit("prices", PRICE_CELLS))
     )
-    decoded = charsets.decode_columns(pieces, "header")
+    decoded = charsets.decode_columns(objects, "header")
     facts = materialize(
         decoded.select("object_key", "digest", "charset", by_role.alias("audit")), "file-facts"
     )

@@ -70,19 +70,24 @@ def import_prices(bucket: Bucket, store: Store, day: Day | None = None) -> Price
         files = bucket.files(layout.price_files())
     else:
         files = _required(bucket, layout.price_files(as_date(day)), f"price file for {day}")
-    return import_price_files(files, files.listing(), store)
+    return import_price_files(files, store)
 
 
-def import_price_files(files: Files, listing: DataFrame, store: Store) -> PriceImport:
-    """Append those of the price files that are in the listing and not loaded yet."""
+def import_price_file(bucket: Bucket, store: Store, key: str) -> PriceImport:
+    """Append the one price file with this key, unless it is loaded. Any folder and name will do."""
+    return import_price_files(_required(bucket, layout.one_file(key), f"file {key}"), store)
+
+
+def import_price_files(files: Files, store: Store) -> PriceImport:
+    """Append those of the files that are not loaded yet; the others are not opened."""
     last_dated = _LastDatedFile()
 
     def read_rows(pending: DataFrame) -> DataFrame:
-        cells = files.cells(PRICE_CELLS, among=pending)
+        cells = Files(files.bucket, pending).cells(PRICE_CELLS)
         lines = cleaning.convert_prices(cells, keep=list(PRICES.lineage))
         return last_dated.watch(pending, lines).where(cleaning.is_sighting())
 
-    outcome = PriceImport(load_once(store, listing, read_rows), last_dated.date())
+    outcome = PriceImport(load_once(store, files.listing, read_rows), last_dated.date())
     logger.info("Loaded %d price rows; the last file is of %s", outcome.rows, outcome.last_date)
     return outcome
 
@@ -111,7 +116,10 @@ class _LastDatedFile:
         by_rows = self._seen.get
         key, key_date = F.col("object_key"), date_in_key(F.col("object_key"))
         later = self._files.where(key_date.isNotNull() & (key > (by_rows.get("key") or "")))
-        return later.agg(F.max_by(key_date, key)).first()[0] or by_rows.get("date")
+        date = later.agg(F.max_by(key_date, key)).first()[0] or by_rows.get("date")
+        if date is None:
+            logger.warning("No date can be found for %s", self._files.agg(F.max(key)).first()[0])
+        return date
 
 
 def append_delivery(store: Store, cells: DataFrame) -> int:

@@ -3,20 +3,25 @@
 Rows cannot be deduplicated, because repeated sightings are real, and partitions cannot be
 overwritten, because a day lies in many files. So a log marks a file as started before its rows are
 written and as loaded afterwards. If a run stops in between, the next one marks the file as resumed
-and stores only those of its records that the table lacks. Nothing is ever deleted.
+and stores only those of its records that the table lacks. A file's newest entry is its state.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide import filesystem
 from pricetide.operators.joins import lookup_side, text_key_bytes
 from pricetide.schemas import PRICES, TableSpec
 from pricetide.sources.store import Store
+from pricetide.sources.table import Table
 
-STARTED, RESUMED, LOADED = "started", "resumed", "loaded"
+STARTED, RESUMED, LOADED, RETRACTED = "started", "resumed", "loaded", "retracted"
+
+# Every load adds files to the log. From this many on, it is cut to one entry per delivered file.
+COMPACT_AFTER_FILES = 64
 
 LOAD_LOG = TableSpec(
     name="load_log",
@@ -36,13 +41,11 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
         read_rows: Gives the typed sightings of a subset of ``files``, with their lineage columns.
     """
     log, state, run_id = store.derived(LOAD_LOG), F.col("state"), uuid.uuid4().hex
-    log.create()
     store.prices.create()
-    known = log.read().groupBy("object_key").agg(F.bool_or(state == LOADED).alias("is_loaded"))
     claims = log.append(
-        files.join(known, "object_key", "left")
-        .where(~F.col("is_loaded").eqNullSafe(True))
-        .withColumn("state", F.when(F.isnull("is_loaded"), STARTED).otherwise(RESUMED))
+        files.join(_states(log), "object_key", "left")
+        .where(~state.eqNullSafe(LOADED))
+        .withColumn("state", F.when(state.isNull(), STARTED).otherwise(RESUMED))
         .withColumn("run_id", F.lit(run_id))
     )
     if not claims.rows:
@@ -58,6 +61,28 @@ def load_once(store: Store, files: DataFrame, read_rows: Callable[[DataFrame], D
     return added
 
 
+def loaded_files(store: Store) -> DataFrame:
+    """The ``object_key`` of every file whose rows are all in the price table."""
+    return _states(store.derived(LOAD_LOG)).where(F.col("state") == LOADED).select("object_key")
+
+
+def forget(store: Store, keys: Sequence[str]) -> None:
+    """Let later imports take these files again."""
+    known = loaded_files(store).where(F.col("object_key").isin(*keys))
+    entry = {"run_id": F.lit(uuid.uuid4().hex), "state": F.lit(RETRACTED)}
+    store.derived(LOAD_LOG).append(known.withColumns(entry))
+
+
+def _states(log: Table) -> DataFrame:
+    """``object_key`` and ``state`` of each file in the log, which is compacted if that is due."""
+    claims = filesystem.child_names(log.spark, f"{log.create()}/state={STARTED}")
+    if len(claims) >= COMPACT_AFTER_FILES:
+        entries = log.read(lineage=True).groupBy("object_key")
+        newest = entries.agg(F.max_by(F.struct("*"), "log_time").alias("entry"))
+        log.replace(newest.select("entry.*"), keep_stamps=True)
+    return log.read().groupBy("object_key").agg(F.max_by("state", "log_time").alias("state"))
+
+
 def rows_of(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose ``source_file`` is among the files. The range of keys prunes the scan."""
     key = F.col("source_file")

@@ -93,31 +93,33 @@ def run_sql(store: Store, text: str, parameters: Mapping[str, Any] | None = None
     return store.spark.sql(text, args=dict(parameters or {}))
 
 
-def _listing_with_empty_files(delivered: Files) -> DataFrame:
-    return delivered.listing().unionByName(delivered.empty_objects(), allowMissingColumns=True)
-
-
 def list_price_files(bucket: Bucket) -> DataFrame:
     """The price files by key, with size, arrival time and the date in their name."""
-    return files.list_price_files(_listing_with_empty_files(bucket.files(layout.price_files())))
+    return files.list_price_files(bucket.files(layout.price_files()).listing)
 
 
 def delivery_gaps(bucket: Bucket) -> DataFrame:
     """The days for which a feed's price file is missing or came late."""
-    return files.delivery_gaps(_listing_with_empty_files(bucket.files(layout.price_files())))
+    return files.delivery_gaps(bucket.files(layout.price_files()).listing)
 
 
 def audit_bucket(bucket: Bucket) -> DataFrame:
-    """Each object's role, character set and absent columns, and whether it repeats another."""
+    """Each object's role, character set and absent columns, and whether it repeats another.
+
+    Objects of any size and content are read in blocks. Those that an import would take and that
+    span several blocks are also read as records, since their header may do so too.
+    """
     delivered = bucket.files(layout.all_files())
-    objects = delivered.objects().unionByName(delivered.empty_objects(), allowMissingColumns=True)
-    return files.audit_objects(objects)
+    is_large = F.col("size_bytes") > bucket.block_bytes
+    large = Files(bucket, delivered.listing.where(layout.is_imported() & is_large))
+    headers = large.pieces().select("source_file", "header").distinct() if large.exist() else None
+    return files.audit_pieces(delivered.pieces(as_records=False), headers)
 
 
 def ingest_report(bucket: Bucket) -> DataFrame:
     """What an import would make of each price file. Warns of each file that has no date."""
     delivered = bucket.files(layout.price_files())
-    report = files.ingest_report(_listing_with_empty_files(delivered), delivered.cells(PRICE_CELLS))
+    report = files.ingest_report(delivered.listing, delivered.cells(PRICE_CELLS))
     is_undated = F.isnull("file_date")
     report, undated = materialize_counting(report, "ingest-report", is_undated)
     if undated:

@@ -1,50 +1,63 @@
 """Restoring an archived bucket, a table with one row per object, to a folder of files."""
 
+import dataclasses
 import re
 from collections.abc import Iterator
-from functools import cache
-from urllib.parse import quote
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide import filesystem
-from pricetide.session import materialize
 from pricetide.sources.bucket import Bucket
+from pricetide.sources.layout import Keys
+from pricetide.sources.objects import arrow_uri
 
-# A slash makes a folder only between two names; a leading, doubled or final one stays in the name.
-_FOLDER_SLASH = "(?<=[^/])/(?=.)"
+# What a key may hold and a path below the folder may not: the names "." and "..", a leading,
+# doubled or final slash, and a zero byte. They are percent-encoded, in this order.
+_ESCAPES = (
+    ("%", "%25"),
+    (r"(?<![^/])\.(?=\.?(?![^/]))", "%2E"),
+    (r"(?<![^/])/|/(?![\s\S])", "%2F"),
+    (r"\x00", "%00"),
+)
+
+
+class _RestoredBucket(Bucket):
+    def _list(self, keys: Keys) -> DataFrame:
+        # A mere prefix is escaped as the start of a longer key.
+        rest = "" if keys.exact else "x"
+        path = reduce(lambda text, escape: re.sub(*escape, text), _ESCAPES, keys.prefix + rest)
+        paths = dataclasses.replace(keys, prefix=path.removesuffix(rest))
+        key = F.url_decode(F.replace("object_key", F.lit("+"), F.lit("%2B")))
+        return super()._list(paths).withColumn("object_key", key)
+
+    def _locate(self, blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("path", _path_of(F.col("source_file")))
+
+
+def _path_of(key: Column) -> Column:
+    return reduce(lambda text, escape: F.regexp_replace(text, *escape), _ESCAPES, key)
 
 
 def restore_bucket(objects: DataFrame, folder: str) -> Bucket:
     """Write each object (``object_key``, ``content``) as a file below ``folder``, on executors.
 
-    Keys are percent-encoded so that every one of them is a legal, visible name inside the folder.
     A retried task writes the same bytes to the same names.
     """
-    spark = objects.sparkSession
-    uri = filesystem.to_uri(spark, folder).replace("s3a://", "s3://", 1)
-
-    def file_name(part: str) -> str:
-        name = quote(part, safe="")
-        return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith(("_", ".")) else name
-
-    def relative_path(key: str) -> str:
-        return "/".join(map(file_name, re.split(_FOLDER_SLASH, key)))
+    uri = arrow_uri(objects.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         make_folder = cache(system.create_dir)
         for batch in batches:
-            for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-                path = f"{root}/{relative_path(key)}"
-                make_folder(path.rpartition("/")[0])
-                with system.open_output_stream(path, compression=None) as stream:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                make_folder(f"{root}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.drop_columns("content")
 
-    sized = objects.select("object_key", F.octet_length("content").alias("size_bytes"), "content")
-    written = sized.mapInArrow(write_files, sized.drop("content").schema)
-    return Bucket(spark, folder, escaped_names=True, inventory=materialize(written, "inventory"))
+    files = objects.select(_path_of(F.col("object_key")).alias("path"), "content")
+    files.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    return _RestoredBucket(objects.sparkSession, folder)

@@ -1,163 +1,100 @@
-"""The bucket that suppliers deliver to: a folder on any file system that Spark can read."""
+"""The bucket that suppliers deliver to: a folder that every executor can read."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import filesystem
-from pricetide.operators.joins import lookup_side, text_key_bytes
-from pricetide.session import listing_in_one_wave, task_slots
-from pricetide.sources import csv_cells
-from pricetide.sources.feed import stream_options
+from pricetide.session import materialize, task_slots
+from pricetide.sources import csv_cells, objects
 from pricetide.sources.layout import Keys
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+# Opening a file counts as this many bytes. A task is worth starting for 1 MB and gets at most 64.
+_OPENING_BYTES = 2**14
+_LEAST_TASK_BYTES = 2**20
+_MOST_TASK_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class Bucket:
     """A folder of delivered files, each known by its ``object_key``, the path below the folder.
 
-    A file must appear whole and then stay unchanged. Like every Spark file source, the bucket
-    passes over names that start with ``_`` or ``.``, which by convention are uploads in progress.
+    Every file counts, whatever its name. It must appear whole and then stay unchanged.
 
     Attributes:
-        escaped_names: Whether file names are percent-encoded keys, as in a restored archive.
-        inventory: The ``object_key`` and ``size_bytes`` of all files, if such a table is kept.
-        whole_file_bytes: Files up to this size are read by one task, larger ones by many.
-        block_lines: How many lines of a large file travel together.
+        block_bytes: A larger file is shared among tasks in blocks of about this size. That never
+            changes what is read from it.
     """
 
     spark: SparkSession
     folder: str
-    escaped_names: bool = False
-    inventory: DataFrame | None = None
-    whole_file_bytes: int = 16 * 2**20
-    block_lines: int = 4096
+    block_bytes: int = 16 * 2**20
 
     def files(self, keys: Keys) -> "Files":
-        """The files that have these keys now."""
+        """The files that have these keys now; none of them is opened."""
         if not filesystem.exists(self.spark, self.folder):
             raise FileNotFoundError(f"there is no bucket in {self.folder}")
-        return Files(self, keys)
-
-    def arrivals(self, keys: Keys, files_per_batch: int | None = None) -> DataFrame:
-        """A listing as a stream that shows each file once, however old it is when it arrives."""
-        scan = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_BINARY_FILE_SCHEMA)
-            .options(**stream_options(files_per_batch), recursiveFileLookup=True)
-            .load(filesystem.literal_path(self.folder))
-        )
-        return self.describe(scan).where(keys.condition).coalesce(task_slots(self.spark))
-
-    def key_of(self, uri: Column) -> Column:
-        """The ``object_key`` of a file that Spark names by its URI."""
-        root = urlsplit(filesystem.to_uri(self.spark, self.folder)).path.rstrip("/")
-        path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
-        key = _percent_decode(F.substr(path, F.lit(len(root) + 2)))
-        return (_percent_decode(key) if self.escaped_names else key).alias("object_key")
-
-    def describe(self, scan: DataFrame, *more: Column | str) -> DataFrame:
-        """For each row of a scan, the key, size and arrival time of the file that it is from."""
-        return scan.select(
-            self.key_of(F.col("_metadata.file_path")),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("last_modified"),
-            *more,
-        )
+        return Files(self, materialize(self._list(keys).where(keys.condition), "listing"))
 
+    def read(self, blocks: DataFrame, boundary: bytes) -> DataFrame:
+        """The ``content`` of each ``source_file`` and ``block``; see `objects.read_blocks`."""
+        return objects.read_blocks(self._locate(blocks), self.folder, self.block_bytes, boundary)
 
-class Files:
-    """Some files of a bucket, listed once. Empty ones show only in `empty_objects`."""
+    def _list(self, keys: Keys) -> DataFrame:
+        found = objects.list_files(self.spark, self.folder, keys.prefix, keys.exact)
+        return found.withColumnRenamed("path", "object_key")
 
-    def __init__(self, bucket: Bucket, keys: Keys):
-        self._spark = bucket.spark
-        self._bucket = bucket
-        self._keys = keys
-        self._objects = self._scan(self._spark.read.format("binaryFile"), "content")
+    def _locate(self, blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("path", F.col("source_file"))
 
-    def exist(self) -> bool:
-        return not (self.listing().isEmpty() and self.empty_objects().isEmpty())
 
-    def listing(self) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``last_modified``; opens none of the files."""
-        return self._objects.drop("content").coalesce(task_slots(self._spark))
+@dataclass(frozen=True)
+class Files:
+    """Some files of a bucket. No other file is ever opened for them.
+
+    Attributes:
+        listing: ``object_key``, ``size_bytes`` and ``last_modified`` of each.
+    """
 
-    def objects(self) -> DataFrame:
-        """The listing with each file's ``content``. A filter on the rest prunes unopened files."""
-        return self._objects
+    bucket: Bucket
+    listing: DataFrame
 
-    def empty_objects(self) -> DataFrame:
-        """``object_key``, ``size_bytes`` and ``content`` of the files that hold no byte.
+    def exist(self) -> bool:
+        return not self.listing.isEmpty()
 
-        Scans skip them, so without an inventory their names come from Spark's index of the folder.
-        """
-        if self._bucket.inventory is not None:
-            empty = self._bucket.inventory.where(F.col("size_bytes") == 0)
-        else:
-            paths = pa.table({"path": pa.array(self._objects.inputFiles(), pa.string())})
-            indexed = self._spark.createDataFrame(paths).select(self._bucket.key_of(F.col("path")))
-            empty = indexed.join(self.listing(), "object_key", "left_anti")
-        return empty.where(self._keys.condition).select(
-            "object_key", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").alias("content")
-        )
+    def cells(self, columns: Sequence[str]) -> DataFrame:
+        """The text cells of the files; see `csv_cells.read_cells`."""
+        return csv_cells.read_cells(self.pieces(), columns)
 
-    def cells(self, columns: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        """The text cells of the files, or only of those ``among`` a part of their listing.
+    def pieces(self, as_records: bool = True) -> DataFrame:
+        """The bytes of the files as the pieces of `csv_cells`.
 
-        That part stays distributed. Its range of arrival times is pushed into the scan, so that
-        loading tonight's files does not open those of earlier nights.
+        Without ``as_records`` a large file is cut between any two characters, as suits one that
+        need not be CSV.
         """
-        in_range, wanted = (F.lit(True), None) if among is None else _range_and_keys(among)
-
-        def chosen(rows: DataFrame) -> DataFrame:
-            rows = rows if wanted is None else rows.join(wanted, "object_key", "left_semi")
-            return rows.withColumnRenamed("object_key", "source_file")
-
-        is_large = F.col("size_bytes") > self._bucket.whole_file_bytes
-        small_files = self._objects.where(in_range & ~is_large).select("object_key", "content")
-        pieces = csv_cells.pieces_of_files(chosen(small_files))
-        if not self.listing().where(in_range & is_large).isEmpty():
-            blocks = chosen(self._blocks(in_range & is_large))
-            pieces = pieces.unionByName(csv_cells.pieces_of_blocks(blocks))
-        return csv_cells.read_cells(pieces, columns)
-
-    def _blocks(self, selector: Column) -> DataFrame:
-        """Files as ordered blocks of raw lines. The text source splits files of any size."""
-        lines = self._scan(
-            self._spark.read.format("text").option("lineSep", "\n"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
+        size, block_bytes = F.col("size_bytes"), self.bucket.block_bytes
+        is_large, cost = size > block_bytes, size + _OPENING_BYTES
+        small_bytes, large_bytes = self.listing.agg(
+            F.sum(F.when(~is_large, cost)), F.sum(F.when(is_large, cost))
+        ).first()
+        boundary = objects.LINE_END if as_records else objects.CHARACTER_END
+        small = self._read(self.listing.where(~is_large), small_bytes or 0, boundary)
+        pieces = csv_cells.pieces_of_files(small.drop("block"))
+        if large_bytes:
+            blocks = self._read(self.listing.where(is_large), large_bytes, boundary)
+            pieces = pieces.unionByName(csv_cells.pieces_of_blocks(blocks, as_records))
+        return pieces
+
+    def _read(self, files: DataFrame, total_bytes: int, boundary: bytes) -> DataFrame:
+        """Deal the names of the blocks to tasks, which then fetch them."""
+        worthwhile = min(task_slots(self.bucket.spark), total_bytes // _LEAST_TASK_BYTES + 1)
+        tasks = max(worthwhile, math.ceil(total_bytes / _MOST_TASK_BYTES))
+        last = F.expr(f"greatest(size_bytes - 1, 0) DIV {self.bucket.block_bytes:d}")
+        blocks = files.select(
+            F.col("object_key").alias("source_file"),
+            F.explode(F.sequence(F.lit(0), last)).alias("block"),
         )
-        block = F.struct("split", F.expr(f"place DIV {self._bucket.block_lines:d}").alias("part"))
-        return (
-            lines.where(selector)
-            .withColumn("place", F.monotonically_increasing_id())
-            .groupBy("object_key", block.alias("block"))
-            .agg(F.expr("listagg(line) WITHIN GROUP (ORDER BY place)").alias("content"))
-        )
-
-    def _scan(self, reader: DataFrameReader, *more: Column | str) -> DataFrame:
-        found = filesystem.matching_paths(self._spark, self._bucket.folder, self._keys.glob)
-        paths = [filesystem.literal_path(path) for path in found]
-        with listing_in_one_wave(self._spark):
-            scan = reader.option("recursiveFileLookup", True).load(paths)
-        return self._bucket.describe(scan, *more).where(self._keys.condition)
-
-
-def _range_and_keys(listing: DataFrame) -> tuple[Column, DataFrame]:
-    """A filter on the range of a listing's arrival times, and its keys ready for joining."""
-    arrival, key_bytes = F.unix_micros("last_modified"), text_key_bytes("object_key")
-    earliest, latest, size = listing.agg(F.min(arrival), F.max(arrival), key_bytes).first()
-    keys = lookup_side(listing.select("object_key"), size)
-    return arrival.between(F.lit(earliest), F.lit(latest)), keys
+        return self.bucket.read(blocks.repartition(tasks, "source_file", "block"), boundary)

@@ -5,8 +5,8 @@ file whose cells hold line breaks. Here the character set and header are data in
 of files is a single plan, and a large file is shared among many tasks.
 
 Both ways in produce *pieces*, runs of whole records that can be read on their own: ``source_file``,
-``content``, the file's ``charset`` and ``header``, and ``records_before``, the number of records
-in the file's earlier pieces.
+``piece``, which orders them, ``content``, the file's ``charset`` and ``header``, and
+``records_before``, the number of records in the file's earlier pieces.
 """
 
 from collections.abc import Sequence
@@ -15,40 +15,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions import delimited
+from pricetide.session import materialize
 from pricetide.sources import charsets
 
-_PIECE_COLUMNS = ("source_file", "content", "charset", "header", "records_before")
+_PIECE_COLUMNS = ("source_file", "piece", "content", "charset", "header", "records_before")
 
 
 def _header_bytes(content: Column) -> Column:
     return charsets.as_bytes(delimited.first_record(charsets.as_byte_text(content)))
 
 
+def _without_mark(is_first: Column) -> Column:
+    """``content`` less the byte-order mark, which only a file of valid UTF-8 can have."""
+    is_marked = is_first & (F.col("charset") == charsets.UTF8_WITH_MARK)
+    return F.when(is_marked, charsets.after_mark(F.col("content"))).otherwise(F.col("content"))
+
+
 def pieces_of_files(files: DataFrame) -> DataFrame:
-    """Make one piece of each whole file, by adding columns to its row. Needs no shuffle."""
-    content = F.col("content")
-    is_marked = F.col("charset") == charsets.UTF8_WITH_MARK
+    """Make one piece of each whole file (``source_file``, ``content``). Needs no shuffle."""
+    zero = F.lit(0).cast("bigint")
     return (
         charsets.with_validity(files)
-        .select(*files.columns, charsets.charset_name().alias("charset"))
-        .withColumn("content", F.when(is_marked, charsets.after_mark(content)).otherwise(content))
-        .withColumns({"header": _header_bytes(content), "records_before": F.lit(0).cast("bigint")})
+        .withColumn("charset", charsets.charset_name())
+        .withColumns({"content": _without_mark(F.lit(True)), "piece": zero, "records_before": zero})
+        .withColumn("header", _header_bytes(F.col("content")))
+        .select(*_PIECE_COLUMNS)
     )
 
 
-def pieces_of_blocks(blocks: DataFrame) -> DataFrame:
-    """Make pieces of files that come as blocks of whole lines, without a byte-order mark.
+def pieces_of_blocks(blocks: DataFrame, as_records: bool = True) -> DataFrame:
+    """Make pieces of files that come as ``source_file``, ``content`` and ``block``, from 0.
 
-    ``blocks`` has ``source_file``, ``content`` and ``block``, which orders a file's blocks. Only
-    one short row per block passes through the per-file windows, never the content.
+    Blocks of whole lines are joined where a quoted cell spans them; without ``as_records`` every
+    block is a piece. Only one short row per block passes through the per-file windows.
     """
-    pieces = (
-        blocks.join(_assign_pieces(blocks).hint("shuffle_hash"), ["source_file", "block"])
-        .groupBy("source_file", "piece")
-        .agg(F.expr("listagg(content) WITHIN GROUP (ORDER BY block)").alias("content"))
+    is_first, whole_file = F.col("block") == 0, Window.partitionBy("source_file")
+    file_charsets = (
+        charsets.with_validity(blocks)
+        .select(
+            "source_file",
+            "block",
+            F.bool_or(is_first & F.col("has_mark")).over(whole_file).alias("has_mark"),
+            F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
+            F.bool_and("is_gb18030").over(whole_file).alias("is_gb18030"),
+        )
+        .select("source_file", "block", charsets.charset_name().alias("charset"))
+    )
+    blocks = materialize(
+        blocks.join(file_charsets.hint("shuffle_hash"), ["source_file", "block"]).withColumn(
+            "content", _without_mark(is_first)
+        ),
+        "blocks",
     )
+    pieces = blocks.withColumnRenamed("block", "piece")
+    if as_records:
+        pieces = (
+            blocks.join(_assign_pieces(blocks).hint("shuffle_hash"), ["source_file", "block"])
+            .groupBy("source_file", "piece", "charset")
+            .agg(F.expr("listagg(content) WITHIN GROUP (ORDER BY block)").alias("content"))
+        )
     facts = _file_facts(pieces).hint("shuffle_hash")
-    return pieces.join(facts, ["source_file", "piece"]).select(*_PIECE_COLUMNS)
+    return pieces.join(facts, ["source_file", "piece", "charset"]).select(*_PIECE_COLUMNS)
 
 
 def _assign_pieces(blocks: DataFrame) -> DataFrame:
@@ -81,11 +108,10 @@ def _assign_pieces(blocks: DataFrame) -> DataFrame:
 def _file_facts(pieces: DataFrame) -> DataFrame:
     """What each piece must know of the rest of its file."""
     content = F.col("content")
-    own = charsets.with_validity(pieces).select(
+    own = pieces.select(
         "source_file",
         "piece",
-        "is_utf8",
-        "is_gb18030",
+        "charset",
         F.size(delimited.split_records(charsets.as_byte_text(content))).alias("records"),
         _header_bytes(content).alias("first_record"),
     )
@@ -95,12 +121,10 @@ def _file_facts(pieces: DataFrame) -> DataFrame:
     return own.select(
         "source_file",
         "piece",
-        F.lit(False).alias("has_mark"),
-        F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
-        F.bool_and("is_gb18030").over(whole_file).alias("is_gb18030"),
+        "charset",
         F.first(first_record, ignorenulls=True).over(whole_file).alias("header"),
         (F.sum("records").over(so_far) - F.col("records")).alias("records_before"),
-    ).withColumn("charset", charsets.charset_name())
+    )
 
 
 def read_cells(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import filesystem, schemas
 from pricetide.session import work_folder
-from pricetide.sources import layout
 from pricetide.sources.archive import restore_bucket
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
@@ -65,10 +64,9 @@ class Dataset:
         }
         return Store.transient(self.spark, mounted)
 
-    def new_bucket(self, keys: layout.Keys | None = None) -> Bucket:
-        """A transient bucket restored from the archive: all objects, or those with some keys."""
-        objects = self.objects if keys is None else self.objects.where(keys.condition)
-        return restore_bucket(objects, work_folder(self.spark, "bucket"))
+    def new_bucket(self) -> Bucket:
+        """A transient bucket with all objects of the archive."""
+        return restore_bucket(self.objects, work_folder(self.spark, "bucket"))
 
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         path = filesystem.literal_path(f"{self.folder}/{name}.parquet")

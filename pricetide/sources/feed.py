@@ -14,7 +14,7 @@ from pricetide.session import work_folder
 _MAX_ROWS_PER_FILE = 500_000
 
 
-def stream_options(files_per_batch: int | None) -> dict[str, str]:
+def _stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options for a file stream that skips no file; by default it would skip week-old ones."""
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
@@ -32,7 +32,7 @@ class Feed:
     def stream(self) -> DataFrame:
         """The rows of all files, each with the path of the file it came in as ``arrived_in``."""
         reader = self.spark.readStream.schema(self.schema)
-        rows = reader.options(**stream_options(self.files_per_batch)).parquet(
+        rows = reader.options(**_stream_options(self.files_per_batch)).parquet(
             filesystem.literal_path(self.folder)
         )
         return rows.withColumn("arrived_in", F.col("_metadata.file_path"))

@@ -18,12 +18,14 @@ class Keys:
     """Some of a bucket's keys.
 
     Attributes:
-        glob: The top-level entries among which they lie; the rest of the bucket is never listed.
+        prefix: What they all start with; other folders of the bucket are never listed.
         condition: The exact test on ``object_key``.
+        exact: Whether the prefix is the only key.
     """
 
-    glob: str
+    prefix: str
     condition: Column
+    exact: bool = False
 
 
 def _is_feed_of(stem: str) -> Column:
@@ -36,21 +38,34 @@ def all_files() -> Keys:
     return Keys("", F.lit(True))
 
 
+def one_file(key: str) -> Keys:
+    """A key taken literally, never as a pattern or a way out of the bucket."""
+    if not key or ".." in key.split("/"):
+        raise ValueError(f"{key!r} is not the key of a file in the bucket")
+    return Keys(key, F.col("object_key") == key, exact=True)
+
+
 def category_file() -> Keys:
-    return Keys(CATEGORY_FILE, F.col("object_key") == CATEGORY_FILE)
+    return one_file(CATEGORY_FILE)
 
 
 def product_files() -> Keys:
     is_top_level = ~F.col("object_key").contains("/")
-    return Keys(f"{PRODUCT_STEM}*.csv", _is_feed_of(PRODUCT_STEM) & is_top_level)
+    return Keys(PRODUCT_STEM, _is_feed_of(PRODUCT_STEM) & is_top_level)
 
 
 def price_files(day: dt.date | None = None) -> Keys:
     """All price files, at any depth, or only those delivered for one day."""
     if day is not None:
-        return Keys(PRICE_FOLDER, _is_feed_of(f"{PRICE_FOLDER}/{PRICE_STEM}{day:%Y%m%d}"))
+        stem = f"{PRICE_FOLDER}/{PRICE_STEM}{day:%Y%m%d}"
+        return Keys(stem, _is_feed_of(stem))
     key = F.col("object_key")
-    return Keys(PRICE_FOLDER, key.startswith(f"{PRICE_FOLDER}/") & key.endswith(".csv"))
+    return Keys(f"{PRICE_FOLDER}/", key.startswith(f"{PRICE_FOLDER}/") & key.endswith(".csv"))
+
+
+def is_imported() -> Column:
+    """Whether one of the three imports takes an ``object_key``."""
+    return category_file().condition | product_files().condition | price_files().condition
 
 
 def daily_feed() -> Column:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,8 @@ from pricetide.session import listing_in_one_wave, task_slots
 
 _EDITION_PREFIX = "edition-"
 _SCHEMA_FILE = "_schema.ddl"
+_PENDING_REWRITE = "pending-rewrite"
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,7 @@ class Table:
         """The folder of the current edition, or None if none has been written."""
         for number in sorted(self._edition_numbers(), reverse=True):
             if filesystem.exists(self.spark, f"{self._edition(number)}/{_SCHEMA_FILE}"):
+                self._finish_rewrite(self._edition(number))
                 return self._edition(number)
         return None
 
@@ -77,11 +81,14 @@ class Table:
             return rows
         return rows.where(F.col(self.spec.partition_by).isin(*partitions))
 
+    def partition_names(self) -> list[str]:
+        """The values by which the written rows are divided, told from the names of folders."""
+        location = self.location()
+        return self._names_after(f"{self.spec.partition_by}=", location) if location else []
+
     def days(self) -> list[dt.date]:
-        """In order, the days by which the table is divided, told from the names of its folders."""
-        days = set()
-        if location := self.location():
-            days.update(map(as_date, self._names_after(f"{self.spec.partition_by}=", location)))
+        """In order, the days by which the table is divided."""
+        days = set(map(as_date, self.partition_names()))
         if self._mounted is not None:
             mounted_days = self._mounted.select(self.spec.partition_by).distinct()
             days.update(day for (day,) in mounted_days.collect())
@@ -123,6 +130,44 @@ class Table:
             no_rows.write.mode("overwrite").parquet(folder)
         return outcome
 
+    def rewrite_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
+        """Exchange partitions for rows made from them, which are stored exactly as they come.
+
+        The rows are written aside, and one rename then decides for them. If the job stops after
+        it, the next use of the table finishes the exchange. Like an old edition, the former files
+        are kept, in a ``superseded-*`` folder.
+        """
+        self._refuse_if_mounted()
+        location, staged = self.create(), f"{self.folder}/staged-{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.spec.partition_by).parquet(staged)
+        for value in partitions:
+            filesystem.make_folder(self.spark, f"{staged}/{self.spec.partition_by}={value}")
+        filesystem.rename(self.spark, staged, f"{self.folder}/{_PENDING_REWRITE}")
+        self._finish_rewrite(location)
+
+    def file_counts(self) -> DataFrame:
+        """For each written partition, its data ``files`` and their ``size_bytes``."""
+        column = self.spec.partition_by
+        schema = f"{_BINARY_FILE_COLUMNS}, {column} {self.spec.columns[column]}"
+        reader = self.spark.read.format("binaryFile").schema(schema)
+        with listing_in_one_wave(self.spark):
+            files = reader.load(filesystem.literal_path(self.create()))
+        return (
+            files.coalesce(task_slots(self.spark))
+            .groupBy(column)
+            .agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
+        )
+
+    def _finish_rewrite(self, location: str) -> None:
+        spark, pending = self.spark, f"{self.folder}/{_PENDING_REWRITE}"
+        if filesystem.exists(spark, pending):
+            for name in filesystem.child_names(spark, pending):
+                if name.startswith(f"{self.spec.partition_by}="):
+                    if filesystem.exists(spark, f"{location}/{name}"):
+                        filesystem.rename(spark, f"{location}/{name}", f"{pending}/former-{name}")
+                    filesystem.rename(spark, f"{pending}/{name}", f"{location}/{name}")
+            filesystem.rename(spark, pending, f"{self.folder}/superseded-{uuid.uuid4().hex}")
+
     def _names_after(self, prefix: str, folder: str) -> list[str]:
         names = filesystem.child_names(self.spark, folder)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

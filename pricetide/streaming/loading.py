@@ -8,31 +8,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetide import filesystem
 from pricetide.functions.dates import to_date
 from pricetide.parameters import Day, as_date
 from pricetide.plans import computation, imports
+from pricetide.session import materialize
 from pricetide.sources import layout
-from pricetide.sources.bucket import Bucket
+from pricetide.sources.bucket import Bucket, Files
 from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
 from pricetide.streaming import runner
 
+_ARRIVALS = "object_key string, size_bytes bigint, last_modified timestamp"
+
 
 def start_price_import(
     bucket: Bucket, store: Store, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Load each price file that arrives in the bucket, whatever its character set and header.
+    """Load each price file that arrives in the bucket, whatever its name, charset and header.
 
-    The stream carries only the names of files, so large ones are still read by many tasks.
+    New files are noted in a feed of arrivals, which is what the stream reads. A batch opens only
+    its own files, and large ones are still read by many tasks.
     """
-    keys = layout.price_files()
 
     def load(arrived: DataFrame, _batch_id: int) -> None:
-        imports.import_price_files(bucket.files(keys), arrived, store)
+        imports.import_price_files(Files(bucket, arrived), store)
+
+    def work_off() -> StreamingQuery:
+        folder = store.checkpoint_folder("price_arrivals")
+        arrivals = _note_arrivals(bucket, f"{folder}/feed", files_per_batch).stream()
+        return runner.start(arrivals.writeStream.foreachBatch(load), store, "price_arrivals", None)
 
     store.prices.create()
-    writer = bucket.arrivals(keys, files_per_batch).writeStream.foreachBatch(load)
-    return runner.start(writer, store, "price_import", every)
+    if every is None:
+        return work_off()
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    watcher = ticks.writeStream.foreachBatch(lambda _tick, _id: work_off().awaitTermination())
+    return runner.start(watcher, store, "bucket_watch", every)
+
+
+def _note_arrivals(bucket: Bucket, folder: str, files_per_batch: int | None) -> Feed:
+    """Add the price files that the feed does not name yet; each file of the feed is one batch."""
+    spark, new = bucket.spark, bucket.files(layout.price_files()).listing
+    if filesystem.exists(spark, folder):
+        noted = spark.read.schema(_ARRIVALS).parquet(filesystem.literal_path(folder))
+        new = materialize(new.join(noted, "object_key", "left_anti"), "arrivals")
+    if not (filesystem.exists(spark, folder) and new.isEmpty()):
+        new.write.mode("append").option("maxRecordsPerFile", files_per_batch or 0).parquet(folder)
+    return Feed(spark, folder, _ARRIVALS, 1 if files_per_batch else None)
 
 
 def start_index_refresh(
