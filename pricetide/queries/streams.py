@@ -9,11 +9,10 @@ from pricetide.queries import definitions as sql
 from pricetide.queries.cleaning import CLEAN_PRICES_SQL, PRICES_WITH_DELIVERY_SQL
 from pricetide.queries.common import BASE_DATE, loaded_prices, result_rows
 from pricetide.queries.indices import DAILY_PRICES_SQL
-from pricetide.session import listing_in_one_wave
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.feed import Feed, replay
 from pricetide.sources.store import Store
-from pricetide.streaming import alerts, loading, summaries
+from pricetide.streaming import alerts, loading, summaries, upserts
 
 BATCHES = 3
 
@@ -26,8 +25,7 @@ def stream_import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the bucket's objects have arrived as a stream."""
     dataset, store = Dataset(spark, data_dir), Store.transient(spark)
     files_per_batch = math.ceil(dataset.objects.count() / BATCHES)
-    with listing_in_one_wave(spark):
-        loading.start_price_import(dataset.new_bucket(), store, files_per_batch).awaitTermination()
+    loading.start_price_import(dataset.new_bucket(), store, files_per_batch).awaitTermination()
     return loaded_prices(store)
 
 
@@ -61,7 +59,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current price, maintained by upserts from the stream of sightings."""
     store = Store.transient(spark)
     summaries.start_latest_prices(_sightings(spark, data_dir), store).awaitTermination()
-    return store.derived(summaries.LATEST_PRICES).read().drop("shard")
+    return upserts.read_current(store, summaries.LATEST_PRICES)
 
 
 STREAM_LATEST_PRICES_SQL = f"""
@@ -75,7 +73,7 @@ def stream_availability_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each product is on sale, maintained from the stream of sightings."""
     store = Store.transient(spark)
     summaries.start_availability_spells(_sightings(spark, data_dir), store).awaitTermination()
-    return store.derived(summaries.AVAILABILITY_SPELLS).read().drop("days", "shard")
+    return upserts.read_current(store, summaries.AVAILABILITY_SPELLS).drop("day_bits")
 
 
 STREAM_AVAILABILITY_SPELLS_SQL = f"""

@@ -1,8 +1,8 @@
 """Tables that summarise the stream of sightings and are current after every batch.
 
 No sighting is too late, so a watermark could never drop any state. The streams therefore keep none:
-the stored table is the state, and a batch rewrites only the partitions that it touches. Every merge
-is independent of order and batch boundaries.
+the stored table is the state, and a batch writes only the days or products that it touches. Every
+merge is independent of order and batch boundaries.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,22 @@ from pricetide.schemas import TableSpec
 from pricetide.sources.feed import Feed
 from pricetide.sources.store import Store
 from pricetide.streaming.runner import start_merging
+from pricetide.streaming.upserts import start_upserting
 
 MAX_DAYS_BETWEEN_SALES = 3
 
-# Part of the stored layout: changing it needs the tables rebuilt. A shard may hold many files.
-_PRODUCT_SHARDS = 16
+# Bit n of ``day_bits``, 64 to a word, is set if the product was on sale n days into its spell.
+_DAYS_AS_BITS = """transform(
+    sequence(0, datediff(element_at(days, -1), days[0]) DIV 64),
+    word -> aggregate(
+        filter(days, day -> datediff(day, days[0]) DIV 64 = word),
+        0L,
+        (bits, day) -> bits | shiftleft(1L, datediff(day, days[0]) % 64)
+    )
+)"""
+_BITS_AS_DAYS = """filter(
+    sequence(start_date, end_date), (day, n) -> getbit(day_bits[n DIV 64], n % 64) = 1
+)"""
 
 DAILY_PRICES = TableSpec(
     name="daily_price",
@@ -42,9 +53,9 @@ LATEST_PRICES = TableSpec(
         "price": "double",
         "change_date": "date",
         "load_time": "timestamp_ntz",
-        "shard": "int",
+        "batch": "bigint",
     },
-    partition_by="shard",
+    partition_by="batch",
     sort_by=("product_id",),
 )
 
@@ -55,10 +66,10 @@ AVAILABILITY_SPELLS = TableSpec(
         "start_date": "date",
         "end_date": "date",
         "sale_days": "bigint",
-        "days": "array<date>",
-        "shard": "int",
+        "day_bits": "array<bigint>",
+        "batch": "bigint",
     },
-    partition_by="shard",
+    partition_by="batch",
     sort_by=("product_id", "start_date"),
 )
 
@@ -78,10 +89,6 @@ LOAD_WINDOWS = TableSpec(
 )
 
 
-def _shard() -> Column:
-    return F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_SHARDS)).cast("int").alias("shard")
-
-
 def start_daily_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
     """Maintain the table of each product's geometric mean price per day and category.
 
@@ -107,7 +114,10 @@ def start_daily_prices(sightings: Feed, store: Store, every: str | None = None)
 
 
 def start_latest_prices(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:
-    """Maintain the table of each product's newest usable price, by day and then load time."""
+    """Maintain the table of each product's newest usable price, by day and then load time.
+
+    Read the table with `upserts.read_current`.
+    """
     ranking = ("change_date", "load_time", "price", "category_id")
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -115,11 +125,11 @@ def start_latest_prices(sightings: Feed, store: Store, every: str | None = None)
             stored.unionByName(batch)
             .groupBy("product_id")
             .agg(F.max(F.struct(*ranking)).alias("newest"))
-            .select("product_id", "newest.*", _shard())
+            .select("product_id", "newest.*")
         )
 
-    offers = usable_prices(sightings.stream()).select("product_id", *ranking, _shard())
-    return start_merging(offers, store, LATEST_PRICES, merge, every)
+    offers = usable_prices(sightings.stream()).select("product_id", *ranking)
+    return start_upserting(offers, store, LATEST_PRICES, merge, every)
 
 
 def _split_at_gaps(days: Column) -> Column:
@@ -146,7 +156,8 @@ def _merge_spells(stored: DataFrame, batch: DataFrame) -> DataFrame:
     settled = F.filter("spells", lambda days: ~is_in_reach(days))
     spells = F.concat(settled, _split_at_gaps(F.col("open_days")))
     return (
-        stored.unionByName(batch, allowMissingColumns=True)
+        stored.select("product_id", F.expr(_BITS_AS_DAYS).alias("days"))
+        .unionByName(batch, allowMissingColumns=True)
         .groupBy("product_id")
         .agg(
             F.collect_list("days").alias("spells"),
@@ -160,7 +171,7 @@ def _merge_spells(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.element_at("days", 1).alias("start_date"),
             F.element_at("days", -1).alias("end_date"),
             F.size("days").cast("bigint").alias("sale_days"),
-            _shard(),
+            F.expr(_DAYS_AS_BITS).alias("day_bits"),
         )
     )
 
@@ -170,11 +181,11 @@ def start_availability_spells(
 ) -> StreamingQuery:
     """Maintain the table of the spells in which each product is on sale.
 
-    A late sighting may extend a spell or join two. A spell keeps its ``days``, so that a day seen
-    again is not counted again; a product has no more of them than the calendar.
+    A late sighting may extend a spell or join two. A spell keeps one bit for each of its days, so
+    that a day seen again is not counted again. Read the table with `upserts.read_current`.
     """
-    days_on_sale = usable_prices(sightings.stream()).select("product_id", "change_date", _shard())
-    return start_merging(days_on_sale, store, AVAILABILITY_SPELLS, _merge_spells, every)
+    days_on_sale = usable_prices(sightings.stream()).select("product_id", "change_date")
+    return start_upserting(days_on_sale, store, AVAILABILITY_SPELLS, _merge_spells, every)
 
 
 def start_load_monitor(sightings: Feed, store: Store, every: str | None = None) -> StreamingQuery:

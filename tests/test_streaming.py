@@ -11,7 +11,7 @@ import pytest
 from pricetide.plans import computation, imports
 from pricetide.schemas import PRICES, RAW_PRICE_COLUMNS, RESULTS, to_ddl
 from pricetide.sources.feed import Feed, replay
-from pricetide.streaming import alerts, loading, summaries
+from pricetide.streaming import alerts, loading, summaries, upserts
 from tests.support.failures import stopping_at
 from tests.support.rows import assert_same_rows
 from tests.support.tables import (
@@ -51,6 +51,11 @@ def deliveries(spark, tmp_path) -> Supplier:
     return Supplier(spark, tmp_path / "deliveries", RAW_PRICE_COLUMNS)
 
 
+def summary(store, spec):
+    is_upserted = spec.partition_by == "batch"
+    return upserts.read_current(store, spec) if is_upserted else store.derived(spec).read()
+
+
 def loaded_at(on: int) -> dt.datetime:
     return sighting(1, 1, on)[-1]
 
@@ -91,20 +96,51 @@ def test_a_summary_survives_a_stop_during_a_late_batch(
 ):
     sightings.send(sighting(1, 2), sighting(1, 2), sighting(1, 5, on=6))
     start(sightings.feed, store).awaitTermination()
-    assert not store.derived(spec).read().isEmpty()
+    assert not summary(store, spec).isEmpty()
 
     sightings.send(sighting(1, 16), sighting(1, 7, on=3), sighting(1, None, on=9))
     with stopping_at(spec, "replace_partitions", lambda rows: rows.limit(rows_published)):
         start(sightings.feed, store).awaitTermination()
     start(sightings.feed, store).awaitTermination()
-    assert_same_rows(store.derived(spec).read().select(columns), expected)
+    assert_same_rows(summary(store, spec).select(columns), expected)
 
 
 def test_a_batch_without_usable_prices_changes_nothing(store, sightings):
     for price in (2, None):
         sightings.send(sighting(1, price))
         summaries.start_latest_prices(sightings.feed, store).awaitTermination()
-    assert_same_rows(store.derived(summaries.LATEST_PRICES).read().select("price"), [(2.0,)])
+    assert_same_rows(summary(store, summaries.LATEST_PRICES).select("price"), [(2.0,)])
+
+
+@pytest.mark.parametrize(
+    ("start", "spec"),
+    [
+        (summaries.start_latest_prices, summaries.LATEST_PRICES),
+        (summaries.start_availability_spells, summaries.AVAILABILITY_SPELLS),
+    ],
+    ids=["latest prices", "availability"],
+)
+def test_one_new_sighting_writes_one_row(store, sightings, start, spec):
+    sightings.send(*(sighting(product, 2) for product in range(500)))
+    start(sightings.feed, store).awaitTermination()
+    before = set(Path(store.root).rglob("*.parquet"))
+
+    sightings.send(sighting(7, 3, on=1))
+    start(sightings.feed, store).awaitTermination()
+    after = set(Path(store.root).rglob("*.parquet"))
+    assert before < after
+    assert [pq.read_metadata(file).num_rows for file in after - before] == [1]
+    assert summary(store, spec).count() == 500
+
+
+def test_long_spells_keep_their_days_through_compaction(store, sightings, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER_BATCHES", 2)
+    for days in (range(0, 140, 3), [63, 64], [64, 128, 141]):
+        sightings.send(*(sighting(1, 2, on) for on in days))
+        summaries.start_availability_spells(sightings.feed, store).awaitTermination()
+    spells = summary(store, summaries.AVAILABILITY_SPELLS).drop("day_bits")
+    assert_same_rows(spells, [(1, day(0), day(141), 47 + 3)])
+    assert sorted(store.derived(summaries.AVAILABILITY_SPELLS).partition_names()) == ["1", "2"]
 
 
 def test_a_replay_comes_in_several_batches(spark, store):
@@ -138,7 +174,7 @@ def test_a_late_price_refreshes_its_day_and_a_late_base_price_all_days(store, de
 def test_a_watched_bucket_loads_each_file_once(bucket, store):
     def send(product: int):
         content = "product_id,change_date\n" + f"{product},{BASE}\n" * 2
-        deliver(bucket, {f"daily_price/{product}.csv": content, f"{product}.txt": content})
+        deliver(bucket, {f"daily_price/_late/.{product}.csv": content, f"{product}.txt": content})
 
     send(1)
     imports.import_prices(bucket, store)
@@ -150,6 +186,21 @@ def test_a_watched_bucket_loads_each_file_once(bucket, store):
     assert_same_rows(store.prices.read().select("product_id"), [(1,), (2,), (3,)] * 2)
 
 
+def test_a_running_watch_picks_up_a_file_that_arrives_later(bucket, store):
+    watch = loading.start_price_import(bucket, store, every="100 milliseconds")
+    try:
+        while not watch.recentProgress:
+            watch.awaitTermination(1)
+        deliver(bucket, {"daily_price/_a.csv": f"product_id,change_date\n1,{BASE}\n"})
+        ticks = len(watch.recentProgress)
+        while len(watch.recentProgress) < ticks + 2:
+            watch.awaitTermination(1)
+    finally:
+        for query in (watch, *store.spark.streams.active):
+            query.stop()
+    assert store.prices.read().count() == 1
+
+
 def test_alerts_are_not_repeated_after_a_restart(store, deliveries):
     def alerted() -> list[int]:
         alerts.start_price_alerts(deliveries.feed, store).awaitTermination()
