@@ -92,6 +92,13 @@ def usable_base_dates(prices: DataFrame, products: DataFrame) -> list[dt.date]:
     return sorted(row.date for row in priced.collect())
 
 
+def price_date_range(prices: DataFrame) -> DataFrame:
+    """One row with the first and the last day that have a usable price; null if none has."""
+    return _price_days(prices).agg(
+        F.min("date").alias("first_price_date"), F.max("date").alias("last_price_date")
+    )
+
+
 def latest_price_date(prices: DataFrame) -> dt.date | None:
     """The last day with a usable price."""
     return _price_days(prices).agg(F.max("date")).first()[0]

@@ -11,13 +11,17 @@ from pricetide.operators.fixed_base import index_formulas
 from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
 from pricetide.session import materialize
 
+# Rows that agree in these columns, and in their title, repeat each other.
+_OFFER = ("change_date", "product_id", "category_id", "price")
+_BITMAP_WORDS = 2**19
+
 
 def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Counts of unusable, repeated, late and unreferenced rows for every day, empty ones too.
 
-    Rows are rolled up to one per product and day before they meet the product list.
+    Rows are rolled up without their titles, to one per product and day, before they meet the
+    product list. Titles are compared only among rows that agree in everything else.
     """
-    counts = ("row_count", "unusable_rows", "repeated_rows", "late_rows")
     row_count = F.col("row_count")
 
     def rows_where(condition: Column) -> Column:
@@ -27,15 +31,18 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
     listed_categories = lookup_side(
         categories.select("category_id", listed).distinct(), categories.count() * NUMERIC_ROW_BYTES
     )
+    offers = materialize(
+        prices.groupBy(*_OFFER).agg(
+            F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows")
+        ),
+        "offers",
+    )
     per_product = (
-        prices.groupBy("change_date", "product_id", "category_id", "name", "price")
-        .agg(F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows"))
-        .join(listed_categories, "category_id", "left")
+        offers.join(listed_categories, "category_id", "left")
         .groupBy(F.col("change_date").alias("date"), "product_id")
         .agg(
             F.sum(row_count).alias("row_count"),
             rows_where(~is_usable("price")).alias("unusable_rows"),
-            F.sum(row_count - 1).alias("repeated_rows"),
             F.sum("late_rows").alias("late_rows"),
             rows_where(F.isnull("is_listed")).alias("unknown_category_rows"),
             (F.min("category_id") != F.max("category_id")).alias("is_split"),
@@ -43,16 +50,51 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
     )
     per_day = (
         per_product.join(products.select("product_id", listed).distinct(), "product_id", "left")
+        .unionByName(_repeats(prices, offers.where(row_count > 1)), allowMissingColumns=True)
         .groupBy("date")
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
+            *(
+                F.sum(name).alias(name)
+                for name in ("row_count", "unusable_rows", "repeated_rows", "late_rows")
+            ),
             rows_where(F.isnull("is_listed")).alias("unknown_product_rows"),
             F.sum("unknown_category_rows").alias("unknown_category_rows"),
             F.count_if("is_split").alias("split_products"),
         )
     )
-    span = prices.agg(F.sequence(F.min("change_date"), F.max("change_date")).alias("days"))
-    return span.select(F.explode("days").alias("date")).join(per_day, "date", "left").fillna(0)
+    counts = F.when(F.col("day") == F.col("date"), F.struct(per_day.columns[1:]))
+    day_before_next = F.date_sub(F.lead("date").over(Window.orderBy("date")), 1)
+    return (
+        per_day.withColumn("until", F.coalesce(day_before_next, "date"))
+        .withColumn("day", F.explode(F.sequence("date", "until")))
+        .select("day", counts.alias("counts"))
+        .select(F.col("day").alias("date"), "counts.*")
+        .fillna(0)
+    )
+
+
+def _repeats(prices: DataFrame, repeated_offers: DataFrame) -> DataFrame:
+    """``date`` and ``repeated_rows`` of every set of equal rows, by an exact comparison of titles.
+
+    A bitmap of fixed size marks the repeated offers, and only marked rows take their titles into
+    the shuffle. A row that is marked by chance is merely found to have no equal.
+    """
+    # Adding 0 turns -0 into 0, as grouping does.
+    mark = F.xxhash64(*_OFFER[:-1], F.col("price") + 0.0)
+    place = {"word": F.shiftrightunsigned(mark, 6) % _BITMAP_WORDS, "bit": mark.bitwiseAND(63)}
+    bitmap = (
+        repeated_offers.withColumns(place)
+        .groupBy("word")
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))
+    )
+    return (
+        prices.withColumns(place)
+        .join(lookup_side(bitmap, _BITMAP_WORDS * NUMERIC_ROW_BYTES), "word")
+        .where(F.getbit("bits", F.col("bit").cast("int")) == 1)
+        .groupBy(*_OFFER, "name")
+        .agg((F.count("*") - 1).alias("repeated_rows"))
+        .select(F.col("change_date").alias("date"), "repeated_rows")
+    )
 
 
 def basket_coverage(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
@@ -85,24 +127,38 @@ def basket_coverage(prices: DataFrame, products: DataFrame, base_date: dt.date)
 
 
 def stale_days(
-    prices: DataFrame, products: DataFrame, results: DataFrame, base_date: dt.date
+    prices: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    computed: DataFrame,
+    base_date: dt.date,
 ) -> list[dt.date]:
-    """The days that have sightings but no results, or results older than those sightings.
+    """The days with sightings that were never computed, and all days with a newer input since.
 
-    The base date is also stale if its snapshot is newer than its results. Only the audit stamps
-    are read, which take a few bytes per file.
+    A day's inputs are its own sightings, those of the base date, the base snapshot and the category
+    list. Only the audit stamps are read, which take a few bytes per file.
+
+    Args:
+        computed: ``date``, ``base_date`` and ``compute_time`` of what has been computed.
     """
-    sightings = daily.seen_since(prices, base_date)
-    snapshot = products.where(F.col("dt") == base_date)
+    sightings, date = daily.seen_since(prices, base_date), F.col("date")
+    shared = products.where(F.col("dt") == base_date).select("load_time")
+    shared = shared.union(categories.select("load_time")).withColumn("date", F.lit(base_date))
+    runs = computed.where((F.col("base_date") == base_date) & (date >= base_date))
     stamps = (
         sightings.select(F.col("change_date").alias("date"), "load_time")
-        .unionByName(snapshot.select(F.col("dt").alias("date"), "load_time"))
-        .unionByName(results.select("date", "compute_time"), allowMissingColumns=True)
-        .groupBy("date")
-        .agg(F.max("load_time").alias("loaded"), F.min("compute_time").alias("computed"))
+        .unionByName(shared)
+        .unionByName(runs.select(date, "compute_time"), allowMissingColumns=True)
+        .groupBy(date)
+        .agg(F.max("load_time").alias("loaded"), F.max("compute_time").alias("computed"))
+        .collect()
+    )
+    base_loads = [row.loaded for row in stamps if row.date == base_date]
+    return sorted(
+        day
+        for day, loaded, computed_at in stamps
+        if not computed_at or any(load and load > computed_at for load in (loaded, *base_loads))
     )
-    stale = stamps.where(F.isnull("computed") | (F.col("computed") < F.col("loaded")))
-    return sorted(row.date for row in stale.collect())
 
 
 def index_revisions(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:

@@ -9,22 +9,30 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import base_dates, fixed_base, quality
 from pricetide.parameters import Day, as_date
 from pricetide.plans import imports
 from pricetide.plans.verification import log_table_counts
-from pricetide.schemas import RESULTS
+from pricetide.schemas import RESULTS, TableSpec
 from pricetide.sources.bucket import Bucket
 from pricetide.sources.store import Store
 from pricetide.sources.table import Written
 
 logger = logging.getLogger(__name__)
 
-# The last day with a usable price is first looked for among this many stored days.
-_RECENT_DAYS = 3
+# The first and last day with a usable price are first looked for among this many at either end.
+_EDGE_DAYS = 3
+
+# The days that a refresh found to have no terms, so that they do not count as stale forever.
+EMPTY_DAYS = TableSpec(
+    name="day_without_terms",
+    columns={"date": "date", "base_date": "date"},
+    stamp="compute_time",
+    sort_by=("date",),
+)
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,17 @@ def stored_base_date(store: Store) -> dt.date | None:
     return None
 
 
+def only_base_date(store: Store, expected: dt.date | None = None) -> dt.date | None:
+    """The base of all stored results, if there are any. It is an error if they have another."""
+    if not store.results.days():
+        return None
+    bases = {row.base_date for row in store.results.read().select("base_date").distinct().collect()}
+    if len({*bases, expected} - {None}) > 1:
+        listed = " and ".join(map(str, sorted(bases)))
+        raise ValueError(f"the stored indices have base {listed}; recompute them")
+    return min(bases, default=None)
+
+
 def settle_base_date(store: Store, requested: Day | None) -> dt.date:
     """Validate the store's data and return the base date to use; see `base_dates`.
 
@@ -58,8 +77,32 @@ def settle_base_date(store: Store, requested: Day | None) -> dt.date:
     return base
 
 
-def _results(store: Store, base: dt.date, days: Sequence[dt.date] | None = None) -> DataFrame:
-    prices = store.prices.read(None if days is None else [base, *days])
+def priced_days(store: Store) -> tuple[dt.date, dt.date] | tuple[None, None]:
+    """The first and last day with a usable price. The days between are read only if need be."""
+    days = store.prices.days()
+    earliest, latest = days[:_EDGE_DAYS], days[-_EDGE_DAYS:]
+    first, last = base_dates.price_date_range(store.prices.read(earliest + latest)).first()
+    if first not in earliest or last not in latest:
+        first, last = base_dates.price_date_range(store.prices.read()).first()
+    return first, last
+
+
+def _validate(store: Store, requested: Day | None, priced: tuple | None = None) -> dt.date:
+    base = settle_base_date(store, requested)
+    if logger.isEnabledFor(logging.INFO):
+        first, last = priced or priced_days(store)
+        logger.info("Usable prices run from %s to %s; the base date is %s", first, last, base)
+    return base
+
+
+def _results(
+    store: Store,
+    base: dt.date,
+    days: Sequence[dt.date] | None = None,
+    counted: Column | None = None,
+) -> DataFrame:
+    prices = store.prices.read(None if days is None else [base, *days], lineage=counted is not None)
+    prices = prices if counted is None else prices.where(counted)
     products, categories = store.products.read([base]), store.categories.read()
     return fixed_base.index_results(prices, products, categories, base, days)
 
@@ -73,58 +116,77 @@ def _report(base: dt.date, written: Written) -> Computation:
 def compute_all(store: Store, base_date: Day | None = None, recompute: bool = False) -> Computation:
     """Compute every day from the base date on. Nothing is written if validation fails.
 
-    Normally the computed days replace their stored rows and other days stay. With ``recompute``
-    they replace the whole table. That is the only way to change the base date, because values on
-    different bases are not comparable.
+    Normally the days from the base on replace their stored rows. With ``recompute`` they replace
+    the whole table. That is the only way to change the base date, or to mend a table with several,
+    because values on different bases are not comparable.
     """
-    base = settle_base_date(store, base_date)
-    stored_base = stored_base_date(store)
-    if recompute or stored_base is None:
+    base = _validate(store, base_date)
+    if recompute or only_base_date(store, expected=base) is None:
         return _report(base, store.results.replace(_results(store, base)))
-    if stored_base != base:
-        raise ValueError(f"the stored indices have base {stored_base}; recompute them")
     return compute_history(store, base)
 
 
 def compute_history(store: Store, base_date: Day) -> Computation:
-    """Replace the results of every day that has any on a base date, which is taken as given."""
+    """Replace the results of all days from a given base date on, even by nothing."""
     base = as_date(base_date)
-    return _report(base, store.results.replace_partitions(_results(store, base)))
+    return refresh_days(store, [base], base)
 
 
 def compute_days(store: Store, days: Sequence[Day], base_date: Day) -> Computation:
     """Replace the results of some days, even by nothing. The base date is taken as given."""
     base, days = as_date(base_date), [as_date(day) for day in days]
+    if (stored := stored_base_date(store)) not in (None, base):
+        logger.warning("Writing indices on base %s beside others on base %s", base, stored)
     return _report(base, store.results.replace_partitions(_results(store, base, days), clear=days))
 
 
-def refresh_days(store: Store, days: Sequence[dt.date], base: dt.date) -> Computation:
-    """Bring the results up to date after some days' data changed; the base date affects all."""
-    return compute_history(store, base) if base in days else compute_days(store, days, base)
+def refresh_days(
+    store: Store, days: Sequence[dt.date], base: dt.date, counted: Column | None = None
+) -> Computation:
+    """Bring the results up to date after some days' data changed; the base date affects all.
+
+    Args:
+        counted: Which stored sightings count, if not all do. It may use their lineage.
+    """
+    if base in days:
+        rows = _results(store, base, counted=counted)
+        days = [day for day in store.results.days() if day >= base]
+    else:
+        rows = _results(store, base, days, counted)
+    return _report(base, store.results.replace_partitions(rows, clear=days))
 
 
 def compute_latest(store: Store, base_date: Day | None = None) -> Computation | None:
     """Validate, then replace the results of the last day with a usable price, if there is one."""
-    recent = store.prices.read(store.prices.days()[-_RECENT_DAYS:])
-    latest = base_dates.latest_price_date(recent)
-    if latest is None:
-        latest = base_dates.latest_price_date(store.prices.read())
+    priced = _, latest = priced_days(store)
     if latest is None:
         store.results.create()
         logger.warning("There are no usable prices; nothing to compute")
         return None
-    return compute_days(store, [latest], settle_base_date(store, base_date))
+    return compute_days(store, [latest], _validate(store, base_date, priced))
 
 
 def compute_stale(store: Store, base_date: Day | None = None) -> Computation:
-    """Validate, then compute the days that have no results or got prices after them.
+    """Validate, then compute the days whose inputs were stored after they were last computed.
 
-    This is how late prices reach the results that the daily cycle leaves alone.
+    This is how late prices reach the results that the daily cycle leaves alone. Like `compute_all`
+    it refuses a table with another base.
     """
-    base = settle_base_date(store, base_date)
-    store.results.create()
-    tables = (store.prices.read(), store.products.read([base]), store.results.read())
-    return refresh_days(store, quality.stale_days(*tables, base), base)
+    base = _validate(store, base_date)
+    only_base_date(store, expected=base)
+    empty_days = store.derived(EMPTY_DAYS)
+    for table in (store.results, empty_days):
+        table.create()
+    computed = store.results.read().unionByName(empty_days.read(), allowMissingColumns=True)
+    inputs = store.prices.read(), store.products.read([base]), store.categories.read()
+    days = quality.stale_days(*inputs, computed, base)
+    if not days:
+        return _report(base, Written(rows=0))
+    written = store.results.replace_partitions(_results(store, base, days), clear=days)
+    if without_terms := sorted(set(days) - set(written.partitions)):
+        rows = store.spark.tvf.explode(F.lit(without_terms)).toDF("date")
+        empty_days.append(rows.withColumn("base_date", F.lit(base)))
+    return _report(base, written)
 
 
 def daily_update(

@@ -61,6 +61,16 @@ BASE_COVERAGE_SQL = f"""
 """
 
 
+def price_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last day with a usable price, which validation reports with the base date."""
+    return base_dates.price_date_range(Dataset(spark, data_dir).prices)
+
+
+PRICE_DATE_RANGE_SQL = f"""
+    SELECT min(date) AS first_price_date, max(date) AS last_price_date FROM ({sql.price_days()})
+"""
+
+
 def resolve_base_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of a range, the base date that a computation requested on it would use."""
     dataset = Dataset(spark, data_dir)

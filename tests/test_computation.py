@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from pricetide.operators import base_dates
+from pricetide.operators import base_dates, fixed_base
 from pricetide.operators.base_dates import NoBaseDateError
 from pricetide.plans import computation, imports
 from pricetide.plans.computation import Computation
@@ -129,6 +129,41 @@ def test_only_stale_days_are_computed(spark, loaded):
     assert computation.compute_stale(loaded).dates == 4
 
 
+def test_a_late_base_price_makes_all_days_stale_even_after_the_base_is_computed(spark, loaded):
+    computation.compute_all(loaded)
+    imports.append_delivery(loaded, delivery(spark, line(1, 1, 40, on=0)))
+    computation.compute_days(loaded, [BASE], BASE)
+    assert computation.compute_stale(loaded).dates == 2
+    assert total_fisher(loaded) == {0: 1, 1: 1, 2: 2}
+
+
+def test_a_day_without_terms_is_stale_only_once(loaded, monkeypatch):
+    computation.compute_stale(loaded)
+    monkeypatch.delattr(fixed_base, "index_results")
+    assert computation.compute_stale(loaded) == Computation(BASE, rows=0, dates=0)
+
+
+@pytest.mark.parametrize("job", [computation.compute_all, computation.compute_stale])
+def test_a_day_that_loses_its_terms_loses_its_rows(spark, store, job):
+    fill(store, [sighting(1, 10), sighting(2, 10), sighting(2, 50, on=1)], [listed(1), listed(2)])
+    computation.compute_all(store)
+    store.products.replace_partitions(products(spark, listed(1)))
+    job(store)
+    assert total_fisher(store) == {0: 1}
+
+
+def test_results_on_mixed_bases_are_refused_until_recomputed(loaded, reported):
+    computation.compute_all(loaded, BASE)
+    computation.compute_latest(loaded, day(1))
+    assert reported("Usable prices run") == [(BASE, day(2), BASE), (BASE, day(2), day(1))]
+    assert reported("Writing indices on base") == [(day(1), BASE)]
+    for job in (computation.compute_all, computation.compute_stale):
+        with pytest.raises(ValueError, match="recompute"):
+            job(loaded)
+    computation.compute_all(loaded, recompute=True)
+    assert total_fisher(loaded) == {1: 1, 2: 2}
+
+
 def test_fisher_rows_are_added_once_and_only_for_true_pairs(spark, store):
     pair = [result(1, 2.0, kind="laspeyres"), result(1, 8.0, kind="paasche")]
     other_level = [result(2, 2.0, kind="laspeyres"), result(2, 8.0, 0, "ALL", "paasche")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators import cleaning, contributions, daily, fixed_base, joins
+from pricetide.operators import cleaning, contributions, daily, fixed_base, joins, quality
 from pricetide.schemas import PRICE_CELLS
 from pricetide.session import settings
 from pricetide.sources import layout
@@ -51,11 +51,18 @@ def test_the_basket_is_broadcast_only_while_it_is_small(plan, dataset, monkeypat
     assert "Broadcast" not in index_plan()
 
 
-def test_small_files_are_read_and_cleaned_without_python_or_a_shuffle(plan, bucket):
+def test_small_files_are_fetched_once_and_then_cleaned_without_python_or_a_shuffle(plan, bucket):
     deliver(bucket, {"daily_price/a.csv": "product_id\n1\n"})
     text = plan(cleaning.clean_prices(bucket.files(layout.price_files()).cells(PRICE_CELLS)))
-    assert text.count("FileScan") == 1
-    assert not re.search("Python|InArrow|Exchange", text)
+    after_fetching, _ = text.split("MapInArrow")
+    assert not re.search("Python|Arrow|Exchange", after_fetching)
+
+
+def test_the_audit_shuffles_titles_only_for_rows_of_repeated_offers(plan, dataset):
+    text = plan(quality.audit_prices(dataset.prices, dataset.products, dataset.categories))
+    _, below_title_exchange = re.split(r"Exchange hashpartitioning.*name#", text)
+    assert re.match(r"(?s)(?:(?!Exchange).)*BroadcastHashJoin[^\n]*getbit", below_title_exchange)
+    assert text.count("name:string") == 1
 
 
 def test_movers_are_cut_to_the_top_before_a_day_meets_in_one_task(plan, dataset):
