@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import daily
 from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
+from pricetide.session import materialize_counting
 
 VALUE_COLUMNS = ("current_value", "base_value", "imputed_value", "terms")
 
@@ -150,9 +151,10 @@ def matched_terms(prices: DataFrame, products: DataFrame, base_date: dt.date) ->
     )
     weights = daily.usable_weights(products.where(F.col("dt") == base_date))
     base_side = base_prices.join(weights.select("product_id", "weight"), "product_id")
+    base_side, base_rows = materialize_counting(base_side, "base-terms", F.lit(True))
     return (
         daily.daily_prices(daily.seen_since(prices, base_date))
-        .join(lookup_side(base_side, base_side.count() * NUMERIC_ROW_BYTES), "product_id")
+        .join(lookup_side(base_side, base_rows * NUMERIC_ROW_BYTES), "product_id")
         .select(
             "date", "product_id", "category_id", "base_category_id", "price", "base_price", "weight"
         )

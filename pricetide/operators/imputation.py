@@ -56,11 +56,15 @@ def carry_forward_index(
 def class_mean_index(prices: DataFrame, products: DataFrame, base_date: dt.date) -> DataFrame:
     """Total Laspeyres with unpriced products moving like the priced ones of their category.
 
-    That gives each category with a price its full base value, so no imputed price is ever formed.
-    The plain ``laspeyres`` stands beside it; ``imputed_share`` is the part of the value filled in.
+    That gives each category its full base value, so no imputed price is ever formed. A category
+    without any price that day moves like the plain ``laspeyres``, which stands beside the result.
+    ``imputed_share`` is the part of the whole basket's base value that was filled in.
     """
     on_base_date = F.when(F.col("date") == base_date, F.col("base_value"))
     movement = F.try_divide("current_value", "base_value")
+    # On the base date the whole basket is priced. The window holds one row per day.
+    whole = F.max(on_base_date).over(Window.partitionBy())
+    imputed_value = F.col("moved_value") + (whole - F.col("full_value")) * movement
     return (
         daily.pooled_prices(daily.seen_since(prices, base_date))
         .join(basket.pooled_basket(prices, products, base_date), "product_id")
@@ -69,9 +73,14 @@ def class_mean_index(prices: DataFrame, products: DataFrame, base_date: dt.date)
         .withColumn("full_value", F.max(on_base_date).over(Window.partitionBy("category_id")))
         .groupBy("date")
         .agg(
-            ratio_of_sums("current_value", "base_value").alias("laspeyres"),
-            ratio_of_sums(F.col("full_value") * movement, "full_value").alias("imputed_laspeyres"),
-            (1 - ratio_of_sums("base_value", "full_value")).alias("imputed_share"),
+            F.sum(F.col("full_value") * movement).alias("moved_value"),
+            *(F.sum(name).alias(name) for name in ("current_value", "base_value", "full_value")),
+        )
+        .select(
+            "date",
+            movement.alias("laspeyres"),
+            F.try_divide(imputed_value, whole).alias("imputed_laspeyres"),
+            (1 - F.try_divide("base_value", whole)).alias("imputed_share"),
         )
     )
 
@@ -85,7 +94,7 @@ def relaunch_adjusted_index(
     several successors count by their geometric mean. The plain ``laspeyres`` stands beside it.
     """
     current = daily.seen_since(prices, base_date)
-    originals = relaunch_chains(current).select("product_id", "original_id")
+    originals = relaunch_chains(prices).select("product_id", "original_id")
     stands_for = F.posexplode(F.array("product_id", "original_id")).alias("role", "product_id")
     own_price, weight = F.col("own_price"), F.col("weight")
     base_value = F.col("base_price") * weight

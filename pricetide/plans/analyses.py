@@ -15,6 +15,7 @@ from pricetide.operators import (
     basket,
     contributions,
     daily,
+    decomposition,
     dynamics,
     fixed_base,
     imputation,
@@ -41,6 +42,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "daily-prices": daily.daily_prices,
     "matched-basket": basket.matched_terms,
     "base-coverage": base_dates.base_coverage,
+    "price-range": base_dates.price_date_range,
+    "decomposition": decomposition.decompose_changes,
     "category-contributions": contributions.category_contributions,
     "top-product-movers": contributions.top_product_movers,
     # Quality

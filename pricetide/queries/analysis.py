@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import contributions, dynamics, relaunches
+from pricetide.operators import contributions, decomposition, dynamics, relaunches
 from pricetide.queries import definitions as sql
 from pricetide.queries.common import BASE_DATE
 from pricetide.sources.dataset import Dataset
@@ -24,6 +24,48 @@ CATEGORY_CONTRIBUTIONS_SQL = f"""
 """
 
 
+def decompose_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each move of the Laspeyres indices, split into price changes, entries and exits."""
+    dataset = Dataset(spark, data_dir)
+    return decomposition.decompose_changes(dataset.prices, dataset.products, BASE_DATE)
+
+
+DECOMPOSE_INDEX_CHANGES_SQL = f"""
+    WITH items AS MATERIALIZED (
+        SELECT date, index_level, if(index_level = 'total', 0, category_id) AS series,
+               (product_id, category_id) AS item,
+               sum(price * weight) AS current_value, sum(base_price * weight) AS base_value
+        FROM (SELECT *, unnest(['total', 'category']) AS index_level FROM ({sql.TERMS}))
+        GROUP BY ALL
+    ),
+    steps AS (
+        SELECT *, lag(date) OVER (PARTITION BY index_level, series ORDER BY date) AS previous_date
+        FROM (SELECT DISTINCT date, index_level, series FROM items)
+        QUALIFY previous_date IS NOT NULL
+    ),
+    pairs AS (
+        SELECT steps.date, index_level, series, previous_date, item, max(base_value) AS base,
+               max(current_value) FILTER (items.date = steps.date) AS later,
+               max(current_value) FILTER (items.date = previous_date) AS earlier,
+               count(*) = 2 AS continues
+        FROM steps JOIN items USING (index_level, series)
+        WHERE items.date IN (steps.date, previous_date)
+        GROUP BY steps.date, index_level, series, previous_date, item
+    )
+    SELECT date, index_level, series AS category_id, previous_date,
+           count(*) FILTER (continues) AS continuing_items,
+           count(*) FILTER (earlier IS NULL) AS entering_items,
+           count(*) FILTER (later IS NULL) AS leaving_items,
+           sum(later) / sum(base) FILTER (later > 0)
+               / (sum(earlier) / sum(base) FILTER (earlier > 0)) AS index_ratio,
+           sum(later) FILTER (continues) / sum(earlier) FILTER (continues) AS price_effect,
+           sum(later) / sum(base) FILTER (later > 0)
+               / (sum(later) FILTER (continues) / sum(base) FILTER (continues)) AS entry_effect,
+           index_ratio / price_effect / entry_effect AS exit_effect
+    FROM pairs GROUP BY date, index_level, series, previous_date
+"""
+
+
 def top_product_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the ten products that move the total index most."""
     dataset = Dataset(spark, data_dir)

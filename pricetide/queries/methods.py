@@ -49,10 +49,15 @@ CLASS_MEAN_INDEX_SQL = f"""
         SELECT date, category_id, {sql.LASPEYRES} AS movement
         FROM pooled JOIN basket USING (product_id) GROUP BY date, category_id
     ),
+    overall AS (
+        SELECT date, {sql.LASPEYRES} AS overall_movement
+        FROM pooled JOIN basket USING (product_id) GROUP BY date
+    ),
     filled AS (
-        SELECT *, coalesce(price, base_price * movement) * weight AS value,
-               base_price * weight AS base_value
-        FROM basket JOIN movements USING (category_id) LEFT JOIN pooled USING (date, product_id)
+        SELECT *, base_price * weight AS base_value,
+               coalesce(price, base_price * coalesce(movement, overall_movement)) * weight AS value
+        FROM (SELECT * FROM basket, overall)
+        LEFT JOIN movements USING (date, category_id) LEFT JOIN pooled USING (date, product_id)
     )
     SELECT date, sum(price * weight) / sum(base_value) FILTER (price IS NOT NULL) AS laspeyres,
            sum(value) / sum(base_value) AS imputed_laspeyres,
@@ -68,8 +73,7 @@ def relaunch_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELAUNCH_ADJUSTED_INDEX_SQL = f"""
-    WITH product_price AS (SELECT * FROM main.product_price WHERE change_date >= {sql.BASE}),
-    pooled AS ({sql.POOLED_PRICES}),
+    WITH pooled AS (SELECT * FROM ({sql.POOLED_PRICES}) WHERE date >= {sql.BASE}),
     successors AS (
         SELECT date, original_id AS product_id, geomean(price) AS successor_price
         FROM pooled JOIN ({RELAUNCH_CHAINS_SQL}) USING (product_id) GROUP BY date, original_id
