@@ -20,6 +20,7 @@ from pricetide.plans import (
     curation,
     exports,
     imports,
+    maintenance,
     reporting,
     verification,
 )
@@ -49,6 +50,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "snapshot_date": {**_DATE, "help": "date of the product list; today by default"},
     "base_date": {**_DATE, "help": "by default the stored base, else the earliest snapshot"},
     "day": {**_DATE, "help": "load only the files delivered for this day"},
+    "key": {"help": "path of one file below the bucket"},
+    "keys": {"nargs": "+", "help": "paths of loaded files below the bucket"},
     "days": {**_DATE, "nargs": "+", "help": "days to compute"},
     "start_date": {**_DATE, "help": "first day to include"},
     "end_date": {**_DATE, "help": "last day to include"},
@@ -80,9 +83,12 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "import-categories": imports.import_categories,
     "import-products": imports.import_products,
     "import-prices": imports.import_prices,
+    "import-price-file": imports.import_price_file,
     "append-delivery": imports.append_delivery,
     "quarantine": curation.quarantine_delivery,
     "merge-categories": curation.merge_category_edition,
+    "retract": maintenance.retract_price_files,
+    "compact": maintenance.compact_prices,
     "verify": verification.table_counts,
     "compute": computation.compute_all,
     "compute-days": computation.compute_days,

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import files
 from pricetide.parameters import as_date
-from pricetide.plans import computation, curation, imports, reporting, verification
+from pricetide.plans import (
+    computation,
+    curation,
+    imports,
+    load_log,
+    maintenance,
+    reporting,
+    verification,
+)
 from pricetide.queries import definitions as sql
 from pricetide.queries.cleaning import CLEAN_CATEGORIES_SQL
 from pricetide.queries.common import BASE_DATE, loaded_prices, result_rows
@@ -15,6 +23,8 @@ from pricetide.sources.dataset import Dataset
 from pricetide.sources.store import Store
 
 DELIVERY_DAY = as_date("2025-05-20")
+FAULTY_DAY = as_date("2025-05-25")
+BACKFILL_KEY = "daily_price/late/backfill.csv"
 
 
 def list_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +74,13 @@ def audit_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All price files as one table of text cells, whatever their character sets and headers."""
-    keys = layout.price_files()
-    bucket = Dataset(spark, data_dir).new_bucket(keys)
-    return bucket.files(keys).cells(PRICE_CELLS).drop("record_number")
+    delivered = Dataset(spark, data_dir).new_bucket().files(layout.price_files())
+    return delivered.cells(PRICE_CELLS).drop("record_number")
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price file its date, its records and how many of them an import keeps."""
-    return reporting.ingest_report(Dataset(spark, data_dir).new_bucket(layout.price_files()))
+    return reporting.ingest_report(Dataset(spark, data_dir).new_bucket())
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +140,13 @@ VERIFY_TABLES_SQL = f"""
 def import_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after loading the bucket's category file into an empty store."""
     store = Store.transient(spark)
-    imports.import_categories(Dataset(spark, data_dir).new_bucket(layout.category_file()), store)
+    imports.import_categories(Dataset(spark, data_dir).new_bucket(), store)
     return store.categories.read().select(*store.categories.spec.columns)
 
 
 def import_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after loading the bucket's product files as the base date's snapshot."""
-    bucket = Dataset(spark, data_dir).new_bucket(layout.product_files())
+    bucket = Dataset(spark, data_dir).new_bucket()
     store = Store.transient(spark)
     imports.import_products(bucket, store, BASE_DATE)
     return store.products.read().select(*store.products.spec.columns)
@@ -146,18 +155,25 @@ def import_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading all of the bucket's price files into an empty store."""
     store = Store.transient(spark)
-    imports.import_prices(Dataset(spark, data_dir).new_bucket(layout.price_files()), store)
+    imports.import_prices(Dataset(spark, data_dir).new_bucket(), store)
     return loaded_prices(store)
 
 
 def import_prices_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading only the files delivered for one day."""
-    bucket = Dataset(spark, data_dir).new_bucket(layout.price_files(DELIVERY_DAY))
+    bucket = Dataset(spark, data_dir).new_bucket()
     store = Store.transient(spark)
     imports.import_prices(bucket, store, DELIVERY_DAY)
     return loaded_prices(store)
 
 
+def import_price_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after loading one late file, named by its key, from the whole bucket."""
+    store = Store.transient(spark)
+    imports.import_price_file(Dataset(spark, data_dir).new_bucket(), store, BACKFILL_KEY)
+    return loaded_prices(store)
+
+
 def full_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and date range of each table after loading the whole bucket into an empty store."""
     store = Store.transient(spark)
@@ -172,6 +188,16 @@ def import_and_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_rows(store)
 
 
+def retract_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored indices after a full run and the withdrawal of one day's delivery."""
+    bucket, store = Dataset(spark, data_dir).new_bucket(), Store.transient(spark)
+    computation.import_and_compute(bucket, store, BASE_DATE, BASE_DATE)
+    is_faulty = F.col("object_key").startswith(layout.price_files(FAULTY_DAY).prefix)
+    keys = [row.object_key for row in load_log.loaded_files(store).where(is_faulty).collect()]
+    maintenance.retract_price_files(store, keys)
+    return result_rows(store)
+
+
 def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after upserting the delivered edition, with the action taken per id."""
     dataset, store = Dataset(spark, data_dir), Store.transient(spark)

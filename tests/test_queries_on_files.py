@@ -106,3 +106,24 @@ def test_audit_store_files(spark, data_dir):
         original = min(other for other in files if files[other] == content)
         expected.append((key, role, charset, absent, None if original == key else original))
     assert_same_rows(loading.audit_store_files(spark, data_dir), expected)
+
+
+def test_import_price_file(spark, sample_data):
+    data_dir = str(sample_data / "sf0.001")
+    expected = [row for row in expected_prices(data_dir) if row[0] == loading.BACKFILL_KEY]
+    assert expected
+    assert_same_rows(loading.import_price_file(spark, data_dir), expected)
+
+
+def test_retract_price_files(spark, sample_data, tmp_path):
+    data_dir, faulty = str(sample_data / "sf0.001"), "daily_price/daily_prices_20250525"
+    remaining = [row[1:] for row in expected_prices(data_dir) if not row[0].startswith(faulty)]
+    loaded = [
+        (CATEGORIES, expected_categories(data_dir)),
+        (PRODUCTS, expected_products(data_dir)),
+        (PRICES, remaining),
+    ]
+    for spec, rows in loaded:
+        pd.DataFrame(rows, columns=list(spec.columns)).to_parquet(tmp_path / f"{spec.name}.parquet")
+    result = loading.retract_price_files(spark, data_dir)
+    assert_matches_sql(result, indices.COMPUTE_INDICES_SQL, str(tmp_path))
