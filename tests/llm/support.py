@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "\n\n\n\n",
     "  two  spaces\tand a tab \r\n next ",
     "<s> <|endoftext|> </s> <0x41> <unk>",
-    "Ünïcödé ǅ İ ß ﬁ é   　 \x00 \x85 � \U0001f9ea",
+    "Ünïcödé ǅ İ ß ﬁ e\u0301 \u00a0 \u3000 \x00 \x85 \ufffd \U0001f9ea",
     "绿茶和红茶，没有空格。" * 3,
     "слова через пробел и всё",
     "1234567890 !!! ???",

@@ -52,7 +52,7 @@ def test_a_very_long_text_is_judged_whole(spark, filters):
 
 
 def test_texts_without_letters_are_undetermined(spark, filters):
-    docs = with_clashes(documents(spark, [None, "", " 12 ½ ?! ́ \U0001f9ea", "ǅ"]), "score")
+    docs = with_clashes(documents(spark, [None, "", " 12 ½ ?! \u0301 \U0001f9ea", "ǅ"]), "score")
     judged = sorted(identify_language(docs.union(docs), filters).collect())
     expected = [("und", 0)] * 6 + [(filters.languages[0], 0)] * 2
     assert [(row.lang_pred, row.score) for row in judged] == expected

@@ -31,7 +31,9 @@ def all_pairs_components(prints: list[int], max_distance: int = 3) -> list[int]:
 
 @pytest.mark.parametrize("width", [3, 5])
 def test_fingerprints_equal_a_plain_vote(spark, width):
-    texts = [*ODD_TEXTS, "One", "ONE two", "a b c d", "É é\x0bKK", prose(random.Random(0), 70_000)]
+    texts = [
+        *ODD_TEXTS, "One", "ONE two", "a b c d", "É é\x0bK\u212a", prose(random.Random(0), 70_000)
+    ]
     found = by_id(simhash.simhash(documents(spark, texts), width), "fingerprint")
     assert [bits % 2**64 for bits in found] == [plain_simhash(text, width) for text in texts]
 

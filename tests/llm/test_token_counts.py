@@ -33,7 +33,9 @@ def library_counts(path: str, texts: list) -> list[int]:
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_the_library_on_whole_texts(spark, tokenizer_file, name):
     chance = random.Random(0)
-    alphabet = [" ", " ", "  ", "\n", "\t", "▁", "a", "the", "'s", "é", "à", ".", "7", " ", "茶"]
+    alphabet = [
+        " ", " ", "  ", "\n", "\t", "▁", "a", "the", "'s", "é", "à", ".", "7", "\u2003", "茶"
+    ]
     scrambled = ["".join(chance.choices(alphabet, k=chance.randint(1, 30))) for _ in range(2000)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *scrambled, prose(chance, 100_000), "x" * 20_000]
     counted = count_tokens(documents(spark, texts), tokenizer_file(name), batch_bytes=50_000)
