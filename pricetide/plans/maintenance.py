@@ -47,9 +47,9 @@ def compact_prices(store: Store, target_bytes: int = 128 * 2**20) -> list[dt.dat
         if files > (files_needed := math.ceil(size / target_bytes))
     }
     if days := sorted(wanted):
-        files_of_day = F.map_from_arrays(F.lit(days), F.lit([wanted[day] for day in days]))
+        files_of_day = F.map_from_arrays(F.lit([*map(str, wanted)]), F.lit([*wanted.values()]))
         lot = F.xxhash64(*store.prices.spec.stored_columns)
-        file = F.pmod(lot, files_of_day[F.col("change_date")])
+        file = F.pmod(lot, files_of_day[F.col("change_date").cast("string")])
         merged = (
             store.prices.read(days, lineage=True)
             .repartition(sum(wanted.values()), "change_date", file)

@@ -79,7 +79,8 @@ class Table:
         rows = reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
         if partitions is None:
             return rows
-        return rows.where(F.col(self.spec.partition_by).isin(*partitions))
+        # As text, because a mistyped date before the year 1000 makes no Python literal.
+        return rows.where(F.col(self.spec.partition_by).isin(*map(str, partitions)))
 
     def partition_names(self) -> list[str]:
         """The values by which the written rows are divided, told from the names of folders."""
