@@ -26,7 +26,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path."""
     system, target = _resolve(spark, path)
-    return system.makeQualified(target).toUri().toString()
+    return system.makeQualified(target).toUri().toASCIIString()
 
 
 def literal_path(path: str) -> str:

@@ -24,7 +24,8 @@ def retract_price_files(store: Store, keys: Sequence[str]) -> int:
     rows_per_day = dict(retracted.groupBy("change_date").count().collect())
     if days := sorted(rows_per_day):
         if base := computation.only_base_date(store):
-            computation.refresh_days(store, days, base, counted=~is_retracted)
+            indexed = [day for day in days if day >= base]
+            computation.refresh_days(store, indexed, base, counted=~is_retracted)
         remaining = store.prices.read(days, lineage=True).where(~is_retracted)
         in_order = remaining.hint("rebalance", "change_date").sortWithinPartitions(
             "change_date", *store.prices.spec.sort_by
