@@ -19,9 +19,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     window of a document is a later one. So a window that a third of the corpus shares costs one
     row per task, and texts are shuffled once.
 
-    Null texts and those with too few lines stay as they are. A text that repeats an earlier one
-    becomes empty. Rows with the same id and text are one document and get the same result, and a
-    null id comes before all others. An empty table gives an empty one.
+    Null and empty texts, and those with too few lines, stay as they are; long ones are read whole.
+    A text that repeats an earlier one becomes empty. Rows with the same id and text are one
+    document and get the same result, and a null id comes before all others. An empty table gives
+    an empty one.
 
     Returns:
         Every row, with ``text`` cut, ``n_lines`` before the cut, ``removed_lines``, and

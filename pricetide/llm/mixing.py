@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.llm.columns import pack, unpack, words
@@ -30,7 +30,8 @@ def mix_sources(
 
     A null source is a source of its own. Null and empty texts cost nothing and are drawn like any
     other, but a source without tokens gets no rows; neither does an empty table. Repeated rows and
-    null ids are separate documents. The draw depends on the rows and the seed, not on their order.
+    null ids are separate documents. A long document is never cut: it is drawn if at least half of
+    it fits. The draw depends on the rows and the seed, not on their order.
 
     Args:
         budget_share: The tokens to draw, as a multiple of those in the corpus.
@@ -150,6 +151,6 @@ def _schedule(blocks: DataFrame, weight: Column, total_budget: float, seed: int)
     )
 
 
-def _tokens_before(order) -> Column:
+def _tokens_before(order: WindowSpec) -> Column:
     running = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return running - F.col("tokens")

@@ -33,8 +33,9 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A to Z are lower-cased, and words are the runs between ASCII white space. A bit is set if it is
     set in the XXH64 of more than half of the shingles, repeats included. A text with too few words
-    is one shingle; a null or blank text has fingerprint 0. Rows that share a ``doc_id`` vote as one
-    document, and rows without one are left out.
+    is one shingle, a null or blank text has fingerprint 0, and a long one votes with every shingle.
+    Rows that share a ``doc_id`` vote as one document, and rows without one are left out. Other
+    columns are not read.
     """
 
     def hashes(tokens: Column) -> Column:
