@@ -3,14 +3,23 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of
 ``documents``. `run` writes every stage to the shared folder before the next one reads it, so the
 loss of an executor repeats at most part of one stage.
+
+Every stage reads texts whole and turns an empty table into an empty one. A null text counts as
+empty, a null source is a source of its own, and a row without an id is nobody's near duplicate.
+Ties go to the smaller ``doc_id``. The filters keep or drop repeated rows together, and mixing draws
+them one by one. Further columns, whatever their names, pass through all stages but the last.
+
+Usage: ``spark-submit corpus_pipeline.py DATASET_FOLDER OUTPUT_FOLDER``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import line_dedup, mixing, queries, simhash, toxicity
 from pricetide.llm.corpus import read_table
-from pricetide.session import materialize
+from pricetide.session import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded rows")
+    folders = parser.parse_args()
+    run(build_session(), folders.dataset).write.parquet(folders.output)
