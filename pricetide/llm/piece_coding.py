@@ -5,7 +5,7 @@ commonest words are segmented once and broadcast, so no frequent word is ever a
 words travel to the partition of their document and are segmented there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,9 @@ _WORDS_PER_TASK = 25_000
 _IDS = pa.list_(pa.int32())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24, verify: bool = False
+) -> DataFrame:
     """Add ``ids``, equal to those that sentencepiece gives for ``text``, replacing such a column.
 
     Texts are shuffled once, compressed, by a hash of ``doc_id`` and text. A stretch of more than
@@ -48,9 +50,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -
     Args:
         common_bytes: The most bytes of words to broadcast; their ids take at most four times as
             many. It changes the work but not the result.
+        verify: Also decode the ids, in the same Python worker, and add ``decodes_to_text``.
     """
     limit_arrow_batches(docs.sparkSession)
-    cuts, content = vocabulary.cuts, vocabulary.content
+    cuts, content, to_texts = vocabulary.cuts, vocabulary.content, _decoder(vocabulary)
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), F.col("text").alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(
@@ -67,15 +70,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -
         codec, values = pa.Codec("zstd"), texts.fill_null("")
         return pa.array([codec.compress(v.as_buffer(), asbytes=True) for v in values], pa.binary())
 
-    @F.arrow_udf("text string, ids array<int>")
+    @F.arrow_udf("text string, ids array<int>, decodes_to_text boolean")
     def assemble(compressed: pa.Array, sizes: pa.Array, rare: pa.Array) -> pa.Array:
         texts = _decompress(compressed, sizes)
         ids = [
             _assemble(texts[rows], cuts, content, common.value, rare[rows].flatten())
             for rows in text_ranges(texts)
         ]
-        columns = [texts, joined(ids, _IDS)]
-        return pa.StructArray.from_arrays(columns, ["text", "ids"], mask=sizes.is_null())
+        columns = {"text": texts, "ids": joined(ids, _IDS)}
+        decoded = to_texts(columns["ids"]) if verify else pa.nulls(len(texts), pa.string())
+        columns["decodes_to_text"] = pc.equal(decoded, texts)
+        return pa.StructArray.from_arrays(columns.values(), list(columns), mask=sizes.is_null())
 
     wanted = texts.mapInArrow(rare_words, "key long, word string").repartition("key")
     answers = (
@@ -89,7 +94,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24) -
         .join(answers.hint("merge"), "key", "left")
         .select("row", assemble("compressed", "size", "rare").alias("encoded"))
     )
-    return unpack(encoded, text=F.col("encoded.text"), ids=F.col("encoded.ids"))
+    results = {"text": F.col("encoded.text"), "ids": F.col("encoded.ids")}
+    if verify:
+        results["decodes_to_text"] = F.coalesce("encoded.decodes_to_text", F.lit(True))
+    return unpack(encoded, **results)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,17 +107,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     in sentencepiece. Control ids are skipped. Bytes that form no character become U+FFFD, as does
     an id that is null or not in the model. Null ids give a null text.
     """
-    surfaces = pa.concat_arrays([vocabulary.surfaces, pa.array(["�".encode()])])
+    decoded = F.arrow_udf(_decoder(vocabulary), "string")
+    return rows.withColumn("decoded", decoded("ids"))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    surfaces = pa.concat_arrays([vocabulary.surfaces, pa.array(["\ufffd".encode()])])
     opens_word = np.zeros(len(surfaces), bool)
     spaced = vocabulary.pieces.filter(pc.starts_with(vocabulary.pieces["piece"], " "))
     opens_word[spaced["id"].drop_null().to_numpy()] = True
 
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        ranges = balanced_ranges(ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4)
+    def to_texts(ids: pa.Array) -> pa.Array:
+        ranges = balanced_ranges(ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 16)
         return joined([_decode(ids[part], surfaces, opens_word) for part in ranges], pa.string())
 
-    return rows.withColumn("decoded", decoded("ids"))
+    return to_texts
 
 
 def _words(texts: pa.Array, cuts: np.ndarray) -> Parts:

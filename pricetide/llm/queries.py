@@ -84,13 +84,9 @@ FROM documents LEFT JOIN kept USING (doc_id) LEFT JOIN cuts USING (doc_id)
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """``doc_id``, the piece ``ids``, their number, and whether they decode to the text again."""
     vocabulary = load_vocabulary(tokenizer_path())
-    encoded = piece_coding.encode(docs.select("doc_id", "text"), vocabulary)
-    return piece_coding.decode(encoded, vocabulary).select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("decodes_to_text"),
-    )
+    encoded = piece_coding.encode(docs.select("doc_id", "text"), vocabulary, verify=True)
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "decodes_to_text")
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,11 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark, vocabulary):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
+def test_verification_flags_a_text_that_cannot_come_back(spark, vocabulary):
+    encoded = encode(documents(spark, ["a b", "a▁b", "", None]), vocabulary, verify=True)
+    assert by_id(encoded, "decodes_to_text") == [True, False, True, True]
+
+
 def test_decoding_copes_with_ids_that_encoding_never_gives(spark, vocabulary):
     model = open_model(vocabulary.content)
     (tea,), space, stray = model.encode("tea"), *(
@@ -97,10 +102,13 @@ def test_decoding_copes_with_ids_that_encoding_never_gives(spark, vocabulary):
     rows = table(
         spark, "doc_id long, ids array<int>", enumerate([*known, [tea, -1, None, 10**6], None])
     )
-    assert by_id(decode(rows, vocabulary), "decoded") == [*map(model.decode, known), "tea���", None]
+    assert by_id(decode(rows, vocabulary), "decoded") == [
+        *map(model.decode, known), "tea\ufffd\ufffd\ufffd", None
+    ]
 
 
 def test_the_query_equals_the_library(spark, corpus_dir, vocabulary):
     texts = by_id(read_table(spark, corpus_dir, "documents"), "text")
-    expected = [(n, ids, len(ids), True) for n, ids in enumerate(open_model(vocabulary.content).encode(texts))]
+    encoded = open_model(vocabulary.content).encode(texts)
+    expected = [(n, ids, len(ids), True) for n, ids in enumerate(encoded)]
     assert sorted(queries.piece_ids(spark, corpus_dir).collect()) == expected
