@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.measures import geometric_mean, is_late, is_usable
@@ -22,42 +22,31 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
     Rows are rolled up without their titles, to one per product and day, before they meet the
     product list. Titles are compared only among rows that agree in everything else.
     """
-    row_count = F.col("row_count")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, row_count).otherwise(0))
-
-    listed = F.lit(True).alias("is_listed")
+    listed, is_unknown = F.lit(True).alias("is_listed"), F.isnull("is_listed")
     listed_categories = lookup_side(
         categories.select("category_id", listed).distinct(), categories.count() * NUMERIC_ROW_BYTES
     )
-    offers = materialize(
-        prices.groupBy(*_OFFER).agg(
-            F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows")
-        ),
-        "offers",
-    )
     per_product = (
-        offers.join(listed_categories, "category_id", "left")
+        prices.join(listed_categories, "category_id", "left")
         .groupBy(F.col("change_date").alias("date"), "product_id")
         .agg(
-            F.sum(row_count).alias("row_count"),
-            rows_where(~is_usable("price")).alias("unusable_rows"),
-            F.sum("late_rows").alias("late_rows"),
-            rows_where(F.isnull("is_listed")).alias("unknown_category_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if(~is_usable("price")).alias("unusable_rows"),
+            F.count_if(is_late()).alias("late_rows"),
+            F.count_if(is_unknown).alias("unknown_category_rows"),
             (F.min("category_id") != F.max("category_id")).alias("is_split"),
         )
     )
     per_day = (
         per_product.join(products.select("product_id", listed).distinct(), "product_id", "left")
-        .unionByName(_repeats(prices, offers.where(row_count > 1)), allowMissingColumns=True)
+        .unionByName(_repeats(prices), allowMissingColumns=True)
         .groupBy("date")
         .agg(
             *(
                 F.sum(name).alias(name)
                 for name in ("row_count", "unusable_rows", "repeated_rows", "late_rows")
             ),
-            rows_where(F.isnull("is_listed")).alias("unknown_product_rows"),
+            F.sum(F.when(is_unknown, F.col("row_count"))).alias("unknown_product_rows"),
             F.sum("unknown_category_rows").alias("unknown_category_rows"),
             F.count_if("is_split").alias("split_products"),
         )
@@ -73,22 +62,26 @@ def audit_prices(prices: DataFrame, products: DataFrame, categories: DataFrame)
     )
 
 
-def _repeats(prices: DataFrame, repeated_offers: DataFrame) -> DataFrame:
+def _repeats(prices: DataFrame) -> DataFrame:
     """``date`` and ``repeated_rows`` of every set of equal rows, by an exact comparison of titles.
 
     A bitmap of fixed size marks the repeated offers, and only marked rows take their titles into
     the shuffle. A row that is marked by chance is merely found to have no equal.
     """
     # Adding 0 turns -0 into 0, as grouping does.
-    mark = F.xxhash64(*_OFFER[:-1], F.col("price") + 0.0)
-    place = {"word": F.shiftrightunsigned(mark, 6) % _BITMAP_WORDS, "bit": mark.bitwiseAND(63)}
+    hashed = prices.withColumn("offer", F.xxhash64(*_OFFER[:-1], F.col("price") + 0.0))
+    offer = F.col("offer")
+    place = {"word": F.shiftrightunsigned(offer, 6) % _BITMAP_WORDS, "bit": offer.bitwiseAND(63)}
     bitmap = (
-        repeated_offers.withColumns(place)
+        hashed.groupBy(offer)
+        .count()
+        .where(F.col("count") > 1)
+        .withColumns(place)
         .groupBy("word")
         .agg(F.expr("bit_or(shiftleft(1L, int(bit)))").alias("bits"))
     )
     return (
-        prices.withColumns(place)
+        hashed.withColumns(place)
         .join(lookup_side(bitmap, _BITMAP_WORDS * NUMERIC_ROW_BYTES), "word")
         .where(F.getbit("bits", F.col("bit").cast("int")) == 1)
         .groupBy(*_OFFER, "name")
