@@ -11,7 +11,6 @@ turn are all kept, and neither is taken to quote the other. An empty table gives
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import join_groups
 from pricetide.session import materialize, materialize_counting
 
 _MARKS = r"(?:[ \t]*+>)*+"
@@ -30,7 +29,7 @@ def link_quotes(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     Paragraphs and lines are compared by a hash of their lower-case letters and digits, so a quote
     may be wrapped anew or cut down to some lines. The original of a passage is the first message
     that wrote it unquoted. If a level quotes several, the one with the most quoted characters
-    counts, passages that many wrote weighing less; then the latest.
+    counts, passages that occur often weighing less; then the latest.
 
     Args:
         min_chars: A shorter line is too common to count apart from its paragraph.
@@ -38,7 +37,7 @@ def link_quotes(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     Returns:
         ``conv_id``, ``turn``, ``depth`` from 1, and ``quoted_turn``.
     """
-    return _links(_distinct_messages(messages), min_chars).select(
+    return _links(_keyed(messages), min_chars).select(
         "message.conv_id", "message.turn", "depth", F.col("original.turn").alias("quoted_turn")
     )
 
@@ -59,25 +58,22 @@ def build_conversations(
         ``conv_id``, ``first_turn``, ``part`` from 0, ``messages``, an array of ``turn``,
         ``reply_to``, ``role`` and ``content``, and ``transcript``, the same as one text.
     """
-    distinct = _distinct_messages(messages)
+    keyed = _keyed(messages)
+    contents = keyed.select("message", "role", _without_quotes(F.col("text")).alias("content"))
     parents = materialize(
-        _links(distinct, min_chars)
+        _links(keyed, min_chars)
         .groupBy("message")
         .agg(F.min_by("original", "depth").alias("parent")),
         "replies",
     )
     places = _chain_places(parents.groupBy("parent").agg(F.min("message").alias("message")))
     place = F.coalesce("place", F.lit(0))
-    entry = F.struct(
-        "message.turn",
-        F.col("parent.turn").alias("reply_to"),
-        "role",
-        _without_quotes(F.col("text")).alias("content"),
-    )
+    entry = F.struct("message.turn", F.col("parent.turn").alias("reply_to"), "role", "content")
     ordered = F.sort_array(F.collect_list(F.struct(place, entry.alias("entry"))))["entry"]
     lines = F.transform("messages", lambda said: F.concat_ws(": ", said["role"], said["content"]))
     return (
-        distinct.join(parents, "message", "left")
+        contents.dropDuplicates(["message"])
+        .join(parents, "message", "left")
         .join(places, "message", "left")
         .groupBy(
             F.coalesce("head", "message").alias("first"),
@@ -94,12 +90,12 @@ def build_conversations(
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _keyed(messages: DataFrame) -> DataFrame:
     """``message``, a key that is never null and sorts by time, with ``role`` and ``text``."""
     key = F.struct("conv_id", "turn", F.xxhash64(F.isnull("role"), "role", "text").alias("digest"))
     text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
     rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.distinct().select(key.alias("message"), "role", text.alias("text"))
+    return rows.select(key.alias("message"), "role", text.alias("text"))
 
 
 def _without_quotes(text: Column) -> Column:
@@ -107,7 +103,7 @@ def _without_quotes(text: Column) -> Column:
     return F.btrim(squeezed, F.lit(" \t\n"))
 
 
-def _passages(distinct: DataFrame, min_chars: int) -> DataFrame:
+def _passages(keyed: DataFrame, min_chars: int) -> DataFrame:
     """Per paragraph and long line: its ``depth``, 0 if unquoted, ``passage`` and ``chars``."""
     paragraph = F.col("paragraph")
     marks = F.regexp_extract(paragraph, f"^{_MARKS}", 0)
@@ -116,7 +112,7 @@ def _passages(distinct: DataFrame, min_chars: int) -> DataFrame:
     whole = F.array(F.array_join("lines", ""))
     paragraphs = F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)
     return (
-        distinct.select("message", F.explode(paragraphs).alias("paragraph"))
+        keyed.select("message", F.explode(paragraphs).alias("paragraph"))
         .select("message", F.regexp_count(marks, F.lit(">")).alias("depth"), lines.alias("lines"))
         .withColumn("words", F.explode(F.array_remove(F.array_union(whole, long_lines), "")))
         .select(
@@ -128,22 +124,19 @@ def _passages(distinct: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _links(distinct: DataFrame, min_chars: int) -> DataFrame:
-    passages = materialize(_passages(distinct, min_chars), "passages")
+def _links(keyed: DataFrame, min_chars: int) -> DataFrame:
+    passages = materialize(_passages(keyed, min_chars), "passages")
     is_own = F.col("depth") == 0
     originals = (
-        passages.groupBy("passage")
-        .agg(
-            F.min(F.when(is_own, F.col("message"))).alias("original"),
-            F.count_if(is_own).alias("writers"),
-            F.count_if(~is_own).alias("group_rows"),
-        )
-        .where((F.col("writers") > 0) & (F.col("group_rows") > 0))
+        passages.where(is_own)
+        .groupBy("passage")
+        .agg(F.min("message").alias("original"), F.count("*").alias("writers"))
     )
     is_earlier = F.struct("original.turn") < F.struct("message.turn")
+    # With written tables on both sides, Spark can split the partition of a much quoted passage.
+    with_originals = passages.where(~is_own).join(materialize(originals, "originals"), "passage")
     return (
-        join_groups(passages.where(~is_own), materialize(originals, "originals"), ["passage"])
-        .where(is_earlier)
+        with_originals.where(is_earlier)
         .groupBy("message", "depth", "original")
         .agg(F.sum(F.col("chars") / F.col("writers")).alias("evidence"))
         .groupBy("message", "depth")
