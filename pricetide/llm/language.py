@@ -24,7 +24,7 @@ MAX_LANGUAGES = 512
 _LONGEST_GRAM = 4
 _PROBES = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_VERDICT = pa.struct(
+_DECISION = pa.struct(
     [("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64())]
 )
 
@@ -114,11 +114,11 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double, margin double")
     def language(texts: pa.Array) -> pa.Array:
-        verdicts = [_decide(texts[rows], filters, rates) for rows in text_ranges(texts)]
-        return joined(verdicts, _VERDICT)
+        decisions = [_decide(texts[rows], filters, rates) for rows in text_ranges(texts)]
+        return joined(decisions, _DECISION)
 
-    judged = pack(docs, verdict=language("text"))
-    return unpack(judged, **{name: F.col("verdict")[name] for name in _VERDICT.names})
+    judged = pack(docs, decision=language("text"))
+    return unpack(judged, **{name: F.col("decision")[name] for name in _DECISION.names})
 
 
 def _decide(texts: pa.Array, filters: LanguageFilters, false_positives: np.ndarray) -> pa.Array:
@@ -140,7 +140,7 @@ def _decide(texts: pa.Array, filters: LanguageFilters, false_positives: np.ndarr
     best = np.where(totals > 0, shares.argmax(axis=0), len(hits))
     second, first = np.sort(shares, axis=0)[-2:]
     names = pa.array([*filters.languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, first, first - second], _VERDICT.names)
+    return pa.StructArray.from_arrays([names, first, first - second], _DECISION.names)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

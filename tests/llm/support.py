@@ -26,7 +26,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "row", "key", "document", "lines", "covered", "features", "probability", "prediction", "label",
     "raw", "block", "tokens", "origin", "budget", "word", "hash", "term", "node", "root", "size",
-    "verdict", "encoded", "vector", "message", "depth", "a.b", "c `d`",
+    "decision", "encoded", "vector", "message", "depth", "a.b", "c `d`",
 )
 
 
