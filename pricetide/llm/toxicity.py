@@ -1,20 +1,16 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import split_texts, text_ranges
+from pricetide.llm.batches import joined, split_texts, text_ranges
+from pricetide.llm.boosting import Booster, Calibration, fit_booster, fit_calibration
 from pricetide.llm.columns import indices, once, pack, unpack, words
 from pricetide.llm.toxicity_features import TERM_LENGTHS, features, plain_words, terms_of
 from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
@@ -36,27 +32,24 @@ _CAUTION = 3.0
 # whichever language or topic happens to have more toxic texts.
 _LEAST_ODDS_RATIO = 2.5
 
-_TREE_SETTINGS = {
-    "maxDepth": 3,
-    "maxBins": 128,
-    "stepSize": 0.3,
-    "minInstancesPerNode": 3,
-    "featureSubsetStrategy": "0.5",
-}
-
 # Calibration is flat in places; this much of the raw score keeps texts ranked there.
 _RAW_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicons: pa.Table
-    boosters: list[GBTClassificationModel]
-    calibration: IsotonicRegressionModel
+    lexicon: pa.Table
+    boosters: list[Booster]
+    calibration: Calibration
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        rows = _feature_rows(texts, self.lexicon)
+        raw = np.mean([booster.probabilities(rows) for booster in self.boosters], axis=0)
+        return (1 - _RAW_SHARE) * self.calibration.apply(raw) + _RAW_SHARE * raw
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 12
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 30
 ) -> ToxicityModel | None:
     """Learn a lexicon, the trees and their calibration from the texts that have a label.
 
@@ -72,6 +65,7 @@ def fit_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_rows: The most labelled texts to learn from; more are sampled by a hash of their id.
+            Only their feature rows, of about 250 bytes each, are fetched for fitting the trees.
         trees: The trees in each booster.
     """
     examples = materialize(_examples(docs, labels, max_rows), "examples")
@@ -79,21 +73,18 @@ def fit_toxicity(
     if toxic_share in (None, 0, 1):
         return None
     lexicons = _learn_lexicons(examples, toxic_share)
-    described = examples.select("key", "fold", "label", _features(F.col("fold"), lexicons))
-    # The sample is bounded and narrow, and in one sorted partition it always gives the same trees.
-    described = materialize(described, "features").coalesce(1).sortWithinPartitions("key", "label")
-    folds = sorted(described.agg(F.collect_set("fold")).first()[0])
-
-    def boost(left_out: int) -> GBTClassificationModel:
-        rows = described.where(F.col("fold") != left_out) if len(folds) > 1 else described
-        return GBTClassifier(maxIter=trees, seed=left_out, **_TREE_SETTINGS).fit(rows)
+    sample = examples.select("key", "fold", "label", _features_by_fold(lexicons)).toArrow()
+    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
+    folds, outcomes = sample["fold"].to_numpy(), sample["label"].to_numpy()
+    rows = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)
 
-    with ThreadPoolExecutor(len(folds)) as pool:
-        boosters = list(pool.map(inheritable_thread_target(docs.sparkSession)(boost), folds))
-    unbiased_vote = F.col("votes")[F.array_position(F.lit(folds), F.col("fold")) - 1]
-    outcomes = _with_votes(described, boosters).select(unbiased_vote.alias("raw"), "label")
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return ToxicityModel(lexicons, boosters, isotonic.fit(outcomes))
+    boosters, raw = [], np.zeros(len(rows))
+    for fold in np.unique(folds):
+        is_left_out = folds == fold
+        used = is_left_out if is_left_out.all() else ~is_left_out
+        boosters.append(fit_booster(rows[used], outcomes[used], trees, seed=fold))
+        raw[is_left_out] = boosters[-1].probabilities(rows[is_left_out])
+    return ToxicityModel(_lexicon(lexicons, _FOLDS), boosters, fit_calibration(raw, outcomes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -103,13 +94,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     rows get equal scores, an empty table gives an empty one, and nothing is shuffled.
     """
     if model is None:
-        return unpack(pack(docs), score=F.lit(0.0))
-    described = pack(docs, features=_features(F.lit(_FOLDS), model.lexicons))
-    raw = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote) / len(model.boosters)
-    voted = _with_votes(described, model.boosters).withColumn("raw", raw)
-    scored = model.calibration.transform(voted)
-    score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
-    return unpack(scored, score=score)
+        return docs.withColumn("score", F.lit(0.0))
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        scores = [pa.array(model.scores(texts[rows])) for rows in text_ranges(texts)]
+        return joined(scores, pa.float64())
+
+    return docs.withColumn("score", toxicity("text"))
 
 
 def drop_toxic(
@@ -197,27 +189,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _features(lexicon_number: Column, lexicons: pa.Table) -> Column:
+def _lexicon(lexicons: pa.Table, number: int) -> pa.Table:
+    return lexicons.filter(pc.equal(lexicons["lexicon"], number))
+
+
+def _feature_rows(texts: pa.Array, lexicon: pa.Table) -> np.ndarray:
+    return np.column_stack(list(features(texts, lexicon).values()))
+
+
+def _features_by_fold(lexicons: pa.Table) -> Column:
+    """The ``features`` of ``text`` under the lexicon that was learned without its ``fold``."""
+
     @F.arrow_udf("array<double>")
-    def toxicity_features(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    def toxicity_features(texts: pa.Array, folds: pa.Array) -> pa.Array:
         rows = np.empty(len(texts), object)
-        for number in numbers.unique():
-            lexicon = lexicons.filter(pc.equal(lexicons["lexicon"], number))
-            own = np.flatnonzero(numbers.to_numpy() == number.as_py())
-            own_texts = texts if len(own) == len(texts) else texts.take(own)
+        for fold in folds.unique().to_pylist():
+            own = np.flatnonzero(folds.to_numpy() == fold)
+            own_texts, lexicon = texts.take(own), _lexicon(lexicons, fold)
             for part in text_ranges(own_texts):
-                columns = list(features(own_texts[part], lexicon).values())
-                for row, values in zip(own[part], np.column_stack(columns)):
+                for row, values in zip(own[part], _feature_rows(own_texts[part], lexicon)):
                     rows[row] = values
         return pa.array(rows, pa.list_(pa.float64()))
 
-    return array_to_vector(toxicity_features("text", lexicon_number)).alias("features")
-
-
-def _with_votes(described: DataFrame, boosters: list[GBTClassificationModel]) -> DataFrame:
-    """Add ``votes``, each booster's uncalibrated chance that the row is toxic."""
-    voted = described.withColumn("votes", F.array().cast("array<double>"))
-    votes = F.array_append("votes", vector_to_array("probability")[1]).alias("votes")
-    for booster in boosters:
-        voted = booster.transform(voted).select(*described.columns, votes)
-    return voted
+    return toxicity_features("text", "fold").alias("features")
