@@ -46,18 +46,19 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         count = F.greatest(F.size(tokens) - shingle_words + 1, F.least(F.size(tokens), F.lit(1)))
         return F.transform(indices(count), shingle_hash)
 
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     shingles = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.explode_outer(once(words(lowered), hashes)).alias("hash")
+        "doc_id", F.explode_outer(once(words(_lower_a_to_z(F.col("text"))), hashes)).alias("hash")
     )
     # Each sum counts two bits, one in each of its halves.
-    sums = ", ".join(f"sum(shiftright(hash, {bit}) & {2**32 + 1})" for bit in range(32))
-    majority = f"""aggregate(sequence(0, {_BITS - 1}), 0L, (bits, bit) -> bits | if(
-        2 * (shiftright(votes[bit % 32], bit & 32) & {2**32 - 1}) > shingles, shiftleft(1L, bit), 0L
-    ))"""
+    sums = (f"sum(shiftright(hash, {bit}) & {2**32 + 1}) AS votes_{bit}" for bit in range(32))
+    majority = " | ".join(
+        f"if(2 * (shiftright(votes_{bit % 32}, {bit & 32}) & {2**32 - 1}) > shingles,"
+        f" shiftleft(1L, {bit}), 0L)"
+        for bit in range(_BITS)
+    )
     return (
         shingles.groupBy("doc_id")
-        .agg(F.count("hash").alias("shingles"), F.expr(f"array({sums})").alias("votes"))
+        .agg(F.count("hash").alias("shingles"), *map(F.expr, sums))
         .select("doc_id", F.expr(majority).alias("fingerprint"))
     )
 
@@ -116,6 +117,12 @@ def group_fingerprints(
     )
 
 
+def _lower_a_to_z(text: Column) -> Column:
+    """``lower`` is far faster than ``translate``, but would also change letters beyond ASCII."""
+    exact = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)
+
+
 def _shared_buckets(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """The self-join on block keys, as one list of ``members`` per key instead of all its pairs."""
     count = max_distance + _BLOCKS_PER_KEY
