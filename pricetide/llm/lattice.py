@@ -27,7 +27,9 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         lowest = pc.min(pieces["mark"]).as_py()
         advance, unknown = _by_total_score, {"mark": lowest - _UNKNOWN_PENALTY}
     edge = F.struct(end, start, *pieces.drop_columns("piece").column_names)
-    origin = _survivor(F.lit(0), F.lit(None), F.lit(0))
+    # Element i of a path is the best edge into position i; element 0 stands for the empty start.
+    origin = F.array(F.col("edges")[0].withField("mark", F.col("edges")[0]["mark"] * 0))
+    best_edges = F.aggregate("edges", origin, advance, _walk_back)
     return (
         words.where(F.length("word") > 0)
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
@@ -38,49 +40,42 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .fillna(unknown)
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(
-            *words.columns,
-            F.aggregate(
-                "edges", origin, advance, lambda path: _walk_back(path, vocabulary.first_byte_id)
-            ).alias("ids"),
-        )
+        .select(*words.columns, _ids(best_edges, vocabulary.first_byte_id).alias("ids"))
     )
 
 
-def _survivor(start: Column, piece_id: Column, mark: Column) -> Column:
-    """An entry of a path, whose element ``i`` is the best edge that ends at position ``i``."""
-    entry = F.struct(start, piece_id, mark)
-    return F.array(entry).cast("array<struct<start: int, id: int, mark: double>>")
-
-
 def _by_total_score(path: Column, edge: Column) -> Column:
     """Unigram: the edge that gives the highest sum of scores wins, and the longer one a tie."""
     total = path[edge["start"]]["mark"] + edge["mark"]
     wins = (F.size(path) == edge["end"]) | (total > F.get(path, edge["end"])["mark"])
-    extended = F.concat(F.slice(path, 1, edge["end"]), _survivor(edge["start"], edge["id"], total))
+    extended = F.concat(F.slice(path, 1, edge["end"]), F.array(edge.withField("mark", total)))
     return F.when(wins, extended).otherwise(path)
 
 
 def _by_merge_order(path: Column, edge: Column) -> Column:
-    """BPE: the longest edge wins whose merge the survivor in front of its tail allows."""
+    """BPE: the longest edge wins whose merge the best edge in front of its tail allows."""
     before_tail = F.get(path, edge["end"] - edge["tail"])["mark"]
     allowed = (edge["tail"] == 0) | ((before_tail >= edge["low"]) & (before_tail < edge["high"]))
-    extended = F.concat(path, _survivor(edge["start"], edge["id"], edge["mark"]))
-    return F.when((F.size(path) == edge["end"]) & allowed, extended).otherwise(path)
+    wins = (F.size(path) == edge["end"]) & allowed
+    return F.when(wins, F.concat(path, F.array(edge))).otherwise(path)
 
 
-def _walk_back(path: Column, first_byte_id: int) -> Column:
-    def as_bytes(position: Column) -> Column:
-        digits = F.hex(F.col("word").substr(position, F.lit(1)))
-        pairs = F.regexp_extract_all(digits, F.lit(".."), 0)
-        return F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + first_byte_id)
+def _walk_back(path: Column) -> Column:
+    """The edges that lead to the last position, in order."""
+
+    def step(taken: Column, edge: Column) -> Column:
+        leads_there = edge["end"] == taken[0]["start"]
+        return F.when(leads_there, F.concat(F.array(edge), taken)).otherwise(taken)
 
-    def step(state: Column, position: Column) -> Column:
-        edge = path[position]
-        ids = F.when(edge["id"].isNull(), as_bytes(position)).otherwise(F.array(edge["id"]))
-        taken = F.struct(edge["start"].alias("at"), F.concat(ids, state["ids"]).alias("ids"))
-        return F.when(position == state["at"], taken).otherwise(state)
+    backwards = F.reverse(F.slice(path, 2, F.size(path)))
+    return F.aggregate(backwards, F.slice(path, -1, 1), step)
+
+
+def _ids(edges: Column, first_byte_id: int) -> Column:
+    def of_edge(edge: Column) -> Column:
+        digits = F.hex(F.col("word").substr(edge["end"], F.lit(1)))
+        pairs = F.regexp_extract_all(digits, F.lit(".."), 0)
+        codes = F.transform(pairs, lambda pair: F.conv(pair, 16, 10).cast("int") + first_byte_id)
+        return F.when(edge["id"].isNull(), codes).otherwise(F.array(edge["id"]))
 
-    last = F.size(path) - 1
-    start = F.struct(last, F.array()).cast("struct<at: int, ids: array<int>>")
-    return F.aggregate(F.sequence(last, F.lit(1)), start, step)["ids"]
+    return F.flatten(F.transform(edges, of_edge))

@@ -32,6 +32,9 @@ from pricetide.session import materialize, task_slots
 # The fold copies its path at every step, so its cost grows with the square of a word's length.
 LONGEST_WORD_BYTES = 256
 
+# Every slice costs a pass over the common words, so a batch just over its limit is not halved.
+_LOOKUP_BYTES = SLICE_BYTES * 3 // 2
+
 _WORDS_PER_TASK = 25_000
 _IDS = pa.list_(pa.int32())
 
@@ -44,8 +47,8 @@ def encode(
     Texts are shuffled once, compressed, by a hash of ``doc_id`` and text. A stretch of more than
     `LONGEST_WORD_BYTES` that cannot be cut is segmented by sentencepiece itself.
 
-    A null text has null ids and an empty one has none. Repeated rows and null ids are encoded like
-    any others, and an empty table gives an empty one.
+    A null text has null ids, an empty one has none, and a long one is encoded whole. Repeated rows
+    and those without a ``doc_id`` are encoded like any others. An empty table gives an empty one.
 
     Args:
         common_bytes: The most bytes of words to broadcast; their ids take at most four times as
@@ -62,7 +65,7 @@ def encode(
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_ranges(batch["text"]):
+            for rows in text_ranges(batch["text"], _LOOKUP_BYTES):
                 yield _rare_words(batch[rows], cuts, common.value)
 
     @F.arrow_udf("binary")
@@ -75,7 +78,7 @@ def encode(
         texts = _decompress(compressed, sizes)
         ids = [
             _assemble(texts[rows], cuts, content, common.value, rare[rows].flatten())
-            for rows in text_ranges(texts)
+            for rows in text_ranges(texts, _LOOKUP_BYTES)
         ]
         columns = {"text": texts, "ids": joined(ids, _IDS)}
         decoded = to_texts(columns["ids"]) if verify else pa.nulls(len(texts), pa.string())
@@ -141,7 +144,7 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> p
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_ranges(batch["text"]):
+            for rows in text_ranges(batch["text"], _LOOKUP_BYTES):
                 parts = _words(batch["text"][rows], cuts)
                 counts = {"word": parts.distinct.cast(pa.string()), "n": np.bincount(parts.codes)}
                 yield pa.record_batch(counts).filter(_fits_lattice(parts.distinct))

@@ -70,6 +70,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     by_merges = not _has_path_scores(model)
     rows = _merge_table(scores) if by_merges else [{"piece": p, "mark": scores[p]} for p in ids]
     pieces = pa.Table.from_pylist([{"id": ids.get(row["piece"]), **row} for row in rows])
+    narrow = [f.with_type(pa.int32()) if f.type == pa.int64() else f for f in pieces.schema]
+    pieces = pieces.cast(pa.schema(narrow))
     return Vocabulary(content, by_merges, pieces, pa.array(surfaces), first_byte_id, cuts)
 
 
