@@ -32,6 +32,10 @@ _CAUTION = 3.0
 # whichever language or topic happens to have more toxic texts.
 _LEAST_ODDS_RATIO = 2.5
 
+# Calibration starts from these raw scores being right, so that with few labels a handful of
+# mistakes cannot pull a wide range of scores down.
+_PRIOR_SCORES = np.linspace(0, 1, 41)
+
 # Calibration is flat in places; this much of the raw score keeps texts ranked there.
 _RAW_SHARE = 0.01
 
@@ -84,7 +88,8 @@ def fit_toxicity(
         used = is_left_out if is_left_out.all() else ~is_left_out
         boosters.append(fit_booster(rows[used], outcomes[used], trees, seed=fold))
         raw[is_left_out] = boosters[-1].probabilities(rows[is_left_out])
-    return ToxicityModel(_lexicon(lexicons, _FOLDS), boosters, fit_calibration(raw, outcomes))
+    calibration = fit_calibration(np.append(raw, _PRIOR_SCORES), np.append(outcomes, _PRIOR_SCORES))
+    return ToxicityModel(_lexicon(lexicons, _FOLDS), boosters, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
