@@ -4,6 +4,7 @@ Such a sample takes a few megabytes. Fitting it in place spares the hundreds of
 memory to schedule them, that a distributed learner would need.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ _BINS = 256
 _STEP = 0.3
 _RIDGE = 1.0
 
+# The last cut is infinite, so a node that gains nothing sends no new row into an empty leaf.
+_NO_SPLIT = _BINS - 1
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -44,9 +48,16 @@ class Calibration:
         return np.interp(raw, self.scores, self.shares)
 
 
-def fit_booster(rows: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0) -> Booster:
-    """Take Newton steps on the logistic loss; each node sees a random half of the columns."""
+def fit_booster(
+    rows: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0, rising: Sequence[int] = ()
+) -> Booster:
+    """Take Newton steps on the logistic loss; each node sees a random half of the columns.
+
+    Args:
+        rising: Columns in which a higher value may never give a lower probability.
+    """
     chance, width = np.random.default_rng(seed), rows.shape[1]
+    is_rising = np.isin(np.arange(width), rising)
     cuts = np.array([_candidate_cuts(values) for values in rows.T])
     bins = np.column_stack([own.searchsorted(values) for own, values in zip(cuts, rows.T)])
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
@@ -57,14 +68,22 @@ def fit_booster(rows: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0)
         predicted = _sigmoid(margins)
         derivatives = np.array([labels - predicted, predicted * (1 - predicted)])
         nodes = np.zeros(len(rows), np.int64)
+        limits = np.tile([-np.inf, np.inf], (2 * _INNER_NODES + 1, 1))
+
+        def step_of(node: int) -> float:
+            return np.clip(_newton_step(derivatives[:, nodes == node].sum(axis=1)), *limits[node])
+
         for node in range(_INNER_NODES):
-            own = np.flatnonzero(nodes == node)
+            own, left, right = np.flatnonzero(nodes == node), 2 * node + 1, 2 * node + 2
             offered = chance.choice(width, (width + 1) // 2, replace=False)
-            place, last_bin = _best_split(bins[np.ix_(own, offered)], derivatives[:, own])
+            own_bins = bins[np.ix_(own, offered)]
+            place, last_bin = _best_split(own_bins, derivatives[:, own], is_rising[offered])
             columns[tree, node], last_bins[tree, node] = offered[place], last_bin
-            nodes[own] = 2 * node + 1 + (bins[own, offered[place]] > last_bin)
-        slope, curve = (np.bincount(nodes - _INNER_NODES, d, leaves.shape[1]) for d in derivatives)
-        leaves[tree] = _STEP * slope / (curve + _RIDGE)
+            nodes[own] = left + (own_bins[:, place] > last_bin)
+            limits[[left, right]] = limits[node]
+            if is_rising[offered[place]] and last_bin != _NO_SPLIT:
+                limits[left, 1] = limits[right, 0] = (step_of(left) + step_of(right)) / 2
+        leaves[tree] = [_STEP * step_of(_INNER_NODES + leaf) for leaf in range(leaves.shape[1])]
         margins += leaves[tree, nodes - _INNER_NODES]
     return Booster(prior, columns, cuts[columns, last_bins], leaves)
 
@@ -85,21 +104,31 @@ def fit_calibration(raw: np.ndarray, labels: np.ndarray) -> Calibration:
 
 def _candidate_cuts(values: np.ndarray) -> np.ndarray:
     """Quantiles, which are fine where rows crowd, and an even grid, which falls into their gaps."""
-    shares = np.linspace(0, 1, _BINS // 2)
-    grid = np.linspace(values.min(), values.max(), len(shares))
-    return np.sort(np.concatenate([np.quantile(values, shares), grid]))
+    quantiles = np.quantile(values, np.linspace(0, 1, _BINS // 2))
+    grid = np.linspace(values.min(), values.max(), _BINS // 2)[:-1]
+    return np.sort(np.concatenate([quantiles, grid, [np.inf]]))
 
 
-def _best_split(bins: np.ndarray, derivatives: np.ndarray) -> tuple[int, int]:
+def _best_split(
+    bins: np.ndarray, derivatives: np.ndarray, is_rising: np.ndarray
+) -> tuple[int, int]:
     """The column and last left bin with the highest gain; of equally good bins the middle one."""
     width = bins.shape[1]
     cells = (bins + _BINS * np.arange(width)).ravel()
     histograms = [np.bincount(cells, own.repeat(width), width * _BINS) for own in derivatives]
     left = np.reshape(histograms, (2, width, _BINS)).cumsum(axis=2)
-    gains = sum(slope**2 / (curve + _RIDGE) for slope, curve in (left, left[..., -1:] - left))
+    right = left[..., -1:] - left
+    gains = left[0] * _newton_step(left) + right[0] * _newton_step(right)
+    gains -= gains[:, -1:]
+    gains[is_rising[:, None] & (_newton_step(left) > _newton_step(right))] = 0
     column = gains.max(axis=1).argmax()
     best_bins = np.flatnonzero(gains[column] == gains[column].max())
-    return column, best_bins[len(best_bins) // 2]
+    return column, best_bins[len(best_bins) // 2] if gains.max() > 0 else _NO_SPLIT
+
+
+def _newton_step(derivatives: np.ndarray) -> np.ndarray:
+    slope, curve = derivatives
+    return slope / (curve + _RIDGE)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pricetide.llm.batches import joined, split_texts, text_ranges
 from pricetide.llm.boosting import Booster, Calibration, fit_booster, fit_calibration
 from pricetide.llm.columns import indices, once, pack, unpack, words
-from pricetide.llm.toxicity_features import TERM_LENGTHS, features, plain_words, terms_of
+from pricetide.llm.toxicity_features import (
+    TERM_LENGTHS,
+    evidence_columns,
+    features,
+    plain_words,
+    terms_of,
+)
 from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
 from pricetide.session import materialize
 
@@ -60,7 +66,8 @@ def fit_toxicity(
     The trees see each text through a lexicon learned without that text's fold, so they trust the
     lexicon only as far as it holds on new texts. Likewise there is one booster without each fold.
     Their scores on those folds give the calibration, and their mean scores new texts. Near copies
-    count once, or a much copied text would turn all its words into insults.
+    count once, or a much copied text would turn all its words into insults. No tree may lower a
+    score for more offence, which keeps a few odd labels from teaching it exceptions.
 
     Null labels are skipped, a null text is empty, and of conflicting labels for one ``doc_id`` the
     toxic one holds. Without both toxic and clean texts there is nothing to learn: the result is
@@ -82,11 +89,11 @@ def fit_toxicity(
     folds, outcomes = sample["fold"].to_numpy(), sample["label"].to_numpy()
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)
 
-    boosters, raw = [], np.zeros(len(rows))
+    boosters, raw, evidence = [], np.zeros(len(rows)), evidence_columns(lexicons)
     for fold in np.unique(folds):
         is_left_out = folds == fold
         used = is_left_out if is_left_out.all() else ~is_left_out
-        boosters.append(fit_booster(rows[used], outcomes[used], trees, seed=fold))
+        boosters.append(fit_booster(rows[used], outcomes[used], trees, seed=fold, rising=evidence))
         raw[is_left_out] = boosters[-1].probabilities(rows[is_left_out])
     calibration = fit_calibration(np.append(raw, _PRIOR_SCORES), np.append(outcomes, _PRIOR_SCORES))
     return ToxicityModel(_lexicon(lexicons, _FOLDS), boosters, calibration)

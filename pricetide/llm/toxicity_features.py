@@ -33,6 +33,7 @@ _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _DISGUISED = rf"\pL[013457@$!*._-]+\pL|^[15@$]\pL\pL|{_STRETCHED}"
 _STRONG_WEIGHT = 0.5
 _TOP_HITS = 3
+_EVIDENCE = ("offence_", "learned_", "listed_", "second_person_proximity", "disguised_offence")
 
 
 def plain_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -85,6 +86,12 @@ def features(texts: pa.Array, lexicon: pa.Table) -> dict[str, np.ndarray]:
     }
 
 
+def evidence_columns(lexicon: pa.Table) -> list[int]:
+    """The places, among the `features`, of those that measure offensive words."""
+    names = features(pa.array([""]), lexicon)
+    return [place for place, name in enumerate(names) if name.startswith(_EVIDENCE)]
+
+
 def _weights(words: pa.Array, lexicon: pa.Table, length: int) -> np.ndarray:
     entries = lexicon.filter(pc.equal(lexicon["length"], length))
     found = pc.index_in(terms_of(words, length), entries["term"].combine_chunks()).fill_null(-1)

@@ -15,6 +15,28 @@ def test_trees_learn_the_chances_of_an_interaction():
     assert abs(booster.probabilities(rows[10_000:]) - truth[10_000:]).mean() < 0.03
 
 
+def test_a_rising_column_never_lowers_a_probability_whatever_the_labels_say():
+    chance = np.random.default_rng(1)
+    rows = chance.random((2000, 3))
+    truth = np.where((rows[:, 0] > 0.5) & (rows[:, 0] < 0.8 + rows[:, 1] / 5), 0.9, 0.1)
+    labels = (chance.random(len(rows)) < truth).astype(float)
+    sweeps = np.column_stack([np.tile(np.linspace(-1, 2, 100), 50), rows[:50, 1:].repeat(100, 0)])
+
+    def steps(**options) -> np.ndarray:
+        booster = fit_booster(rows, labels, trees=20, **options)
+        return np.diff(booster.probabilities(sweeps).reshape(50, 100))
+
+    assert steps().min() < -0.1
+    assert steps(rising=[0]).min() >= 0 and steps(rising=[0]).max() > 0.1
+
+
+def test_values_beyond_all_that_were_seen_count_as_the_nearest_seen():
+    rows = np.arange(100.0)[:, None]
+    booster = fit_booster(rows, (rows[:, 0] >= 50).astype(float), trees=10)
+    far_below, lowest, highest, far_above = booster.probabilities(np.c_[[-1e9, 0, 99, 1e9]])
+    assert far_below == lowest < 0.1 and far_above == highest > 0.9
+
+
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 1)), min_size=1))
 def test_calibration_equals_the_minimax_formula_of_isotonic_regression(outcomes):
     raw, labels = np.array(outcomes, float).T
