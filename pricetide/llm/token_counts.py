@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,25 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.batches import SLICE_BYTES, cut_texts, joined, text_ranges
+from pricetide.llm.vocabulary import has_byte_fallback, normalises, open_model, piece_cuts
 
 _SPACE_MARK = "▁"
 
-# Encoded before a part from the middle of a text, so that the part gets no prefix and no trimming.
-_ANCHOR = "a"
-
 # The tokenizer gets this share of a slice at a time, since its output is many times its input.
 _CALLS_PER_SLICE = 32
 
-Lengths = Callable[[list[str]], list[int]]
+
+class _Tokenizer(NamedTuple):
+    """The token ``lengths`` of texts, and the pairs of bytes between which they may be cut.
+
+    The ``anchor`` goes before a part from the middle of a text, so that the part gets no prefix and
+    no trimming.
+    """
+
+    lengths: Callable[[list[str]], list[int]]
+    cuts: np.ndarray
+    anchor: str = "a"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of ``text``, replacing columns of these names.
 
     The count is what the tokenizer's own library gives for the whole text, without added special
-    tokens, truncation or padding. Rows are encoded in batches of equal bytes. Texts are cut before
-    a space that follows a word, where no token can reach across, and each distinct part of a batch
-    is encoded once. A tokenizer whose tokens may span spaces gets whole texts.
+    tokens, truncation or padding. Rows are encoded in batches of equal bytes. Texts are cut where
+    no token can reach across, and each distinct part of a batch is encoded once.
+
+    A sentencepiece model that keeps every character allows a cut between any two that no piece
+    joins, so texts without spaces fall apart too. Other tokenizers allow one before a space that
+    follows a word, or get whole texts if their tokens may span spaces.
 
     A null text counts as empty. Every row stands alone, so repeated rows stay, an empty table gives
     an empty one, and nothing is shuffled.
@@ -44,11 +56,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = SLICE_
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths, stops_at_spaces = load(content)
-        cuts = _safe_cuts() & stops_at_spaces
+        tokenizer = load(content)
         for texts in batches:
             slices = (texts[rows] for rows in text_ranges(texts, batch_bytes))
-            yield joined([_count(part, lengths, cuts, batch_bytes) for part in slices], pa.int64())
+            yield joined([_count(part, tokenizer, batch_bytes) for part in slices], pa.int64())
 
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.withColumns(
@@ -56,7 +67,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = SLICE_
     )
 
 
-def _count(texts: pa.Array, lengths: Lengths, cuts: np.ndarray, batch_bytes: int) -> pa.Array:
+def _count(texts: pa.Array, tokenizer: _Tokenizer, batch_bytes: int) -> pa.Array:
+    lengths, cuts, anchor = tokenizer
+
     def measure(strings: pa.Array, prefix: str) -> np.ndarray:
         counts = np.zeros(len(strings), np.int64)
         for rows in text_ranges(strings, max(1, batch_bytes // _CALLS_PER_SLICE)):
@@ -64,7 +77,7 @@ def _count(texts: pa.Array, lengths: Lengths, cuts: np.ndarray, batch_bytes: int
         return counts - lengths([prefix])[0]
 
     parts = cut_texts(texts, cuts)
-    inside = measure(parts.distinct, _ANCHOR)
+    inside = measure(parts.distinct, anchor)
     totals = parts.totals(inside)
     filled = np.flatnonzero(np.diff(parts.bounds))
     first = parts.codes[parts.bounds[filled]]
@@ -72,7 +85,7 @@ def _count(texts: pa.Array, lengths: Lengths, cuts: np.ndarray, batch_bytes: int
     return pa.array(totals)
 
 
-def _safe_cuts() -> np.ndarray:
+def _space_cuts() -> np.ndarray:
     """Before a space, unless the byte in front of it could end a control or a blank character."""
     blanks = [char for char in map(chr, range(0x3001)) if char.isspace()] + [_SPACE_MARK, "\x7f"]
     cuts = np.zeros((256, 256), bool)
@@ -81,16 +94,25 @@ def _safe_cuts() -> np.ndarray:
     return cuts
 
 
-def _load_sentencepiece(content: bytes) -> tuple[Lengths, bool]:
-    import sentencepiece
+def _load_sentencepiece(content: bytes) -> _Tokenizer:
+    model = open_model(content)
+
+    def lengths(texts: list[str]) -> list[int]:
+        return list(map(len, model.encode(texts, num_threads=1)))
 
-    model = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = model.id_to_piece(list(range(model.vocab_size())))
+    if has_byte_fallback(model) and not normalises(model) and "\0" not in "".join(pieces):
+        cuts = piece_cuts(piece.replace(_SPACE_MARK, " ") for piece in pieces)
+        # A space mark in a text joins whatever a space would.
+        first, *_, last = _SPACE_MARK.encode()
+        cuts[last] &= cuts[ord(" ")]
+        cuts[:, first] &= cuts[:, ord(" ")]
+        return _Tokenizer(lengths, cuts, anchor="\0")
     stops_at_spaces = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-    return lambda texts: list(map(len, model.encode(texts, num_threads=1))), stops_at_spaces
+    return _Tokenizer(lengths, _space_cuts() & stops_at_spaces)
 
 
-def _load_tokenizers(content: bytes) -> tuple[Lengths, bool]:
+def _load_tokenizers(content: bytes) -> _Tokenizer:
     import tokenizers
 
     model = tokenizers.Tokenizer.from_buffer(content)
@@ -107,4 +129,4 @@ def _load_tokenizers(content: bytes) -> tuple[Lengths, bool]:
     def lengths(texts: list[str]) -> list[int]:
         return list(map(len, model.encode_batch_fast(texts, add_special_tokens=False)))
 
-    return lengths, stops_at_spaces
+    return _Tokenizer(lengths, _space_cuts() & stops_at_spaces)

@@ -3,6 +3,7 @@
 import bisect
 import itertools
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 _SPACE_MARK = "▁"
 
 # Any normalisation rule or trimming of blanks changes this text.
-_PROBE = " Aﬁ  Ａ\t"
+_PROBE = " Aﬁ  Ａe\u0301\0\t"
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     content = Path(path).read_bytes()
     model = open_model(content)
     first_byte_id = model.piece_to_id("<0x00>")
-    if model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK):
+    if normalises(model):
         raise ValueError(f"{path} normalises text, which is not supported")
-    if not model.is_byte(first_byte_id):
+    if not has_byte_fallback(model):
         raise ValueError(f"{path} has no byte fallback")
 
     ids, scores, surfaces = {}, {}, []
@@ -63,11 +64,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             ids[piece], scores[piece] = number, model.get_score(number)
             surfaces.append(piece.encode())
 
-    cuts = np.ones((256, 256), bool)
-    cuts[:, 0x80:0xC0] = False
-    for first, second in {pair for piece in ids for pair in itertools.pairwise(piece.encode())}:
-        cuts[first, second] = False
-    by_merges = not _has_path_scores(model)
+    cuts, by_merges = piece_cuts(ids), not _has_path_scores(model)
     rows = _merge_table(scores) if by_merges else [{"piece": p, "mark": scores[p]} for p in ids]
     pieces = pa.Table.from_pylist([{"id": ids.get(row["piece"]), **row} for row in rows])
     narrow = [f.with_type(pa.int32()) if f.type == pa.int64() else f for f in pieces.schema]
@@ -81,6 +78,24 @@ def open_model(content: bytes):
     return sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
+def normalises(model) -> bool:
+    """Whether a model does anything else to a text than to put a space in front."""
+    return model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK)
+
+
+def has_byte_fallback(model) -> bool:
+    return model.is_byte(model.piece_to_id("<0x00>"))
+
+
+def piece_cuts(pieces: Iterable[str]) -> np.ndarray:
+    """For bytes ``a, b``: whether ``b`` starts a character and follows ``a`` in no piece."""
+    cuts = np.ones((256, 256), bool)
+    cuts[:, 0x80:0xC0] = False
+    for first, second in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
+        cuts[first, second] = False
+    return cuts
+
+
 def _has_path_scores(model) -> bool:
     """Only a unigram model can rank other segmentations than its best."""
     try:

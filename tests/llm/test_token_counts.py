@@ -1,14 +1,16 @@
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pricetide.llm import queries
-from pricetide.llm.batches import balanced_ranges
+from pricetide.llm import queries, token_counts
+from pricetide.llm.batches import balanced_ranges, cut_texts
 from pricetide.llm.corpus import read_table
 from pricetide.llm.token_counts import count_tokens
 from tests.llm.support import (
@@ -43,6 +45,14 @@ def test_counts_equal_those_of_the_library_on_whole_texts(spark, tokenizer_file,
     assert by_id(counted.drop("n_tokens"), "n_bytes") == [len((t or "").encode()) for t in texts]
 
 
+def test_a_long_text_without_spaces_is_counted_in_small_parts(spark, tokenizer_file):
+    text = "".join(random.Random(1).choices(["绿茶", "和", "。", "\n", "ing", "▁", "—"], k=200_000))
+    tokenizer = token_counts._load_sentencepiece(Path(tokenizer_file()).read_bytes())
+    assert max(map(len, cut_texts(pa.array([text]), tokenizer.cuts).distinct.to_pylist())) < 100
+    counted = count_tokens(documents(spark, [text]), tokenizer_file())
+    assert by_id(counted, "n_tokens") == library_counts(tokenizer_file(), [text])
+
+
 def test_other_columns_and_repeated_rows_pass_without_a_shuffle(spark, tokenizer_file, capsys):
     docs = with_clashes(documents(spark, ["one two"]), "n_tokens")
     counted = count_tokens(docs.union(docs), tokenizer_file())
