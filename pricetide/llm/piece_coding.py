@@ -74,16 +74,18 @@ def encode(
         return pa.array([codec.compress(v.as_buffer(), asbytes=True) for v in values], pa.binary())
 
     @F.arrow_udf("text string, ids array<int>, decodes_to_text boolean")
-    def assemble(compressed: pa.Array, sizes: pa.Array, rare: pa.Array) -> pa.Array:
-        texts = _decompress(compressed, sizes)
-        ids = [
-            _assemble(texts[rows], cuts, content, common.value, rare[rows].flatten())
-            for rows in text_ranges(texts, _LOOKUP_BYTES)
-        ]
-        columns = {"text": texts, "ids": joined(ids, _IDS)}
-        decoded = to_texts(columns["ids"]) if verify else pa.nulls(len(texts), pa.string())
-        columns["decodes_to_text"] = pc.equal(decoded, texts)
-        return pa.StructArray.from_arrays(columns.values(), list(columns), mask=sizes.is_null())
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for compressed, sizes, rare in batches:
+            # Repetitive texts unpack to thousands of times their size, so one slice goes at a time.
+            for rows in balanced_ranges(sizes.fill_null(0).to_numpy(), _LOOKUP_BYTES):
+                texts = _decompress(compressed[rows], sizes[rows])
+                ids = _assemble(texts, cuts, content, common.value, rare[rows].flatten())
+                decoded = to_texts(ids) if verify else pa.nulls(len(texts), pa.string())
+                yield pa.StructArray.from_arrays(
+                    [texts, ids, pc.equal(decoded, texts)],
+                    ["text", "ids", "decodes_to_text"],
+                    mask=sizes[rows].is_null(),
+                )
 
     wanted = texts.mapInArrow(rare_words, "key long, word string").repartition("key")
     answers = (
