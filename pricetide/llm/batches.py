@@ -76,7 +76,7 @@ def cut_texts(texts: pa.Array, cuts: np.ndarray) -> Parts:
     """Cut texts between every two bytes ``a, b`` for which ``cuts[a, b]`` is true."""
     data, offsets = raw_bytes(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = cuts.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+    is_start[1:-1] = cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     buffers = pa.py_buffer(starts), pa.py_buffer(data)

@@ -1,5 +1,8 @@
 """Segmenting words into pieces as a relational lattice, in SQL functions alone."""
 
+from collections import defaultdict
+
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +12,20 @@ from pricetide.llm.vocabulary import Vocabulary
 # A unigram model charges this much more for an unknown character than for its rarest piece.
 _UNKNOWN_PENALTY = 10
 
+# From this many characters on, a substring is tried only if a piece of its length ends like it.
+_ENDING = 4
+_SHORT_LENGTHS = list(range(1, _ENDING))
+
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` of ``word`` to each distinct row; null and empty words get no row.
 
-    Every substring up to the longest piece is joined to the piece table, whose size the model
+    Every substring that could be a piece is joined to the piece table, whose size the model
     fixes. The matches are the edges of the word's lattice. A Viterbi fold keeps the best edge into
     each position and then walks back from the end. A character without a piece becomes its bytes.
     Rows that are already partitioned by some of their columns are not shuffled again.
     """
     pieces = vocabulary.pieces
-    longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
     end, start = F.col("end"), F.col("start")
     if vocabulary.by_merges:
         advance, unknown = _by_merge_order, {"mark": -1, "tail": 0}
@@ -31,10 +37,7 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     origin = F.array(F.col("edges")[0].withField("mark", F.col("edges")[0]["mark"] * 0))
     best_edges = F.aggregate("edges", origin, advance, _walk_back)
     return (
-        words.where(F.length("word") > 0)
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.col("word").substr(start + 1, end - start))
+        _substrings(words, pieces["piece"].to_pylist())
         .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
         .where(F.col("mark").isNotNull() | (end - start == 1))
         .fillna(unknown)
@@ -44,6 +47,28 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _substrings(words: DataFrame, pieces: list[str]) -> DataFrame:
+    """Each row once per candidate ``piece`` of its word, which runs from ``start`` to ``end``."""
+    by_ending = defaultdict(lambda: set(_SHORT_LENGTHS))
+    for piece in pieces:
+        if len(piece) >= _ENDING:
+            by_ending[piece[-_ENDING:]].add(len(piece))
+    lengths = pa.array(map(sorted, by_ending.values()), pa.list_(pa.int32()))
+    endings = pa.table({"ending": pa.array(list(by_ending), pa.string()), "lengths": lengths})
+
+    word, end, length = F.col("word"), F.col("end"), F.col("length")
+    ending = F.when(end >= _ENDING, word.substr(end - _ENDING + 1, F.lit(_ENDING)))
+    return (
+        words.where(F.length(word) > 0)
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .withColumn("ending", ending)
+        .join(F.broadcast(words.sparkSession.createDataFrame(endings)), "ending", "left")
+        .withColumn("length", F.explode(F.coalesce("lengths", F.lit(_SHORT_LENGTHS))))
+        .where(length <= end)
+        .withColumns({"start": end - length, "piece": word.substr(end - length + 1, length)})
+    )
+
+
 def _by_total_score(path: Column, edge: Column) -> Column:
     """Unigram: the edge that gives the highest sum of scores wins, and the longer one a tie."""
     total = path[edge["start"]]["mark"] + edge["mark"]

@@ -32,12 +32,19 @@ from pricetide.session import materialize, task_slots
 # The fold copies its path at every step, so its cost grows with the square of a word's length.
 LONGEST_WORD_BYTES = 256
 
-# Every slice costs a pass over the common words, so a batch just over its limit is not halved.
+# Each word is looked up once per slice, so a batch just over its limit is not halved.
 _LOOKUP_BYTES = SLICE_BYTES * 3 // 2
 
 _WORDS_PER_TASK = 25_000
 _IDS = pa.list_(pa.int32())
 
+# Tabulation hashing: a word's hash is the sum of one random number per position and byte.
+_HASH_POSITIONS = 32
+_HASH_TERMS = np.random.default_rng(0).integers(2**63, size=(_HASH_POSITIONS, 256))
+
+# Rising hashes, and in the same order their ``word`` and ``ids``.
+_WordIndex = tuple[np.ndarray, pa.StructArray]
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = 2**24, verify: bool = False
@@ -140,7 +147,7 @@ def _fits_lattice(words: pa.Array) -> np.ndarray:
     return pc.binary_length(words).to_numpy() <= LONGEST_WORD_BYTES
 
 
-def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.StructArray:
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> _WordIndex:
     """``word`` and ``ids`` of the most frequent words, as many as fit the limit."""
     cuts = vocabulary.cuts
 
@@ -165,18 +172,32 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> p
     common = words.where(F.col("level") >= lowest).select("word").repartition(tasks, "word")
     table = segment_words(common, vocabulary).toArrow()
     columns = [table["word"].combine_chunks(), joined(table["ids"].chunks, _IDS)]
-    return pa.StructArray.from_arrays(columns, ["word", "ids"])
+    hashes, entries = np.unique(_hashes(columns[0]), return_index=True)
+    return hashes, pa.StructArray.from_arrays(columns, ["word", "ids"]).take(entries)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    hashes = np.zeros(len(words), np.int64)
+    for rows in text_ranges(words, SLICE_BYTES // 16):
+        data, offsets = raw_bytes(words[rows])
+        positions = np.arange(len(data)) - offsets[:-1].repeat(np.diff(offsets))
+        terms = _HASH_TERMS.take((positions & (_HASH_POSITIONS - 1)) << 8 | data)
+        hashes[rows] = np.diff(offsets_of(terms)[offsets])
+    return hashes
 
 
-def _look_up(words: pa.Array, entries: pa.StructArray) -> np.ndarray:
-    """The entry of each word, or -1. The hash table is built on the words, which are fewer."""
-    matches = pc.index_in(entries.field("word"), words.cast(pa.string())).fill_null(-1).to_numpy()
-    found = np.full(len(words), -1)
-    found[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-    return found
+def _look_up(words: pa.Array, common: _WordIndex) -> np.ndarray:
+    """The entry of each word, or -1. A word whose hash another has taken counts as a rare one."""
+    known, entries = common
+    if not len(known):
+        return np.full(len(words), -1)
+    rising, order = np.unique(_hashes(words), return_inverse=True)
+    places = known[:-1].searchsorted(rising)[order]
+    is_same = pc.equal(entries.field("word").take(places), words.cast(pa.string()))
+    return np.where(is_same.to_numpy(zero_copy_only=False), places, -1)
 
 
-def _rare_words(batch: pa.RecordBatch, cuts: np.ndarray, common: pa.StructArray) -> pa.RecordBatch:
+def _rare_words(batch: pa.RecordBatch, cuts: np.ndarray, common: _WordIndex) -> pa.RecordBatch:
     parts = _words(batch["text"], cuts)
     is_rare = (_look_up(parts.distinct, common) < 0) & _fits_lattice(parts.distinct)
     positions = np.flatnonzero(is_rare[parts.codes])
@@ -195,7 +216,7 @@ def _decompress(compressed: pa.Array, sizes: pa.Array) -> pa.Array:
 
 
 def _assemble(
-    texts: pa.Array, cuts: np.ndarray, content: bytes, *dictionaries: pa.StructArray
+    texts: pa.Array, cuts: np.ndarray, content: bytes, common: _WordIndex, rare: pa.StructArray
 ) -> pa.Array:
     """String together the ids of each text's words."""
     parts = _words(texts, cuts)
@@ -205,8 +226,9 @@ def _assemble(
         places[words] = sum(map(len, ids)) + np.arange(len(their_ids))
         ids.append(their_ids)
 
-    for entries in dictionaries:
-        found = _look_up(parts.distinct, entries)
+    in_rare = pc.index_in(parts.distinct.cast(pa.string()), rare.field("word")).fill_null(-1)
+    matches = (common[1], _look_up(parts.distinct, common)), (rare, in_rare.to_numpy())
+    for entries, found in matches:
         settle(found >= 0, entries.field("ids").take(found[found >= 0]))
     if (overlong := ~_fits_lattice(parts.distinct)).any():
         settle(overlong, _encode_overlong(parts.distinct.filter(overlong), cuts, content))

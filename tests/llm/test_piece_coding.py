@@ -86,6 +86,15 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark, vocabulary):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
+def test_texts_that_unpack_to_several_slices_keep_their_rows(spark, vocabulary):
+    texts = [None, *(f"{n} " + "information " * 200_000 for n in range(4)), ""]
+    encoded = encode(documents(spark, texts), vocabulary, verify=True)
+    found = encoded.selectExpr("doc_id", "array_size(ids)", "decodes_to_text").collect()
+    model = open_model(vocabulary.content)
+    sizes = [None if text is None else len(model.encode(text)) for text in texts]
+    assert sorted(found) == [(n, size, True) for n, size in enumerate(sizes)]
+
+
 def test_verification_flags_a_text_that_cannot_come_back(spark, vocabulary):
     encoded = encode(documents(spark, ["a b", "a▁b", "", None]), vocabulary, verify=True)
     assert by_id(encoded, "decodes_to_text") == [True, False, True, True]
