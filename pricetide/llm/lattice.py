@@ -14,7 +14,7 @@ _UNKNOWN_PENALTY = 10
 
 # From this many characters on, a substring is tried only if a piece of its length ends like it.
 _ENDING = 4
-_SHORT_LENGTHS = list(range(1, _ENDING))
+_SHORT_LENGTHS = list(range(_ENDING - 1, 0, -1))
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,7 +53,8 @@ def _substrings(words: DataFrame, pieces: list[str]) -> DataFrame:
     for piece in pieces:
         if len(piece) >= _ENDING:
             by_ending[piece[-_ENDING:]].add(len(piece))
-    lengths = pa.array(map(sorted, by_ending.values()), pa.list_(pa.int32()))
+    # Longest first is the order of the fold, so sorting a word's edges finds little to move.
+    lengths = pa.array([sorted(own)[::-1] for own in by_ending.values()], pa.list_(pa.int32()))
     endings = pa.table({"ending": pa.array(list(by_ending), pa.string()), "lengths": lengths})
 
     word, end, length = F.col("word"), F.col("end"), F.col("length")
