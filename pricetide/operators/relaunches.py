@@ -128,7 +128,7 @@ def _match_long_titles(products: DataFrame) -> DataFrame:
     A pair that also shares a skipped word is underrated by that signature, but never overrated.
     """
     key = ["category_id", "signature", "tail", "size"]
-    signed = materialize(long_title_signatures(products), "title-signatures")
+    signed = materialize(_handed_on(long_title_signatures(products)), "title-signatures")
     asking = signed.where(F.size("signature") == _signature_words(F.col("size")))
     old = (
         signed.groupBy(*key, "last_day")
@@ -145,6 +145,22 @@ def _match_long_titles(products: DataFrame) -> DataFrame:
     return matched.select("product_id", "candidate")
 
 
+def _handed_on(signed: DataFrame) -> DataFrame:
+    """The rows of those signatures under which one product appears after another has left.
+
+    Most signatures belong to a single product. This is found out from their hashes, so that their
+    words are never written.
+    """
+    hashed = signed.withColumn("digest", F.xxhash64("category_id", "signature"))
+    digests = (
+        hashed.groupBy("digest")
+        .agg((F.min("last_day") < F.max("first_day")).alias("is_handed_on"))
+        .where("is_handed_on")
+        .select("digest")
+    )
+    return hashed.join(materialize(digests, "shared-signatures"), "digest", "left_semi")
+
+
 def long_title_signatures(products: DataFrame) -> DataFrame:
     """Each product once per ``signature``, with the ``tail`` of words that follow it.
 
@@ -154,27 +170,39 @@ def long_title_signatures(products: DataFrame) -> DataFrame:
     size, words = F.col("size"), F.col("words")
     shortest = size - F.floor(size / _WORDS_PER_MISS).cast("int")
     longest = size + F.floor(size / (_WORDS_PER_MISS - 1)).cast("int")
-    spare, last_place = F.size(words) - shortest, F.element_at("places", -1)
+    lengths = F.sequence(_signature_words(longest), _signature_words(shortest))
+    titles = materialize(
+        _rarest_words_first(products)
+        .withColumn("spare", F.size(words) - shortest)
+        .where(F.col("spare") >= 0)
+        .withColumn("length", F.explode(lengths)),
+        "titles",
+    )
+    choices = materialize(_choices(titles.select("spare", "length").distinct()), "choices")
+    most_words = max(_SIGNATURE_WORDS.values())
+    chosen = F.array(*(F.get(words, F.get("places", nth) - 1) for nth in range(most_words)))
+    return (
+        titles.join(choices, ["spare", "length"])
+        .withColumn("signature", F.slice(chosen, 1, "length"))
+        .withColumn("tail", F.slice(words, F.element_at("places", -1) + 1, F.size(words)))
+        .drop("words", "spare", "length", "places")
+    )
+
+
+def _choices(shapes: DataFrame) -> DataFrame:
+    """Every way to choose ``length`` rising ``places``, from 1, that skips ``spare`` at most."""
 
     def extend(choices: Column, count: Column) -> Column:
         def by_one_word(places: Column) -> Column:
-            following = F.sequence(F.coalesce(F.array_max(places), F.lit(0)) + 1, spare + count)
+            last = F.coalesce(F.array_max(places), F.lit(0))
+            following = F.sequence(last + 1, F.col("spare") + count)
             return F.transform(following, lambda place: F.array_append(places, place))
 
         return F.flatten(F.transform(choices, by_one_word))
 
-    lengths = F.sequence(_signature_words(longest), _signature_words(shortest))
     nothing_chosen = F.array(F.array()).cast("array<array<int>>")
     choices = F.aggregate(F.sequence(F.lit(1), "length"), nothing_chosen, extend)
-    return (
-        _rarest_words_first(products)
-        .where(spare >= 0)
-        .withColumn("length", F.explode(lengths))
-        .withColumn("places", F.explode(choices))
-        .withColumn("signature", F.transform("places", lambda place: F.element_at(words, place)))
-        .withColumn("tail", F.slice(words, last_place + 1, F.size(words)))
-        .drop("words", "length", "places")
-    )
+    return shapes.withColumn("places", F.explode(choices))
 
 
 def _signature_words(size: Column) -> Column:
