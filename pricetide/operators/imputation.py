@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.measures import geometric_mean, ratio_of_sums
 from pricetide.operators import base_dates, basket, daily
+from pricetide.operators.joins import NUMERIC_ROW_BYTES, lookup_side
 from pricetide.operators.relaunches import relaunch_chains
-from pricetide.session import materialize
+from pricetide.session import materialize, materialize_counting, tasks_sized_by_rows
 
 
 def _summed_values() -> list[Column]:
@@ -29,15 +30,17 @@ def carry_forward_index(
 
     Prices are summed by the span of days they cover before the spans are unrolled.
     """
+    current = daily.seen_since(prices, base_date)
     next_seen = F.lead("date").over(Window.partitionBy("product_id").orderBy("date"))
     spans = (
-        daily.pooled_prices(daily.seen_since(prices, base_date))
+        daily.pooled_prices(current)
         .join(basket.pooled_basket(prices, products, base_date), "product_id")
         .withColumn("until", F.least(F.date_sub(next_seen, 1), F.date_add("date", max_age_days)))
         .groupBy(F.col("date").alias("seen"), "until")
         .agg(F.count("*").alias("products"), *_summed_values())
     )
-    spans = materialize(spans, "spans")
+    with tasks_sized_by_rows(current):
+        spans = materialize(spans, "spans")
     # The series runs to the last day with any price, which may lie after the basket's last.
     last_in_basket = spans.agg(F.max("seen")).first()[0] or dt.date.max
     last_day = base_dates.latest_price_date(daily.seen_since(prices, last_in_basket))
@@ -65,12 +68,17 @@ def class_mean_index(prices: DataFrame, products: DataFrame, base_date: dt.date)
     # On the base date the whole basket is priced. The window holds one row per day.
     whole = F.max(on_base_date).over(Window.partitionBy())
     imputed_value = F.col("moved_value") + (whole - F.col("full_value")) * movement
-    return (
-        daily.pooled_prices(daily.seen_since(prices, base_date))
+    current = daily.seen_since(prices, base_date)
+    sums = (
+        daily.pooled_prices(current)
         .join(basket.pooled_basket(prices, products, base_date), "product_id")
         .groupBy("category_id", "date")
         .agg(*_summed_values())
-        .withColumn("full_value", F.max(on_base_date).over(Window.partitionBy("category_id")))
+    )
+    with tasks_sized_by_rows(current):
+        sums = materialize(sums, "class-values")
+    return (
+        sums.withColumn("full_value", F.max(on_base_date).over(Window.partitionBy("category_id")))
         .groupBy("date")
         .agg(
             F.sum(F.col("full_value") * movement).alias("moved_value"),
@@ -94,26 +102,47 @@ def relaunch_adjusted_index(
     several successors count by their geometric mean. The plain ``laspeyres`` stands beside it.
     """
     current = daily.seen_since(prices, base_date)
-    originals = relaunch_chains(prices).select("product_id", "original_id")
-    stands_for = F.posexplode(F.array("product_id", "original_id")).alias("role", "product_id")
-    own_price, weight = F.col("own_price"), F.col("weight")
+    is_own, price, weight = F.col("is_own"), F.col("price"), F.col("weight")
     base_value = F.col("base_price") * weight
-    own_base_value = F.when(own_price.isNotNull(), base_value)
-    adjusted_value = F.coalesce(own_price, "price") * weight
-    return (
+    # Products without successors have no original_id, so they add up to a single row per day.
+    sums = (
         daily.pooled_prices(current)
-        .join(originals, "product_id", "left")
-        .select("date", "price", stands_for)
-        .join(basket.pooled_basket(prices, products, base_date), "product_id")
-        .groupBy("product_id", "base_price", "weight", "date")
-        .agg(
-            F.max(F.when(F.col("role") == 0, F.col("price"))).alias("own_price"),
-            geometric_mean("price").alias("price"),
-        )
-        .groupBy("date")
+        .join(_basket_with_successors(prices, products, base_date), "product_id")
+        .groupBy("date", "original_id")
         .agg(
-            ratio_of_sums(own_price * weight, own_base_value).alias("laspeyres"),
-            ratio_of_sums(adjusted_value, base_value).alias("adjusted_laspeyres"),
-            F.count_if(own_price.isNull()).alias("replaced_products"),
+            F.sum(F.when(is_own, price * weight)).alias("own_value"),
+            F.sum(F.when(is_own, base_value)).alias("own_base_value"),
+            (geometric_mean(F.when(~is_own, price)) * F.max(weight)).alias("successor_value"),
+            F.max(base_value).alias("original_base_value"),
         )
     )
+    with tasks_sized_by_rows(current):
+        sums = materialize(sums, "relaunch-values")
+    adjusted_value = F.coalesce("own_value", "successor_value")
+    adjusted_base_value = F.coalesce("own_base_value", "original_base_value")
+    return sums.groupBy("date").agg(
+        ratio_of_sums("own_value", "own_base_value").alias("laspeyres"),
+        ratio_of_sums(adjusted_value, adjusted_base_value).alias("adjusted_laspeyres"),
+        F.count_if(F.isnull("own_value")).alias("replaced_products"),
+    )
+
+
+def _basket_with_successors(
+    prices: DataFrame, products: DataFrame, base_date: dt.date
+) -> DataFrame:
+    """Each basket product's ``base_price`` and ``weight``, for it and for each of its successors.
+
+    ``is_own`` tells the two apart. ``original_id`` names the basket product on all of these rows,
+    but is null if it has no successor. The result is ready for joining.
+    """
+    links = relaunch_chains(prices).select("product_id", "original_id")
+    members = basket.pooled_basket(prices, products, base_date).drop("category_id")
+    members = materialize(members, "basket")
+    originals = links.select("original_id").distinct()
+    own = members.join(originals, F.col("product_id") == F.col("original_id"), "left")
+    inherited = links.join(members.withColumnRenamed("product_id", "original_id"), "original_id")
+    both = own.withColumn("is_own", F.lit(True)).unionByName(
+        inherited.withColumn("is_own", F.lit(False))
+    )
+    both, rows = materialize_counting(both, "stand-ins", F.lit(True))
+    return lookup_side(both, rows * NUMERIC_ROW_BYTES)

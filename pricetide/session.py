@@ -1,9 +1,10 @@
 """Session settings, and the shared folder that holds intermediate tables."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ SESSION_TUNING = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A hash table of so many narrow rows takes about 100 MB, and each row about 16 bytes in a shuffle.
+TASK_ROWS = 1_000_000
+_SHUFFLED_ROW_BYTES = 16
+
 
 def build_session() -> SparkSession:
     """The session of the command line; master and resources come from ``spark-submit``."""
@@ -52,6 +57,24 @@ def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {option: str(task_slots(spark))})
 
 
+def tasks_sized_by_rows(source: DataFrame) -> AbstractContextManager[None]:
+    """Scan and shuffle a few numeric columns of ``source`` in tasks of about `TASK_ROWS` at most.
+
+    Spark sizes tasks by compressed bytes, and has a fixed number of shuffle partitions. Where
+    nearly every row is a group of its own, more rows should bring more tasks, not larger ones.
+    """
+    spark = source.sparkSession
+    tasks = math.ceil(source.count() / TASK_ROWS)
+    if tasks <= 1:
+        return nullcontext()
+    values = {
+        option: str(max(tasks, int(spark.conf.get(option) or task_slots(spark))))
+        for option in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+    }
+    values["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(TASK_ROWS * _SHUFFLED_ROW_BYTES)
+    return settings(spark, values)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

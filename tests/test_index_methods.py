@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pricetide.operators import dynamics, imputation, multilateral, unweighted, weighted
+from pricetide.operators import dynamics, imputation, joins, multilateral, unweighted, weighted
 from pricetide.queries import definitions, methods
 from pricetide.queries.analysis import CATEGORY_CONTRIBUTIONS_SQL
 from pricetide.session import settings
@@ -112,6 +112,28 @@ def test_a_rise_behind_a_new_id_enters_the_adjusted_index(spark):
     assert_same_rows(index, [(day(0), 1.0, 1.0, 0), (day(5), 1.0, 2.0, 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_successors_count_together_and_only_without_an_own_price(
+    spark, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    # Sightings without a title price the original after it has left. One successor is listed too.
+    original = [sighting(1, 10, on=-1, name="tea"), sighting(1, 10), sighting(1, 15, on=2)]
+    second = [sighting(2, price, on, name="tea") for on, price in enumerate([20, 40, 40])]
+    third = [sighting(3, price, on, name="tea") for on, price in ((1, 10), (3, 30))]
+    seen = prices(spark, *original, *second, *third)
+    index = imputation.relaunch_adjusted_index(seen, products(spark, listed(1, 3), listed(2)), BASE)
+    assert_same_rows(
+        index,
+        [
+            (day(0), 1.0, 1.0, 0),
+            (day(1), 2.0, (20 * 3 + 40) / 50, 1),
+            (day(2), 1.7, (15 * 3 + 40) / 50, 0),
+            (day(3), None, 3.0, 1),
+        ],
+    )
+
+
 def test_a_chained_index_takes_in_new_products_and_bridges_empty_days(spark):
     seen = prices(spark, sighting(1, 10), sighting(2, 10, on=1), sighting(2, 30, on=5))
     total = unweighted.chained_index(seen, BASE).where("index_level = 'total'")

@@ -2,16 +2,26 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators import cleaning, contributions, daily, fixed_base, joins, quality
-from pricetide.schemas import PRICE_CELLS
+from pricetide.operators import (
+    cleaning,
+    contributions,
+    daily,
+    fixed_base,
+    imputation,
+    joins,
+    quality,
+)
+from pricetide.schemas import PRICE_CELLS, PRICES
 from pricetide.session import settings
 from pricetide.sources import layout
 from pricetide.sources.dataset import Dataset
-from tests.support.tables import BASE, day, deliver
+from tests.support.rows import assert_same_rows, tuples
+from tests.support.tables import BASE, arrow_table, day, deliver, listed, products, sighting
 
 
 @pytest.fixture
@@ -29,6 +39,16 @@ def dataset(spark, odd_dir) -> Dataset:
     return Dataset(spark, odd_dir)
 
 
+@pytest.fixture
+def one_relaunch(spark, tmp_path) -> tuple[DataFrame, DataFrame]:
+    """Prices and products: 200 that are steady for 20 days, and one that returns on day 5."""
+    seen = [sighting(product, 10 + product / 7, on) for product in range(200) for on in range(20)]
+    seen += [sighting(200, 10, name="green tea"), sighting(201, 30, on=5, name="tea green")]
+    table = arrow_table(PRICES.visible_columns, seen)
+    pq.write_table(table, tmp_path / f"{PRICES.name}.parquet", row_group_size=10)
+    return Dataset(spark, str(tmp_path)).prices, products(spark, *map(listed, range(201)))
+
+
 def test_the_index_reads_the_history_once_and_no_titles(plan, dataset):
     text = plan(fixed_base.index_table(dataset.prices, dataset.products, [BASE, day(15)]))
     assert text.count(f"GreaterThanOrEqual(change_date,{BASE})") == 1
@@ -76,3 +96,38 @@ def test_a_day_with_most_of_the_rows_is_written_by_several_tasks(spark, dataset,
         store.prices.append(one_day)
     one_day.unpersist()
     assert len(store.prices.read([BASE]).inputFiles()) > 2
+
+
+def test_only_relaunched_products_are_kept_apart_in_the_adjusted_index(spark, one_relaunch):
+    index = imputation.relaunch_adjusted_index(*one_relaunch, BASE)
+    assert spark.read.parquet(*index.inputFiles()).count() == 20 + 2
+
+
+@pytest.mark.parametrize(
+    "index",
+    [
+        imputation.carry_forward_index,
+        imputation.class_mean_index,
+        imputation.relaunch_adjusted_index,
+    ],
+)
+def test_more_sightings_are_pooled_by_more_tasks(spark, one_relaunch, monkeypatch, index):
+    expected = tuples(index(*one_relaunch, BASE))
+    monkeypatch.setattr("pricetide.session.TASK_ROWS", 40)
+    no_least_size = {
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    before = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", index.__name__)
+    try:
+        with settings(spark, no_least_size):
+            assert_same_rows(index(*one_relaunch, BASE), expected)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(index.__name__))
+    tasks = sorted(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs)
+    assert tasks[-1] >= 100
+    assert tasks[-2] >= 50
+    assert spark.conf.getAll == before
