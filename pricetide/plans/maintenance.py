Merge a day's price files without shuffling the table

Symptom: compact_price_table sent every stored price through a shuffle to regroup rows that already lie in one folder per day.
Evidence: On 7.1 million prices the merge shuffled 301 MB in 751 tasks. It reads each row once; the other three passes lay out the input and report on the result.
Fix: A task now reads and sorts the files that it merges, 128 days to a plan. Only a day with a file above the target size is still shuffled.
Effect: at 1 GB of input CPU 612 -> 549 s, shuffle 6.85 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2662 -> 2310 s, shuffle 42.12 -> 23.40 GB, spill 18.43 -> 11.14 GB, read 21.96 -> 21.96 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 635 -> 506 s, shuffle 6.68 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -4,14 +4,20 @@ import datetime as dt
 import logging
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetide.plans import computation, load_log
+from pricetide.session import settings
 from pricetide.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# Each day is a branch of the plan, so a long history is rewritten this many days at a time.
+DAYS_PER_REWRITE = 128
+
 
 def retract_price_files(store: Store, keys: Sequence[str]) -> int:
     """Remove the rows of some loaded files and correct the indices. Returns how many were removed.
@@ -40,22 +46,45 @@ def compact_prices(store: Store, target_bytes: int = 128 * 2**20) -> list[dt.dat
     """Merge each day's price files into as few as the target size allows. Returns those days.
 
     No row changes. Merged files are ordered by category and product, and a day that has no file
-    to spare is not touched.
+    to spare is not touched. The days lie apart already, so a task reads the files that it merges.
     """
-    wanted = {
-        day: files_needed
-        for day, files, size in store.prices.file_counts().collect()
-        if files > (files_needed := math.ceil(size / target_bytes))
+    crowded = {
+        day.change_date: day
+        for day in store.prices.file_counts().collect()
+        if day.files > math.ceil(day.size_bytes / target_bytes)
     }
-    if days := sorted(wanted):
-        files_of_day = F.map_from_arrays(F.lit([*map(str, wanted)]), F.lit([*wanted.values()]))
-        lot = F.xxhash64(*store.prices.spec.stored_columns)
-        file = F.pmod(lot, files_of_day[F.col("change_date").cast("string")])
-        merged = (
-            store.prices.read(days, lineage=True)
-            .repartition(sum(wanted.values()), "change_date", file)
-            .sortWithinPartitions("change_date", "category_id", "product_id")
+    days = sorted(crowded)
+    for start in range(0, len(days), DAYS_PER_REWRITE):
+        group = days[start : start + DAYS_PER_REWRITE]
+        prices = store.prices.read(group, lineage=True)
+        parts = (_in_merged_files(prices, crowded[day], target_bytes) for day in group)
+        merged = reduce(DataFrame.union, parts).sortWithinPartitions(
+            "change_date", "category_id", "product_id"
         )
-        store.prices.rewrite_partitions(merged, days)
+        with settings(store.spark, _merge_settings(target_bytes)):
+            store.prices.rewrite_partitions(merged, group)
     logger.info("Merged the price files of %d days", len(days))
     return days
+
+
+def _in_merged_files(prices: DataFrame, day: Row, target_bytes: int) -> DataFrame:
+    """The prices of one ``day`` of `Table.file_counts`, in a partition for each file to write."""
+    rows = prices.where(F.col("change_date") == str(day.change_date))
+    files = math.ceil(day.size_bytes / target_bytes)
+    if day.largest_bytes > target_bytes:
+        # Such a file may be a single row group, which only a shuffle can divide.
+        return rows.repartition(files, *rows.columns)
+    return rows.coalesce(files)
+
+
+def _merge_settings(target_bytes: int) -> dict[str, str]:
+    return {
+        # Coalescing deals out splits by number, so they must be small and of about equal bytes.
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(target_bytes / 4)),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+        # Otherwise a union of days with one partition each would run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+        # All days share one compiled scan.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }

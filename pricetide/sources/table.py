@@ -147,7 +147,7 @@ class Table:
         self._finish_rewrite(location)
 
     def file_counts(self) -> DataFrame:
-        """For each written partition, its data ``files`` and their ``size_bytes``."""
+        """Each written partition's data ``files``, their ``size_bytes`` and ``largest_bytes``."""
         column = self.spec.partition_by
         schema = f"{_BINARY_FILE_COLUMNS}, {column} {self.spec.columns[column]}"
         reader = self.spark.read.format("binaryFile").schema(schema)
@@ -156,7 +156,11 @@ class Table:
         return (
             files.coalesce(task_slots(self.spark))
             .groupBy(column)
-            .agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
+            .agg(
+                F.count("*").alias("files"),
+                F.sum("length").alias("size_bytes"),
+                F.max("length").alias("largest_bytes"),
+            )
         )
 
     def _finish_rewrite(self, location: str) -> None:

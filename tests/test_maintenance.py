@@ -1,5 +1,6 @@
 """Withdrawing deliveries and merging files, also when a job stops halfway."""
 
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from pricetide import filesystem
 from pricetide.plans import computation, imports, load_log, maintenance
+from pricetide.sources.table import Table
 from tests.support.rows import assert_same_rows, tuples
 from tests.support.tables import (
     BASE,
@@ -70,6 +72,62 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, store, renames):
     assert pq.ParquetFile(merged).read()["category_id"].to_pylist() == [1, 1, 9]
 
 
+def price_files(store) -> list[Path]:
+    return list(Path(store.prices.location()).glob("*/*.parquet"))
+
+
+@pytest.fixture
+def rewrite_plans(monkeypatch, capsys) -> list[str]:
+    """Collects the physical plan of every rewrite of partitions."""
+    plans, rewrite = [], Table.rewrite_partitions
+
+    def explain_and_rewrite(table, rows, partitions):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        rewrite(table, rows, partitions)
+
+    monkeypatch.setattr(Table, "rewrite_partitions", explain_and_rewrite)
+    return plans
+
+
+def test_each_day_is_merged_by_a_task_of_its_own_without_a_shuffle(spark, store, rewrite_plans):
+    for product in range(2):
+        store.prices.append(prices(spark, *(sighting(product, 5, on) for on in range(3))))
+    maintenance.compact_prices(store)
+    (plan,) = rewrite_plans
+    assert "Exchange" not in plan
+    tasks = [file.name.split("-")[1] for file in price_files(store)]
+    assert len(tasks) == len(set(tasks)) == 3
+
+
+@pytest.mark.parametrize("loads", [[500] * 8, [8000, 1, 1, 1]], ids=["even", "one large file"])
+def test_a_large_day_of_one_product_is_shared_among_files(spark, store, loads):
+    for count in loads:
+        store.prices.append(prices(spark, *(sighting(1, price / 7) for price in range(count))))
+    rows = tuples(store.prices.read())
+    size = sum(file.stat().st_size for file in price_files(store))
+    assert maintenance.compact_prices(store, target_bytes=math.ceil(size / 3)) == [BASE]
+    assert_same_rows(store.prices.read(), rows)
+    counts = [pq.read_metadata(file).num_rows for file in price_files(store)]
+    assert 1 < len(counts) <= 3
+    assert max(counts) < 0.7 * len(rows)
+
+
+def test_days_merged_in_several_rewrites_keep_their_odd_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(maintenance, "DAYS_PER_REWRITE", 2)
+    mistyped = -660_000
+    odd = [sighting(None, None, category=None, name=None), sighting(1, math.nan, on=mistyped)]
+    for _ in range(2):
+        store.prices.append(prices(spark, *odd, *odd))
+    for file in ("a.csv", "b.csv"):
+        imports.append_delivery(store, delivery(spark, line(1, 1, -9, on=1, file=file)))
+    rows = tuples(store.prices.read(lineage=True))
+    assert maintenance.compact_prices(store) == [day(mistyped), day(0), day(1)]
+    assert_same_rows(store.prices.read(lineage=True), rows)
+    assert len(price_files(store)) == 3
+    assert maintenance.compact_prices(store) == []
+
+
 def test_a_compacted_log_still_knows_every_file(spark, store, monkeypatch):
     monkeypatch.setattr(load_log, "COMPACT_AFTER_FILES", 1)
     lines = [line(1, 1, 9, file=name) for name in ("a.csv", "b.csv")]
