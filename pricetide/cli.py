@@ -144,7 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter.name, parameter.default)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter.name, parameter.default)
 
     analyse = commands.add_parser("analyse", help="Run one of many analyses on the store.")
     analyse.set_defaults(job=analyses.run_analysis)

@@ -100,9 +100,12 @@ def _results(
     base: dt.date,
     days: Sequence[dt.date] | None = None,
     counted: Column | None = None,
+    at_hand: DataFrame | None = None,
 ) -> DataFrame:
     prices = store.prices.read(None if days is None else [base, *days], lineage=counted is not None)
     prices = prices if counted is None else prices.where(counted)
+    if at_hand is not None:
+        prices = prices.select(*at_hand.columns).unionByName(at_hand)
     products, categories = store.products.read([base]), store.categories.read()
     return fixed_base.index_results(prices, products, categories, base, days)
 
@@ -141,18 +144,23 @@ def compute_days(store: Store, days: Sequence[Day], base_date: Day) -> Computati
 
 
 def refresh_days(
-    store: Store, days: Sequence[dt.date], base: dt.date, counted: Column | None = None
+    store: Store,
+    days: Sequence[dt.date],
+    base: dt.date,
+    counted: Column | None = None,
+    at_hand: DataFrame | None = None,
 ) -> Computation:
     """Bring the results up to date after some days' data changed; the base date affects all.
 
     Args:
         counted: Which stored sightings count, if not all do. It may use their lineage.
+        at_hand: Sightings that count as well, such as a copy of those that ``counted`` leaves out.
     """
     if base in days:
-        rows = _results(store, base, counted=counted)
+        rows = _results(store, base, counted=counted, at_hand=at_hand)
         days = [day for day in store.results.days() if day >= base]
     else:
-        rows = _results(store, base, days, counted)
+        rows = _results(store, base, days, counted, at_hand)
     return _report(base, store.results.replace_partitions(rows, clear=days))
 
 

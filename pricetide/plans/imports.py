@@ -122,13 +122,17 @@ class _LastDatedFile:
         return date
 
 
-def append_delivery(store: Store, cells: DataFrame) -> int:
+def append_delivery(store: Store, cells: DataFrame, *, files: DataFrame | None = None) -> int:
     """Append price lines that come already split into cells, each file's only once.
 
     ``file_key`` names a line's file, and ``row_id`` tells the lines of a file apart.
+
+    Args:
+        files: Each ``file_key`` once, as ``object_key``. Giving them spares a pass.
     """
     lines = cells.withColumnsRenamed({"file_key": "source_file", "row_id": "record_number"})
-    files = cells.select(F.col("file_key").alias("object_key")).distinct()
+    if files is None:
+        files = cells.select(F.col("file_key").alias("object_key")).distinct()
 
     def read_rows(pending: DataFrame) -> DataFrame:
         return cleaning.clean_prices(rows_of(pending, lines), keep=list(PRICES.lineage))

@@ -4,6 +4,10 @@ Neither uses a watermark, because a price is never too late. A retried batch sto
 thanks to the load log.
 """
 
+import datetime as dt
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,14 +70,33 @@ def start_index_refresh(
     The lines of one ``file_key`` may come in several batches, so it is each file of the feed that
     is loaded once. The days are taken from the batch, not from what was appended, so that a retry
     recomputes them even if their prices are stored already.
+
+    Every batch needs the base date's prices. Those that the store opened with came in no file, so
+    no import or retraction changes them, and a run searches the history for them only once.
     """
     base = as_date(base_date)
+    is_opening = F.col("change_date").eqNullSafe(base) & F.col("source_file").isNull()
+
+    @cache
+    def opening_prices() -> DataFrame:
+        rows = store.prices.read([base], lineage=True).where(is_opening)
+        needed = rows.select("change_date", "product_id", "category_id", "price")
+        return materialize(needed, "base-prices")
 
     def refresh(cells: DataFrame, _batch_id: int) -> None:
-        imports.append_delivery(store, cells)
-        spellings = cells.select("change_date").distinct()
-        days = spellings.agg(F.collect_set(to_date(F.col("change_date")))).first()[0]
-        computation.refresh_days(store, [day for day in days if day >= base], base)
+        files, days = _files_and_days(cells)
+        imports.append_delivery(store, cells, files=files)
+        days = [day for day in days if day >= base]
+        computation.refresh_days(store, days, base, counted=~is_opening, at_hand=opening_prices())
 
     stream = deliveries.stream().withColumn("file_key", F.col("arrived_in")).drop("arrived_in")
     return runner.start(stream.writeStream.foreachBatch(refresh), store, "index_refresh", every)
+
+
+def _files_and_days(cells: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """The ``object_key`` of a batch's files and the days of its lines, found in one pass."""
+    spellings = cells.select("file_key", "change_date").distinct()
+    day = to_date(F.col("change_date"))
+    keys, days = spellings.agg(F.collect_set("file_key"), F.collect_set(day)).first()
+    files = pa.table({"object_key": pa.array(keys, pa.string())})
+    return cells.sparkSession.createDataFrame(files), days

@@ -1,5 +1,6 @@
 """Streams pick up where they stopped, and a retried batch changes nothing."""
 
+import dataclasses
 import datetime as dt
 import uuid
 from collections.abc import Mapping
@@ -10,7 +11,10 @@ import pytest
 
 from pricetide.plans import computation, imports
 from pricetide.schemas import PRICES, RAW_PRICE_COLUMNS, RESULTS, to_ddl
+from pricetide.session import settings
 from pricetide.sources.feed import Feed, replay
+from pricetide.sources.store import Store
+from pricetide.sources.table import Table
 from pricetide.streaming import alerts, loading, summaries, upserts
 from tests.support.failures import stopping_at
 from tests.support.rows import assert_same_rows
@@ -40,6 +44,9 @@ class Supplier:
         path = Path(self.feed.folder, f"{uuid.uuid4()}.parquet")
         pq.write_table(arrow_table(self._columns, rows), path)
 
+    def file_by_file(self) -> Feed:
+        return dataclasses.replace(self.feed, files_per_batch=1)
+
 
 @pytest.fixture
 def sightings(spark, tmp_path) -> Supplier:
@@ -171,6 +178,51 @@ def test_a_late_price_refreshes_its_day_and_a_late_base_price_all_days(store, de
     assert store.prices.read().count() == 6
 
 
+def test_a_refresh_reads_its_batch_only_twice(store, deliveries):
+    fill(store, [sighting(1, 10)], [listed(1)])
+    deliveries.send(*(line(row, 1, 20, on=1) for row in range(5)))
+    query = loading.start_index_refresh(deliveries.feed, store, BASE)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2 * 5]
+    assert total_fisher(store) == {1: 2}
+
+
+def test_a_refresh_does_not_search_a_mounted_history_for_base_prices_again(
+    spark, tmp_path, deliveries, monkeypatch, capsys
+):
+    replace_partitions, scans = Table.replace_partitions, []
+
+    def count_scans_and_replace(table, rows, **options):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            rows.explain()
+        scans.append(capsys.readouterr().out.count("history.parquet"))
+        return replace_partitions(table, rows, **options)
+
+    history = tmp_path / "history.parquet"
+    seen = [sighting(1, 5), sighting(1, 40, on=1)]
+    pq.write_table(arrow_table(PRICES.visible_columns, seen), history)
+    store = Store.transient(spark, {PRICES.name: spark.read.parquet(str(history))})
+    fill(store, [], [listed(1)])
+    for price in (20, 80):
+        deliveries.send(line(1, 1, price))
+    monkeypatch.setattr(Table, "replace_partitions", count_scans_and_replace)
+    loading.start_index_refresh(deliveries.file_by_file(), store, BASE).awaitTermination()
+    assert total_fisher(store) == {0: 1, 1: 2}
+    assert scans == [1, 1]
+
+
+def test_a_refresh_takes_empty_files_nulls_and_repeated_lines(store, deliveries):
+    odd = [sighting(None, 3), sighting(1, None), sighting(1, 40, on=1, category=None)]
+    fill(store, [sighting(1, 10), sighting(1, 10), *odd], [listed(1)])
+    computation.compute_all(store)
+    deliveries.send()
+    deliveries.send((None,) * len(RAW_PRICE_COLUMNS), line(1, "no id", 7, on=2))
+    deliveries.send(line(1, 1, 40), line(1, 1, 40))
+    loading.start_index_refresh(deliveries.file_by_file(), store, BASE).awaitTermination()
+    assert total_fisher(store) == {0: 1, 1: 2}
+    assert store.prices.read().count() == 7
+
+
 def test_a_watched_bucket_loads_each_file_once(bucket, store):
     def send(product: int):
         content = "product_id,change_date\n" + f"{product},{BASE}\n" * 2
