@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricetide import filesystem
 from pricetide.schemas import TableSpec, to_ddl
+from pricetide.session import settings
 from pricetide.sources.store import Store
 from pricetide.sources.table import Table
 
@@ -40,16 +42,37 @@ def start_merging(
 def merge_batch(table: Table, staging: str, batch: DataFrame, batch_id: int, merge: Merge) -> None:
     """Replace the partitions that a batch touches by ``merge(their rows, batch)``, exactly once.
 
-    The merged rows are staged and marked with the batch's number before the table is touched. A
-    retried batch that finds its mark publishes them again instead of merging a second time, which
-    also repairs a publication that stopped halfway.
+    Their rows are staged as they are, in the batch's columns, and marked with the batch's number
+    before the table is touched. A retried batch that finds its mark merges with that copy again,
+    which also repairs a publication that stopped halfway. The merged rows are written only once.
     """
     spark, column = table.spark, table.spec.partition_by
-    mark = f"{staging}/_batch-{batch_id}"
+
+    def staged() -> DataFrame:
+        reader = spark.read.schema(to_ddl(table.spec.columns))
+        return reader.parquet(filesystem.literal_path(staging))
+
+    if filesystem.exists(spark, f"{staging}/_batch-{batch_id}"):
+        # An earlier release stopped in this batch, and what it staged is merged already.
+        table.replace_partitions(staged())
+        return
+
+    mark = f"{staging}/_before-batch-{batch_id}"
     if not filesystem.exists(spark, mark):
-        touched = [value for (value,) in batch.select(column).distinct().collect()]
-        merged = merge(table.read(touched), batch)
-        merged.select(*table.spec.columns).write.mode("overwrite").parquet(staging)
+        stored = table.read(_partitions_to_stage(table, batch))
+        stored.select(*batch.columns).write.mode("overwrite").parquet(staging)
         filesystem.write_text(spark, mark, "")
-    reader = spark.read.schema(to_ddl(table.spec.columns))
-    table.replace_partitions(reader.parquet(filesystem.literal_path(staging)))
+    merged = merge(staged().select(*batch.columns), batch)
+    # No later batch could ask for a partition without a value.
+    required = F.coalesce(column, F.raise_error(f"a row for {table.spec.name} has no {column}"))
+    # A staged file holds a whole task's rows, so no task should aggregate several of them.
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.openCostInBytes": split_bytes}):
+        table.replace_partitions(merged.withColumn(column, required))
+
+
+def _partitions_to_stage(table: Table, batch: DataFrame) -> list:
+    """The partitions that the batch touches. It is not read for them while the table is empty."""
+    if not table.partition_names():
+        return []
+    return [value for (value,) in batch.select(table.spec.partition_by).distinct().collect()]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pricetide.plans import computation, imports
 from pricetide.schemas import PRICES, RAW_PRICE_COLUMNS, RESULTS, to_ddl
@@ -15,7 +16,7 @@ from pricetide.session import settings
 from pricetide.sources.feed import Feed, replay
 from pricetide.sources.store import Store
 from pricetide.sources.table import Table
-from pricetide.streaming import alerts, loading, summaries, upserts
+from pricetide.streaming import alerts, loading, runner, summaries, upserts
 from tests.support.failures import stopping_at
 from tests.support.rows import assert_same_rows
 from tests.support.tables import (
@@ -24,6 +25,7 @@ from tests.support.tables import (
     day,
     deliver,
     fill,
+    frame,
     line,
     listed,
     prices,
@@ -112,6 +114,50 @@ def test_a_summary_survives_a_stop_during_a_late_batch(
     assert_same_rows(summary(store, spec).select(columns), expected)
 
 
+def daily_means(store):
+    return summary(store, summaries.DAILY_PRICES).drop("log_sum")
+
+
+def test_a_first_batch_is_read_once_and_only_stored_rows_are_staged(store, sightings):
+    sightings.send(sighting(1, 2), sighting(1, 2, on=1))
+    query = summaries.start_daily_prices(sightings.feed, store)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2]
+
+    sightings.send(*(sighting(product, 8, on) for product in range(50) for on in (1, 2)))
+    summaries.start_daily_prices(sightings.feed, store).awaitTermination()
+    staged = Path(store.checkpoint_folder(summaries.DAILY_PRICES.name)).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in staged) == 1
+    assert daily_means(store).count() == 101
+
+
+def test_a_stopped_first_batch_counts_its_nulls_and_repeats_once(store, sightings):
+    unnamed = sighting(None, 3, category=None)
+    sightings.send(sighting(1, 2), sighting(1, 2), sighting(1, None), unnamed)
+    with stopping_at(summaries.DAILY_PRICES, "replace_partitions", lambda rows: rows.limit(1)):
+        summaries.start_daily_prices(sightings.feed, store).awaitTermination()
+    sightings.send()
+    sightings.send(sighting(1, 16), unnamed)
+    summaries.start_daily_prices(sightings.file_by_file(), store).awaitTermination()
+    assert_same_rows(daily_means(store), [(BASE, 1, 1, 4.0, 3), (BASE, None, None, 3.0, 2)])
+
+
+def test_a_sighting_without_a_day_stops_the_stream_and_stores_nothing(store, sightings):
+    sightings.send(sighting(1, 2), (1, 1, "", 2.0, None, loaded_at(0)))
+    with pytest.raises(StreamingQueryException):
+        summaries.start_daily_prices(sightings.feed, store).awaitTermination()
+    assert daily_means(store).isEmpty()
+
+
+def test_merged_rows_staged_by_an_earlier_release_are_not_merged_again(spark, store, tmp_path):
+    table, staging = store.derived(summaries.DAILY_PRICES), tmp_path / "staging"
+    merged = frame(spark, table.spec.columns, [(BASE, 1, 1, 1.0, 2, 0.0)])
+    merged.write.parquet(str(staging))
+    (staging / "_batch-4").touch()
+    runner.merge_batch(table, str(staging), merged, 4, lambda stored, batch: stored.union(batch))
+    assert_same_rows(table.read(), merged)
+
+
 def test_a_batch_without_usable_prices_changes_nothing(store, sightings):
     for price in (2, None):
         sightings.send(sighting(1, price))
